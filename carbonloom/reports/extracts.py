@@ -1,0 +1,53 @@
+"""Flat extracts of the fact tables, for people and systems outside the warehouse."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carbonloom.functions.labels import name_of
+from carbonloom.functions.measures import filled
+from carbonloom.model.codes import CO2_ID, ENERGY_NAMES, POLLUTANT_NAMES, POLLUTANT_SOURCES
+from carbonloom.operators.reshape import pivot_sums
+
+
+def _labelled(facts: DataFrame, measure: str, label: str, names: Mapping[int, str]) -> DataFrame:
+    code = F.col(f"{label}_id")
+    return facts.where(code.isin(*names)).select(
+        "iso_code", "ano", measure, code, name_of(code, names).alias(label)
+    )
+
+
+def labelled_emissions(emissions: DataFrame) -> DataFrame:
+    """The emission facts of the listed sources, with the source's name. Nothing else is dropped."""
+    return _labelled(emissions, "emissao", "fonte_poluente", POLLUTANT_NAMES)
+
+
+def labelled_energy(energy: DataFrame) -> DataFrame:
+    """The consumption facts of the listed sources, with the source's name."""
+    return _labelled(energy, "consumo", "fonte_energia", ENERGY_NAMES)
+
+
+def co2_facts(emissions: DataFrame) -> DataFrame:
+    """The CO2 facts of the listed sources that have a country code and a year."""
+    return emissions.where(
+        (F.col("gas_id") == CO2_ID)
+        & F.col("fonte_poluente_id").isin(*POLLUTANT_NAMES)
+        & filled("iso_code", "ano")
+    )
+
+
+def wide_emissions(emissions: DataFrame, countries: DataFrame) -> DataFrame:
+    """The CO2 facts in the layout of the raw file: a line per country and year, a column per source.
+
+    A source without a figure is null, never 0, and so is the name of an unknown country.
+    """
+    columns = {source.id: source.annual_column for source in POLLUTANT_SOURCES}
+    wide = pivot_sums(
+        co2_facts(emissions), ["iso_code", "ano"], "fonte_poluente_id", "emissao", columns
+    )
+    return wide.join(countries, "iso_code", "left").selectExpr(
+        "iso_code", "nome AS country", "ano AS year", *columns.values()
+    )

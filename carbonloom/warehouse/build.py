@@ -1,0 +1,36 @@
+"""Plan all thirteen warehouse tables from one raw release."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from carbonloom.model import tables
+from carbonloom.operators.frames import literal_table
+from carbonloom.sources.inputs import RawRelease, code_list
+from carbonloom.warehouse import dimensions, facts
+
+
+def build_warehouse(release: RawRelease, with_temperature: bool = False) -> dict[str, DataFrame]:
+    """The tables by name, not yet checked or written.
+
+    The table of temperature change stays empty unless `with_temperature` is set, because not every
+    release has its columns.
+    """
+    co2, energy, lookup = release
+    spark = co2.sparkSession
+    return {
+        **{table.name: code_list(spark, table) for table in tables.CODE_LISTS},
+        tables.REGIONS.name: dimensions.regions(lookup),
+        tables.COUNTRIES.name: dimensions.countries(co2, energy, lookup),
+        tables.SOURCE_EMISSIONS.name: facts.source_emissions(co2),
+        tables.ENERGY_ACTIVITY.name: facts.energy_activity(energy),
+        tables.ECONOMY.name: facts.economy(co2, energy),
+        tables.DEMOGRAPHY.name: facts.demography(co2, energy),
+        tables.GHG_TOTALS.name: facts.ghg_totals(co2),
+        tables.TRADE_EMISSIONS.name: facts.trade_emissions(co2),
+        tables.TEMPERATURE_CHANGE.name: (
+            facts.temperature_change(co2)
+            if with_temperature
+            else literal_table(spark, [], tables.TEMPERATURE_CHANGE.ddl)
+        ),
+    }
