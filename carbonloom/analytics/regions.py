@@ -98,7 +98,7 @@ def trade_balance(co2: DataFrame, lookup: DataFrame) -> DataFrame:
         nan_to_null(dated_lines(co2, CO2_FILE, *measures))
         .where(filled("trade_co2"))
         .groupBy(*COUNTRY_YEAR)
-        .agg(*(F.min_by(measure, f"{ORIGIN}.line_no").alias(measure) for measure in measures))
+        .agg(*(F.min_by(measure, ORIGIN).alias(measure) for measure in measures))
         .join(listed_regions(lookup), "iso_code", "left")
         .groupBy(region_or_fallback(), "ano")
         .agg(

@@ -53,6 +53,13 @@ def unwind(documents: DataFrame, series: YearlyList, *keep: str) -> DataFrame:
     return documents.selectExpr(*keep, f"inline({series.name})")
 
 
+def unwind_figures(documents: DataFrame, series: YearlyList, *keep: str) -> DataFrame:
+    """`unwind` for just `ano` and the figure, which spares the scan the source names."""
+    fields = ("ano", series.value_field)
+    columns = documents.selectExpr(*keep, *(f"{series.name}.{field}" for field in fields))
+    return columns.select(*columns.columns[: len(keep)], F.inline(F.arrays_zip(*fields)))
+
+
 def list_elements(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of all three lists, numbered from 1 in `element_no`.
 
@@ -74,8 +81,11 @@ def list_elements(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
         f"stack({len(LISTS)}, {', '.join(map(in_common_form, LISTS))}) AS (list_name, elements)",
     )
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return lists.select(*heads, "list_name", LIST_OFFSET, explode("elements")).selectExpr(
-        *heads, "list_name", f"int(coalesce({LIST_OFFSET} + pos + 1, 0)) AS element_no", "col.*"
+    number = f"int(coalesce({LIST_OFFSET} + pos + 1, 0)) AS element_no"
+    return (
+        lists.select(*heads, "list_name", LIST_OFFSET, explode("elements"))
+        .where(f"pos IS NOT NULL OR {LIST_OFFSET} = 0")
+        .selectExpr(*heads, "list_name", number, "col.*")
     )
 
 

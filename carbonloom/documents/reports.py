@@ -18,8 +18,9 @@ from carbonloom.documents.lists import (
     list_offset,
     summarise_documents,
     unwind,
+    unwind_figures,
 )
-from carbonloom.functions.measures import only_if, ratio, sum_or_zero
+from carbonloom.functions.measures import filled, only_if, ratio, sum_or_zero
 from carbonloom.model.codes import FOSSIL_NAMES, RENEWABLE_NAMES
 from carbonloom.operators.frames import literal_table
 
@@ -60,7 +61,7 @@ def emission_trend(
 def top_emitters(documents: DataFrame, year: int = 2020, limit: int = 5) -> DataFrame:
     """The largest emitters of a year. Documents that share a name are added together."""
     return (
-        unwind(documents, EMISSIONS, _COUNTRY_NAME)
+        unwind_figures(documents, EMISSIONS, _COUNTRY_NAME)
         .where(_in_year(year))
         .groupBy("pais")
         .agg(_total_emitted())
@@ -86,7 +87,7 @@ def energy_mix(documents: DataFrame, year: int = 2020, limit: int = 10) -> DataF
 def regional_emissions(documents: DataFrame, year: int = 2020) -> DataFrame:
     """Emissions by the name of the embedded region, largest first."""
     return (
-        unwind(documents, EMISSIONS, _REGION_NAME)
+        unwind_figures(documents, EMISSIONS, _REGION_NAME)
         .where(_in_year(year))
         .groupBy("regiao")
         .agg(_total_emitted())
@@ -100,7 +101,7 @@ def _two_year_totals(
 ) -> DataFrame:
     """The summed `figure` of two years side by side, null for a year without elements."""
     return (
-        unwind(documents, EMISSIONS, "_id", _COUNTRY_NAME)
+        unwind_figures(documents, EMISSIONS, "_id", _COUNTRY_NAME)
         .where(F.col("ano").isin(start_year, end_year))
         .groupBy(*keys)
         .agg(
@@ -182,7 +183,7 @@ def regional_variability(
 ) -> DataFrame:
     """The mean and sample standard deviation of each region's yearly totals, most varied first."""
     return (
-        unwind(documents, EMISSIONS, _REGION_NAME)
+        unwind_figures(documents, EMISSIONS, _REGION_NAME)
         .where(F.col("ano").between(first_year, last_year))
         .groupBy("regiao", "ano")
         .agg(_total_emitted())
@@ -202,15 +203,21 @@ def emissions_vs_gdp(documents: DataFrame, year: int = 2020, limit: int = 5) ->
     A country without GDP keeps its place.
     """
     first_gdp = F.get(F.filter("pib", lambda element: element["ano"] == year), 0)
-    placed_gdp = F.when(first_gdp.isNotNull(), F.struct(list_offset(documents), first_gdp["pib"]))
-    of_the_year = F.filter(EMISSIONS.name, lambda element: element["ano"] == year)
+    figures = F.zip_with(
+        "emissoes.ano", "emissoes.emissao", lambda ano, x: only_if(ano == year, F.zeroifnull(x))
+    )
+    rows = documents.select(
+        "_id",
+        F.expr(_COUNTRY_NAME),
+        first_gdp["pib"].alias("pib"),
+        only_if(first_gdp.isNotNull(), list_offset(documents)).alias("gdp_offset"),
+        F.array_compact(figures).alias("figures"),
+    )
     return (
-        documents.select("_id", F.expr(_COUNTRY_NAME), placed_gdp.alias("gdp"), EMISSIONS.name)
-        .select("_id", "pais", "gdp", F.inline_outer(of_the_year))
+        rows.withColumn("emissao", F.explode_outer("figures"))
         .groupBy("_id", "pais")
-        .agg(_total_emitted(), F.min("gdp")["pib"].alias("pib"), F.count("ano").alias("elements"))
-        .where("elements > 0")
-        .drop("elements")
+        .agg(F.sum("emissao").alias("total_emissao"), F.min_by("pib", "gdp_offset").alias("pib"))
+        .where(filled("total_emissao"))
         .withColumn("emissao_per_million_pib", ratio(F.col("total_emissao") * 1_000_000, "pib"))
         .orderBy(F.desc("total_emissao"), "_id")
         .limit(limit)

@@ -30,7 +30,7 @@ def _observations(co2: DataFrame) -> DataFrame:
         nan_to_null(dated_lines(co2, CO2_FILE, *_MEASURES))
         .where(" AND ".join(f"{measure} > 0" for measure in _MEASURES))
         .groupBy(*COUNTRY_YEAR)
-        .agg(*(F.min_by(measure, f"{ORIGIN}.line_no").alias(measure) for measure in _MEASURES))
+        .agg(*(F.min_by(measure, ORIGIN).alias(measure) for measure in _MEASURES))
     )
 
 

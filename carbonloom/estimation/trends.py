@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carbonloom.analytics.series import yearly_totals
 from carbonloom.functions.measures import median_of_sorted, only_if
 from carbonloom.functions.years import by_year
+from carbonloom.operators.frames import computed_once
 from carbonloom.quality.series import FACT_KEY, SERIES_KEY, yearly_values
 
 # No series is taken to be smoother than this, in natural logarithms, so F stays finite.
@@ -75,12 +76,15 @@ def _percent(log_ratio: Column) -> Column:
 def _log_series_without_spikes(emissions: DataFrame) -> DataFrame:
     """Year `x` and logarithm `y` of the positive figures. A running median keeps steps intact."""
     nearby = F.collect_list("y").over(by_year(SERIES_KEY).rowsBetween(-2, 2))
-    return (
+    points = (
         yearly_values(emissions.where("emissao > 0"))
         .selectExpr(*FACT_KEY, "ano - 2000D AS x", "ln(emissao) AS y")
-        .withColumn("nearby", F.sort_array(nearby))
-        .where(F.abs(F.col("y") - median_of_sorted("nearby")) < math.log(_SPIKE_FACTOR))
-        .drop("nearby")
+        .withColumn("nearby", nearby)
+    )
+    return (
+        computed_once(points, {"ascending": F.sort_array("nearby")})
+        .where(F.abs(F.col("y") - median_of_sorted("ascending")) < math.log(_SPIKE_FACTOR))
+        .drop("nearby", "ascending")
     )
 
 

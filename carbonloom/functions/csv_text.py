@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # A field and its closing comma. A doubled quote reads as two quoted runs side by side.
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
-_INTEGER = r"\A *[+-]?[0-9]++ *\z"
-_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_INTEGER = r" *+[+-]?[0-9]++ *+"
+_DECIMAL = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 _NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
 
 
@@ -41,4 +41,18 @@ def parse_as(text: Column, sql_type: str) -> Column:
     """The text as a string, int, bigint or double; null if it is not a plain number that fits."""
     if sql_type == "string":
         return text
-    return F.when(text.rlike(_NUMBER_PATTERNS[sql_type]), text.try_cast(sql_type))
+    return F.when(text.rlike(rf"\A{_NUMBER_PATTERNS[sql_type]}\z"), text.try_cast(sql_type))
+
+
+def parse_all_as(texts: Column, sql_type: str) -> Column:
+    """`parse_as` for an array of fields without line breaks, at the cost of one match for all.
+
+    Null fields stay null. If any other field cannot be read, the whole array is null.
+    """
+    if sql_type == "string":
+        return texts
+    one_per_line = rf"\A(?:{_NUMBER_PATTERNS[sql_type]}(?:\n|\z))*+\z"
+    readable = F.concat_ws("\n", texts).rlike(one_per_line)
+    if sql_type != "double":
+        readable &= F.forall(texts, lambda text: text.isNull() | text.try_cast(sql_type).isNotNull())
+    return F.when(readable, texts.cast(f"array<{sql_type}>"))

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 
 def epoch_micros(column: str) -> Column:
-    """Microseconds of wall-clock time since the start of 1970."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), column)
+    """Microseconds of wall-clock time since the start of 1970.
+
+    A cast or `timestamp_diff` would go through the session's zone and its daylight saving jumps.
+    """
+    return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND")
 
 
 def as_micros(duration: timedelta) -> int:

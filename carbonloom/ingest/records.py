@@ -6,11 +6,15 @@ through `sources.csv_files.read_text_lines`.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.functions.csv_text import parse_as, split_fields
+from carbonloom.functions.csv_text import parse_all_as, split_fields
+from carbonloom.functions.measures import filled
 from carbonloom.model.layouts import Layout
+from carbonloom.operators.frames import computed_once
 
 OK, BAD_NUMBER = "ok", "bad_number"
 REJECTED_LINES = "rejected_lines"
@@ -19,7 +23,7 @@ HEADER_LINE = 1
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("line_text")))
+    return computed_once(lines, {"fields": split_fields(F.col("line_text"))})
 
 
 def typed_records(lines: DataFrame, layout: Layout, cells: Column, fault: Column) -> DataFrame:
@@ -27,21 +31,25 @@ def typed_records(lines: DataFrame, layout: Layout, cells: Column, fault: Column
 
     The status is `fault` where that is not null, else `bad_number` or `ok`. A line that is not ok
     has nulls in the data columns and keeps its text in `rejected_text`.
+
+    Neighbouring columns of one type are parsed together, as an array. With an expression for each
+    of them, the code generated for a wide file gets too large for the JVM to compile.
     """
-    texts = lines.select(*LINE_KEY, "line_text", cells.alias("cells"), fault.alias("fault"))
-    cell = F.col("cells")
-    values = texts.withColumns(
-        {name: parse_as(cell[i], sql_type) for i, (name, sql_type) in enumerate(layout.items())}
-    )
-    unreadable = " OR ".join(
-        f"(cells[{i}] IS NOT NULL AND {name} IS NULL)" for i, name in enumerate(layout)
-    )
-    status = F.expr(f"coalesce(fault, if({unreadable}, '{BAD_NUMBER}', '{OK}'))")
-    return values.withColumn("status", status).selectExpr(
-        *LINE_KEY,
-        "status",
-        *(f"if(status = '{OK}', {name}, NULL) AS {name}" for name in layout),
-        f"if(status = '{OK}', NULL, line_text) AS rejected_text",
+    arrays, columns = {}, []
+    for sql_type, run in groupby(layout, layout.get):
+        names, array = list(run), f"values_{len(arrays)}"
+        arrays[array] = parse_all_as(F.slice("cells", len(columns) + 1, len(names)), sql_type)
+        columns += [
+            f"if(status = '{OK}', {array}[{i}], NULL) AS {name}" for i, name in enumerate(names)
+        ]
+    status = F.coalesce("fault", F.when(filled(*arrays), OK).otherwise(BAD_NUMBER))
+    return (
+        computed_once(lines, {"cells": cells, "fault": fault})
+        .withColumns(arrays)
+        .withColumn("status", status)
+        .selectExpr(
+            *LINE_KEY, "status", *columns, f"if(status = '{OK}', NULL, line_text) AS rejected_text"
+        )
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carbonloom.analytics.regions import REGION_YEAR, country_regions
 from carbonloom.analytics.series import yearly_totals
-from carbonloom.documents.lists import COLLECTION, EMISSIONS, unwind
+from carbonloom.documents.lists import COLLECTION, EMISSIONS, unwind_figures
 from carbonloom.model.tables import COUNTRIES, REGIONS, SOURCE_EMISSIONS
 from carbonloom.plans.migration import write_collections
 from carbonloom.plans.refresh import refresh_with_quarantine
@@ -40,7 +40,7 @@ def compare_models(tables: Mapping[str, DataFrame], documents: DataFrame) -> Dat
         .agg(F.count("*").alias("countries"), F.sum("total_emissao").alias("total_tables"))
     )
     from_documents = (
-        unwind(documents, EMISSIONS, "regiao.nome AS regiao")
+        unwind_figures(documents, EMISSIONS, "regiao.nome AS regiao")
         .groupBy(*REGION_YEAR)
         .agg(F.sum("emissao").alias("total_documents"))
     )

@@ -13,14 +13,9 @@ from carbonloom.model.tables import WAREHOUSE, Table
 from carbonloom.operators.frames import literal_table, stack
 from carbonloom.sources.inputs import RawRelease
 from carbonloom.sources.store import Snapshot, Store
-from carbonloom.warehouse.build import build_warehouse
-from carbonloom.warehouse.loading import (
-    ORPHAN,
-    QUARANTINE,
-    REPEAT,
-    load_strictly,
-    load_with_quarantine,
-)
+from carbonloom.warehouse import loading
+from carbonloom.warehouse.loading import ORPHAN, QUARANTINE, REPEAT
+from carbonloom.warehouse.screening import screen_release
 
 # The measure whose sum serves as a table's control total.
 CONTROL_MEASURES = {
@@ -35,8 +30,7 @@ CONTROL_MEASURES = {
 
 def refresh_strictly(release: RawRelease, store: Store, with_temperature: bool = False) -> DataFrame:
     """Replace all thirteen tables, or none if any row is bad. Returns the counts by table."""
-    built = build_warehouse(release, with_temperature)
-    outcome = load_strictly(store, WAREHOUSE, built, cascade=False)
+    outcome = loading.load_strictly(store, screen_release(release, with_temperature))
     return literal_table(
         store.spark,
         [(*check, outcome.accepted) for check in outcome.checks],
@@ -48,8 +42,7 @@ def refresh_with_quarantine(
     release: RawRelease, store: Store, with_temperature: bool = False, **notes: object
 ) -> Snapshot:
     """Replace all thirteen tables by the loadable rows of a release, and quarantine the others."""
-    built = build_warehouse(release, with_temperature)
-    return load_with_quarantine(store, WAREHOUSE, built, **notes)
+    return loading.load_with_quarantine(store, screen_release(release, with_temperature), **notes)
 
 
 def summarise_warehouse(warehouse: Snapshot) -> DataFrame:
@@ -80,7 +73,7 @@ def load_tables(schema: Sequence[Table], offered: Mapping[str, DataFrame], store
 
     `stored_rows` is read back afterwards, so after a refusal it describes the earlier tables.
     """
-    outcome = load_strictly(store, schema, offered)
+    outcome = loading.load_tables(store, schema, offered)
     stored = store.latest()
     names = [table.name for table in schema if table.name in stored]
     sizes = dict(zip(names, run_concurrently(store.spark, lambda name: stored[name].count(), names)))

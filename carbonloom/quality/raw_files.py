@@ -4,25 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.functions.labels import cut_code
 from carbonloom.functions.measures import filled, only_if, sum_or_zero
 from carbonloom.operators.components import connected_components
-from carbonloom.operators.frames import double_columns, literal_table, stack
+from carbonloom.operators.frames import double_columns, literal_table, nan_to_null, quoted, stack
 from carbonloom.operators.joins import join_lookup
 from carbonloom.operators.selection import first_per_key
 from carbonloom.sources.scratch import checkpointed
 from carbonloom.warehouse.dimensions import listed_regions
-from carbonloom.warehouse.lines import (
-    CO2_FILE,
-    ENERGY_FILE,
-    FILES_BY_PRIORITY,
-    ORIGIN,
-    dated_lines,
-    named_lines,
-)
+from carbonloom.warehouse.lines import ORIGIN, both_files, is_from_energy_file, named_lines
 
 SHARED_MEASURES = ["gdp", "population"]
 
@@ -45,7 +38,7 @@ def countries_without_region(co2: DataFrame, energy: DataFrame, lookup: DataFram
 
 def code_collisions(co2: DataFrame, energy: DataFrame) -> DataFrame:
     """The different codes that become one country when cut, and which of them gives it its name."""
-    codes = (
+    codes = checkpointed(
         named_lines(co2, energy)
         .groupBy("iso_code")
         .agg(F.count("*").alias("line_count"), F.min(ORIGIN).alias(ORIGIN))
@@ -53,69 +46,72 @@ def code_collisions(co2: DataFrame, energy: DataFrame) -> DataFrame:
     )
     groups = (
         codes.groupBy("cut_code")
-        .agg(F.count("*").alias("codes_in_group"), F.min_by("iso_code", ORIGIN).alias("winner"))
+        .agg(F.count("*").alias("codes_in_group"), F.min(ORIGIN).alias("earliest"))
         .where("codes_in_group > 1")
     )
     return join_lookup(codes, groups, "cut_code").selectExpr(
-        "iso_code", "cut_code", "codes_in_group", "line_count", "iso_code = winner AS wins"
+        "iso_code", "cut_code", "codes_in_group", "line_count", f"{ORIGIN} = earliest AS wins"
     )
 
 
 def source_disagreements(co2: DataFrame, energy: DataFrame) -> DataFrame:
     """Where the first GDP or population figure of one file differs from that of the other."""
-    lines = dated_lines(co2, CO2_FILE, *SHARED_MEASURES).union(
-        dated_lines(energy, ENERGY_FILE, *SHARED_MEASURES)
-    )
-    figures = lines.unpivot(["iso_code", "ano", ORIGIN], SHARED_MEASURES, "measure", "value")
-    first_values = [
-        F.min_by("value", only_if(F.col(f"{ORIGIN}.file") == rank, f"{ORIGIN}.line_no")).alias(name)
-        for rank, name in [
-            (FILES_BY_PRIORITY.index(CO2_FILE), "co2_value"),
-            (FILES_BY_PRIORITY.index(ENERGY_FILE), "energy_value"),
-        ]
+
+    def first_figure(measure: str, in_file: Column) -> Column:
+        return F.min_by(measure, only_if(in_file & filled(measure), ORIGIN))
+
+    comparisons = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            first_figure(measure, ~is_from_energy_file()).alias("co2_value"),
+            first_figure(measure, is_from_energy_file()).alias("energy_value"),
+        )
+        for measure in SHARED_MEASURES
     ]
     return (
-        figures.dropna(subset=["value"])
-        .groupBy("iso_code", "ano", "measure")
-        .agg(*first_values)
+        nan_to_null(both_files(co2, energy, *SHARED_MEASURES))
+        .groupBy("iso_code", "ano")
+        .agg(F.array(*comparisons).alias("comparisons"))
+        .select("iso_code", "ano", F.inline("comparisons"))
         .where("co2_value != energy_value")
         .withColumn("difference", F.expr("energy_value - co2_value"))
     )
 
 
+def _coverage_by_country(lines: DataFrame) -> DataFrame:
+    measures = double_columns(lines)
+    cells = lines.select("iso_code", "year", F.posexplode(F.array(*map(quoted, measures))))
+    value = F.col("col")
+    has_figure = value.isNotNull() & ~F.isnan(value)
+    return cells.groupBy("iso_code", "pos").agg(
+        F.get(F.lit(measures), "pos").alias("column_name"),
+        F.count_if(value.isNull()).alias("null_rows"),
+        F.count_if(F.isnan(value)).alias("nan_rows"),
+        F.count_if(has_figure).alias("filled_rows"),
+        F.count_if(value < 0).alias("negative_rows"),
+        F.min(only_if(has_figure, value)).alias("min_value"),
+        F.max(only_if(has_figure, value)).alias("max_value"),
+        F.min(only_if(has_figure, "year")).alias("first_year"),
+        F.max(only_if(has_figure, "year")).alias("last_year"),
+    )
+
+
 def coverage_profile(wide_files: Mapping[str, DataFrame]) -> DataFrame:
     """For each measure column: how filled it is, its range, and the countries and years it covers.
 
     The figures are summed by country first, which makes the count of countries exact without a
     second pass. An empty file still gives its rows.
     """
-    measures = {name: double_columns(rows) for name, rows in wide_files.items()}
-    cells = stack(
-        rows.withColumn("table_name", F.lit(name)).unpivot(
-            ["table_name", "iso_code", "year"], measures[name], "column_name", "value"
-        )
-        for name, rows in wide_files.items()
-    )
-    value = F.col("value")
-    has_figure = value.isNotNull() & ~F.isnan(value)
-    counts = {
-        "null_rows": value.isNull(),
-        "nan_rows": F.isnan(value),
-        "filled_rows": has_figure,
-        "negative_rows": value < 0,
-    }
-    by_country = cells.groupBy("table_name", "column_name", "iso_code").agg(
-        *(F.count_if(test).alias(name) for name, test in counts.items()),
-        F.min(only_if(has_figure, value)).alias("min_value"),
-        F.max(only_if(has_figure, value)).alias("max_value"),
-        F.min(only_if(has_figure, "year")).alias("first_year"),
-        F.max(only_if(has_figure, "year")).alias("last_year"),
+    by_country = stack(
+        _coverage_by_country(lines).withColumn("table_name", F.lit(name))
+        for name, lines in wide_files.items()
     )
     every_column = literal_table(
-        cells.sparkSession,
-        [(name, column) for name, columns in measures.items() for column in columns],
+        by_country.sparkSession,
+        [(name, column) for name, lines in wide_files.items() for column in double_columns(lines)],
         "table_name string, column_name string",
     )
+    counts = ("null_rows", "nan_rows", "filled_rows", "negative_rows")
     return (
         stack([by_country, every_column])
         .groupBy("table_name", "column_name")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carbonloom.functions.measures import all_equal, filled, median_of_sorted
 from carbonloom.functions.years import by_year, year_before
 from carbonloom.model.tables import SOURCE_EMISSIONS
+from carbonloom.operators.frames import computed_once
 
 FACT_KEY = SOURCE_EMISSIONS.key
 SERIES_KEY = [column for column in FACT_KEY if column != "ano"]
@@ -58,14 +59,14 @@ def outliers(
         F.collect_list("emissao").over(series.rangeBetween(1, reach)),
     )
     median = F.col("neighbour_median")
+    with_nearby = yearly_values(emissions).withColumn("nearby", nearby)
     return (
-        yearly_values(emissions)
-        .withColumn("nearby", F.sort_array(nearby))
+        computed_once(with_nearby, {"ascending": F.sort_array("nearby")})
         .select(
             *FACT_KEY,
             "emissao",
-            F.size("nearby").alias("neighbours"),
-            median_of_sorted("nearby").alias("neighbour_median"),
+            F.size("ascending").alias("neighbours"),
+            median_of_sorted("ascending").alias("neighbour_median"),
         )
         .where((F.col("neighbours") >= min_neighbours) & (median > 0))
         .where(F.col("emissao") > factor * median)

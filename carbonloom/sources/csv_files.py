@@ -11,6 +11,7 @@ from carbonloom.functions.csv_text import null_if_in, parse_as
 from carbonloom.model.codes import MISSING_VALUE_TOKENS
 from carbonloom.model.layouts import LINE_NUMBER, Layout
 from carbonloom.operators.joins import join_lookup
+from carbonloom.session import temporary_settings
 from carbonloom.sources.formats import CSV_DIALECT
 from carbonloom.sources.scratch import materialised
 
@@ -89,6 +90,8 @@ def read_raw_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         for name, sql_type in {**LINE_NUMBER, **layout}.items()
         if name in text.columns
     ]
-    if "line_no" in text.columns:
-        return materialised(text.select(*columns))
-    return number_in_file_order(text.select(*columns, *file_position()), "line_no")
+    # A parser that skips the unused columns doesn't notice a line with too many fields.
+    with temporary_settings(spark, {"spark.sql.csv.parser.columnPruning.enabled": "false"}):
+        if "line_no" in text.columns:
+            return materialised(text.select(*columns))
+        return number_in_file_order(text.select(*columns, *file_position()), "line_no")

@@ -15,6 +15,7 @@ CSV_DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -40,9 +41,12 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     CSV has a header, and null, NaN and empty text all become an empty field. JSON Lines leaves out
     null fields at every depth but keeps every list element.
     """
+    options = _WRITE_OPTIONS[file_format]
     if file_format == CSV:
         rows = nan_to_null(rows)
-    return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+        # Without quotes, a null in the only column would be a blank line, which readers skip.
+        options = {**options, "quoteAll": len(rows.columns) == 1}
+    return rows.write.format(file_format).options(**options)
 
 
 def reader(spark: SparkSession, file_format: str, schema: StructType | str) -> DataFrameReader:

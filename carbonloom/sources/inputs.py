@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.model import layouts
 from carbonloom.model.tables import CODE_LISTS, STAGED_COUNTERPARTS, STAGING, Table
-from carbonloom.operators.frames import literal_table
+from carbonloom.operators.frames import literal_table, spread
 from carbonloom.sources.csv_files import read_raw_csv, read_text_lines
 from carbonloom.sources.filesystem import FileSystem
 
@@ -58,7 +58,7 @@ def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Delivered CSV lines, from the table `name` if it exists and else from the folder's files."""
     if _has_table(spark, data_dir, name):
-        return read_table(spark, data_dir, name)
+        return spread(read_table(spark, data_dir, name))
     return read_text_lines(spark, data_dir)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Callable
 
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from carbonloom.model.layouts import Layout, ddl
+from carbonloom.session import temporary_settings
 from carbonloom.sources.filesystem import FileSystem
 from carbonloom.sources.store import Draft, Store
 
+log = logging.getLogger(__name__)
+
 
 def read_arrivals(
     spark: SparkSession, path: str, layout: Layout, max_files_per_batch: int | None = None
@@ -55,10 +59,15 @@ def into_store(
     return checkpointed_writer(stream, store).foreachBatch(apply_once)
 
 
-def drain(writer: DataStreamWriter) -> None:
+def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Work off the files that have arrived, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    # No job here waits for a watermark to emit its rows, so a closing empty batch has no use.
+    with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%d rows lay behind the watermark and were taken for redeliveries", dropped)

@@ -37,7 +37,7 @@ def _first_deliveries(revisions: DataFrame, disorder: timedelta) -> DataFrame:
 
 
 def _is_late() -> Column:
-    return epoch_micros("received_at") - epoch_micros("published_at") > as_micros(LATE_AFTER)
+    return F.col("received_at") - F.col("published_at") > LATE_AFTER
 
 
 def _sum_by_day(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from carbonloom.sources.incremental import IncrementalTable
 from carbonloom.sources.store import Draft, Store
 from carbonloom.streaming.batches import checkpointed_writer, into_store
 from carbonloom.warehouse import facts
-from carbonloom.warehouse.lines import ORIGIN
+from carbonloom.warehouse.lines import ORIGIN, origin_line
 
 
 def _facts_folder(store: Store) -> str:
@@ -21,7 +21,8 @@ def _facts_folder(store: Store) -> str:
 
 def append_source_emissions(co2: DataFrame, store: Store) -> DataStreamWriter:
     """Append the facts of every arriving line. The file sink's own log makes that exactly once."""
-    rows = facts.source_emissions(co2).select(f"{ORIGIN}.line_no", *SOURCE_EMISSIONS.columns)
+    line_no = origin_line().alias("line_no")
+    rows = facts.source_emissions(co2).select(line_no, *SOURCE_EMISSIONS.columns)
     return checkpointed_writer(rows, store).format("parquet").option("path", _facts_folder(store))
 
 

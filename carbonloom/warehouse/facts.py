@@ -24,10 +24,9 @@ from carbonloom.model.codes import (
     POLLUTANT_SOURCES,
     PollutantSource,
 )
-from carbonloom.operators.frames import MissingColumnsError, nan_to_null
+from carbonloom.operators.frames import MissingColumnsError, literal_table, nan_to_null
 from carbonloom.operators.reshape import unpivot_measures
-from carbonloom.operators.selection import first_per_key
-from carbonloom.warehouse.lines import CO2_FILE, ENERGY_FILE, ORIGIN, dated_lines
+from carbonloom.warehouse.lines import CO2_FILE, ENERGY_FILE, ORIGIN, both_files, dated_lines
 
 
 class AbsentColumnsWarning(UserWarning):
@@ -44,8 +43,7 @@ def _lines_with_any(co2: DataFrame, *measures: str) -> DataFrame:
 
 def readings(co2: DataFrame, energy: DataFrame, measure: str) -> DataFrame:
     """Every figure that either file gives for a measure that they share."""
-    lines = dated_lines(co2, CO2_FILE, measure).union(dated_lines(energy, ENERGY_FILE, measure))
-    return lines.where(filled(measure) & ~F.isnan(measure))
+    return both_files(co2, energy, measure).where(filled(measure) & ~F.isnan(measure))
 
 
 def economy(co2: DataFrame, energy: DataFrame) -> DataFrame:
@@ -125,6 +123,30 @@ def temperature_change(co2: DataFrame) -> DataFrame:
     groups = {gas.id: {"mudanca_temp": gas.warming_column} for gas in GASES}
     lines = dated_lines(co2, CO2_FILE, *(gas.warming_column for gas in GASES))
     figures = unpivot_measures(lines, ["iso_code", "ano", ORIGIN], "gas_id", groups)
-    table = tables.TEMPERATURE_CHANGE
-    first = first_per_key(figures.dropna(subset=["mudanca_temp"]), table.key, [ORIGIN])
-    return first.select(*table.columns)
+    return (
+        figures.dropna(subset=["mudanca_temp"])
+        .groupBy(*tables.TEMPERATURE_CHANGE.key)
+        .agg(F.min_by("mudanca_temp", ORIGIN).alias("mudanca_temp"))
+    )
+
+
+def fact_tables(
+    co2: DataFrame, energy: DataFrame, with_temperature: bool = False
+) -> dict[str, DataFrame]:
+    """The seven fact tables by name.
+
+    That of temperature change stays empty unless `with_temperature` is set, because not every
+    release has its columns.
+    """
+    no_temperatures = literal_table(co2.sparkSession, [], tables.TEMPERATURE_CHANGE.ddl)
+    return {
+        tables.SOURCE_EMISSIONS.name: source_emissions(co2),
+        tables.ENERGY_ACTIVITY.name: energy_activity(energy),
+        tables.ECONOMY.name: economy(co2, energy),
+        tables.DEMOGRAPHY.name: demography(co2, energy),
+        tables.GHG_TOTALS.name: ghg_totals(co2),
+        tables.TRADE_EMISSIONS.name: trade_emissions(co2),
+        tables.TEMPERATURE_CHANGE.name: (
+            temperature_change(co2) if with_temperature else no_temperatures
+        ),
+    }

@@ -1,12 +1,13 @@
 """The lines of the two wide files, each tagged with where it came from.
 
 When lines conflict, the earliest wins: the emissions file before the energy file, then the lower
-line number. The struct column `origin` sorts in exactly that order.
+line number. The column `origin` sorts in exactly that order. It is one number and not a struct,
+which lets Spark find the earliest line by hashing instead of sorting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.functions.measures import filled
@@ -14,13 +15,26 @@ from carbonloom.operators.frames import require_columns
 
 ORIGIN = "origin"
 CO2_FILE, ENERGY_FILE = "raw_co2", "raw_energy"
-FILES_BY_PRIORITY = (CO2_FILE, ENERGY_FILE)
+
+# What is added to a file's line numbers, which must lie within half of this distance from 0.
+_OFFSETS = {CO2_FILE: 0, ENERGY_FILE: 2**62}
+
+
+def is_from_energy_file() -> Column:
+    return F.col(ORIGIN) >= _OFFSETS[ENERGY_FILE] // 2
+
+
+def origin_file() -> Column:
+    return F.when(is_from_energy_file(), ENERGY_FILE).when(~is_from_energy_file(), CO2_FILE)
+
+
+def origin_line() -> Column:
+    return F.col(ORIGIN) - F.when(is_from_energy_file(), _OFFSETS[ENERGY_FILE]).otherwise(0)
 
 
 def _with_origin(raw: DataFrame, file: str, *columns: str) -> DataFrame:
     require_columns(raw, ["line_no", *columns], file)
-    origin = F.expr(f"struct({FILES_BY_PRIORITY.index(file)} AS file, line_no) AS {ORIGIN}")
-    return raw.select(*columns, origin)
+    return raw.selectExpr(*columns, f"line_no + {_OFFSETS[file]}L AS {ORIGIN}")
 
 
 def dated_lines(raw: DataFrame, file: str, *measures: str) -> DataFrame:
@@ -29,6 +43,11 @@ def dated_lines(raw: DataFrame, file: str, *measures: str) -> DataFrame:
     return lines.where(filled("iso_code", "year")).withColumnRenamed("year", "ano")
 
 
+def both_files(co2: DataFrame, energy: DataFrame, *measures: str) -> DataFrame:
+    """The `dated_lines` of both files, with measures that they share."""
+    return dated_lines(co2, CO2_FILE, *measures).union(dated_lines(energy, ENERGY_FILE, *measures))
+
+
 def named_lines(co2: DataFrame, energy: DataFrame) -> DataFrame:
     """The lines of both files that have a code and a name, as `iso_code`, `country`, `origin`."""
     columns = ("iso_code", "country")

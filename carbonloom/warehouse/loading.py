@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.concurrency import run_concurrently
-from carbonloom.model.tables import Table
-from carbonloom.operators.frames import cached, stack
+from carbonloom.model.tables import COUNTRIES, FACTS, REGIONS, WAREHOUSE, Table
+from carbonloom.operators.frames import stack
 from carbonloom.operators.joins import join_lookup
+from carbonloom.sources.scratch import materialised
 from carbonloom.sources.store import Snapshot, Store
-from carbonloom.warehouse.lines import FILES_BY_PRIORITY, ORIGIN
+from carbonloom.warehouse.lines import ORIGIN, origin_file, origin_line
+from carbonloom.warehouse.screening import ScreenedTables
 from carbonloom.warehouse.validation import TableCheck, check_tables
 
 QUARANTINE = "quarantine"
@@ -30,80 +31,89 @@ class LoadOutcome:
         return not any(check.invalid_rows for check in self.checks)
 
 
-def load_strictly(
-    store: Store, schema: Sequence[Table], frames: Mapping[str, DataFrame], cascade: bool = True
+def load_tables(
+    store: Store, schema: Sequence[Table], frames: Mapping[str, DataFrame]
 ) -> LoadOutcome:
-    """Check every table, and replace them all as one unit only if no row is invalid."""
-    outcome = LoadOutcome(check_tables(schema, frames, cascade))
+    """Check ready-made tables, and replace the stored ones as one unit only if no row is invalid."""
+    outcome = LoadOutcome(check_tables(schema, frames))
     if outcome.accepted:
         store.publish({table.name: frames[table.name].select(*table.columns) for table in schema})
     return outcome
 
 
-def _generations(schema: Sequence[Table]) -> Iterator[list[Table]]:
-    """The tables in groups, each of which needs only the groups before it."""
-    waiting = list(schema)
-    while waiting:
-        ready = [t for t in waiting if not any(link.parent in waiting for link in t.link_fields)]
-        waiting = [table for table in waiting if table not in ready]
-        yield ready
-
-
-def _with_reason(table: Table, rows: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `reason`: why a row cannot be loaded, or null if it can."""
-    judged, reason = rows, F.lit(None).cast("string")
-    if ORIGIN in rows.columns:
-        # Joining the few repeated keys back keeps the copies of one key spread over many tasks.
-        repeated = (
-            rows.groupBy(*table.key)
-            .agg(F.min(ORIGIN).alias("earliest"), F.count("*").alias("copies"))
-            .where("copies > 1")
+def load_strictly(store: Store, built: ScreenedTables) -> LoadOutcome:
+    """The same for the tables of a release. A fault counts only in the table where it lies."""
+    certain_rows = run_concurrently(store.spark, lambda rows: rows.count(), built.certain.values())
+    extra = dict(zip(built.certain, certain_rows))
+    checks = check_tables(WAREHOUSE, built.doubtful, cascade=False)
+    outcome = LoadOutcome([TableCheck(name, n + extra.get(name, 0), bad) for name, n, bad in checks])
+    if outcome.accepted:
+        store.publish({t.name: built.with_certain(t, built.doubtful[t.name]) for t in WAREHOUSE})
+    return outcome
+
+
+def _mark_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Set `reason` to orphan where the parent is missing, whatever it was before."""
+    linked = rows.join(parents.select(key, F.lit(True).alias("has_parent")), key, "left")
+    reason = F.when(F.isnull("has_parent"), ORPHAN).otherwise(F.col("reason"))
+    return linked.withColumn("reason", reason).drop("has_parent")
+
+
+def _mark_repeats(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all fact tables, with `reason` set to repeat in all but the earliest of a key."""
+    rows = materialised(
+        stack(
+            facts[table.name].selectExpr(
+                "*",
+                f"'{table.name}' AS table_name",
+                f"array({', '.join(f'string({column})' for column in table.key)}) AS key",
+            )
+            for table in FACTS
         )
-        judged = join_lookup(judged, repeated, table.key, "left")
-        reason = F.when(F.col(ORIGIN) != F.col("earliest"), REPEAT)
-    for link in table.link_fields:
-        found = f"{link.name}_found"
-        parents = loaded[link.parent.name].select(*link.parent.key, F.lit(True))
-        judged = judged.join(parents.toDF(link.name, found), link.name, "left")
-        reason = F.when(F.col(found).isNull(), ORPHAN).otherwise(reason)
-    return judged.select(*rows.columns, reason.alias("reason"))
+    )
+    # Unlike a window, an aggregate joined back keeps the copies of one key spread over many tasks.
+    repeated = (
+        rows.groupBy("table_name", "key")
+        .agg(F.min(ORIGIN).alias("earliest"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    return (
+        join_lookup(rows, repeated, ["table_name", "key"], "left")
+        .withColumn("reason", F.when(F.col(ORIGIN) > F.col("earliest"), REPEAT))
+        .drop("key", "earliest", "copies")
+    )
 
 
 def _quarantine_records(table: Table, judged: DataFrame) -> DataFrame:
-    lineage = []
-    if ORIGIN in judged.columns:
-        file = F.get(F.lit(list(FILES_BY_PRIORITY)), F.col(f"{ORIGIN}.file"))
-        lineage = [file.alias("source_file"), f"{ORIGIN}.line_no"]
-    return judged.where("reason IS NOT NULL").select(
-        F.lit(table.name).alias("table_name"),
+    return judged.where("reason IS NOT NULL").selectExpr(
+        f"'{table.name}' AS table_name",
         "reason",
-        F.to_json(F.struct(*table.columns)).alias("record"),
-        *lineage,
+        f"to_json(struct({', '.join(table.columns)})) AS record",
+        ORIGIN,
     )
 
 
-def load_with_quarantine(
-    store: Store, schema: Sequence[Table], built: Mapping[str, DataFrame], **notes: object
-) -> Snapshot:
-    """Publish the loadable rows of freshly built tables, and the others as `quarantine`.
+def load_with_quarantine(store: Store, built: ScreenedTables, **notes: object) -> Snapshot:
+    """Publish the loadable rows of a release's tables, and the others as `quarantine`.
 
-    A row is an orphan if its parent was not loaded. Of the remaining rows of a key, the one with
-    the earliest `origin` is loaded and the others are repeats. The builders already see to lengths
-    and required columns. A quarantined row keeps its table, its reason, its values as JSON and,
-    where it stems from one raw line, that line's file and number.
+    Parents are judged first: a row is an orphan if its parent is not loaded. Of the remaining rows
+    of a key, that of the earliest line is loaded and the others are repeats. A quarantined row keeps
+    its table, its reason, its values as JSON and, if it stems from one line, that line's place.
     """
-    rejected: dict[str, DataFrame] = {}
-    with store.update(**notes) as draft, ExitStack() as caches:
-
-        def load(table: Table) -> None:
-            rows = built[table.name]
-            if table.link_fields:
-                judged = caches.enter_context(cached(_with_reason(table, rows, draft)))
-                rejected[table.name] = _quarantine_records(table, judged)
-                rows = judged.where("reason IS NULL")
-            draft.write(table.name, rows.select(*table.columns))
-
-        for generation in _generations(schema):
-            run_concurrently(store.spark, load, generation)
-        draft.write(QUARANTINE, stack(rejected[name] for name in sorted(rejected)).hint("rebalance"))
-    return store.latest()
+    unjudged = built.doubtful[COUNTRIES.name].selectExpr("*", "NULL AS reason", f"NULL AS {ORIGIN}")
+    countries = _mark_orphans(unjudged, built.doubtful[REGIONS.name], "regiao_code")
+    facts = materialised(
+        _mark_orphans(_mark_repeats(built.doubtful), countries.where("reason IS NULL"), "iso_code")
+    )
+    judged = {
+        COUNTRIES: countries,
+        **{table: facts.where(F.col("table_name") == table.name) for table in FACTS},
+    }
+
+    loaded = {t.name: built.with_certain(t, rows.where("reason IS NULL")) for t, rows in judged.items()}
+    quarantine = (
+        stack(_quarantine_records(table, rows) for table, rows in judged.items())
+        .withColumns({"source_file": origin_file(), "line_no": origin_line()})
+        .drop(ORIGIN)
+    )
+    return store.publish({QUARANTINE: quarantine, **built.doubtful, **loaded}, **notes)
