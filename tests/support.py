@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -101,19 +100,3 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
     actual_columns = [(name, _DUCKDB_TYPES[sql_type]) for name, sql_type in result.dtypes]
     assert actual_columns == columns, f"{actual_columns} is not {columns}"
     assert_rows(result, expected, ordered)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
