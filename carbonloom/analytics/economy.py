@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.analytics.series import COUNTRY_YEAR
 from carbonloom.functions.measures import filled, only_if, ratio
+from carbonloom.model.keys import COUNTRY_YEAR
 from carbonloom.operators.frames import stack
+from carbonloom.operators.numbering import count_preceding
 
 # Flows add up over a country's rows. Of conflicting indicators the largest is taken.
 _PANEL_MEASURES = {
@@ -52,9 +55,14 @@ def intensities(
     )
 
 
-def _in_year(measure: str, year: int) -> Column:
-    """Aggregate over a country's rows of the panel: the measure of one year."""
-    return F.max(only_if(F.col("ano") == year, measure))
+def _growth(facts: Sequence[DataFrame], start_year: int, end_year: int) -> DataFrame:
+    """Per country and measure M of the panel: `start_M`, and `M_ratio` of the end year to that."""
+    years = panel(*facts).where(F.col("ano").isin(start_year, end_year))
+    columns = []
+    for measure in years.columns[len(COUNTRY_YEAR) :]:
+        start, end = (F.max(only_if(F.col("ano") == y, measure)) for y in (start_year, end_year))
+        columns += [start.alias(f"start_{measure}"), ratio(end, start).alias(f"{measure}_ratio")]
+    return years.groupBy("iso_code").agg(*columns)
 
 
 def decoupling(
@@ -69,21 +77,81 @@ def decoupling(
     The status is `no_growth` if GDP didn't grow, `absolute` if emissions fell, `relative` if they
     grew more slowly than GDP, and else `coupled`. Both must be positive at the start.
     """
-    growth = {
-        name: ratio(_in_year(measure, end_year), _in_year(measure, start_year))
-        for name, measure in [("emissao_ratio", "total_emissao"), ("pib_ratio", "pib")]
-    }
     ratios = (
-        panel(emissions, indicators)
-        .where(F.col("ano").isin(start_year, end_year))
-        .groupBy("iso_code")
-        .agg(*(value.alias(name) for name, value in growth.items()))
-        .where(filled(*growth))
+        _growth([emissions, indicators], start_year, end_year)
+        .withColumnRenamed("total_emissao_ratio", "emissao_ratio")
+        .where(filled("emissao_ratio", "pib_ratio"))
     )
     return _with_country_name(ratios, countries).selectExpr(
         "iso_code",
         "pais",
-        *growth,
+        "emissao_ratio",
+        "pib_ratio",
         """CASE WHEN pib_ratio <= 1 THEN 'no_growth' WHEN emissao_ratio < 1 THEN 'absolute'
            WHEN emissao_ratio < pib_ratio THEN 'relative' ELSE 'coupled' END AS status""",
     )
+
+
+def change_decomposition(
+    emissions: DataFrame,
+    energy: DataFrame,
+    indicators: DataFrame,
+    countries: DataFrame,
+    start_year: int = 2010,
+    end_year: int = 2020,
+) -> DataFrame:
+    """Split each country's change in emissions into four effects that add up to it.
+
+    Emissions are people times income per head times energy per unit of GDP times emissions per unit
+    of energy (the Kaya identity). Each factor's effect is its log change times the logarithmic mean
+    of the two years' emissions (Ang's LMDI). All four measures must be positive in both years.
+    """
+    factors = {
+        "population_effect": "populacao_ratio",
+        "income_effect": "pib_ratio / populacao_ratio",
+        "energy_intensity_effect": "total_consumo_ratio / pib_ratio",
+        "carbon_intensity_effect": "total_emissao_ratio / total_consumo_ratio",
+    }
+    ratios = _growth([emissions, energy, indicators], start_year, end_year).where(
+        "populacao_ratio > 0 AND pib_ratio > 0 AND total_consumo_ratio > 0 "
+        "AND total_emissao_ratio > 0"
+    )
+    start, growth = F.col("start_total_emissao"), F.col("total_emissao_ratio")
+    change = start * (growth - 1)
+    log_mean = F.coalesce(F.try_divide(change, F.log(growth)), start)
+    return _with_country_name(ratios, countries).select(
+        "iso_code",
+        "pais",
+        change.alias("change"),
+        *((log_mean * F.log(F.expr(factor))).alias(name) for name, factor in factors.items()),
+    )
+
+
+def inequality(emissions: DataFrame, indicators: DataFrame) -> DataFrame:
+    """How unequally each year's emissions fall on people, if all in one country emit alike.
+
+    Gives the Gini coefficient, and the shares of the half of all people who emit least and of the
+    tenth who emit most. Countries need a positive population and a total that is not negative.
+    Every year holds all countries, so they are ranked on many tasks and not in a window.
+    """
+    countries = (
+        panel(emissions, indicators)
+        .where("populacao > 0 AND total_emissao >= 0")
+        .selectExpr(*COUNTRY_YEAR, "total_emissao AS emitted", "double(populacao) AS people")
+        .withColumn("per_head", ratio("emitted", "people"))
+    )
+    ranked = count_preceding(countries, ["ano"], ["per_head", "iso_code"], F.col("people"))
+
+    def weighted_by_emissions(value: str) -> Column:
+        return ratio(F.sum(F.expr(f"emitted * ({value})")), F.sum("emitted"))
+
+    def share_of_lowest(fraction: float) -> Column:
+        people_inside = f"least(greatest({fraction}D * group_weight - preceding, 0), people)"
+        return weighted_by_emissions(f"{people_inside} / people")
+
+    return ranked.groupBy("ano").agg(
+        F.count("*").alias("countries"),
+        weighted_by_emissions("(2 * preceding + people) / group_weight - 1").alias("gini"),
+        share_of_lowest(0.5).alias("lowest_half_share"),
+        (1 - share_of_lowest(0.9)).alias("highest_tenth_share"),
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.analytics import economy, regions, series, sketches
-from carbonloom.sources.inputs import read_raw, read_table, read_tables
+from carbonloom.sources.inputs import read_raw, read_release, read_table, read_tables
+from carbonloom.warehouse import dimensions, facts
 
 _EMISSIONS = "stg_emissao_poluentes"
 _ENERGY = "stg_atividades_energia"
@@ -57,6 +58,16 @@ def regional_trade_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.trade_balance(co2, lookup)
 
 
+def regional_warming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warming that each region accounts for, by year and gas, from the raw files."""
+    release = read_release(spark, data_dir)
+    return regions.warming_by_region(
+        facts.temperature_change(release.co2),
+        dimensions.countries(*release),
+        dimensions.regions(release.regions),
+    )
+
+
 def emission_intensities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emissions per person, per unit of GDP and per unit of energy, by country and year."""
     inputs = read_tables(spark, data_dir, _EMISSIONS, _ENERGY, _INDICATORS, _COUNTRIES)
@@ -69,6 +80,17 @@ def growth_decoupling(spark: SparkSession, data_dir: str, **options) -> DataFram
     return economy.decoupling(*inputs, **options)
 
 
+def emission_change_decomposition(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How much of each country's change in emissions is due to people, income, energy and fuel."""
+    inputs = read_tables(spark, data_dir, _EMISSIONS, _ENERGY, _INDICATORS, _COUNTRIES)
+    return economy.change_decomposition(*inputs, **options)
+
+
+def emission_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unequally emissions per head are spread over the world's people, year by year."""
+    return economy.inequality(*read_tables(spark, data_dir, _EMISSIONS, _INDICATORS))
+
+
 def approx_emission_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The approximate median and upper percentiles of country emissions, by source and year."""
     return sketches.emission_quantiles(read_table(spark, data_dir, _EMISSIONS), **options)

@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonloom.analytics.series import COUNTRY_YEAR, yearly_totals
 from carbonloom.functions.labels import name_of
 from carbonloom.functions.measures import filled, only_if, ratio, sum_or_zero
-from carbonloom.model.codes import FOSSIL_NAMES, RENEWABLE_NAMES
+from carbonloom.model.codes import FOSSIL_NAMES, GAS_NAMES, RENEWABLE_NAMES
+from carbonloom.model.keys import COUNTRY_YEAR, REGION_YEAR
 from carbonloom.operators.frames import nan_to_null
 from carbonloom.operators.selection import top_per_group
 from carbonloom.warehouse.dimensions import listed_regions, region_or_fallback
 from carbonloom.warehouse.lines import CO2_FILE, ORIGIN, dated_lines
-
-REGION_YEAR = ["regiao", "ano"]
-
-
-def country_regions(countries: DataFrame, regions: DataFrame) -> DataFrame:
-    """`iso_code`, `pais` and the region's name `regiao`, for the countries of a known region."""
-    return (
-        countries.withColumnRenamed("nome", "pais")
-        .join(regions.withColumnRenamed("nome", "regiao"), "regiao_code")
-        .select("iso_code", "pais", "regiao")
-    )
+from carbonloom.warehouse.views import country_regions, yearly_totals
 
 
 def energy_transition(energy: DataFrame, countries: DataFrame, regions: DataFrame) -> DataFrame:
-    """The renewable share of renewable plus fossil consumption and electricity, by region and year."""
+    """Each region's yearly renewable share of renewable plus fossil consumption and electricity."""
     source = F.col("fonte_energia_id")
     classes = {"renovavel": RENEWABLE_NAMES, "nao_renovavel": FOSSIL_NAMES}
     amounts = {
@@ -109,3 +99,20 @@ def trade_balance(co2: DataFrame, lookup: DataFrame) -> DataFrame:
             sum_or_zero("consumption_co2").alias("consumo_co2"),
         )
     )
+
+
+def warming_by_region(
+    temperatures: DataFrame, countries: DataFrame, regions: DataFrame
+) -> DataFrame:
+    """The warming that each region accounts for by year and gas, and its share of all regions'.
+
+    `temperatures` has one row per country, gas and year.
+    """
+    gas = name_of(F.col("gas_id"), GAS_NAMES).alias("gas")
+    all_regions = F.sum("mudanca_temp").over(Window.partitionBy("ano", "gas"))
+    return (
+        temperatures.join(country_regions(countries, regions), "iso_code")
+        .groupBy(*REGION_YEAR, gas)
+        .agg(F.count("*").alias("countries"), F.sum("mudanca_temp").alias("mudanca_temp"))
+        .withColumn("share", ratio("mudanca_temp", all_regions))
+    )

@@ -12,16 +12,8 @@ from pyspark.sql import functions as F
 from carbonloom.functions.measures import filled, only_if, ratio, sum_or_zero
 from carbonloom.functions.years import by_year, year_before
 from carbonloom.model.codes import LAND_USE_ID
-from carbonloom.reports.extracts import co2_facts
-
-COUNTRY = ["iso_code"]
-COUNTRY_YEAR = ["iso_code", "ano"]
-
-
-def yearly_totals(emissions: DataFrame) -> DataFrame:
-    """`total_emissao` over all gases and sources, for each country and year that has a figure."""
-    figures = emissions.where(filled(*COUNTRY_YEAR, "emissao"))
-    return figures.groupBy(*COUNTRY_YEAR).agg(F.sum("emissao").alias("total_emissao"))
+from carbonloom.model.keys import COUNTRY, COUNTRY_YEAR
+from carbonloom.warehouse.views import co2_facts, yearly_totals
 
 
 def yearly_change(emissions: DataFrame) -> DataFrame:
@@ -50,6 +42,7 @@ def peaks(emissions: DataFrame) -> DataFrame:
     year = F.col("ano").cast("bigint")
     fell = (F.col("total_emissao") < year_before("total_emissao", COUNTRY)).eqNullSafe(True)
     last_year_without_fall = F.max(only_if(~F.col("fell"), year)).over(by_year(COUNTRY))
+    end_of_longest_run = F.max_by(only_if(F.col("fell"), "ano"), F.struct("run", "ano"))
     return (
         yearly_totals(emissions)
         .withColumn("fell", fell)
@@ -61,7 +54,7 @@ def peaks(emissions: DataFrame) -> DataFrame:
             F.max("ano").alias("last_ano"),
             F.max_by("total_emissao", "ano").alias("last_emissao"),
             F.max("run").cast("int").alias("longest_decline"),
-            F.max_by(only_if(F.col("fell"), "ano"), F.struct("run", "ano")).alias("decline_end_ano"),
+            end_of_longest_run.alias("decline_end_ano"),
         )
     )
 

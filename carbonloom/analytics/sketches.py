@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carbonloom.functions.measures import filled, sum_or_zero
 from carbonloom.model.codes import CO2_ID, POLLUTANT_NAMES
-from carbonloom.revisions.feed import FACT_KEY
+from carbonloom.model.keys import FACT_KEY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -30,7 +30,7 @@ def emission_quantiles(emissions: DataFrame, rank_error: float = 0.001) -> DataF
 
 
 def revised_facts(revisions: DataFrame, precision: int = 14) -> DataFrame:
-    """Estimated numbers of distinct facts and countries revised per month of publication, and `all`.
+    """About how many distinct facts and countries were revised, by month of publication.
 
     The HyperLogLog sketches have 2 ** `precision` registers; 14 gives a standard error of 0.8%. The
     row `all` merges the monthly sketches, so the feed is read once.

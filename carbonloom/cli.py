@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonloom.catalog import named_queries
 from carbonloom.documents.lists import COLLECTION
 from carbonloom.documents.reports import document_reports, profile
-from carbonloom.model.tables import STAGING
+from carbonloom.model.tables import COUNTRIES, STAGING
 from carbonloom.operators.frames import preview
 from carbonloom.plans import refresh
 from carbonloom.plans.migration import migrate
@@ -23,7 +23,7 @@ from carbonloom.reports.export import export_sql_reports
 from carbonloom.reports.standard import standard_reports
 from carbonloom.session import build_session
 from carbonloom.sources.formats import CSV, JSON_LINES, PARQUET
-from carbonloom.sources.inputs import read_release, read_staged
+from carbonloom.sources.inputs import StagedWarehouse, read_release, read_staged
 from carbonloom.sources.store import Snapshot, Store
 from carbonloom.warehouse.validation import valid_tables
 
@@ -39,6 +39,12 @@ def _print_locations(snapshot: Snapshot) -> None:
         print(f"{name}: {' '.join(snapshot.locations(name))}")
 
 
+def _warehouse_tables(spark: SparkSession, location: str) -> Mapping[str, DataFrame]:
+    """A published warehouse, or else the staged tables found there under its table names."""
+    published = Store(spark, location).latest()
+    return published if COUNTRIES.name in published else StagedWarehouse(spark, location)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build the warehouse from raw_co2, raw_energy and raw_regions, as .csv or .parquet."""
     inputs = (read_release(spark, args.raw), Store(spark, args.warehouse), args.with_temperature)
@@ -62,7 +68,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Save the standard reports, or your own SQL files, on a warehouse as CSV."""
     reports = {path.stem: path.read_text(encoding="utf-8") for path in args.sql}
-    warehouse, output = Store(spark, args.warehouse).latest(), Store(spark, args.output)
+    warehouse, output = _warehouse_tables(spark, args.warehouse), Store(spark, args.output)
     outcome = export_sql_reports(reports or standard_reports(), warehouse, output)
     _show(outcome)
     _print_locations(output.latest())
@@ -71,7 +77,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Nest a warehouse into one document per country, and spot-check the result."""
-    stored = migrate(Store(spark, args.warehouse).latest(), Store(spark, args.output), args.format)
+    tables = _warehouse_tables(spark, args.warehouse)
+    stored = migrate(tables, Store(spark, args.output), args.format)
     _show(profile(stored[COLLECTION], args.check))
     return True
 

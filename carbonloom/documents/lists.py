@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COLLECTION = "paises"
+COLLECTION = "country_docs"
 LIST_OFFSET = "list_offset"
 
 

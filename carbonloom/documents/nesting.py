@@ -21,10 +21,10 @@ from carbonloom.model.tables import (
 )
 from carbonloom.operators.frames import stack
 from carbonloom.operators.numbering import count_preceding, split_crowded
-from carbonloom.reports.extracts import labelled_emissions, labelled_energy
+from carbonloom.warehouse.views import labelled_emissions, labelled_energy
 
-# A few megabytes per list. Clean data, with one fact per year and source, stays far below it.
-MAX_LIST_LENGTH = 100_000
+# Under a megabyte per list. Clean data, with one fact per year and source, stays far below it.
+MAX_LIST_LENGTH = 20_000
 
 _LIST_KEY = ["_id", "list_no"]
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from carbonloom.documents import reports, upkeep
 from carbonloom.documents.lists import COLLECTION, GDP, list_elements, list_offset
 from carbonloom.documents.nesting import nest_documents
-from carbonloom.model.layouts import DOCUMENTS_WITH_POPULATION, ddl
 from carbonloom.sources.formats import JSON_LINES
-from carbonloom.sources.inputs import StagedWarehouse, read_table, read_tables, table_path
+from carbonloom.sources.inputs import StagedWarehouse, read_table, read_tables
 from carbonloom.sources.store import open_store
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "country_docs")
+    return read_table(spark, data_dir, COLLECTION)
 
 
 def build_documents(
@@ -38,10 +37,8 @@ def doc_json_store(spark: SparkSession, data_dir: str, output: str | None = None
 
 def doc_add_population(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the collection with a population in each GDP element, and list those elements."""
-    old = spark.read.schema(ddl(DOCUMENTS_WITH_POPULATION)).parquet(
-        table_path(data_dir, "country_docs")
-    )
-    new = upkeep.add_indicator(old, read_table(spark, data_dir, "stg_indicadores"), "populacao")
+    documents, indicators = read_tables(spark, data_dir, COLLECTION, "stg_indicadores")
+    new = upkeep.add_indicator(documents, indicators, "populacao")
     stored = open_store(spark, output).publish({COLLECTION: new})[COLLECTION]
     return stored.select(
         "_id", list_offset(stored).alias("preceding"), F.posexplode(GDP.name)
@@ -50,13 +47,13 @@ def doc_add_population(spark: SparkSession, data_dir: str, output: str | None =
 
 def doc_apply_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Work the feed of corrections into the documents, and count the changes to each."""
-    documents, revisions = read_tables(spark, data_dir, "country_docs", "emission_revisions")
+    documents, revisions = read_tables(spark, data_dir, COLLECTION, "emission_revisions")
     return upkeep.apply_revisions(documents, revisions, open_store(spark, output))
 
 
 def document_drift(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How far each country's document and its rows in the staged tables have drifted apart."""
-    inputs = read_tables(spark, data_dir, "country_docs", "stg_paises", "stg_emissao_poluentes")
+    inputs = read_tables(spark, data_dir, COLLECTION, "stg_paises", "stg_emissao_poluentes")
     return upkeep.drift(*inputs, **options)
 
 

@@ -225,7 +225,7 @@ def emissions_vs_gdp(documents: DataFrame, year: int = 2020, limit: int = 5) ->
 
 
 def profile(documents: DataFrame, ids: Sequence[str] = ("BRA", "USA", "ZZZ")) -> DataFrame:
-    """A spot check: for each id whether it is found and what it holds, and the collection's size."""
+    """A spot check: whether each id is found and what it holds, and the collection's size."""
     ids = list(dict.fromkeys(ids))
     requested = literal_table(documents.sparkSession, [(each,) for each in ids], "_id string")
     present = summarise_documents(documents.where(F.col("_id").isin(ids)))

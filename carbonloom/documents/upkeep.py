@@ -22,9 +22,9 @@ from carbonloom.functions.labels import code_of, name_of
 from carbonloom.functions.measures import filled, only_if
 from carbonloom.model.codes import POLLUTANT_NAMES
 from carbonloom.operators.frames import cached, stack
-from carbonloom.reports.extracts import co2_facts, labelled_emissions
 from carbonloom.revisions.feed import winning_revisions
 from carbonloom.sources.store import Store
+from carbonloom.warehouse.views import co2_facts, labelled_emissions
 
 CHANGES = "last_changes"
 
@@ -32,7 +32,9 @@ CHANGES = "last_changes"
 def add_indicator(documents: DataFrame, indicators: DataFrame, field: str) -> DataFrame:
     """Set `field` in each GDP element to the largest value of that column for its country and year.
 
-    It is null where there is none. No document or element is added, dropped or moved.
+    It is null where there is none. No document or element is added, dropped or moved. The field is
+    optional and comes last, so files from before the change still read under the wider layout, such
+    as `model.layouts.DOCUMENTS_WITH_POPULATION`.
     """
     by_year = (
         indicators.where(filled("iso_code", "ano", field))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from carbonloom.functions.measures import filled, only_if
 from carbonloom.model.codes import LAND_USE_ID, POLLUTANT_NAMES
-from carbonloom.reports.extracts import co2_facts
 from carbonloom.sources.scratch import checkpointed
+from carbonloom.warehouse.views import co2_facts
 
 _SOURCES = [code for code in POLLUTANT_NAMES if code != LAND_USE_ID]
 
@@ -36,17 +36,15 @@ def _country_rows(emissions: DataFrame, base_year: int, target_year: int) -> Dat
 
 
 def _country_factor(source_factors: dict[int, float]) -> Column:
-    """What a country's cells, already scaled by source, must be multiplied by to meet its target."""
+    """The factor that brings a country's cells, already scaled by source, to its target."""
     scaled = (f"coalesce(base_{code}, 0) * {factor!r}D" for code, factor in source_factors.items())
     return F.expr(f"country_target / ({' + '.join(scaled)})")
 
 
 def _next_source_factors(countries: DataFrame, factors: dict[int, float]) -> dict[int, float]:
-    [updated] = (
-        countries.withColumn("country_factor", _country_factor(factors))
-        .selectExpr(*(f"sum(actual_{code}) / sum(base_{code} * country_factor)" for code in factors))
-        .collect()
-    )
+    ratios = [f"sum(actual_{code}) / sum(base_{code} * country_factor)" for code in factors]
+    scaled = countries.withColumn("country_factor", _country_factor(factors))
+    [updated] = scaled.selectExpr(*ratios).collect()
     return {code: factor or 1.0 for code, factor in zip(factors, updated)}
 
 

@@ -11,10 +11,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.analytics.series import COUNTRY, COUNTRY_YEAR, yearly_totals
 from carbonloom.functions.measures import filled, median_of_sorted
 from carbonloom.functions.years import by_year, year_after, year_before
+from carbonloom.model.keys import COUNTRY, COUNTRY_YEAR
 from carbonloom.sources.scratch import checkpointed
+from carbonloom.warehouse.views import yearly_totals
 
 
 class DeclineForecast(NamedTuple):

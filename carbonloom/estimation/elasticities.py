@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.analytics.series import COUNTRY_YEAR
+from carbonloom.model.keys import COUNTRY_YEAR
 from carbonloom.operators.frames import literal_table, nan_to_null
 from carbonloom.warehouse.lines import CO2_FILE, ORIGIN, dated_lines
 

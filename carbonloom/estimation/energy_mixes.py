@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.analytics.series import COUNTRY_YEAR
 from carbonloom.functions.measures import filled
 from carbonloom.model.codes import ENERGY_SOURCES
-from carbonloom.operators.frames import literal_table
+from carbonloom.model.keys import COUNTRY_YEAR
 from carbonloom.operators.neighbours import nearest_neighbours
 from carbonloom.operators.reshape import pivot_sums
 
-CENTRES = "energy_mix_centres"
-MAX_CLUSTERS = 100
-
 _STEMS = {source.id: source.stem for source in ENERGY_SOURCES}
 
 
@@ -32,42 +26,15 @@ def energy_mixes(energy: DataFrame) -> DataFrame:
     )
 
 
-def energy_peers(energy: DataFrame, year: int = 2020, peers: int = 5, **search) -> DataFrame:
+def energy_peers(
+    energy: DataFrame, year: int = 2020, peers: int = 5, reach: float = 1.0
+) -> DataFrame:
     """For every country, those with the most similar mix in one year, nearest first.
 
-    `search` goes to `nearest_neighbours`, whose `reach` trades exactness for speed.
+    The search is exact. A `reach` below 1 trades that for speed; see `nearest_neighbours`.
     """
     points = energy_mixes(energy.where(F.col("ano") == year)).selectExpr(
         "iso_code AS id", "mix AS vector"
     )
-    found = nearest_neighbours(points, peers, len(_STEMS), **{"reach": 0.7, **search})
+    found = nearest_neighbours(points, peers, len(_STEMS), reach=reach)
     return found.toDF("iso_code", "place", "peer_code", "distance")
-
-
-def fit_centres(mixes: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """The `centre` of each `cluster` by k-means; fewer if there aren't that many different mixes."""
-    centres = []
-    if not mixes.isEmpty():
-        # A seeding step per cluster finds even a mix that only one row has.
-        kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=1e-4, seed=seed)
-        model = kmeans.fit(mixes.select(array_to_vector(F.col("mix")).alias("features")))
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    schema = "cluster int, centre array<double>"
-    return literal_table(mixes.sparkSession, enumerate(centres), schema).coalesce(1)
-
-
-def assign_clusters(mixes: DataFrame, centres: DataFrame) -> DataFrame:
-    """Give each country and year the `cluster` with the nearest centre, and the `distance` to it."""
-    known = centres.limit(MAX_CLUSTERS + 1).collect()
-    if len(known) > MAX_CLUSTERS:
-        raise ValueError(f"At most {MAX_CLUSTERS} centres can be assigned")
-
-    def candidate(cluster: int, centre: list[float]) -> str:
-        squares = " + ".join(f"power(mix[{i}] - {share!r}D, 2)" for i, share in enumerate(centre))
-        return f"struct(sqrt({squares}), {cluster})"
-
-    candidates = F.expr(f"array({', '.join(candidate(*row) for row in known)})")
-    nearest = F.array_min(candidates.cast("array<struct<distance: double, cluster: int>>"))
-    return mixes.withColumn("nearest", nearest).select(
-        *COUNTRY_YEAR, "nearest.cluster", "nearest.distance"
-    )

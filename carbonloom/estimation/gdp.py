@@ -9,10 +9,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carbonloom.analytics.series import COUNTRY, COUNTRY_YEAR
 from carbonloom.functions.measures import filled, only_if
 from carbonloom.functions.years import by_year
 from carbonloom.model.codes import ENERGY_SOURCES
+from carbonloom.model.keys import COUNTRY, COUNTRY_YEAR
 from carbonloom.operators.frames import stack
 from carbonloom.sources.scratch import checkpointed
 

@@ -9,7 +9,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonloom.estimation import balancing, decline, elasticities, energy_mixes, gdp, trends
+from carbonloom.estimation import balancing, clusters, decline, elasticities, gdp, trends
+from carbonloom.estimation.energy_mixes import energy_mixes, energy_peers
 from carbonloom.operators.frames import literal_table
 from carbonloom.sources.inputs import read_raw, read_table, read_tables
 from carbonloom.sources.scratch import checkpointed
@@ -51,17 +52,17 @@ def balance_source_split(spark: SparkSession, data_dir: str, **options) -> DataF
 
 def approx_energy_peers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """For every country, the countries with the most similar energy mix."""
-    return energy_mixes.energy_peers(read_table(spark, data_dir, _ENERGY), **options)
+    return energy_peers(read_table(spark, data_dir, _ENERGY), **options)
 
 
 def energy_mix_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:
     """Group all country-years into types of energy mix, and save the centres for new ones."""
-    mixes = checkpointed(energy_mixes.energy_mixes(read_table(spark, data_dir, _ENERGY)))
-    centres = energy_mixes.fit_centres(mixes, **options)
-    saved = open_store(spark, output).publish({energy_mixes.CENTRES: centres})
-    return energy_mixes.assign_clusters(mixes, saved[energy_mixes.CENTRES])
+    mixes = checkpointed(energy_mixes(read_table(spark, data_dir, _ENERGY)))
+    centres = clusters.fit_centres(mixes, **options).coalesce(1)
+    saved = open_store(spark, output).publish({clusters.CENTRES: centres})
+    return clusters.assign_clusters(mixes, saved[clusters.CENTRES])
 
 
 def gdp_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

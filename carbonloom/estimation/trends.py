@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.analytics.series import yearly_totals
 from carbonloom.functions.measures import median_of_sorted, only_if
 from carbonloom.functions.years import by_year
+from carbonloom.model.keys import FACT_KEY, SERIES_KEY
 from carbonloom.operators.frames import computed_once
-from carbonloom.quality.series import FACT_KEY, SERIES_KEY, yearly_values
+from carbonloom.warehouse.views import yearly_totals, yearly_values
 
 # No series is taken to be smoother than this, in natural logarithms, so F stays finite.
 _NOISE_FLOOR = 0.005

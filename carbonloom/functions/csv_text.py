@@ -54,5 +54,5 @@ def parse_all_as(texts: Column, sql_type: str) -> Column:
     one_per_line = rf"\A(?:{_NUMBER_PATTERNS[sql_type]}(?:\n|\z))*+\z"
     readable = F.concat_ws("\n", texts).rlike(one_per_line)
     if sql_type != "double":
-        readable &= F.forall(texts, lambda text: text.isNull() | text.try_cast(sql_type).isNotNull())
+        readable &= F.forall(texts, lambda x: x.isNull() | x.try_cast(sql_type).isNotNull())
     return F.when(readable, texts.cast(f"array<{sql_type}>"))

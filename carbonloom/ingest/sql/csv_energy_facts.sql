@@ -6,7 +6,8 @@ WITH energy_columns AS (
     WHERE measure != 'production' OR stem IN ('coal', 'gas', 'oil')
 ), files AS (
     SELECT file_name, names, list_filter(expected, lambda c: NOT list_contains(names, c)) AS missing
-    FROM (SELECT file_name, list(text) AS names FROM $energy_csv_fields WHERE file_line = 1 GROUP BY 1),
+    FROM (SELECT file_name, list(text) AS names
+          FROM $energy_csv_fields WHERE file_line = 1 GROUP BY 1),
          energy_columns
 ), lines AS $csv_wide_scan, line_counts AS (
     SELECT file_name, count(*) AS n, count(*) FILTER (status != 'ok') AS rejected
@@ -16,7 +17,8 @@ WITH energy_columns AS (
            max(figure) FILTER (name LIKE '%consumption') AS consumo,
            max(figure) FILTER (name LIKE '%production') AS producao,
            max(figure) FILTER (name LIKE '%electricity') AS geracao
-    FROM (UNPIVOT lines ON COLUMNS('_(consumption|production|electricity)') INTO NAME name VALUE figure)
+    FROM (UNPIVOT lines ON COLUMNS('_(consumption|production|electricity)')
+          INTO NAME name VALUE figure)
     WHERE iso_code IS NOT NULL AND year IS NOT NULL
     GROUP BY file_name, file_line, split_part(name, '_', 1)
     HAVING consumo IS NOT NULL

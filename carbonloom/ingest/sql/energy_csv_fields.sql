@@ -1,4 +1,5 @@
-SELECT file_name, file_line, place, if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) AS text
+SELECT file_name, file_line, place,
+       if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) AS text
 FROM (
     SELECT file_name, file_line, unnest(fields) AS field, generate_subscripts(fields, 1) AS place
     FROM (

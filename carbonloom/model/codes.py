@@ -82,6 +82,7 @@ ENERGY_SOURCES = (
     EnergySource(9, "Other Renewables", "other_renewable"),
 )
 
+GAS_NAMES = {gas.id: gas.name for gas in GASES}
 POLLUTANT_NAMES = {source.id: source.name for source in POLLUTANT_SOURCES}
 ENERGY_NAMES = {source.id: source.name for source in ENERGY_SOURCES}
 RENEWABLE_NAMES = {source.id: source.name for source in ENERGY_SOURCES if source.renewable}

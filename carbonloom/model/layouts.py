@@ -12,7 +12,7 @@ Layout = Mapping[str, str]
 # A raw table holds the columns of its file and `line_no`, the line's place in that file.
 LINE_NUMBER = {"line_no": "bigint"}
 
-COUNTRY_YEAR = {
+SHARED_COLUMNS = {
     "iso_code": "string",
     "country": "string",
     "year": "int",
@@ -20,7 +20,7 @@ COUNTRY_YEAR = {
     "gdp": "double",
 }
 WIDE_EMISSIONS = {
-    **COUNTRY_YEAR,
+    **SHARED_COLUMNS,
     "total_ghg": "double",
     "total_ghg_excluding_lucf": "double",
     "trade_co2": "double",
@@ -32,7 +32,7 @@ WIDE_EMISSIONS = {
     },
     **{gas.warming_column: "double" for gas in GASES},
 }
-WIDE_ENERGY = {**COUNTRY_YEAR, **dict.fromkeys(ENERGY_COLUMNS, "double")}
+WIDE_ENERGY = {**SHARED_COLUMNS, **dict.fromkeys(ENERGY_COLUMNS, "double")}
 REGION_LOOKUP = {
     "country_code": "string",
     "country_name": "string",

@@ -58,7 +58,8 @@ def _visits(
     """Each seeker with every other leaf whose box is nearer than the seeker's `radius`."""
     boxes = [_boxes(points.selectExpr("cell", "vector AS low", "vector AS high"), dimensions)]
     while len(boxes) < levels:
-        boxes.append(_boxes(boxes[-1].withColumn("cell", F.expr(f"cell DIV {fan_out}")), dimensions))
+        by_parent = boxes[-1].withColumn("cell", F.expr(f"cell DIV {fan_out}"))
+        boxes.append(_boxes(by_parent, dimensions))
 
     squared_gap = " + ".join(
         f"power(greatest(low[{i}] - vector[{i}], vector[{i}] - high[{i}], 0), 2)"
@@ -73,7 +74,7 @@ def _visits(
 
 
 def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Add the ids (`found`) and `distances` of each seeker's k nearest other members of its cell."""
+    """Add the ids (`found`) and `distances` of each seeker's k nearest others in its cell."""
     block_size = _SEEKERS_PER_BLOCK
 
     # Defined here so that it is shipped by value: workers need numpy and pandas, not this package.

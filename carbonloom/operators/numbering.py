@@ -32,7 +32,7 @@ def split_crowded(
 def count_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
-    """Add `preceding`: the summed weight of the rows before each one in its group.
+    """Add the summed weight of the rows `preceding` each one in its group, and the `group_weight`.
 
     The rows are cut into ranges of equal size. Each range is summed by itself and shifted by the
     totals of the ranges before it, so only those totals ever meet in one task. The keys must not
@@ -49,12 +49,13 @@ def count_preceding(
         so_far = Window.partitionBy(*partition).orderBy(*ordering)
         return F.sum("_weight").over(so_far) - F.col("_weight")
 
+    group_weight = F.sum("_weight").over(Window.partitionBy(*keys)).alias("group_weight")
     shifts = (
         ranges.groupBy(*range_keys)
         .agg(F.sum("_weight").alias("_weight"))
-        .select(*range_keys, weight_before(keys, ["_range"]).alias("_shift"))
+        .select(*range_keys, weight_before(keys, ["_range"]).alias("_shift"), group_weight)
     )
     preceding = F.col("_shift") + weight_before(range_keys, order)
     return join_lookup(ranges, shifts, range_keys).select(
-        *rows.columns, preceding.alias("preceding")
+        *rows.columns, preceding.alias("preceding"), "group_weight"
     )

@@ -1,4 +1,4 @@
-"""Pick rows within groups. Each task reduces its own rows first, so a hot key costs nothing extra."""
+"""Pick rows within groups. Each task reduces its own rows first, so hot keys are harmless."""
 
 from __future__ import annotations
 
@@ -17,12 +17,12 @@ def _extreme_per_key(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts first by `order`, then by its other columns; null is lowest."""
+    """The row of each key that sorts first by `order`, then by the rest; null is lowest."""
     return _extreme_per_key(rows, keys, order, F.min)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts last by `order`, then by its other columns; null is lowest."""
+    """The row of each key that sorts last by `order`, then by the rest; null is lowest."""
     return _extreme_per_key(rows, keys, order, F.max)
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from carbonloom.documents.lists import COLLECTION, list_offset
 from carbonloom.documents.nesting import nest_documents, source_collections
 from carbonloom.model.tables import COUNTRIES, ECONOMY, ENERGY_ACTIVITY, REGIONS, SOURCE_EMISSIONS
-from carbonloom.reports.extracts import labelled_emissions, labelled_energy
 from carbonloom.sources.formats import CSV, PARQUET
 from carbonloom.sources.store import Draft, Snapshot, Store
+from carbonloom.warehouse.views import labelled_emissions, labelled_energy
 
 
 class IncompleteCollectionError(RuntimeError):
@@ -39,7 +39,7 @@ def write_collections(
     documents = written.where(list_offset(written) == 0).count()
     countries = tables[COUNTRIES.name].count()
     if documents != countries:
-        raise IncompleteCollectionError(f"{documents} documents were written for {countries} countries")
+        raise IncompleteCollectionError(f"Wrote {documents} documents for {countries} countries")
 
 
 def migrate(tables: Mapping[str, DataFrame], store: Store, file_format: str = PARQUET) -> Snapshot:

@@ -56,7 +56,7 @@ def warehouse_load_atomic(
 
 
 def raw_to_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load `warehouse` from the raw files, save the standard `reports` on it, and read them back."""
+    """Load the warehouse from the raw files, save the standard reports, and read them back."""
     output = output or scratch_path(spark, "raw-to-reports")
     warehouse = refresh.refresh_with_quarantine(
         read_release(spark, data_dir), Store(spark, f"{output}/warehouse")
@@ -91,7 +91,7 @@ def document_report_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Save the five document reports as CSV, and read them back."""
-    reports = document_reports(read_table(spark, data_dir, "country_docs"))
+    reports = document_reports(read_table(spark, data_dir, COLLECTION))
     return saved_report_lines(open_store(spark, output).publish(reports, CSV), reports)
 
 

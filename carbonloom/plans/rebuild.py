@@ -16,14 +16,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonloom.analytics.regions import REGION_YEAR, country_regions
-from carbonloom.analytics.series import yearly_totals
 from carbonloom.documents.lists import COLLECTION, EMISSIONS, unwind_figures
+from carbonloom.model.keys import REGION_YEAR
 from carbonloom.model.tables import COUNTRIES, REGIONS, SOURCE_EMISSIONS
 from carbonloom.plans.migration import write_collections
 from carbonloom.plans.refresh import refresh_with_quarantine
 from carbonloom.sources.inputs import read_release
 from carbonloom.sources.store import Snapshot, Store
+from carbonloom.warehouse.views import country_regions, yearly_totals
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ REGIONAL_TOTALS = "regional_totals"
 
 
 def compare_models(tables: Mapping[str, DataFrame], documents: DataFrame) -> DataFrame:
-    """Emissions by region name and year, summed once from the tables and once from the documents."""
+    """Emissions by region name and year, summed from the tables and again from the documents."""
     from_tables = (
         yearly_totals(tables[SOURCE_EMISSIONS.name])
         .join(country_regions(tables[COUNTRIES.name], tables[REGIONS.name]), "iso_code")
@@ -50,9 +50,9 @@ def compare_models(tables: Mapping[str, DataFrame], documents: DataFrame) -> Dat
 def rebuild(
     spark: SparkSession, raw_dir: str, output: str, run_id: str, stop_after: str = REPORT_STAGE
 ) -> dict[str, Snapshot]:
-    """Run the stages up to `stop_after` that this `run_id` hasn't finished; return all their outputs.
+    """Run the stages up to `stop_after` that this `run_id` hasn't finished.
 
-    Use the same id to resume, and a new one for a new release.
+    Returns every stage's output. Use the same id to resume, and a new one for a new release.
     """
     done: dict[str, Snapshot] = {}
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.concurrency import run_concurrently
+from carbonloom.concurrency import count_rows
 from carbonloom.model import tables
 from carbonloom.model.tables import WAREHOUSE, Table
 from carbonloom.operators.frames import literal_table, stack
@@ -28,7 +28,9 @@ CONTROL_MEASURES = {
 }
 
 
-def refresh_strictly(release: RawRelease, store: Store, with_temperature: bool = False) -> DataFrame:
+def refresh_strictly(
+    release: RawRelease, store: Store, with_temperature: bool = False
+) -> DataFrame:
     """Replace all thirteen tables, or none if any row is bad. Returns the counts by table."""
     outcome = loading.load_strictly(store, screen_release(release, with_temperature))
     return literal_table(
@@ -46,7 +48,7 @@ def refresh_with_quarantine(
 
 
 def summarise_warehouse(warehouse: Snapshot) -> DataFrame:
-    """The loaded and quarantined rows of each table and its control total, from the stored files."""
+    """Each table's loaded and quarantined rows and its control total, from the stored files."""
     names = [table.name for table in WAREHOUSE]
     loaded = (
         warehouse[name].selectExpr(
@@ -68,15 +70,16 @@ def summarise_warehouse(warehouse: Snapshot) -> DataFrame:
     )
 
 
-def load_tables(schema: Sequence[Table], offered: Mapping[str, DataFrame], store: Store) -> DataFrame:
+def load_tables(
+    schema: Sequence[Table], offered: Mapping[str, DataFrame], store: Store
+) -> DataFrame:
     """Load ready-made tables as one unit, or refuse them all. Returns the counts by table.
 
     `stored_rows` is read back afterwards, so after a refusal it describes the earlier tables.
     """
     outcome = loading.load_tables(store, schema, offered)
     stored = store.latest()
-    names = [table.name for table in schema if table.name in stored]
-    sizes = dict(zip(names, run_concurrently(store.spark, lambda name: stored[name].count(), names)))
+    sizes = count_rows(store.spark, {name: stored[name] for name in offered if name in stored})
     return literal_table(
         store.spark,
         [(*check, outcome.accepted, sizes.get(check.table_name, 0)) for check in outcome.checks],

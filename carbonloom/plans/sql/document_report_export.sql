@@ -12,7 +12,8 @@ SELECT 'doc_energy_mix', row_number() OVER (ORDER BY consumo_renovavel DESC, pai
        nullif(pais, ''), NULL, consumo_renovavel, consumo_nao_renovavel, NULL
 FROM $doc_energy_mix
 UNION ALL
-SELECT 'doc_regional_emissions', row_number() OVER (ORDER BY total_emissao DESC, regiao NULLS FIRST),
+SELECT 'doc_regional_emissions',
+       row_number() OVER (ORDER BY total_emissao DESC, regiao NULLS FIRST),
        nullif(regiao, ''), NULL, total_emissao, NULL, NULL
 FROM $doc_regional_emissions
 UNION ALL

@@ -1,5 +1,6 @@
 WITH countries AS $build_countries, judged AS (
-    SELECT 'paises' AS table_name, regiao_code NOT IN (SELECT regiao_code FROM $build_regions) AS bad
+    SELECT 'paises' AS table_name,
+           regiao_code NOT IN (SELECT regiao_code FROM $build_regions) AS bad
     FROM countries
     UNION ALL
     SELECT table_name, copies > 1 OR iso_code NOT IN (SELECT iso_code FROM countries)

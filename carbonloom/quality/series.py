@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from carbonloom.functions.measures import all_equal, filled, median_of_sorted
 from carbonloom.functions.years import by_year, year_before
-from carbonloom.model.tables import SOURCE_EMISSIONS
+from carbonloom.model.keys import FACT_KEY, SERIES_KEY
 from carbonloom.operators.frames import computed_once
-
-FACT_KEY = SOURCE_EMISSIONS.key
-SERIES_KEY = [column for column in FACT_KEY if column != "ano"]
+from carbonloom.warehouse.views import yearly_values
 
 
 def cumulative_audit(emissions: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -40,12 +38,6 @@ def cumulative_audit(emissions: DataFrame, tolerance: float = 0.01) -> DataFrame
     )
 
 
-def yearly_values(emissions: DataFrame) -> DataFrame:
-    """One `emissao` per series and year: the largest of its rows."""
-    complete = emissions.where(filled(*FACT_KEY, "emissao"))
-    return complete.groupBy(*FACT_KEY).agg(F.max("emissao").alias("emissao"))
-
-
 def outliers(
     emissions: DataFrame, factor: float = 5.0, reach: int = 3, min_neighbours: int = 3
 ) -> DataFrame:

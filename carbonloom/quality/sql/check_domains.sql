@@ -1,5 +1,6 @@
 WITH texts (table_name, column_name, bad_value, max_length) AS (
-    SELECT 'stg_regiao', unnest(['regiao_code', 'nome']), unnest([regiao_code, nome]), unnest([4, 50])
+    SELECT 'stg_regiao', unnest(['regiao_code', 'nome']), unnest([regiao_code, nome]),
+           unnest([4, 50])
     FROM stg_regiao
     UNION ALL
     SELECT 'stg_paises', unnest(['iso_code', 'regiao_code', 'nome']),

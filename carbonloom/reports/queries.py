@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.operators.frames import preview
-from carbonloom.reports import extracts, standard
+from carbonloom.reports import standard
 from carbonloom.reports.export import export_sql_reports
+from carbonloom.reports.wide import wide_emissions
 from carbonloom.sources.formats import CSV
 from carbonloom.sources.inputs import StagedWarehouse, read_table, read_tables
 from carbonloom.sources.sql import run_sql
 from carbonloom.sources.store import open_store
+from carbonloom.warehouse.views import labelled_emissions, labelled_energy
 
 # A canary that can never succeed. Its row in the outcome shows that failures are contained.
 _CANARY_REPORT = ("broken", "SELECT * FROM table_that_does_not_exist")
@@ -54,7 +56,7 @@ def emission_reduction(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the standard reports as CSV, with a failing canary among them, and tell how each went."""
+    """Save the standard reports as CSV, and a failing canary too, and tell how each went."""
     reports = list(standard.standard_reports().items())
     reports.insert(2, _CANARY_REPORT)
     tables = StagedWarehouse(spark, data_dir)
@@ -63,13 +65,13 @@ def report_export(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def extract_emissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the emission facts with their source names as CSV, and read them back."""
-    extract = extracts.labelled_emissions(read_table(spark, data_dir, "stg_emissao_poluentes"))
+    extract = labelled_emissions(read_table(spark, data_dir, "stg_emissao_poluentes"))
     return _saved_as_csv(extract, "emissao_poluentes", output)
 
 
 def extract_energy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the consumption facts with their source names as CSV, and read them back."""
-    extract = extracts.labelled_energy(read_table(spark, data_dir, "stg_atividades_energia"))
+    extract = labelled_energy(read_table(spark, data_dir, "stg_atividades_energia"))
     return _saved_as_csv(extract, "atividades_energia", output)
 
 
@@ -77,9 +79,7 @@ def export_wide_emissions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The CO2 facts with a column per source, which are also saved as CSV."""
-    wide = extracts.wide_emissions(
-        *read_tables(spark, data_dir, "stg_emissao_poluentes", "stg_paises")
-    )
+    wide = wide_emissions(*read_tables(spark, data_dir, "stg_emissao_poluentes", "stg_paises"))
     open_store(spark, output).publish({"wide_emissions": wide}, CSV)
     return wide
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from carbonloom.functions.measures import filled
+from carbonloom.model.keys import FACT_KEY
 from carbonloom.model.tables import SOURCE_EMISSIONS
 from carbonloom.operators.selection import last_per_key
 from carbonloom.sources.incremental import IncrementalTable
 
-FACT_KEY = SOURCE_EMISSIONS.key
 REVISION_ORDER = ["published_at", "revision_id"]
 
 
@@ -32,5 +32,5 @@ def live_facts(winners: DataFrame) -> DataFrame:
     return winners.where("NOT withdrawn").drop("withdrawn")
 
 
-# Withdrawals stay in the stored table, so that an older revision arriving later can't revive a fact.
+# Withdrawals are stored too, so that an older revision arriving later can't revive a fact.
 REVISED_FACTS = IncrementalTable("revised_facts", winning_revisions)

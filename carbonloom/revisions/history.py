@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonloom.functions.measures import filled
+from carbonloom.functions.measures import filled, only_if, ratio
+from carbonloom.model.keys import FACT_KEY
 from carbonloom.operators.numbering import count_preceding, split_crowded
-from carbonloom.revisions.feed import FACT_KEY, REVISION_ORDER
+from carbonloom.revisions.feed import REVISION_ORDER
 
 MAX_REVISIONS_PER_TASK = 100_000
 QUARTER_ENDS = ("2024-04-01", "2024-07-01", "2024-10-01", "2025-01-01")
@@ -90,3 +91,35 @@ def totals_as_published(revisions: DataFrame, cutoffs: Sequence[str] = QUARTER_E
         .groupBy("as_of", "iso_code", "ano")
         .agg(F.count("*").alias("facts"), F.sum("winner.emissao").alias("total_emissao"))
     )
+
+
+def revision_impact(revisions: DataFrame) -> DataFrame:
+    """How far the first published figures of each source and year have moved since.
+
+    `facts` counts the facts that were ever given a figure, `withdrawn` those now retracted, and
+    `changed` those that now have another figure. Both percentages are of the summed absolute first
+    figures of the facts that still have one: `net_change_pct` shows a bias in first figures, and
+    `absolute_change_pct` their unreliability.
+    """
+    order = F.struct(*REVISION_ORDER)
+    figure = only_if(~F.col("withdrawn"), "emissao")
+    change = F.col("latest") - F.col("earliest")
+    base = F.sum(only_if(filled("latest"), F.abs("earliest")))
+    return (
+        revisions.where(filled(*FACT_KEY))
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.min_by(figure, only_if(figure.isNotNull(), order)).alias("earliest"),
+            F.max_by(figure, order).alias("latest"),
+            F.max_by("withdrawn", order).alias("withdrawn"),
+        )
+        .where(filled("earliest"))
+        .groupBy("fonte_poluente_id", "ano")
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if("withdrawn").alias("withdrawn"),
+            F.count_if(change != 0).alias("changed"),
+            ratio(100 * F.sum(change), base).alias("net_change_pct"),
+            ratio(100 * F.sum(F.abs(change)), base).alias("absolute_change_pct"),
+        )
+    )

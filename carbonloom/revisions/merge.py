@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.functions.measures import filled
+from carbonloom.model.keys import FACT_KEY
 from carbonloom.model.tables import SOURCE_EMISSIONS
 from carbonloom.operators.frames import stack
 from carbonloom.operators.selection import last_per_key
-from carbonloom.revisions.feed import FACT_KEY, REVISED_FACTS, live_facts, winning_revisions
+from carbonloom.revisions.feed import REVISED_FACTS, live_facts, winning_revisions
 from carbonloom.sources.store import Snapshot, Store
 
 SET_ASIDE_FACTS = "set_aside_facts"

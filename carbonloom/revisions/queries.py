@@ -32,6 +32,11 @@ def totals_as_published(spark: SparkSession, data_dir: str, **options) -> DataFr
     return history.totals_as_published(read_table(spark, data_dir, _REVISIONS), **options)
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far first published figures were moved by later revisions, by source and year."""
+    return history.revision_impact(read_table(spark, data_dir, _REVISIONS))
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CO2 facts that the raw release adds, removes or changes against the staged table."""
     new = source_emissions(read_raw(spark, data_dir, "raw_co2"))
@@ -41,7 +46,7 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_recent_years(
     spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:
-    """Store the staged facts, replace their recent years from the raw release, and total each year."""
+    """Store the staged facts, reload recent years from the raw release, and total each year."""
     store = open_store(spark, output)
     releases.store_by_year(store, read_table(spark, data_dir, _EMISSIONS))
     new = source_emissions(read_raw(spark, data_dir, "raw_co2"))

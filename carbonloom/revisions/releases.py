@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from carbonloom.model.tables import SOURCE_EMISSIONS
 from carbonloom.operators.frames import stack
-from carbonloom.reports.extracts import co2_facts
 from carbonloom.sources.store import Store
+from carbonloom.warehouse.views import co2_facts
 
 
 def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The CO2 facts that are `added`, `removed` or `changed`. A key's value is its largest figure."""
+    """The CO2 facts that are `added`, `removed` or `changed`, by each key's largest figure."""
     key = ["iso_code", "fonte_poluente_id", "ano"]
     sides = {"old_emissao": old, "new_emissao": new}
+    figures = (co2_facts(facts).withColumnRenamed("emissao", side) for side, facts in sides.items())
     return (
-        stack(co2_facts(facts).selectExpr(*key, f"emissao AS {side}") for side, facts in sides.items())
+        stack(figures)
         .groupBy(*key)
         .agg(*(F.max(side).alias(side) for side in sides))
         .where("old_emissao IS DISTINCT FROM new_emissao")

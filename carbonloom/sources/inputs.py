@@ -1,4 +1,8 @@
-"""Read the input tables of a data folder, where each is `<name>.parquet`: a file or a folder."""
+"""Read the input tables of a data folder.
+
+A data folder holds each table as `<name>.parquet`, a file or a folder. The output of an earlier job
+serves as one too, so the analyses of the staged tables also run on a published warehouse.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +13,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.model import layouts
-from carbonloom.model.tables import CODE_LISTS, STAGED_COUNTERPARTS, STAGING, Table
+from carbonloom.model.tables import (
+    CODE_LISTS,
+    DEMOGRAPHY,
+    ECONOMY,
+    STAGED_COUNTERPARTS,
+    STAGING,
+    Table,
+)
 from carbonloom.operators.frames import literal_table, spread
 from carbonloom.sources.csv_files import read_raw_csv, read_text_lines
 from carbonloom.sources.filesystem import FileSystem
+from carbonloom.sources.store import Snapshot, Store
 
 RAW_LAYOUTS = {
     "raw_co2": layouts.WIDE_EMISSIONS,
@@ -42,7 +54,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    path = table_path(data_dir, name)
+    return FileSystem(spark, path).exists(path)
+
+
+def _published_table(published: Snapshot, name: str) -> DataFrame:
+    if name in published:
+        return published[name]
+    counterpart = {staged: own for own, staged in STAGED_COUNTERPARTS.items()}.get(name)
+    if counterpart not in published:
+        raise FileNotFoundError(f"There is no table {name} in {published.store.root}")
+    if counterpart == ECONOMY.name:
+        return published[ECONOMY.name].join(published[DEMOGRAPHY.name], ECONOMY.key, "full")
+    return published[counterpart]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if not _has_table(spark, data_dir, name):
+        return _published_table(Store(spark, data_dir).latest(), name)
     return spark.read.load(table_path(data_dir, name), "parquet", DECLARED_SCHEMAS.get(name))
 
 
@@ -50,11 +80,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    path = table_path(data_dir, name)
-    return FileSystem(spark, path).exists(path)
-
-
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Delivered CSV lines, from the table `name` if it exists and else from the folder's files."""
     if _has_table(spark, data_dir, name):

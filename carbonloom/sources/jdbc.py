@@ -6,6 +6,7 @@ The database's JDBC jar must be on the class path of the application and of its
 from __future__ import annotations
 
 import os
+import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
@@ -15,6 +16,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from carbonloom.concurrency import run_concurrently
 from carbonloom.model.tables import Field, Table
 from carbonloom.session import is_single_process
 
@@ -22,6 +24,12 @@ URL_SETTING = "spark.carbonloom.jdbc.url"
 
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
 _UNLIMITED_TEXT_LENGTH = 500
+_THROWAWAY_DERBY = {
+    "derby.stream.error.file": os.devnull,
+    "derby.system.durability": "test",
+    "derby.storage.pageCacheSize": "8000",
+    "derby.storage.pageSize": "16384",
+}
 
 
 def _sql_type(column: Field) -> str:
@@ -55,7 +63,7 @@ def key_statements(table: Table) -> list[str]:
 
 @dataclass(frozen=True)
 class Database:
-    """A database, to which at most `connections` tasks talk at a time."""
+    """A database. Each table that is written, and each query, takes `connections` tasks."""
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -70,12 +78,16 @@ class Database:
         it has committed lands its rows twice, which is why the move takes distinct rows.
         """
         landings: dict[str, str] = {}
+
+        def land(table: Table) -> None:
+            self._append(frames[table.name].select(*table.columns), landings[table.name])
+
         try:
             for table in schema:
                 landing = f"landing_{uuid4().hex[:16]}"
                 self._execute([create_statement(table, landing)])
                 landings[table.name] = landing
-                self._append(frames[table.name].select(*table.columns), landing)
+            run_concurrently(self.spark, land, schema)
             return self._move_rows(schema, landings)
         finally:
             self._execute([f"DROP TABLE {landing}" for landing in landings.values()])
@@ -154,26 +166,35 @@ def _table_names(connection: JavaObject) -> set[str]:
         return {tables.getString("TABLE_NAME").lower() for _ in iter(tables.next, False)}
 
 
+@contextmanager
+def _embedded_database(spark: SparkSession) -> Iterator[str]:
+    """The URL of an empty Derby database inside this process, which is gone after the block."""
+    system_properties = spark._jvm.java.lang.System.getProperties()
+    for key, value in _THROWAWAY_DERBY.items():
+        system_properties.putIfAbsent(key, value)
+    with tempfile.TemporaryDirectory(prefix="carbonloom-") as folder:
+        url = f"jdbc:derby:{folder}/database"
+        _connect(spark, url, {"create": "true"}).close()
+        try:
+            yield url
+        finally:
+            # Derby reports a clean shutdown by raising an error.
+            with suppress(Py4JJavaError):
+                _connect(spark, url, {"shutdown": "true"})
+
+
 @contextmanager
 def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
     """The database at `url`, or else at the session's setting `spark.carbonloom.jdbc.url`.
 
-    With neither, a single-process session gets an empty in-memory Derby database for the length of
-    the block. No other process can see that one, so a cluster must name its own.
+    With neither, a single-process session gets an embedded one for the length of the block. No
+    other process can see that, so a cluster must name its own.
     """
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
         yield Database(spark, url)
-        return
-    if not is_single_process(spark):
+    elif is_single_process(spark):
+        with _embedded_database(spark) as embedded_url:
+            yield Database(spark, embedded_url, connections=2)
+    else:
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-
-    url = f"jdbc:derby:memory:{uuid4().hex}"
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    _connect(spark, url, {"create": "true"}).close()
-    try:
-        yield Database(spark, url)
-    finally:
-        # Derby reports that it has dropped a database by raising an error.
-        with suppress(Py4JJavaError):
-            _connect(spark, url, {"drop": "true"})

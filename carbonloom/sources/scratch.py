@@ -13,7 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. A single-process session without one gets a temporary one."""
+    """The session's checkpoint folder, or in a single process without one a temporary folder."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use

@@ -99,7 +99,9 @@ class Draft(Snapshot):
         folder = self._write_folder(name, rows, file_format)
         self.datasets[name] = Dataset(file_format, rows.schema.jsonValue(), [*kept, folder])
 
-    def write_all(self, frames: Mapping[str, DataFrame], file_format: str = formats.PARQUET) -> None:
+    def write_all(
+        self, frames: Mapping[str, DataFrame], file_format: str = formats.PARQUET
+    ) -> None:
         """Replace several datasets, writing them side by side."""
         run_concurrently(
             self.store.spark, lambda name: self.write(name, frames[name], file_format), frames

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carbonloom.analytics.regions import REGION_YEAR, country_regions
-from carbonloom.analytics.series import COUNTRY_YEAR
+from carbonloom.model.keys import COUNTRY_YEAR, FACT_KEY, REGION_YEAR
 from carbonloom.operators.frames import cached, stack
-from carbonloom.revisions.feed import FACT_KEY, REVISED_FACTS, live_facts, winning_revisions
+from carbonloom.revisions.feed import REVISED_FACTS, live_facts, winning_revisions
 from carbonloom.sources.store import Draft, Store
 from carbonloom.streaming.batches import into_store
+from carbonloom.warehouse.views import country_regions
 
 REGIONAL_TOTALS = "regional_totals"
 
@@ -78,9 +78,8 @@ def maintain_regional_totals(
 
 
 def read_regional_totals(store: Store) -> DataFrame:
-    """The number of live facts of each region and year, and their total; null if none has a figure."""
-    return (
-        store.latest()[REGIONAL_TOTALS]
-        .where("facts > 0")
-        .selectExpr(*REGION_YEAR, "facts", "if(figures > 0, double(emitted), NULL) AS total_emissao")
+    """The live facts of each region and year, and their total; null if none has a figure."""
+    totals = store.latest()[REGIONAL_TOTALS].where("facts > 0")
+    return totals.selectExpr(
+        *REGION_YEAR, "facts", "if(figures > 0, double(emitted), NULL) AS total_emissao"
     )

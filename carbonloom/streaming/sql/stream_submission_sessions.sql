@@ -8,7 +8,8 @@ SELECT iso_code, min(published_at) AS started_at, max(published_at) AS ended_at,
        count(*) AS revisions, count(*) FILTER (withdrawn) AS withdrawals,
        min(ano) AS first_ano, max(ano) AS last_ano
 FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY iso_code ORDER BY published_at) AS submission
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY iso_code ORDER BY published_at)
+        AS submission
     FROM pauses
 )
 GROUP BY iso_code, submission

@@ -15,7 +15,7 @@ from carbonloom.warehouse.lines import ORIGIN, named_lines
 
 
 def regions(lookup: DataFrame) -> DataFrame:
-    """One row per cut region code, named by its first line, and the fallback region if not listed."""
+    """One row per cut region code, named by its first line, and the fallback if not listed."""
     listed = lookup.where(filled("region_code", "region_name")).select(
         cut_code("region_code").alias("regiao_code"),
         cut_name("region_name").alias("nome"),

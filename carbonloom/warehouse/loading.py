@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.concurrency import run_concurrently
+from carbonloom.concurrency import count_rows
 from carbonloom.model.tables import COUNTRIES, FACTS, REGIONS, WAREHOUSE, Table
 from carbonloom.operators.frames import stack
 from carbonloom.operators.joins import join_lookup
@@ -34,7 +34,7 @@ class LoadOutcome:
 def load_tables(
     store: Store, schema: Sequence[Table], frames: Mapping[str, DataFrame]
 ) -> LoadOutcome:
-    """Check ready-made tables, and replace the stored ones as one unit only if no row is invalid."""
+    """Check ready-made tables, and replace the stored ones as one unit if no row is invalid."""
     outcome = LoadOutcome(check_tables(schema, frames))
     if outcome.accepted:
         store.publish({table.name: frames[table.name].select(*table.columns) for table in schema})
@@ -43,10 +43,13 @@ def load_tables(
 
 def load_strictly(store: Store, built: ScreenedTables) -> LoadOutcome:
     """The same for the tables of a release. A fault counts only in the table where it lies."""
-    certain_rows = run_concurrently(store.spark, lambda rows: rows.count(), built.certain.values())
-    extra = dict(zip(built.certain, certain_rows))
-    checks = check_tables(WAREHOUSE, built.doubtful, cascade=False)
-    outcome = LoadOutcome([TableCheck(name, n + extra.get(name, 0), bad) for name, n, bad in checks])
+    certain = count_rows(store.spark, built.certain)
+    outcome = LoadOutcome(
+        [
+            TableCheck(name, rows + certain.get(name, 0), invalid_rows)
+            for name, rows, invalid_rows in check_tables(WAREHOUSE, built.doubtful, cascade=False)
+        ]
+    )
     if outcome.accepted:
         store.publish({t.name: built.with_certain(t, built.doubtful[t.name]) for t in WAREHOUSE})
     return outcome
@@ -97,8 +100,8 @@ def load_with_quarantine(store: Store, built: ScreenedTables, **notes: object) -
     """Publish the loadable rows of a release's tables, and the others as `quarantine`.
 
     Parents are judged first: a row is an orphan if its parent is not loaded. Of the remaining rows
-    of a key, that of the earliest line is loaded and the others are repeats. A quarantined row keeps
-    its table, its reason, its values as JSON and, if it stems from one line, that line's place.
+    of a key, that of the earliest line is loaded and the others are repeats. A quarantined row
+    keeps its table, its reason, its values as JSON and, if it stems from one line, that line.
     """
     unjudged = built.doubtful[COUNTRIES.name].selectExpr("*", "NULL AS reason", f"NULL AS {ORIGIN}")
     countries = _mark_orphans(unjudged, built.doubtful[REGIONS.name], "regiao_code")
@@ -110,7 +113,10 @@ def load_with_quarantine(store: Store, built: ScreenedTables, **notes: object) -
         **{table: facts.where(F.col("table_name") == table.name) for table in FACTS},
     }
 
-    loaded = {t.name: built.with_certain(t, rows.where("reason IS NULL")) for t, rows in judged.items()}
+    loaded = {
+        table.name: built.with_certain(table, rows.where("reason IS NULL"))
+        for table, rows in judged.items()
+    }
     quarantine = (
         stack(_quarantine_records(table, rows) for table, rows in judged.items())
         .withColumns({"source_file": origin_file(), "line_no": origin_line()})

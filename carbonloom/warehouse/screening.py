@@ -34,7 +34,7 @@ class ScreenedTables:
     doubtful: dict[str, DataFrame]
 
     def with_certain(self, table: Table, checked: DataFrame) -> DataFrame:
-        """A table as it is stored: the `checked` part of its doubtful rows, and its certain ones."""
+        """A table as it is stored: its certain rows and the `checked` doubtful ones."""
         rows = checked.select(*table.columns)
         if table.name in self.certain:
             rows = self.certain[table.name].select(*table.columns).union(rows)
@@ -63,7 +63,7 @@ def _with_certainty(raw: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def screen_release(release: RawRelease, with_temperature: bool = False) -> ScreenedTables:
-    """The tables of a release, not yet checked or stored. See `facts.fact_tables` for the option."""
+    """The tables of a release, not yet checked or stored. The option is that of `fact_tables`."""
     co2, energy, lookup = release
     spark = co2.sparkSession
     regions = dimensions.regions(lookup)

@@ -1,4 +1,5 @@
-SELECT * REPLACE (if(isnan(producao), NULL, producao) AS producao, if(isnan(geracao), NULL, geracao) AS geracao)
+SELECT * REPLACE (if(isnan(producao), NULL, producao) AS producao,
+                  if(isnan(geracao), NULL, geracao) AS geracao)
 FROM (
     SELECT line_no, iso_code, unnest(range(1, 10)) AS fonte_energia_id, year AS ano,
            unnest([NULL, coal_production, gas_production, NULL, NULL, oil_production]) AS producao,

@@ -1,4 +1,4 @@
-"""Flat extracts of the fact tables, for people and systems outside the warehouse."""
+"""Views of the relational tables that many jobs start from. They take staged or loaded tables."""
 
 from __future__ import annotations
 
@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 
 from carbonloom.functions.labels import name_of
 from carbonloom.functions.measures import filled
-from carbonloom.model.codes import CO2_ID, ENERGY_NAMES, POLLUTANT_NAMES, POLLUTANT_SOURCES
-from carbonloom.operators.reshape import pivot_sums
+from carbonloom.model.codes import CO2_ID, ENERGY_NAMES, POLLUTANT_NAMES
+from carbonloom.model.keys import COUNTRY_YEAR, FACT_KEY
+
+
+def country_regions(countries: DataFrame, regions: DataFrame) -> DataFrame:
+    """`iso_code`, `pais` and the region's name `regiao`, for the countries of a known region."""
+    return (
+        countries.withColumnRenamed("nome", "pais")
+        .join(regions.withColumnRenamed("nome", "regiao"), "regiao_code")
+        .select("iso_code", "pais", "regiao")
+    )
 
 
 def _labelled(facts: DataFrame, measure: str, label: str, names: Mapping[int, str]) -> DataFrame:
     code = F.col(f"{label}_id")
     return facts.where(code.isin(*names)).select(
-        "iso_code", "ano", measure, code, name_of(code, names).alias(label)
+        *COUNTRY_YEAR, measure, code, name_of(code, names).alias(label)
     )
 
 
@@ -35,19 +44,17 @@ def co2_facts(emissions: DataFrame) -> DataFrame:
     return emissions.where(
         (F.col("gas_id") == CO2_ID)
         & F.col("fonte_poluente_id").isin(*POLLUTANT_NAMES)
-        & filled("iso_code", "ano")
+        & filled(*COUNTRY_YEAR)
     )
 
 
-def wide_emissions(emissions: DataFrame, countries: DataFrame) -> DataFrame:
-    """The CO2 facts in the layout of the raw file: a line per country and year, a column per source.
+def yearly_totals(emissions: DataFrame) -> DataFrame:
+    """`total_emissao` over all gases and sources, for each country and year that has a figure."""
+    figures = emissions.where(filled(*COUNTRY_YEAR, "emissao"))
+    return figures.groupBy(*COUNTRY_YEAR).agg(F.sum("emissao").alias("total_emissao"))
 
-    A source without a figure is null, never 0, and so is the name of an unknown country.
-    """
-    columns = {source.id: source.annual_column for source in POLLUTANT_SOURCES}
-    wide = pivot_sums(
-        co2_facts(emissions), ["iso_code", "ano"], "fonte_poluente_id", "emissao", columns
-    )
-    return wide.join(countries, "iso_code", "left").selectExpr(
-        "iso_code", "nome AS country", "ano AS year", *columns.values()
-    )
+
+def yearly_values(emissions: DataFrame) -> DataFrame:
+    """One `emissao` per series and year: the largest of its rows."""
+    complete = emissions.where(filled(*FACT_KEY, "emissao"))
+    return complete.groupBy(*FACT_KEY).agg(F.max("emissao").alias("emissao"))

@@ -15,13 +15,15 @@ from datetime import datetime, timedelta
 from carbonloom.model.layouts import WIDE_EMISSIONS, WIDE_ENERGY
 
 CODES = ["BRA"] * 6 + ["USA", "bra", " BRA", "", "NA", "LONG_A", "LONG_B", "𠮷野洲X1", "ÇÃO", None]
-NAMES = ["Alpha", "alpha ", 'The "Isles", Upper', "a\\b", "two\nlines", "", " ", "é" * 60, "NA", None]
+NAMES = ["Alpha", "alpha ", 'The "Isles", Upper', "a\\b", "two\nlines"]
+NAMES += ["", " ", "é" * 60, "NA", None]
 REGION_CODES = ["R1", "R1", "R2", "WLD", "ISLE_N", "ISLE_S", "", None]
 YEARS = [1999, 2000, 2010, 2010, 2014, 2015, 2016, 2017, 2018, 2019, 2020, 2020, 2020, 2021, None]
 FIGURES = [0.0, 1.0, 1.0, 2.0, 2.5, 3.0, -4.0, 10.125, 1000.0, 3e9, None, None]
 POLLUTANTS = ["Coal", "Oil", "Land Use Change", "coal", " Oil", "", None]
 ENERGIES = ["Hydro", "Wind", "Coal", "Gas", "Nuclear", "Other Renewables", "hydro", None]
-NUMBER_TEXTS = ["1", "2020", "+7", " 3 ", "007", ""] * 12 + ["1.5", "-.5", "5.", "1e3", "2147483648"]
+NUMBER_TEXTS = ["1", "2020", "+7", " 3 ", "007", ""] * 12
+NUMBER_TEXTS += ["1.5", "-.5", "5.", "1e3", "2147483648"]
 DAMAGED_TEXTS = ["NA", "nan", " ", "1,5", "1d", "0x1F", "Infinity", "1e", "٣", "1 2", "-", "1\t"]
 
 

@@ -33,7 +33,7 @@ _DUCKDB_TYPES = {
 
 
 def arrow_table(name: str, records: Iterable[Mapping | Sequence]) -> pa.Table:
-    """An input table from tuples or dicts. Omitted columns are null; raw lines number themselves."""
+    """An input table from tuples or dicts. Omitted columns are null, but for `line_no`."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     named = (r if isinstance(r, Mapping) else dict(zip(schema.names, r)) for r in records)
     numbered = [{"line_no": number, **record} for number, record in enumerate(named, 1)]

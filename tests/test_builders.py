@@ -46,7 +46,8 @@ def test_countries_follow_their_earliest_line(spark):
 
 
 def test_gdp_figures_that_disagree_both_stay(spark):
-    co2 = frame(spark, "raw_co2", [line(year=1, gdp=5.0), line(year=2, gdp=5.0), line(gdp=math.nan)])
+    lines = [line(year=1, gdp=5.0), line(year=2, gdp=5.0), line(gdp=math.nan)]
+    co2 = frame(spark, "raw_co2", lines)
     energy = frame(spark, "raw_energy", [line(year=1, gdp=5.0), line(year=2, gdp=6.0)])
     assert_rows(
         facts.economy(co2, energy).drop(ORIGIN), [("AAA", 1, 5.0), ("AAA", 2, 5.0), ("AAA", 2, 6.0)]

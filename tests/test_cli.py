@@ -26,7 +26,7 @@ def csv_dir(tiny_dir, tmp_path_factory):
 
 
 def test_from_csv_files_to_the_reports_of_both_models(spark, csv_dir, tiny_dir, tmp_path, capsys):
-    warehouse, documents, output = (tmp_path / name for name in ("warehouse", "documents", "output"))
+    warehouse, documents, output = tmp_path / "tables", tmp_path / "nested", tmp_path / "output"
     assert run("refresh", csv_dir, warehouse, "--quarantine") == 0
     assert run("report", warehouse, output) == 0
     saved = Store(spark, output).latest()
@@ -38,7 +38,8 @@ def test_from_csv_files_to_the_reports_of_both_models(spark, csv_dir, tiny_dir,
     assert run("report-documents", documents, output) == 0
     saved = Store(spark, output).latest()
     assert_rows(
-        saved["doc_regional_emissions"].select("regiao", "total_emissao"), saved["regional_emissions"]
+        saved["doc_regional_emissions"].select("regiao", "total_emissao"),
+        saved["regional_emissions"],
     )
 
     (tmp_path / "gases.sql").write_text("SELECT count(*) AS n FROM gases;")
@@ -46,6 +47,10 @@ def test_from_csv_files_to_the_reports_of_both_models(spark, csv_dir, tiny_dir,
     assert run("report", warehouse, output, "--sql", *tmp_path.glob("*.sql")) == 1
     assert_rows(Store(spark, output).latest()["gases"], [(3,)])
 
+    panel = named_queries()["emission_intensities"](spark, str(warehouse))
+    assert not panel.where("pib > 0 AND populacao > 0 AND total_consumo > 0").isEmpty()
+    assert_rows(named_queries()["doc_energy_mix"](spark, str(documents)), saved["doc_energy_mix"])
+
     capsys.readouterr()
     assert run("inspect", warehouse, "fontes_energia") == 0
     assert "Other Renewables" in capsys.readouterr().out
@@ -57,8 +62,16 @@ def test_a_refused_load_has_exit_status_1(spark, tiny_dir, tmp_path):
     assert run("inspect", tmp_path) == 1
 
 
+def test_loaded_staged_tables_can_be_reported_on(spark, tiny_dir, tmp_path):
+    assert run("load", tiny_dir, tmp_path / "loaded", "--skip-invalid") == 0
+    assert run("report", tmp_path / "loaded", tmp_path / "reports") == 0
+    with pytest.raises(FileNotFoundError, match="no table country_docs"):
+        run("query", "doc_energy_mix", tmp_path / "loaded")
+
+
 def test_a_query_takes_options_and_saves_its_whole_result(spark, tiny_dir, store):
-    assert run("query", "profile_documents", tiny_dir, 'ids=["USA", "?"]', "--save", store.root) == 0
+    option = 'ids=["USA", "?"]'
+    assert run("query", "profile_documents", tiny_dir, option, "--save", store.root) == 0
     saved = store.latest()["profile_documents"]
     assert_rows(saved.select("_id", "found"), [("USA", True), ("?", False)])
 

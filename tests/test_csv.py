@@ -19,7 +19,7 @@ from carbonloom.ingest import queries
 from carbonloom.ingest.emission_files import RejectedLineError, load_emission_lines
 from carbonloom.ingest.energy_files import DELIVERIES, load_energy_lines, parse_energy_lines
 from carbonloom.ingest.records import REJECTED_LINES
-from carbonloom.model.layouts import COUNTRY_YEAR
+from carbonloom.model.layouts import SHARED_COLUMNS
 from carbonloom.operators.frames import literal_table
 from carbonloom.session import temporary_settings
 from carbonloom.sources.csv_files import read_raw_csv
@@ -37,7 +37,9 @@ few_large_examples = settings(
 
 def lines_of(spark, **files):
     records = [
-        (name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)
+        (name, number, text)
+        for name, lines in files.items()
+        for number, text in enumerate(lines, 1)
     ]
     return frame(spark, "energy_csv_lines", records)
 
@@ -128,7 +130,7 @@ def test_raw_files_are_numbered_in_line_order(spark, tmp_path, name):
         records = [(year, "ignored", name, "NA", "n/a") for year in range(300)]
         csv.writer(file).writerows([("year", "notes", "country", "iso_code", "gdp"), *records])
     with temporary_settings(spark, SMALL_BLOCKS):
-        raw = read_raw_csv(spark, str(tmp_path / "raw.csv"), COUNTRY_YEAR)
+        raw = read_raw_csv(spark, str(tmp_path / "raw.csv"), SHARED_COLUMNS)
     assert raw.columns == ["iso_code", "country", "year", "gdp", "line_no"]
     assert_rows(raw, [(None, name, year, None, year + 1) for year in range(300)])
 
@@ -136,7 +138,7 @@ def test_raw_files_are_numbered_in_line_order(spark, tmp_path, name):
 def test_a_raw_input_may_be_a_folder_of_compressed_files(spark, tmp_path):
     for part in (1, 2):
         (tmp_path / f"part-{part}.csv.gz").write_bytes(gzip.compress(b"year\n%d\n" % part))
-    assert_rows(read_raw_csv(spark, str(tmp_path), COUNTRY_YEAR), [(1, 1), (2, 2)])
+    assert_rows(read_raw_csv(spark, str(tmp_path), SHARED_COLUMNS), [(1, 1), (2, 2)])
 
 
 @pytest.mark.parametrize(
@@ -145,4 +147,4 @@ def test_a_raw_input_may_be_a_folder_of_compressed_files(spark, tmp_path):
 def test_a_damaged_raw_file_is_an_error(spark, tmp_path, line, complaint):
     (tmp_path / "raw.csv").write_text(f"notes,year,gdp\n,{line}\n")
     with pytest.raises((PySparkException, Py4JJavaError), match=complaint):
-        read_raw_csv(spark, str(tmp_path / "raw.csv"), COUNTRY_YEAR)
+        read_raw_csv(spark, str(tmp_path / "raw.csv"), SHARED_COLUMNS)

@@ -56,5 +56,6 @@ def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(jdbc, "is_single_process", lambda _: False)
     with pytest.raises(RuntimeError, match=jdbc.URL_SETTING), jdbc.open_database(spark):
         pass
-    with temporary_settings(spark, {jdbc.URL_SETTING: "jdbc:any"}), jdbc.open_database(spark) as named:
+    setting = {jdbc.URL_SETTING: "jdbc:any"}
+    with temporary_settings(spark, setting), jdbc.open_database(spark) as named:
         assert named.url == "jdbc:any"

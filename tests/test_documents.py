@@ -85,7 +85,8 @@ def test_revisions_reach_continuation_rows(spark, data_dir, whole, continued):
 
 
 def test_revisions_replace_elements_and_can_be_applied_again(spark, store):
-    elements = [(2020, "Coal", 1.0), (2020, "coal", 2.0), (2020, "Coal", 3.0), (2019, "Oil", 4.0), None]
+    elements = [(2020, "Coal", 1.0), (2020, "coal", 2.0), (2020, "Coal", 3.0), (2019, "Oil", 4.0)]
+    elements.append(None)
     documents = frame(spark, "country_docs", [("BRA", "Bra", None, elements, None, [(2020, 5.0)])])
     day = datetime(2024, 5, 1)
     revisions = frame(

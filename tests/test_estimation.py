@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from carbonloom.analytics import queries as analytics
-from carbonloom.estimation import decline, elasticities, energy_mixes, gdp, queries, trends
+from carbonloom.estimation import clusters, decline, elasticities, gdp, queries, trends
+from carbonloom.estimation.energy_mixes import energy_mixes
 from carbonloom.sources.inputs import read_table, read_tables
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, duckdb_on, frame, rows, write_inputs
@@ -58,7 +59,8 @@ def test_distinct_counts_are_close(spark, data_dir):
     exact = fetch(
         data_dir,
         """SELECT coalesce(month, 'all'), count(*),
-                  count(DISTINCT (iso_code, gas_id, fonte_poluente_id, ano)), count(DISTINCT iso_code)
+                  count(DISTINCT (iso_code, gas_id, fonte_poluente_id, ano)),
+                  count(DISTINCT iso_code)
            FROM (SELECT *, strftime(published_at, '%Y-%m') AS month FROM emission_revisions)
            WHERE iso_code IS NOT NULL AND gas_id + fonte_poluente_id + ano IS NOT NULL
            GROUP BY ROLLUP (month) ORDER BY 1""",
@@ -87,25 +89,26 @@ def test_clusters_are_tight_and_their_saved_centres_assign_new_rows(spark, sampl
     found = queries.energy_mix_clusters(spark, sample_dir, store.root).collect()
     assert sorted(row[:2] for row in found) == sorted(mixes)
 
-    points, labels = np.array([mixes[row[:2]] for row in found]), np.array([row[2] for row in found])
+    points = np.array([mixes[row[:2]] for row in found])
+    labels = np.array([row.cluster for row in found])
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(5)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
     own = distances[np.arange(len(found)), labels]
     assert [row.distance for row in found] == pytest.approx(own, abs=1e-3)
     assert np.mean(distances.argmin(axis=1) == labels) > 0.995
-    assert (own**2).sum() < 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert (own**2).sum() < 0.17 * ((points - points.mean(axis=0)) ** 2).sum()
 
     newcomer = [("NEW", i + 1, 2030, None, None, 50 * share) for i, share in enumerate(means[3])]
-    new_mix = energy_mixes.energy_mixes(frame(spark, "stg_atividades_energia", newcomer))
-    centres = store.latest()[energy_mixes.CENTRES]
-    assert energy_mixes.assign_clusters(new_mix, centres).first().cluster == 3
+    new_mix = energy_mixes(frame(spark, "stg_atividades_energia", newcomer))
+    centres = store.latest()[clusters.CENTRES]
+    assert clusters.assign_clusters(new_mix, centres).first().cluster == 3
 
 
 def test_five_different_mixes_give_five_clusters(spark):
     oil_only = [(f"C{n}", 6, 2020, None, None, 1.0 + n) for n in range(300)]
     a_little_wind = [(f"C{n}", 8, 2020, None, None, 10.0**-n) for n in range(4)]
-    mixes = energy_mixes.energy_mixes(frame(spark, "stg_atividades_energia", oil_only + a_little_wind))
-    assigned = energy_mixes.assign_clusters(mixes, energy_mixes.fit_centres(mixes))
+    mixes = energy_mixes(frame(spark, "stg_atividades_energia", oil_only + a_little_wind))
+    assigned = clusters.assign_clusters(mixes, clusters.fit_centres(mixes))
     assert {row.cluster for row in assigned.collect()} == set(range(5))
 
 
@@ -114,7 +117,8 @@ def test_elasticities_equal_a_direct_least_squares_fit(spark, data_dir):
         data_dir,
         """SELECT 1, ln(population), ln(gdp / population), year - 2020, ln(total_ghg_excluding_lucf)
            FROM raw_co2
-           WHERE iso_code IS NOT NULL AND isfinite(year + population + gdp + total_ghg_excluding_lucf)
+           WHERE iso_code IS NOT NULL
+             AND isfinite(year + population + gdp + total_ghg_excluding_lucf)
              AND least(population, gdp, total_ghg_excluding_lucf) > 0
            QUALIFY row_number() OVER (PARTITION BY iso_code, year ORDER BY line_no) = 1""",
     )
@@ -147,7 +151,8 @@ def test_gdp_estimates_beat_the_baseline_without_seeing_test_rows(spark, sample_
 
     assert (table.pib_estimate > 0).all() and set(table.role) == {"train", "test", "missing"}
     assert result.test_rows == len(test) > 200
-    for error, estimate in [(result.model_error, test.pib_estimate), (result.baseline_error, baseline)]:
+    reported = [(result.model_error, test.pib_estimate), (result.baseline_error, baseline)]
+    for error, estimate in reported:
         assert error == pytest.approx(np.sqrt(np.mean(np.log(estimate / test.pib) ** 2)))
     assert result.model_error < 0.5 * result.baseline_error
 
@@ -214,7 +219,8 @@ def test_planted_breaks_are_found_and_passing_disturbances_are_not(spark):
         )
         if rng.random() > 0.03
     ]
-    breaks = trends.trend_breaks(frame(spark, "stg_emissao_poluentes", facts + facts[::7])).collect()
+    with_repeats = frame(spark, "stg_emissao_poluentes", facts + facts[::7])
+    breaks = trends.trend_breaks(with_repeats).collect()
 
     right = {b.iso_code for b in breaks if b.iso_code.startswith(b.kind) and abs(b.ano - 1995) <= 3}
     assert len(right) >= 90

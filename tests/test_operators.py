@@ -44,7 +44,8 @@ def test_preceding_weights_add_up_across_ranges(spark):
 
     table = literal_table(spark, rng.sample(records, 400), "key string, place int, weight int")
     with temporary_settings(spark, MANY_RANGES):
-        assert_rows(count_preceding(table, ["key"], ["place"], F.col("weight")), expected)
+        counted = count_preceding(table, ["key"], ["place"], F.col("weight"))
+    assert_rows(counted, [(*row, so_far[row[0]]) for row in expected])
 
 
 def test_components_of_a_chain_a_star_and_random_edges(spark):

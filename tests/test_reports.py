@@ -117,7 +117,9 @@ def documents(tables):
         ),
     ],
 )
-def test_both_models_give_the_report(spark, tables, documents, name, document_name, options, expected):
+def test_both_models_give_the_report(
+    spark, tables, documents, name, document_name, options, expected
+):
     relational = run_sql(spark, getattr(standard, name)(**options), tables)
     nested = getattr(on_documents, document_name)(documents, **options)
     assert_rows(relational, expected, ordered=True)
@@ -172,5 +174,6 @@ def test_a_report_of_many_files_is_numbered_in_its_order(spark, store):
 
 
 def test_preview_takes_any_flat_table(spark):
-    table = literal_table(spark, [(None, 1), ("b", None), ("b", 2), (" z", 3)], "`a.b` string, c int")
+    records = [(None, 1), ("b", None), ("b", 2), (" z", 3)]
+    table = literal_table(spark, records, "`a.b` string, c int")
     assert rows(preview(table, limit=3)) == [(" z", 3), ("b", 2), ("b", None)]

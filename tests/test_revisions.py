@@ -10,7 +10,8 @@ from tests.support import assert_rows, frame, rows
 
 
 def revision(revision_id, year, figure, published_day, withdrawn=False, received_day=None):
-    published, received = (datetime(2024, 1, d) for d in (published_day, received_day or published_day))
+    published = datetime(2024, 1, published_day)
+    received = datetime(2024, 1, received_day or published_day)
     return revision_id, "BRA", 1, 2, year, figure, None, withdrawn, published, received
 
 
@@ -47,7 +48,8 @@ def test_a_cutoff_knows_only_what_had_arrived(spark):
         frame(spark, "emission_revisions", feed), ["2024-01-11", "2024-01-01", "2024-01-10"]
     )
     assert_rows(
-        totals.select("as_of", "total_emissao"), [(date(2024, 1, 10), 1.0), (date(2024, 1, 11), 2.0)]
+        totals.select("as_of", "total_emissao"),
+        [(date(2024, 1, 10), 1.0), (date(2024, 1, 11), 2.0)],
     )
 
 
