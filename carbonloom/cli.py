@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonloom.catalog import named_queries
 from carbonloom.documents.lists import COLLECTION
 from carbonloom.documents.reports import document_reports, profile
+from carbonloom.ingest.emission_files import RejectedLineError
 from carbonloom.model.tables import COUNTRIES, STAGING
-from carbonloom.operators.frames import preview
+from carbonloom.operators.frames import MissingColumnsError, preview
 from carbonloom.plans import refresh
 from carbonloom.plans.migration import migrate
 from carbonloom.plans.rebuild import STAGES, rebuild
@@ -23,12 +25,15 @@ from carbonloom.reports.export import export_sql_reports
 from carbonloom.reports.standard import standard_reports
 from carbonloom.session import build_session
 from carbonloom.sources.formats import CSV, JSON_LINES, PARQUET
-from carbonloom.sources.inputs import StagedWarehouse, read_release, read_staged
+from carbonloom.sources.inputs import StagedWarehouse, read_release, read_staged, read_table
 from carbonloom.sources.store import Snapshot, Store
 from carbonloom.warehouse.validation import valid_tables
 
 SHOWN_ROWS = 20
 
+# Exit statuses. A job that crashes ends with Python's own 1.
+DONE, UNUSABLE_INPUT, REFUSED = 0, 2, 3
+
 
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
@@ -85,7 +90,7 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _report_documents(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Save the five document reports on a migrated collection as CSV."""
-    documents = Store(spark, args.documents).latest()[COLLECTION]
+    documents = read_table(spark, args.documents, COLLECTION)
     _print_locations(Store(spark, args.output).publish(document_reports(documents), CSV))
     return True
 
@@ -101,13 +106,16 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Preview the datasets of any output, or list the folders that it no longer needs."""
     store = Store(spark, args.store)
     if args.superseded:
-        print(*store.superseded(), sep="\n")
+        for folder in store.superseded():
+            print(folder)
         return True
     snapshot = store.latest()
+    if not snapshot or not set(args.dataset) <= set(snapshot):
+        raise FileNotFoundError(f"Datasets in {store.root}: {', '.join(snapshot) or 'none'}")
     for name in args.dataset or snapshot:
         print(name, *snapshot.locations(name))
         _show(preview(snapshot[name]))
-    return bool(snapshot)
+    return True
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -177,12 +185,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load was refused or a report failed."""
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
-        return 0
+            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        return DONE
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return 0 if args.run(build_session(), args) else 1
+    try:
+        return DONE if args.run(build_session(), args) else REFUSED
+    except (FileNotFoundError, MissingColumnsError, RejectedLineError) as error:
+        print(f"carbonloom: {error}", file=sys.stderr)
+        return UNUSABLE_INPUT

@@ -37,6 +37,11 @@ def list_offset(documents: DataFrame) -> Column:
     return F.col(LIST_OFFSET) if LIST_OFFSET in documents.columns else F.lit(0)
 
 
+def is_first_row(documents: DataFrame) -> Column:
+    """Whether a row starts a document rather than continuing one."""
+    return F.col(LIST_OFFSET) == 0 if LIST_OFFSET in documents.columns else F.lit(True)
+
+
 def list_length(name: str) -> Column:
     """The number of elements in a list, which is 0 for a null list."""
     return F.coalesce(F.array_size(name), F.lit(0))

@@ -7,7 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.documents.lists import EMISSIONS, ENERGY, GDP, LIST_OFFSET, LISTS, YearlyList
+from carbonloom.documents.lists import (
+    EMISSIONS,
+    ENERGY,
+    GDP,
+    LIST_OFFSET,
+    LISTS,
+    YearlyList,
+    is_first_row,
+)
 from carbonloom.functions.measures import filled
 from carbonloom.model.codes import FALLBACK_REGION_NAME
 from carbonloom.model.tables import (
@@ -112,7 +120,7 @@ def nest_documents(
         return first_rows(ordinary)
 
     placed = _with_list_offsets(overlong, max_list_length)
-    is_first = F.col(LIST_OFFSET) == 0
+    is_first = is_first_row(placed)
     continuations = placed.where(~is_first).groupBy("_id", LIST_OFFSET).agg(*lists)
     documents = first_rows(stack([ordinary, placed.where(is_first)]))
     return stack([documents.withColumn(LIST_OFFSET, F.lit(0)), continuations.join(heads, "_id")])

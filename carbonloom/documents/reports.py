@@ -15,6 +15,7 @@ from carbonloom.documents.lists import (
     EMISSIONS,
     ENERGY,
     LISTS,
+    is_first_row,
     list_offset,
     summarise_documents,
     unwind,
@@ -229,7 +230,7 @@ def profile(documents: DataFrame, ids: Sequence[str] = ("BRA", "USA", "ZZZ")) ->
     ids = list(dict.fromkeys(ids))
     requested = literal_table(documents.sparkSession, [(each,) for each in ids], "_id string")
     present = summarise_documents(documents.where(F.col("_id").isin(ids)))
-    size = documents.where(list_offset(documents) == 0).agg(F.count("*")).scalar()
+    size = documents.where(is_first_row(documents)).agg(F.count("*")).scalar()
     return requested.join(present.withColumn("found", F.lit(True)), "_id", "left").select(
         "_id",
         F.col("found").isNotNull().alias("found"),

@@ -6,21 +6,22 @@ size doesn't depend on how many rows or revisions a country has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonloom.documents.lists import (
     COLLECTION,
     EMISSIONS,
     GDP,
+    is_first_row,
     list_length,
-    list_offset,
     summarise_documents,
     unwind,
 )
 from carbonloom.functions.labels import code_of, name_of
 from carbonloom.functions.measures import filled, only_if
 from carbonloom.model.codes import POLLUTANT_NAMES
+from carbonloom.model.layouts import DOCUMENTS_WITH_POPULATION, ddl
 from carbonloom.operators.frames import cached, stack
 from carbonloom.revisions.feed import winning_revisions
 from carbonloom.sources.store import Store
@@ -33,8 +34,7 @@ def add_indicator(documents: DataFrame, indicators: DataFrame, field: str) -> Da
     """Set `field` in each GDP element to the largest value of that column for its country and year.
 
     It is null where there is none. No document or element is added, dropped or moved. The field is
-    optional and comes last, so files from before the change still read under the wider layout, such
-    as `model.layouts.DOCUMENTS_WITH_POPULATION`.
+    optional and comes last, so files from before the change still read under the wider layout.
     """
     by_year = (
         indicators.where(filled("iso_code", "ano", field))
@@ -54,6 +54,11 @@ def add_indicator(documents: DataFrame, indicators: DataFrame, field: str) -> Da
     )
 
 
+def read_with_population(spark: SparkSession, *locations: str) -> DataFrame:
+    """Parquet documents from before and after `populacao` was added, under the wider layout."""
+    return spark.read.schema(ddl(DOCUMENTS_WITH_POPULATION)).parquet(*locations)
+
+
 def _slot(year: Column, source_id: Column) -> Column:
     """A year and a source as one number, which is much cheaper to search for than a struct."""
     return year.cast("bigint") * (max(POLLUTANT_NAMES) + 1) + source_id
@@ -86,7 +91,7 @@ def apply_revisions(documents: DataFrame, revisions: DataFrame, store: Store) ->
         return ~F.array_contains("revised_slots", slot).eqNullSafe(True)
 
     kept = F.coalesce(F.filter(EMISSIONS.name, is_unrevised), F.array())
-    added = F.coalesce(only_if(list_offset(documents) == 0, "new_elements"), F.array())
+    added = F.coalesce(only_if(is_first_row(documents), "new_elements"), F.array())
     patched = (
         documents.join(_patches(revisions), "_id", "left")
         .withColumns({"n_before": list_length(EMISSIONS.name), "n_added": F.size(added)})

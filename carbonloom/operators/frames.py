@@ -9,7 +9,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -59,8 +58,8 @@ def spread(scan: DataFrame) -> DataFrame:
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows as a table whose size the optimiser knows and that needs no Python workers."""
     schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    columns = list(zip(*rows, strict=True)) or [()] * len(schema)
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), schema.names), schema)
 
 
 def quoted(column: str) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from carbonloom.documents.lists import COLLECTION, list_offset
+from carbonloom.documents.lists import COLLECTION, is_first_row
 from carbonloom.documents.nesting import nest_documents, source_collections
 from carbonloom.model.tables import COUNTRIES, ECONOMY, ENERGY_ACTIVITY, REGIONS, SOURCE_EMISSIONS
 from carbonloom.sources.formats import CSV, PARQUET
@@ -36,7 +36,7 @@ def write_collections(
     """Write the country documents and the two source lists, and count the former as written."""
     draft.write_all({COLLECTION: nest_documents(tables), **source_collections(tables)}, file_format)
     written = draft[COLLECTION]
-    documents = written.where(list_offset(written) == 0).count()
+    documents = written.where(is_first_row(written)).count()
     countries = tables[COUNTRIES.name].count()
     if documents != countries:
         raise IncompleteCollectionError(f"Wrote {documents} documents for {countries} countries")

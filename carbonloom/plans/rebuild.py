@@ -31,6 +31,10 @@ STAGES = WAREHOUSE_STAGE, DOCUMENT_STAGE, REPORT_STAGE = "warehouse", "documents
 REGIONAL_TOTALS = "regional_totals"
 
 
+class ModelMismatchError(RuntimeError):
+    """The documents don't hold the same emissions as the tables that they were built from."""
+
+
 def compare_models(tables: Mapping[str, DataFrame], documents: DataFrame) -> DataFrame:
     """Emissions by region name and year, summed from the tables and again from the documents."""
     from_tables = (
@@ -47,6 +51,13 @@ def compare_models(tables: Mapping[str, DataFrame], documents: DataFrame) -> Dat
     return from_tables.join(from_documents, REGION_YEAR, "full")
 
 
+def _require_agreement(totals: DataFrame) -> None:
+    """The two totals add up the same figures, so they may differ by floating-point error only."""
+    agree = "abs(total_tables - total_documents) <= 1e-6 * greatest(abs(total_tables), 1000)"
+    if mismatch := totals.where(f"({agree}) IS NOT TRUE").first():
+        raise ModelMismatchError(f"The tables and the documents disagree: {mismatch}")
+
+
 def rebuild(
     spark: SparkSession, raw_dir: str, output: str, run_id: str, stop_after: str = REPORT_STAGE
 ) -> dict[str, Snapshot]:
@@ -65,7 +76,9 @@ def rebuild(
 
     def report(store: Store, notes: dict) -> None:
         totals = compare_models(done[WAREHOUSE_STAGE], done[DOCUMENT_STAGE][COLLECTION])
-        store.publish({REGIONAL_TOTALS: totals}, **notes)
+        with store.update(**notes) as draft:
+            draft.write(REGIONAL_TOTALS, totals)
+            _require_agreement(draft[REGIONAL_TOTALS])
 
     built_from = 0
     for stage, run in zip(STAGES[: STAGES.index(stop_after) + 1], (load_warehouse, nest, report)):

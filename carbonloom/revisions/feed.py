@@ -33,4 +33,8 @@ def live_facts(winners: DataFrame) -> DataFrame:
 
 
 # Withdrawals are stored too, so that an older revision arriving later can't revive a fact.
-REVISED_FACTS = IncrementalTable("revised_facts", winning_revisions)
+REVISED_FACTS = IncrementalTable(
+    "revised_facts",
+    f"{SOURCE_EMISSIONS.ddl}, revision_id bigint, published_at timestamp_ntz, withdrawn boolean",
+    winning_revisions,
+)

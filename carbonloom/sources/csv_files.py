@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +23,16 @@ def file_position() -> list[Column]:
     ]
 
 
-def number_in_file_order(rows: DataFrame, name: str, per: Sequence[str] = ()) -> DataFrame:
+def number_in_file_order(rows: DataFrame, name: str, per: str) -> DataFrame:
     """Turn the `file_position` columns into a row number from 1, which restarts for each `per`.
 
     A task counts the rows of the file blocks that it reads, and only one count per block is sorted.
     The rows are saved first, because a second scan might cut the files into other blocks.
     """
     rows = materialised(rows)
-    block = [*per, "_file", "_block"]
+    block = [per, "_file", "_block"]
     # Shorter paths come first, so that part-99999 stays ahead of part-100000.
-    so_far = Window.partitionBy(*per).orderBy(F.length("_file"), "_file", "_block")
+    so_far = Window.partitionBy(per).orderBy(F.length("_file"), "_file", "_block")
     rows_before = F.sum("_rows").over(so_far) - F.col("_rows")
     shifts = (
         rows.groupBy(*block)
@@ -55,9 +53,8 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line_text"),
         *file_position(),
     )
-    return number_in_file_order(lines, "file_line", per=["file_name"]).select(
-        "file_name", F.col("file_line").cast("int"), "line_text"
-    )
+    numbered = number_in_file_order(lines, "file_line", per="file_name")
+    return materialised(numbered.select("file_name", F.col("file_line").cast("int"), "line_text"))
 
 
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -68,6 +65,9 @@ def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
 
 def _typed(name: str, sql_type: str) -> Column:
     text = null_if_in(F.col(name), MISSING_VALUE_TOKENS)
+    if sql_type in ("int", "bigint"):
+        # Data-frame tools write 2020.0 for 2020 as soon as a column has one missing value.
+        text = F.regexp_replace(text, r"(?<=[0-9])\.0* *\z", "")
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} holds no {sql_type}: "), text))
     return F.coalesce(parse_as(text, sql_type), F.when(text.isNotNull(), complaint)).alias(name)
 
@@ -94,4 +94,5 @@ def read_raw_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     with temporary_settings(spark, {"spark.sql.csv.parser.columnPruning.enabled": "false"}):
         if "line_no" in text.columns:
             return materialised(text.select(*columns))
-        return number_in_file_order(text.select(*columns, *file_position()), "line_no")
+        lines = text.select(*columns, F.lit(path).alias("input"), *file_position())
+        return materialised(number_in_file_order(lines, "line_no", per="input").drop("input"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from carbonloom.operators.frames import literal_table
 from carbonloom.sources.store import Draft, Snapshot
 
 FOLDERS_PER_COMPACTION = 4
@@ -35,17 +36,22 @@ class IncrementalTable:
     """
 
     name: str
+    ddl: str
     combine: Callable[[DataFrame], DataFrame]
 
-    def add(self, draft: Draft, partial: DataFrame) -> None:
-        """Work one more partial result, already combined within itself, into the table."""
+    def add(self, draft: Draft, partial: DataFrame) -> DataFrame:
+        """Add a partial result, already combined within itself, and return it as written."""
         folders = draft.locations(self.name) if self.name in draft else []
         keep = len(folders) - folders_to_compact([*map(draft.store.filesystem.size, folders)])
         if folders[keep:]:
-            partial = self.combine(draft.read(self.name, folders[keep:]).unionByName(partial))
+            draft.write(self.name, self.combine(draft.read(self.name, folders[keep:])), keep=keep)
+            keep += 1
         draft.write(self.name, partial, keep=keep)
+        return draft.read(self.name, draft.locations(self.name)[keep:])
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        """The table with all updates applied."""
+        """The table with all updates applied; empty if there has been none yet."""
+        if self.name not in snapshot:
+            return literal_table(snapshot.store.spark, [], self.ddl)
         rows = snapshot[self.name]
         return self.combine(rows) if len(snapshot.locations(self.name)) > 1 else rows

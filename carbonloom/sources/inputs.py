@@ -91,7 +91,10 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw input, from the table `name` if it exists and else from `<name>.csv`."""
     if _has_table(spark, data_dir, name):
         return read_table(spark, data_dir, name)
-    return read_raw_csv(spark, f"{data_dir}/{name}.csv", RAW_LAYOUTS[name])
+    path = f"{str(data_dir).rstrip('/')}/{name}.csv"
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"There is neither {name}.parquet nor {name}.csv in {data_dir}")
+    return read_raw_csv(spark, path, RAW_LAYOUTS[name])
 
 
 def read_wide_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

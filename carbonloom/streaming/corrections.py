@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carbonloom.model.keys import COUNTRY_YEAR, FACT_KEY, REGION_YEAR
-from carbonloom.operators.frames import cached, stack
+from carbonloom.operators.frames import stack
 from carbonloom.revisions.feed import REVISED_FACTS, live_facts, winning_revisions
+from carbonloom.sources.incremental import IncrementalTable
 from carbonloom.sources.store import Draft, Store
 from carbonloom.streaming.batches import into_store
 from carbonloom.warehouse.views import country_regions
 
-REGIONAL_TOTALS = "regional_totals"
-
 # Totals are decimals, so that a figure which is taken back leaves no trace, however large it was.
 _EXACT = "DECIMAL(38, 12)"
 _TOTALS = ("facts", "figures", "emitted")
@@ -46,6 +45,13 @@ def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(total).alias(total) for total in _TOTALS))
 
 
+_REGIONAL_SUMS = IncrementalTable(
+    "regional_sums",
+    f"regiao string, ano int, facts bigint, figures bigint, emitted {_EXACT}",
+    lambda rows: _summed(rows, REGION_YEAR),
+)
+
+
 def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Take back the stored winners of the facts that arrived, and add their winners from now on."""
     before = winning_revisions(stored.join(arrived, FACT_KEY, "left_semi"))
@@ -64,22 +70,22 @@ def maintain_regional_totals(
     placed = country_regions(countries, regions).select("iso_code", "regiao")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        with cached(winning_revisions(batch)) as arrived:
-            if REGIONAL_TOTALS in draft:
-                changes = _changes(draft[REVISED_FACTS.name], arrived)
-                so_far = [draft[REGIONAL_TOTALS]]
-            else:
-                changes, so_far = _contributions(arrived, 1), []
-            by_region = _summed(changes, COUNTRY_YEAR).join(placed, "iso_code")
-            draft.write(REGIONAL_TOTALS, _summed(stack([by_region, *so_far]), REGION_YEAR))
-            REVISED_FACTS.add(draft, arrived)
+        if REVISED_FACTS.name not in draft:
+            changes = _contributions(REVISED_FACTS.add(draft, winning_revisions(batch)), 1)
+        elif _REGIONAL_SUMS.name in draft:
+            stored = draft[REVISED_FACTS.name]
+            changes = _changes(stored, REVISED_FACTS.add(draft, winning_revisions(batch)))
+        else:
+            raise ValueError(f"{store.root} holds facts that no regional total has counted")
+        by_region = _summed(changes, COUNTRY_YEAR).join(placed, "iso_code")
+        _REGIONAL_SUMS.add(draft, _summed(by_region, REGION_YEAR))
 
     return into_store(revisions, store, apply)
 
 
 def read_regional_totals(store: Store) -> DataFrame:
     """The live facts of each region and year, and their total; null if none has a figure."""
-    totals = store.latest()[REGIONAL_TOTALS].where("facts > 0")
+    totals = _REGIONAL_SUMS.read(store.latest()).where("facts > 0")
     return totals.selectExpr(
         *REGION_YEAR, "facts", "if(figures > 0, double(emitted), NULL) AS total_emissao"
     )

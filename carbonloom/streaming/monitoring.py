@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from carbonloom.functions.measures import filled, only_if, sum_or_zero
 from carbonloom.functions.times import as_micros, epoch_micros
+from carbonloom.model.layouts import REVISIONS, ddl
 from carbonloom.operators.frames import cached
 from carbonloom.sources.incremental import IncrementalTable
 from carbonloom.sources.store import Draft, Store
@@ -47,8 +48,13 @@ def _sum_by_day(rows: DataFrame) -> DataFrame:
     )
 
 
-DAILY_REVISIONS = IncrementalTable("daily_revisions", _sum_by_day)
-LATE_REVISIONS = IncrementalTable("late_revisions", lambda rows: rows)
+DAILY_REVISIONS = IncrementalTable(
+    "daily_revisions",
+    "published_day date, fonte_poluente_id bigint, revisions bigint, late_revisions bigint, "
+    "withdrawals bigint, total_emissao double",
+    _sum_by_day,
+)
+LATE_REVISIONS = IncrementalTable("late_revisions", ddl(REVISIONS), lambda rows: rows)
 
 
 def count_daily_revisions(
@@ -107,7 +113,12 @@ def _unite_submissions(spans: DataFrame) -> DataFrame:
     return _merge_spans(numbered, F.col("submission"))
 
 
-SUBMISSIONS = IncrementalTable("submissions", _unite_submissions)
+SUBMISSIONS = IncrementalTable(
+    "submissions",
+    "iso_code string, started_at timestamp_ntz, ended_at timestamp_ntz, revisions bigint, "
+    "withdrawals bigint, first_ano int, last_ano int",
+    _unite_submissions,
+)
 
 
 def group_submissions(

@@ -39,7 +39,9 @@ def _sum_readings(rows: DataFrame) -> DataFrame:
 
 
 # Sums and counts are stored, not means, so that only the final mean is made a whole number.
-_POPULATION_SUMS = IncrementalTable(DEMOGRAPHY.name, _sum_readings)
+_POPULATION_SUMS = IncrementalTable(
+    "population_sums", "iso_code string, ano int, population double, readings bigint", _sum_readings
+)
 
 
 def maintain_demography(co2: DataFrame, energy: DataFrame, store: Store) -> DataStreamWriter:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,13 +31,24 @@ class LoadOutcome:
         return not any(check.invalid_rows for check in self.checks)
 
 
+def _parents_first(schema: Sequence[Table]) -> Iterator[list[Table]]:
+    """The tables in groups, each of which points only to the groups before it."""
+    waiting = list(schema)
+    while waiting:
+        ready = [t for t in waiting if not any(link.parent in waiting for link in t.link_fields)]
+        waiting = [table for table in waiting if table not in ready]
+        yield ready
+
+
 def load_tables(
     store: Store, schema: Sequence[Table], frames: Mapping[str, DataFrame]
 ) -> LoadOutcome:
     """Check ready-made tables, and replace the stored ones as one unit if no row is invalid."""
     outcome = LoadOutcome(check_tables(schema, frames))
     if outcome.accepted:
-        store.publish({table.name: frames[table.name].select(*table.columns) for table in schema})
+        with store.update() as draft:
+            for tables in _parents_first(schema):
+                draft.write_all({t.name: frames[t.name].select(*t.columns) for t in tables})
     return outcome
 
 

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carbonloom.catalog import crosscheck_statements, named_queries
-from carbonloom.cli import main
+from carbonloom.cli import REFUSED, UNUSABLE_INPUT, main
 from carbonloom.reports.export import saved_report_lines
 from carbonloom.sources.inputs import RAW_LAYOUTS
 from carbonloom.sources.store import Store
@@ -44,7 +44,7 @@ def test_from_csv_files_to_the_reports_of_both_models(spark, csv_dir, tiny_dir,
 
     (tmp_path / "gases.sql").write_text("SELECT count(*) AS n FROM gases;")
     (tmp_path / "wrong.sql").write_text("SELECT nothing FROM gases")
-    assert run("report", warehouse, output, "--sql", *tmp_path.glob("*.sql")) == 1
+    assert run("report", warehouse, output, "--sql", *tmp_path.glob("*.sql")) == REFUSED
     assert_rows(Store(spark, output).latest()["gases"], [(3,)])
 
     panel = named_queries()["emission_intensities"](spark, str(warehouse))
@@ -56,17 +56,18 @@ def test_from_csv_files_to_the_reports_of_both_models(spark, csv_dir, tiny_dir,
     assert "Other Renewables" in capsys.readouterr().out
 
 
-def test_a_refused_load_has_exit_status_1(spark, tiny_dir, tmp_path):
-    assert run("refresh", tiny_dir, tmp_path) == 1
-    assert run("load", tiny_dir, tmp_path) == 1
-    assert run("inspect", tmp_path) == 1
+def test_the_exit_status_tells_a_refused_load_from_missing_input(spark, tiny_dir, tmp_path):
+    assert run("refresh", tiny_dir, tmp_path) == REFUSED
+    assert run("load", tiny_dir, tmp_path) == REFUSED
+    assert run("inspect", tmp_path) == UNUSABLE_INPUT
+    assert run("refresh", tmp_path, tmp_path) == UNUSABLE_INPUT
 
 
-def test_loaded_staged_tables_can_be_reported_on(spark, tiny_dir, tmp_path):
+def test_loaded_staged_tables_can_be_reported_on(spark, tiny_dir, tmp_path, capsys):
     assert run("load", tiny_dir, tmp_path / "loaded", "--skip-invalid") == 0
     assert run("report", tmp_path / "loaded", tmp_path / "reports") == 0
-    with pytest.raises(FileNotFoundError, match="no table country_docs"):
-        run("query", "doc_energy_mix", tmp_path / "loaded")
+    assert run("query", "doc_energy_mix", tmp_path / "loaded") == UNUSABLE_INPUT
+    assert "no table country_docs" in capsys.readouterr().err
 
 
 def test_a_query_takes_options_and_saves_its_whole_result(spark, tiny_dir, store):

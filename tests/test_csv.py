@@ -135,6 +135,12 @@ def test_raw_files_are_numbered_in_line_order(spark, tmp_path, name):
     assert_rows(raw, [(None, name, year, None, year + 1) for year in range(300)])
 
 
+def test_a_raw_year_may_end_in_point_zero(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("year,gdp\n2020.0,1.0\n,2\n")
+    raw = read_raw_csv(spark, str(tmp_path / "raw.csv"), SHARED_COLUMNS)
+    assert_rows(raw, [(2020, 1.0, 1), (None, 2.0, 2)])
+
+
 def test_a_raw_input_may_be_a_folder_of_compressed_files(spark, tmp_path):
     for part in (1, 2):
         (tmp_path / f"part-{part}.csv.gz").write_bytes(gzip.compress(b"year\n%d\n" % part))
@@ -142,7 +148,12 @@ def test_a_raw_input_may_be_a_folder_of_compressed_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("line", "complaint"), [("2020,lots", "gdp holds no double: lots"), ("2020,1,5", "MALFORMED")]
+    ("line", "complaint"),
+    [
+        ("2020,lots", "gdp holds no double: lots"),
+        ("2020.5,1", "year holds no int: 2020.5"),
+        ("2020,1,5", "MALFORMED"),
+    ],
 )
 def test_a_damaged_raw_file_is_an_error(spark, tmp_path, line, complaint):
     (tmp_path / "raw.csv").write_text(f"notes,year,gdp\n,{line}\n")

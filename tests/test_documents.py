@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from carbonloom.documents import reports, upkeep
 from carbonloom.documents.lists import COLLECTION, list_elements, summarise_documents
 from carbonloom.documents.nesting import nest_documents
-from carbonloom.model.layouts import DOCUMENTS, DOCUMENTS_WITH_POPULATION, ddl
+from carbonloom.model.layouts import DOCUMENTS, ddl
 from carbonloom.plans import migration
 from carbonloom.sources.formats import JSON_LINES
 from carbonloom.sources.inputs import StagedWarehouse, read_table
@@ -112,9 +112,7 @@ def test_old_and_widened_documents_read_under_one_schema(spark, store):
     stored = store.publish(
         {"old": documents, "new": upkeep.add_indicator(documents, indicators, "populacao")}
     )
-    both = spark.read.schema(ddl(DOCUMENTS_WITH_POPULATION)).parquet(
-        *stored.locations("old"), *stored.locations("new")
-    )
+    both = upkeep.read_with_population(spark, *stored.locations("old"), *stored.locations("new"))
     assert sorted(rows(both), key=repr) == [
         ("BRA", "Bra", None, [], None, [(2020, 5.0, population), None]) for population in (9, None)
     ]

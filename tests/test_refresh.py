@@ -123,3 +123,16 @@ def test_a_rebuild_resumes_at_the_stage_that_failed(spark, dirty_dir, tmp_path,
         [("North", 2010, 1, 9.0, 9.0), ("North", 2020, 1, 3.0, 3.0)],
     )
     assert run("tuesday", stop_after="warehouse")["warehouse"].version == 2
+
+
+def test_a_rebuild_publishes_no_report_if_the_models_disagree(
+    spark, clean_dir, tmp_path, monkeypatch
+):
+    def without_one_year(draft, tables):
+        emissions = tables["emissao_poluentes"].where("ano != 2010")
+        migration.write_collections(draft, {**tables, "emissao_poluentes": emissions})
+
+    monkeypatch.setattr(rebuild, "write_collections", without_one_year)
+    with pytest.raises(rebuild.ModelMismatchError, match="ano=2010"):
+        rebuild.rebuild(spark, clean_dir, str(tmp_path), "monday")
+    assert not (tmp_path / "report" / "_versions").exists()

@@ -56,20 +56,24 @@ def test_a_store_can_be_copied(spark, store, tmp_path):
 
 
 def test_an_incremental_table_compacts_without_changing(spark, store):
-    table = IncrementalTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table = IncrementalTable(
+        "sums", "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
+    )
     for _ in range(6):
         with store.update() as draft:
             table.add(draft, spark.range(2).selectExpr("id", "1L AS n"))
-    assert len(store.latest().locations("sums")) == 2
-    assert_rows(table.read(store.latest()), [(0, 6), (1, 6)])
+    stored = store.latest()
+    assert [stored.read("sums", [at]).first().n for at in stored.locations("sums")] == [4, 1, 1]
+    assert_rows(table.read(stored), [(0, 6), (1, 6)])
 
 
 def test_compaction_keeps_folders_and_rewrites_logarithmic():
     sizes, written, updates = [10**9], 0, 10_000
     for _ in range(updates):
-        keep = len(sizes) - folders_to_compact(sizes)
-        sizes[keep:] = [sum(sizes[keep:]) + 1]
-        written += sizes[-1]
+        if count := folders_to_compact(sizes):
+            sizes[-count:] = [sum(sizes[-count:])]
+            written += sizes[-1]
+        sizes.append(1)
         assert len(sizes) < 2 * math.log2(updates)
     assert written < updates * math.log2(updates)
 

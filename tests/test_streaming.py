@@ -58,16 +58,20 @@ def test_result_does_not_depend_on_batches_or_restarts(spark, tmp_path, name):
 
     def run_after_delivering(sixths):
         for table in STREAMED:
+            (inbox / f"{table}.parquet").mkdir(exist_ok=True)
             size = -(-len(tables[table]) // 6)
             for sixth in sixths:
                 deliver(inbox, table, tables[table][sixth * size : (sixth + 1) * size])
         return STREAMS[name](spark, str(inbox), str(output), max_files_per_batch=1)
 
+    before_any_file = run_after_delivering([])
+    assert before_any_file.isEmpty()
     run_after_delivering(range(2))
     forget_last_commit(output)
     result = run_after_delivering(range(2, 6))
 
     assert (output / "_checkpoint" / "commits" / "5").exists()
+    assert result.dtypes == before_any_file.dtypes
     everything = write_inputs(tmp_path / "everything", **tables)
     assert_matches_sql(result, crosscheck_statements()[name], everything)
 
