@@ -21,6 +21,7 @@ from carbonloom.model.codes import CONSUMPTION_COLUMNS, ENERGY_COLUMNS, MISSING_
 from carbonloom.model.layouts import WIDE_ENERGY
 from carbonloom.model.tables import ENERGY_ACTIVITY
 from carbonloom.operators.frames import cached, stack
+from carbonloom.operators.joins import join_lookup
 from carbonloom.sources.store import Snapshot, Store
 from carbonloom.warehouse.facts import unpivot_energy
 
@@ -47,7 +48,7 @@ def parse_energy_lines(lines: DataFrame) -> DataFrame:
     headers = _headers(lines).select(
         "file_name", F.size("fields").alias("width"), positions.alias("positions")
     )
-    data_lines = lines.where(F.col("file_line") != HEADER_LINE).join(headers, "file_name")
+    data_lines = join_lookup(lines.where(F.col("file_line") != HEADER_LINE), headers, "file_name")
     cells = F.transform(
         "positions", lambda position: null_if_in(F.get("fields", position), MISSING_VALUE_TOKENS)
     )

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a computed `lookup` that has one row per key.
+    """Join `rows` to a `lookup` that has one row per key and no null in its keys.
 
-    Adaptive execution broadcasts the lookup if it measures small, and otherwise splits the hot
-    partitions of `rows` over many tasks. It can only split a join whose two sides both come
-    straight out of a shuffle, which a lookup that was just aggregated by the join key does not.
-    Rebalancing the lookup, the smaller side, restores that.
-
-    Don't group the result by the join key: that would gather the hot key in one task again.
-    Aggregate first and join afterwards.
+    Spark broadcasts the lookup if it is small, and otherwise splits the hot partitions of `rows`
+    over many tasks. But it silently leaves them whole if the step before or after the join shares
+    its partitioning, as an aggregate by the same key does. Joining on a struct of the keys gives
+    the join a partitioning of its own, so the split is always possible.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    left, right = (side.withColumn("_key", F.struct(*keys)) for side in (rows, lookup))
+    return left.join(right.drop(*keys), "_key", how).drop("_key")

@@ -32,14 +32,9 @@ def _split_cells(points: DataFrame, dimensions: int, fan_out: int) -> DataFrame:
         "position", F.expr("vector[axis] + xxhash64(id) * 1e-30")
     )
     quantiles = [part / fan_out for part in range(1, fan_out)]
-    cuts = placed.groupBy((F.col("cell") * fan_out).alias("first_child")).agg(
-        F.percentile_approx("position", quantiles, 200).alias("cuts")
-    )
-    child = F.expr("first_child + size(filter(cuts, cut -> position > cut))")
-    routed = join_lookup(
-        placed.withColumn("first_child", F.col("cell") * fan_out), cuts, "first_child"
-    )
-    return checkpointed(routed.select("id", "vector", child.alias("cell")))
+    cuts = placed.groupBy("cell").agg(F.percentile_approx("position", quantiles, 200).alias("cuts"))
+    child = f"cell * {fan_out} + size(filter(cuts, cut -> position > cut)) AS cell"
+    return checkpointed(join_lookup(placed, cuts, "cell").selectExpr("id", "vector", child))
 
 
 def _boxes(corners: DataFrame, dimensions: int) -> DataFrame:

@@ -26,7 +26,8 @@ def split_crowded(
     if crowded.isEmpty():
         return rows, None
     crowded = materialised(crowded)
-    return rows.join(crowded, keys, "left_anti"), rows.join(crowded, keys, "left_semi")
+    ordinary = join_lookup(rows, crowded, keys, "left_anti")
+    return ordinary, join_lookup(rows, crowded, keys, "left_semi")
 
 
 def count_preceding(

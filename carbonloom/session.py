@@ -7,13 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Joins rely on adaptive execution to split hot keys and to broadcast sides it has measured.
 SETTINGS = {
+    # Joins rely on adaptive execution to split hot keys and to broadcast sides it has measured.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A refresh or a micro-batch runs many short stages, so planning and compiling them matters.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

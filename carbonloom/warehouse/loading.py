@@ -68,7 +68,7 @@ def load_strictly(store: Store, built: ScreenedTables) -> LoadOutcome:
 
 def _mark_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Set `reason` to orphan where the parent is missing, whatever it was before."""
-    linked = rows.join(parents.select(key, F.lit(True).alias("has_parent")), key, "left")
+    linked = join_lookup(rows, parents.select(key, F.lit(True).alias("has_parent")), key, "left")
     reason = F.when(F.isnull("has_parent"), ORPHAN).otherwise(F.col("reason"))
     return linked.withColumn("reason", reason).drop("has_parent")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carbonloom.functions.measures import filled
 from carbonloom.model.tables import CODE_LISTS, COUNTRIES, REGIONS, Table
 from carbonloom.operators.frames import nan_to_null
+from carbonloom.operators.joins import join_lookup
 from carbonloom.sources.inputs import RawRelease, code_list
 from carbonloom.sources.scratch import materialised
 from carbonloom.warehouse import dimensions
@@ -58,7 +59,7 @@ def _contested_years(co2: DataFrame, energy: DataFrame) -> DataFrame:
 def _with_certainty(raw: DataFrame, register: DataFrame) -> DataFrame:
     lookup = register.select("iso_code", "has_region", "contested")
     is_certain = "has_region IS TRUE AND array_contains(contested, year) IS NOT TRUE"
-    lines = raw.where(filled("iso_code", "year")).join(lookup, "iso_code", "left")
+    lines = join_lookup(raw.where(filled("iso_code", "year")), lookup, "iso_code", "left")
     return lines.withColumn("is_certain", F.expr(is_certain)).drop("has_region", "contested")
 
 

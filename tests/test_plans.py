@@ -91,16 +91,24 @@ def test_a_result_that_is_used_twice_needs_no_second_scan(spark, sample_dir, nam
     assert final_plan.count(f"{table}.parquet") <= 1
 
 
-def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize("aggregate", ["before", "after"])
+def test_a_hot_key_is_split_next_to_an_aggregate_by_the_same_key(spark, aggregate):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    lookup = rows.groupBy("key").agg(F.min("id").alias("first"))
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
+
+    def final_plan(join):
+        if aggregate == "before":
+            result = join(rows, rows.groupBy("key").agg(F.min("id").alias("n")), "key", "left")
+        else:
+            lookup = spark.range(90_000).selectExpr("id AS key", "id AS n")
+            result = join(rows, lookup, "key", "left").groupBy("key").sum("id", "n")
+        result.toArrow()
+        return plan_of(result)
+
     with temporary_settings(spark, {**NOTHING_IS_SMALL, **tiny_partitions}):
-        plain, split = rows.join(lookup, "key", "left"), join_lookup(rows, lookup, "key", "left")
-        assert plain.toArrow().num_rows == split.toArrow().num_rows == 90_000
-    assert "skew=true" in plan_of(split)
-    assert "skew=true" not in plan_of(plain)
+        assert "skew=true" in final_plan(join_lookup)
+        assert "skew=true" not in final_plan(type(rows).join)
