@@ -72,9 +72,11 @@ def list_elements(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
 
     def in_common_form(series: YearlyList) -> str:
-        source = f"e.{series.source_field}" if series.source_field else "CAST(NULL AS STRING)"
-        element = f"struct(e.ano AS ano, {source} AS fonte, e.{series.value_field} AS valor)"
-        return f"'{series.name}', transform({series.name}, e -> {element})"
+        elements = series.name
+        if not series.source_field:
+            elements = f"arrays_zip({elements}.ano, array(), {elements}.{series.value_field})"
+        common_type = "array<struct<ano: int, fonte: string, valor: double>>"
+        return f"'{series.name}', CAST({elements} AS {common_type})"
 
     heads = ["_id", "nome", "regiao_code", "regiao_nome"]
     lists = documents.withColumn(LIST_OFFSET, list_offset(documents)).selectExpr(

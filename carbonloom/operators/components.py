@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.operators.joins import join_lookup
-from carbonloom.sources.scratch import checkpointed
+from carbonloom.sources.scratch import materialised
 
 
 def _simple_edges(pairs: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ends = pairs.toDF("a", "b").where("a != b")
-    return checkpointed(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return materialised(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _ranked(node: str, step: int) -> Column:
@@ -34,7 +34,7 @@ def _ranked(node: str, step: int) -> Column:
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each `node` with the `leader` that it moves to."""
     lower_end = F.least(_ranked("a", step), _ranked("b", step)).alias("lower_end")
-    return checkpointed(
+    return materialised(
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
         .groupBy("node")
         .agg(F.min("lower_end")["id"].alias("leader"))
@@ -64,7 +64,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     roots = moves.pop().toDF("node", "root")
     for leaders in reversed(moves):
         followed = join_lookup(leaders, roots.toDF("leader", "root"), "leader", "left")
-        roots = checkpointed(followed.selectExpr("node", "coalesce(root, leader) AS root"))
+        roots = materialised(followed.selectExpr("node", "coalesce(root, leader) AS root"))
 
     summary = roots.groupBy("root").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     return join_lookup(roots, summary, "root").select("node", "smallest", "size")

@@ -46,15 +46,6 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is small on disk but costly to process.
-
-    A scan that already has enough partitions, as any large one does, is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows as a table whose size the optimiser knows and that needs no Python workers."""
     schema = StructType.fromDDL(ddl)

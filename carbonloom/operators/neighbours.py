@@ -34,7 +34,7 @@ def _split_cells(points: DataFrame, dimensions: int, fan_out: int) -> DataFrame:
     quantiles = [part / fan_out for part in range(1, fan_out)]
     cuts = placed.groupBy("cell").agg(F.percentile_approx("position", quantiles, 200).alias("cuts"))
     child = f"cell * {fan_out} + size(filter(cuts, cut -> position > cut)) AS cell"
-    return checkpointed(join_lookup(placed, cuts, "cell").selectExpr("id", "vector", child))
+    return materialised(join_lookup(placed, cuts, "cell").selectExpr("id", "vector", child))
 
 
 def _boxes(corners: DataFrame, dimensions: int) -> DataFrame:

@@ -13,6 +13,8 @@ from carbonloom.session import temporary_settings
 from carbonloom.sources.formats import CSV_DIALECT
 from carbonloom.sources.scratch import materialised
 
+CSV_FILES = "*.csv*"
+
 
 def file_position() -> list[Column]:
     """Columns to select straight from a file scan, which `number_in_file_order` then uses."""
@@ -48,7 +50,7 @@ def number_in_file_order(rows: DataFrame, name: str, per: str) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files of a folder as rows of `file_name`, `file_line` and `line_text`."""
-    lines = spark.read.text(folder, pathGlobFilter="*.csv*").select(
+    lines = spark.read.text(folder, pathGlobFilter=CSV_FILES).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line_text"),
         *file_position(),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,14 +13,14 @@ from carbonloom.sources.store import Draft, Snapshot
 FOLDERS_PER_COMPACTION = 4
 
 
-def folders_to_compact(sizes: Sequence[int]) -> int:
-    """How many of the newest folders to merge: a run of several in which none dwarfs the newer.
+def folders_to_compact(newest_first: Iterable[int]) -> int:
+    """How many folders to merge, by their sizes: a run of several where none dwarfs the newer.
 
     A large old folder is left alone until the updates have grown to half its size. So the number of
     folders, and of times that a row is rewritten, grows with the logarithm of the table's size.
     """
     count, newer = 0, 0
-    for size in reversed(sizes):
+    for size in newest_first:
         if count and size > 2 * newer:
             break
         count, newer = count + 1, newer + size
@@ -42,7 +42,8 @@ class IncrementalTable:
     def add(self, draft: Draft, partial: DataFrame) -> DataFrame:
         """Add a partial result, already combined within itself, and return it as written."""
         folders = draft.locations(self.name) if self.name in draft else []
-        keep = len(folders) - folders_to_compact([*map(draft.store.filesystem.size, folders)])
+        sizes = map(draft.store.filesystem.size, reversed(folders))
+        keep = len(folders) - folders_to_compact(sizes)
         if folders[keep:]:
             draft.write(self.name, self.combine(draft.read(self.name, folders[keep:])), keep=keep)
             keep += 1

@@ -21,8 +21,8 @@ from carbonloom.model.tables import (
     STAGING,
     Table,
 )
-from carbonloom.operators.frames import literal_table, spread
-from carbonloom.sources.csv_files import read_raw_csv, read_text_lines
+from carbonloom.operators.frames import literal_table
+from carbonloom.sources.csv_files import CSV_FILES, read_raw_csv, read_text_lines
 from carbonloom.sources.filesystem import FileSystem
 from carbonloom.sources.store import Snapshot, Store
 
@@ -41,6 +41,9 @@ DECLARED_SCHEMAS = {
     "energy_csv_lines": layouts.ddl(layouts.TEXT_LINES),
 }
 
+_LINE_BYTES_PER_TASK = 128 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 class RawRelease(NamedTuple):
     """The three files that a warehouse is built from. Each has a column `line_no`."""
@@ -82,9 +85,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Delivered CSV lines, from the table `name` if it exists and else from the folder's files."""
-    if _has_table(spark, data_dir, name):
-        return spread(read_table(spark, data_dir, name))
-    return read_text_lines(spark, data_dir)
+    filesystem = FileSystem(spark, str(data_dir))
+    if not _has_table(spark, data_dir, name):
+        if not filesystem.last_name(f"{data_dir}/{CSV_FILES}"):
+            raise FileNotFoundError(f"There is neither a table {name} nor a CSV file in {data_dir}")
+        return read_text_lines(spark, data_dir)
+
+    # Text compresses so well that a table too small to be split can hold many lines to parse.
+    lines, size = read_table(spark, data_dir, name), filesystem.size(table_path(data_dir, name))
+    tasks = min(size // _LINE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return lines.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else lines
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

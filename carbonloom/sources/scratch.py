@@ -32,7 +32,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage. For the steps of an iteration."""
+    """Compute the rows now and cut their lineage.
+
+    In a loop with joins use `materialised`. A checkpoint keeps the optimiser's size estimate, and
+    multiplying those from step to step soon gives numbers so long that planning stalls.
+    """
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

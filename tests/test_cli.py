@@ -61,6 +61,7 @@ def test_the_exit_status_tells_a_refused_load_from_missing_input(spark, tiny_dir
     assert run("load", tiny_dir, tmp_path) == REFUSED
     assert run("inspect", tmp_path) == UNUSABLE_INPUT
     assert run("refresh", tmp_path, tmp_path) == UNUSABLE_INPUT
+    assert run("query", "csv_typed_load", tmp_path) == UNUSABLE_INPUT
 
 
 def test_loaded_staged_tables_can_be_reported_on(spark, tiny_dir, tmp_path, capsys):

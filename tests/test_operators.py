@@ -62,6 +62,11 @@ def test_components_of_a_chain_a_star_and_random_edges(spark):
     assert_rows(found, [(node, min(group), len(group)) for node, group in groups.items()])
 
 
+def test_a_long_chain_does_not_stall_the_planner(spark):
+    found = connected_components(spark.range(30_000).selectExpr("id", "id + 1"))
+    assert rows(found.groupBy("smallest", "size").count()) == [(0, 30_001, 30_001)]
+
+
 @pytest.fixture(scope="module")
 def vectors():
     """Shares with many zeros, a third of which coincide."""

@@ -3,12 +3,12 @@ from __future__ import annotations
 import math
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from carbonloom.session import temporary_settings
 from carbonloom.sources import scratch
 from carbonloom.sources.incremental import IncrementalTable, folders_to_compact
 from carbonloom.sources.store import Store
@@ -70,7 +70,7 @@ def test_an_incremental_table_compacts_without_changing(spark, store):
 def test_compaction_keeps_folders_and_rewrites_logarithmic():
     sizes, written, updates = [10**9], 0, 10_000
     for _ in range(updates):
-        if count := folders_to_compact(sizes):
+        if count := folders_to_compact(reversed(sizes)):
             sizes[-count:] = [sum(sizes[-count:])]
             written += sizes[-1]
         sizes.append(1)
@@ -78,9 +78,26 @@ def test_compaction_keeps_folders_and_rewrites_logarithmic():
     assert written < updates * math.log2(updates)
 
 
-def test_scratch_space_follows_the_session_setting(spark, tmp_path):
-    scratch.scratch_path(spark, "first-use")
-    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with temporary_settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
-            assert scratch.materialised(spark.range(3)).count() == 3
-    assert list(tmp_path.glob("rows-*/*.parquet"))
+def stand_in_session(master, configured=None):
+    """Just what scratch space asks of a session, whose checkpoint folder can't be unset again."""
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    return Mock(sparkContext=context, **{"conf.get.return_value": configured})
+
+
+def test_scratch_space_lies_in_the_folder_that_the_session_names():
+    session = stand_in_session("yarn", "hdfs:///shared/")
+    assert scratch.scratch_path(session, "rows").startswith("hdfs:///shared/rows-")
+
+
+def test_only_a_single_process_falls_back_to_a_temporary_folder():
+    assert Path(scratch.scratch_path(stand_in_session("local[2]"), "rows")).parent.is_dir()
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,512]"):
+        with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+            scratch.scratch_path(stand_in_session(master), "rows")
+
+
+def test_a_store_can_be_named_by_uri(spark, tmp_path):
+    store = Store(spark, tmp_path.as_uri())
+    with store.update() as draft:
+        draft.write_partitions("a", spark.range(3).selectExpr("id", "id % 2 AS part"), "part")
+    assert_rows(store.latest()["a"], [(0, 0), (1, 1), (2, 0)])
