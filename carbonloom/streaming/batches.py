@@ -56,7 +56,7 @@ def into_store(
                 f"The checkpoint of {store.root} is at batch {batch_id}, its tables at {applied}"
             )
 
-    return checkpointed_writer(stream, store).foreachBatch(apply_once)
+    return checkpointed_writer(stream, store).outputMode("update").foreachBatch(apply_once)
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:

@@ -27,13 +27,20 @@ SUBMISSION_GAP = timedelta(minutes=30)
 
 
 def _first_deliveries(revisions: DataFrame, disorder: timedelta) -> DataFrame:
+    """Each revision once, in the batch in which it first appears.
+
+    `dropDuplicates` would send every copy of a revision to one task. An aggregate merges the copies
+    before the shuffle, and a revision is new as long as all of them carry the same batch's time.
+    """
     # A watermark needs an instant, so the zone-less arrival time is taken as UTC.
     arrival = F.timestamp_micros(epoch_micros("received_at"))
     return (
-        revisions.withColumn("arrival", arrival)
+        revisions.withColumns({"arrival": arrival, "batch_time": F.current_timestamp()})
         .withWatermark("arrival", f"{int(disorder.total_seconds())} seconds")
-        .dropDuplicates(["revision_id", "arrival"])
-        .drop("arrival")
+        .groupBy("arrival", *revisions.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*revisions.columns)
     )
 
 

@@ -78,7 +78,9 @@ def test_a_query_takes_options_and_saves_its_whole_result(spark, tiny_dir, store
     assert_rows(saved.select("_id", "found"), [("USA", True), ("?", False)])
 
 
-def test_every_query_is_listed_with_its_purpose(capsys):
+def test_every_query_is_listed_with_its_purpose(capsys, request):
     assert run("list") == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(named_queries())
+    readme = (request.config.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in listed if f"| `{name}` |" not in readme] == []
