@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonloom.catalog import named_queries
 from carbonloom.documents.lists import COLLECTION
 from carbonloom.documents.reports import document_reports, profile
-from carbonloom.ingest.emission_files import RejectedLineError
-from carbonloom.model.tables import COUNTRIES, STAGING
+from carbonloom.ingest.staging_files import RejectedLineError
+from carbonloom.model.tables import COUNTRIES, STAGING, WAREHOUSE
 from carbonloom.operators.frames import MissingColumnsError, preview
 from carbonloom.plans import refresh
 from carbonloom.plans.migration import migrate
@@ -25,7 +25,8 @@ from carbonloom.reports.export import export_sql_reports
 from carbonloom.reports.standard import standard_reports
 from carbonloom.session import build_session
 from carbonloom.sources.formats import CSV, JSON_LINES, PARQUET
-from carbonloom.sources.inputs import StagedWarehouse, read_release, read_staged, read_table
+from carbonloom.sources.inputs import read_release, read_staged, read_table, staged_as_warehouse
+from carbonloom.sources.jdbc import Database
 from carbonloom.sources.store import Snapshot, Store
 from carbonloom.warehouse.validation import valid_tables
 
@@ -45,9 +46,11 @@ def _print_locations(snapshot: Snapshot) -> None:
 
 
 def _warehouse_tables(spark: SparkSession, location: str) -> Mapping[str, DataFrame]:
-    """A published warehouse, or else the staged tables found there under its table names."""
+    """The warehouse at a JDBC URL or in a store, or else the staged tables found there."""
+    if location.startswith("jdbc:"):
+        return Database(spark, location).tables(WAREHOUSE)
     published = Store(spark, location).latest()
-    return published if COUNTRIES.name in published else StagedWarehouse(spark, location)
+    return published if COUNTRIES.name in published else staged_as_warehouse(spark, location)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -70,6 +73,16 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     return outcome.first().accepted
 
 
+def _to_database(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Replace the thirteen tables in a relational database by those of a warehouse."""
+    warehouse = Store(spark, args.warehouse).latest()
+    if COUNTRIES.name not in warehouse:
+        raise FileNotFoundError(f"There is no warehouse in {args.warehouse}")
+    for name, rows in Database(spark, args.jdbc_url).replace_tables(WAREHOUSE, warehouse).items():
+        print(f"{name}: {rows} rows")
+    return True
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Save the standard reports, or your own SQL files, on a warehouse as CSV."""
     reports = {path.stem: path.read_text(encoding="utf-8") for path in args.sql}
@@ -158,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command("load", _load, "staged", "output")
     options.add_argument("--skip-invalid", action="store_true", help="offer only the valid rows")
 
+    command("to-database", _to_database, "warehouse", "jdbc_url")
+
     options = command("report", _report, "warehouse", "output")
     options.add_argument("--sql", nargs="+", type=Path, default=[], metavar="FILE")
 

@@ -9,7 +9,7 @@ from carbonloom.documents import reports, upkeep
 from carbonloom.documents.lists import COLLECTION, GDP, list_elements, list_offset
 from carbonloom.documents.nesting import nest_documents
 from carbonloom.sources.formats import JSON_LINES
-from carbonloom.sources.inputs import StagedWarehouse, read_table, read_tables
+from carbonloom.sources.inputs import read_table, read_tables, staged_as_warehouse
 from carbonloom.sources.store import open_store
 
 
@@ -21,7 +21,7 @@ def build_documents(
     spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:
     """Nest the staged tables into a stored collection, and list every element of it."""
-    documents = nest_documents(StagedWarehouse(spark, data_dir), **options)
+    documents = nest_documents(staged_as_warehouse(spark, data_dir), **options)
     stored = open_store(spark, output).publish({COLLECTION: documents})
     return list_elements(stored[COLLECTION], keep_empty=True)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonloom.ingest.emission_files import line_outcomes, load_emission_lines
 from carbonloom.ingest.energy_files import DELIVERIES, load_energy_lines, parse_energy_lines
+from carbonloom.ingest.staging_files import line_outcomes, load_staging_lines
+from carbonloom.model.tables import SOURCE_EMISSIONS, TABLES_BY_NAME
 from carbonloom.operators.frames import stack
 from carbonloom.sources.formats import CSV
 from carbonloom.sources.inputs import read_lines, read_raw
@@ -24,11 +25,16 @@ def csv_energy_facts(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def csv_typed_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    table: str = SOURCE_EMISSIONS.name,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load staging files into the typed emissions table, and tell what became of each line."""
-    lines = read_lines(spark, data_dir, "emission_csv_lines")
-    return line_outcomes(load_emission_lines(lines, open_store(spark, output), strict))
+    """Load staging files into a typed table by position, and tell what became of each line."""
+    lines, target = read_lines(spark, data_dir, "emission_csv_lines"), TABLES_BY_NAME[table]
+    loaded = load_staging_lines(lines, target, open_store(spark, output), strict)
+    return line_outcomes(loaded, target)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

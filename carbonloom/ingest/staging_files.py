@@ -1,4 +1,4 @@
-"""Load staging files of emission facts, whose six columns are bound by position."""
+"""Load staging files into one of the relational tables, binding its columns by position."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from carbonloom.ingest.records import (
     typed_records,
     with_fields,
 )
-from carbonloom.model.tables import SOURCE_EMISSIONS
+from carbonloom.model.tables import Table
 from carbonloom.operators.frames import cached, stack
 from carbonloom.sources.store import Snapshot, Store
 
@@ -26,39 +26,41 @@ class RejectedLineError(ValueError):
     """A strict load met a line that it cannot read."""
 
 
-def parse_emission_lines(lines: DataFrame) -> DataFrame:
+def parse_staging_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Every line after the header, whatever that says, as a typed record with a status.
 
     Only an empty field is null. Keys and parents are not checked here.
     """
-    layout = {field.name: field.type for field in SOURCE_EMISSIONS.fields}
+    layout = {field.name: field.type for field in table.fields}
     cells = F.array(*(F.expr(f"nullif(get(fields, {i}), '')") for i in range(len(layout))))
     fault = F.when(F.size("fields") != len(layout), FIELD_COUNT)
     data_lines = lines.where(F.col("file_line") != HEADER_LINE)
     return typed_records(with_fields(data_lines), layout, cells, fault)
 
 
-def load_emission_lines(lines: DataFrame, store: Store, strict: bool = False) -> Snapshot:
+def load_staging_lines(
+    lines: DataFrame, table: Table, store: Store, strict: bool = False
+) -> Snapshot:
     """Publish the readable lines as a typed table, and the others as `rejected_lines`.
 
     Each loaded row keeps its file and line. With `strict`, one rejected line raises
     RejectedLineError and nothing is published.
     """
-    with cached(parse_emission_lines(lines)) as records, store.update() as draft:
+    with cached(parse_staging_lines(lines, table)) as records, store.update() as draft:
         draft.write(REJECTED_LINES, rejected_lines(records))
         if strict and (first := draft[REJECTED_LINES].orderBy(*LINE_KEY).first()):
             raise RejectedLineError(f"{first.file_name}, line {first.file_line}: {first.reason}")
-        loaded = records.where(is_ok()).select(*SOURCE_EMISSIONS.columns, *LINE_KEY)
-        draft.write(SOURCE_EMISSIONS.name, loaded)
+        loaded = records.where(is_ok()).select(*table.columns, *LINE_KEY)
+        draft.write(table.name, loaded)
     return store.latest()
 
 
-def line_outcomes(loaded: Snapshot) -> DataFrame:
+def line_outcomes(loaded: Snapshot, table: Table) -> DataFrame:
     """Every data line of a finished load with its status and, if it was loaded, its values."""
     outcomes = stack(
         [
-            loaded[SOURCE_EMISSIONS.name].withColumn("status", F.lit(OK)),
+            loaded[table.name].withColumn("status", F.lit(OK)),
             loaded[REJECTED_LINES].withColumnRenamed("reason", "status"),
         ]
     )
-    return outcomes.select(*LINE_KEY, "status", *SOURCE_EMISSIONS.columns)
+    return outcomes.select(*LINE_KEY, "status", *table.columns)

@@ -184,6 +184,8 @@ STAGED_INDICATORS = _staged(
 STAGED_FACTS = (STAGED_EMISSIONS, STAGED_ENERGY, STAGED_INDICATORS)
 STAGING = (STAGED_REGIONS, STAGED_COUNTRIES, *STAGED_FACTS)
 
+TABLES_BY_NAME = {table.name: table for table in (*WAREHOUSE, *STAGING)}
+
 # The staged table that stands in for a warehouse table before a load.
 STAGED_COUNTERPARTS = {
     REGIONS.name: STAGED_REGIONS.name,

@@ -18,7 +18,7 @@ from carbonloom.plans import exchange, migration, rebuild, refresh
 from carbonloom.reports import standard
 from carbonloom.reports.export import saved_report_lines
 from carbonloom.sources.formats import CSV
-from carbonloom.sources.inputs import StagedWarehouse, read_release, read_staged, read_table
+from carbonloom.sources.inputs import read_release, read_staged, read_table, staged_as_warehouse
 from carbonloom.sources.jdbc import open_database
 from carbonloom.sources.scratch import scratch_path
 from carbonloom.sources.sql import run_sql
@@ -82,7 +82,7 @@ def document_migration(
     spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:
     """Extract the staged tables, replace the collection built from them, and describe it."""
-    tables = StagedWarehouse(spark, data_dir)
+    tables = staged_as_warehouse(spark, data_dir)
     stored = migration.migrate(tables, open_store(spark, output), **options)
     return summarise_documents(stored[COLLECTION])
 

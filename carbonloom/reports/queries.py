@@ -13,7 +13,7 @@ from carbonloom.reports import standard
 from carbonloom.reports.export import export_sql_reports
 from carbonloom.reports.wide import wide_emissions
 from carbonloom.sources.formats import CSV
-from carbonloom.sources.inputs import StagedWarehouse, read_table, read_tables
+from carbonloom.sources.inputs import read_table, read_tables, staged_as_warehouse
 from carbonloom.sources.sql import run_sql
 from carbonloom.sources.store import open_store
 from carbonloom.warehouse.views import labelled_emissions, labelled_energy
@@ -23,7 +23,7 @@ _CANARY_REPORT = ("broken", "SELECT * FROM table_that_does_not_exist")
 
 
 def _on_staged(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    return run_sql(spark, query, StagedWarehouse(spark, data_dir))
+    return run_sql(spark, query, staged_as_warehouse(spark, data_dir))
 
 
 def _saved_as_csv(rows: DataFrame, name: str, output: str | None) -> DataFrame:
@@ -59,7 +59,7 @@ def report_export(spark: SparkSession, data_dir: str, output: str | None = None)
     """Save the standard reports as CSV, and a failing canary too, and tell how each went."""
     reports = list(standard.standard_reports().items())
     reports.insert(2, _CANARY_REPORT)
-    tables = StagedWarehouse(spark, data_dir)
+    tables = staged_as_warehouse(spark, data_dir)
     return export_sql_reports(dict(reports), tables, open_store(spark, output))
 
 

@@ -6,8 +6,9 @@ serves as one too, so the analyses of the staged tables also run on a published
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache, partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,26 +129,32 @@ def code_list(spark: SparkSession, table: Table) -> DataFrame:
     return literal_table(spark, table.fixed_rows, table.ddl).coalesce(1)
 
 
-class StagedWarehouse(Mapping[str, DataFrame]):
-    """The staged tables and the code lists under their warehouse names, each read when asked for.
+class LazyTables(Mapping[str, DataFrame]):
+    """Tables by name, each of which is read when it is first asked for."""
 
-    Reports and the document builder take either this or a published warehouse.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self._readers = {
-            **{table.name: partial(code_list, spark, table) for table in CODE_LISTS},
-            **{
-                name: partial(read_table, spark, data_dir, staged)
-                for name, staged in STAGED_COUNTERPARTS.items()
-            },
-        }
+    def __init__(self, readers: Mapping[str, Callable[[], DataFrame]]) -> None:
+        self._readers = {name: cache(reader) for name, reader in readers.items()}
+        self._locks = {name: Lock() for name in readers}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._readers[name]()
+        with self._locks[name]:
+            return self._readers[name]()
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._readers)
 
     def __len__(self) -> int:
         return len(self._readers)
+
+
+def staged_as_warehouse(spark: SparkSession, data_dir: str) -> LazyTables:
+    """The staged tables and the code lists under their warehouse names.
+
+    Reports and the document builder take either this or a published warehouse.
+    """
+    code_lists = {table.name: partial(code_list, spark, table) for table in CODE_LISTS}
+    staged = {
+        name: partial(read_table, spark, data_dir, staged_name)
+        for name, staged_name in STAGED_COUNTERPARTS.items()
+    }
+    return LazyTables({**code_lists, **staged})

@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from carbonloom.concurrency import run_concurrently
 from carbonloom.model.tables import Field, Table
 from carbonloom.session import is_single_process
+from carbonloom.sources.inputs import LazyTables
+from carbonloom.sources.scratch import materialised
 
 URL_SETTING = "spark.carbonloom.jdbc.url"
 
@@ -92,21 +95,33 @@ class Database:
         finally:
             self._execute([f"DROP TABLE {landing}" for landing in landings.values()])
 
-    def read_query(self, query: str, split_column: str) -> DataFrame:
+    def read_query(self, query: str, split_column: str | None) -> DataFrame:
         """The result of a query in the database's own SQL, with lower-case column names.
 
-        It is fetched in parallel, by ranges of the integer column `split_column`.
+        It is fetched in parallel by ranges of the integer column `split_column`, if it has one.
         """
-        extremes = f"MIN({split_column}) AS lowest, MAX({split_column}) AS highest"
-        [(lowest, highest)] = self._reader(f"SELECT {extremes} FROM ({query}) q").load().collect()
-        rows = self._reader(query).load(
-            partitionColumn=split_column,
-            lowerBound=lowest or 0,
-            upperBound=(highest or 0) + 1,
-            numPartitions=self.connections,
-        )
+        rows = self._reader(query).load(**self._ranges(query, split_column) if split_column else {})
         return rows.toDF(*map(str.lower, rows.columns))
 
+    def tables(self, schema: Sequence[Table]) -> LazyTables:
+        """The database's tables by name. Each is fetched at most once, however often it is used."""
+
+        def fetch(table: Table) -> DataFrame:
+            query = f"SELECT {', '.join(table.columns)} FROM {table.name}"
+            return materialised(self.read_query(query, "ano" if "ano" in table.key else None))
+
+        return LazyTables({table.name: partial(fetch, table) for table in schema})
+
+    def _ranges(self, query: str, column: str) -> dict:
+        extremes = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM ({query}) q"
+        [(lowest, highest)] = self._reader(extremes).load().collect()
+        return {
+            "partitionColumn": column,
+            "lowerBound": lowest or 0,
+            "upperBound": (highest or 0) + 1,
+            "numPartitions": self.connections,
+        }
+
     def _reader(self, query: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(
             url=self.url, dbtable=f"({query}) extracted", fetchsize=10_000, **self.properties

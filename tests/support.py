@@ -54,8 +54,9 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
 
 def _sort_key(row: Sequence) -> list:
     exact = [value for value in row if not isinstance(value, float)]
-    inexact = [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
-    return [repr(exact), inexact]
+    inexact = [value + 0.0 for value in row if isinstance(value, float)]
+    nulls = [value is None for value in row]
+    return [repr(exact), nulls, [f"{value:.7g}" for value in inexact], inexact]
 
 
 def rows(result: DataFrame) -> list[tuple]:

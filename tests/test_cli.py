@@ -6,8 +6,10 @@ import pytest
 
 from carbonloom.catalog import crosscheck_statements, named_queries
 from carbonloom.cli import REFUSED, UNUSABLE_INPUT, main
+from carbonloom.model.tables import WAREHOUSE
 from carbonloom.reports.export import saved_report_lines
 from carbonloom.sources.inputs import RAW_LAYOUTS
+from carbonloom.sources.jdbc import open_database
 from carbonloom.sources.store import Store
 from tests.support import assert_matches_sql, assert_rows
 
@@ -56,6 +58,18 @@ def test_from_csv_files_to_the_reports_of_both_models(spark, csv_dir, tiny_dir,
     assert "Other Renewables" in capsys.readouterr().out
 
 
+def test_a_warehouse_goes_through_a_database_unchanged(spark, tiny_dir, tmp_path):
+    warehouse = tmp_path / "tables"
+    assert run("refresh", tiny_dir, warehouse, "--quarantine", "--with-temperature") == 0
+    stored = Store(spark, warehouse).latest()
+    with open_database(spark) as database:
+        assert run("to-database", warehouse, database.url) == 0
+        for name, fetched in database.tables(WAREHOUSE).items():
+            assert fetched.dtypes == stored[name].dtypes
+            assert_rows(fetched, stored[name])
+        assert run("migrate", database.url, tmp_path / "nested") == 0
+
+
 def test_the_exit_status_tells_a_refused_load_from_missing_input(spark, tiny_dir, tmp_path):
     assert run("refresh", tiny_dir, tmp_path) == REFUSED
     assert run("load", tiny_dir, tmp_path) == REFUSED

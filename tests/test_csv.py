@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from carbonloom.functions.csv_text import split_fields
 from carbonloom.ingest import queries
-from carbonloom.ingest.emission_files import RejectedLineError, load_emission_lines
 from carbonloom.ingest.energy_files import DELIVERIES, load_energy_lines, parse_energy_lines
 from carbonloom.ingest.records import REJECTED_LINES
+from carbonloom.ingest.staging_files import RejectedLineError, load_staging_lines
 from carbonloom.model.layouts import SHARED_COLUMNS
+from carbonloom.model.tables import SOURCE_EMISSIONS
 from carbonloom.operators.frames import literal_table
 from carbonloom.session import temporary_settings
 from carbonloom.sources.csv_files import read_raw_csv
@@ -88,16 +89,23 @@ def test_a_folder_of_files_reads_like_a_table_of_lines(spark, tmp_path):
 
 def test_typed_load_keeps_rejected_lines_and_strict_mode_refuses(spark, store):
     text = ["any,header", '" NA",1,2, 2020 ,1e1,""', "BRA,1,2,2020.0,1,1", "BRA,1,2"]
-    loaded = load_emission_lines(lines_of(spark, a=text), store)
+    loaded = load_staging_lines(lines_of(spark, a=text), SOURCE_EMISSIONS, store)
     assert rows(loaded["emissao_poluentes"]) == [(" NA", 1, 2, 2020, 10.0, None, "a", 2)]
     assert_rows(
         loaded[REJECTED_LINES], [("a", 3, "bad_number", text[2]), ("a", 4, "field_count", text[3])]
     )
 
     with pytest.raises(RejectedLineError, match="a, line 3: bad_number"):
-        load_emission_lines(lines_of(spark, a=text), store, strict=True)
+        load_staging_lines(lines_of(spark, a=text), SOURCE_EMISSIONS, store, strict=True)
     assert store.latest().version == 1
-    assert load_emission_lines(lines_of(spark, a=text[:2]), store, strict=True).version == 2
+    readable = lines_of(spark, a=text[:2])
+    assert load_staging_lines(readable, SOURCE_EMISSIONS, store, strict=True).version == 2
+
+
+def test_any_table_loads_from_a_folder_by_position(spark, tmp_path):
+    (tmp_path / "economy.csv").write_text("iso_code,year,gdp\nBRA,2020,5\n")
+    loaded = queries.csv_typed_load(spark, str(tmp_path), table="indicadores_economicos")
+    assert rows(loaded.select("status", "iso_code", "ano", "pib")) == [("ok", "BRA", 2020, 5.0)]
 
 
 def test_a_refused_delivery_does_not_stop_the_others(spark, store, caplog):

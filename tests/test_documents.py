@@ -13,7 +13,7 @@ from carbonloom.documents.nesting import nest_documents
 from carbonloom.model.layouts import DOCUMENTS, ddl
 from carbonloom.plans import migration
 from carbonloom.sources.formats import JSON_LINES
-from carbonloom.sources.inputs import StagedWarehouse, read_table
+from carbonloom.sources.inputs import read_table, staged_as_warehouse
 from carbonloom.sources.scratch import materialised
 from carbonloom.sources.store import open_store
 from tests.awkward import awkward_tables
@@ -29,7 +29,7 @@ def data_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def tables(spark, data_dir):
-    return StagedWarehouse(spark, data_dir)
+    return staged_as_warehouse(spark, data_dir)
 
 
 @pytest.fixture(scope="module")
