@@ -31,8 +31,9 @@ from carbonloom.operators.frames import stack
 from carbonloom.operators.numbering import count_preceding, split_crowded
 from carbonloom.warehouse.views import labelled_emissions, labelled_energy
 
-# Under a megabyte per list. Clean data, with one fact per year and source, stays far below it.
-MAX_LIST_LENGTH = 20_000
+# Clean data, with one fact per year, gas and source, stays well below this. It is kept low because
+# Spark's aggregates and Parquet reader hold hundreds of rows in memory at a time.
+MAX_LIST_LENGTH = 5_000
 
 _LIST_KEY = ["_id", "list_no"]
 

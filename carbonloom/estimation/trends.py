@@ -73,11 +73,11 @@ def _percent(log_ratio: Column) -> Column:
     return 100 * F.expm1(log_ratio)
 
 
-def _log_series_without_spikes(emissions: DataFrame) -> DataFrame:
-    """Year `x` and logarithm `y` of the positive figures. A running median keeps steps intact."""
+def _log_series_without_spikes(emissions: DataFrame, min_figure: float) -> DataFrame:
+    """Year `x` and logarithm `y` of the usable figures. A running median keeps steps intact."""
     nearby = F.collect_list("y").over(by_year(SERIES_KEY).rowsBetween(-2, 2))
     points = (
-        yearly_values(emissions.where("emissao > 0"))
+        yearly_values(emissions.where(F.col("emissao") > max(min_figure, 0)))
         .selectExpr(*FACT_KEY, "ano - 2000D AS x", "ln(emissao) AS y")
         .withColumn("nearby", nearby)
     )
@@ -95,6 +95,7 @@ def trend_breaks(
     min_f: float = 20.0,
     min_level_pct: float = 20.0,
     min_growth_points: float = 3.0,
+    min_figure: float = 1.0,
 ) -> DataFrame:
     """The years from which a series of a country, gas and source follows another trend for good.
 
@@ -104,8 +105,10 @@ def trend_breaks(
     after a new counting method; `growth` if yearly growth moves by `min_growth_points` percentage
     points, as after a new policy; or `both`.
 
-    Spikes of a year or two are ignored, as are figures that are not positive. Each side needs
-    `min_years` figures, so a change is reported only once it has lasted.
+    Spikes of a year or two are ignored, as are figures up to `min_figure`, whose last digit alone
+    would look like a jump. Each side needs `min_years` figures, so a change is reported only once
+    it has lasted. Yearly noise is seldom independent: use `f_statistic` to rank the breaks, not as
+    a level of significance.
     """
     series = by_year(SERIES_KEY)
 
@@ -118,7 +121,7 @@ def trend_breaks(
     split_error = before.squared_error + after.squared_error
     noise = F.greatest(split_error / (F.col("whole.n") - 4), F.lit(_NOISE_FLOOR**2))
     tested = (
-        _log_series_without_spikes(emissions)
+        _log_series_without_spikes(emissions, min_figure)
         .withColumns({"before": sums(-span, -1), "after": sums(0, span - 1)})
         .where(F.least("before.n", "after.n") >= max(min_years, 3))
         .withColumn("whole", F.expr(f"struct({pooled})"))

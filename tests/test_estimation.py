@@ -219,10 +219,11 @@ def test_planted_breaks_are_found_and_passing_disturbances_are_not(spark):
         )
         if rng.random() > 0.03
     ]
+    facts += [("last digit", 1, 2, int(y), 0.1 if y < 1995 else 0.2, None) for y in years]
     with_repeats = frame(spark, "stg_emissao_poluentes", facts + facts[::7])
     breaks = trends.trend_breaks(with_repeats).collect()
 
     right = {b.iso_code for b in breaks if b.iso_code.startswith(b.kind) and abs(b.ano - 1995) <= 3}
     assert len(right) >= 90
     assert sum(not b.iso_code.startswith(("level", "growth")) for b in breaks) <= 2
-    assert len(breaks) <= 102
+    assert len(breaks) <= 102 and "last digit" not in {b.iso_code for b in breaks}
