@@ -39,7 +39,8 @@ def doc_add_population(spark: SparkSession, data_dir: str, output: str | None =
     """Store the collection with a population in each GDP element, and list those elements."""
     documents, indicators = read_tables(spark, data_dir, COLLECTION, "stg_indicadores")
     new = upkeep.add_indicator(documents, indicators, "populacao")
-    stored = open_store(spark, output).publish({COLLECTION: new})[COLLECTION]
+    published = open_store(spark, output).publish({COLLECTION: new})
+    stored = upkeep.read_with_population(spark, *published.locations(COLLECTION))
     return stored.select(
         "_id", list_offset(stored).alias("preceding"), F.posexplode(GDP.name)
     ).selectExpr("_id", "int(preceding + pos + 1) AS element_no", "col.*")

@@ -37,17 +37,10 @@ def null_if_in(text: Column, tokens: Collection[str]) -> Column:
     return F.when(~text.isin(*tokens), text)
 
 
-def parse_as(text: Column, sql_type: str) -> Column:
-    """The text as a string, int, bigint or double; null if it is not a plain number that fits."""
-    if sql_type == "string":
-        return text
-    return F.when(text.rlike(rf"\A{_NUMBER_PATTERNS[sql_type]}\z"), text.try_cast(sql_type))
-
-
-def parse_all_as(texts: Column, sql_type: str) -> Column:
-    """`parse_as` for an array of fields without line breaks, at the cost of one match for all.
+def parse_as(texts: Column, sql_type: str) -> Column:
+    """An array of fields as strings, ints, bigints or doubles, at the cost of one match for all.
 
-    Null fields stay null. If any other field cannot be read, the whole array is null.
+    Null fields stay null. If any other is not a plain number that fits, the whole array is null.
     """
     if sql_type == "string":
         return texts

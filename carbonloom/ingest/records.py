@@ -11,7 +11,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.functions.csv_text import parse_all_as, split_fields
+from carbonloom.functions.csv_text import parse_as, split_fields
 from carbonloom.functions.measures import filled
 from carbonloom.model.layouts import Layout
 from carbonloom.operators.frames import computed_once
@@ -38,7 +38,7 @@ def typed_records(lines: DataFrame, layout: Layout, cells: Column, fault: Column
     arrays, columns = {}, []
     for sql_type, run in groupby(layout, layout.get):
         names, array = list(run), f"values_{len(arrays)}"
-        arrays[array] = parse_all_as(F.slice("cells", len(columns) + 1, len(names)), sql_type)
+        arrays[array] = parse_as(F.slice("cells", len(columns) + 1, len(names)), sql_type)
         columns += [
             f"if(status = '{OK}', {array}[{i}], NULL) AS {name}" for i, name in enumerate(names)
         ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonloom.functions.csv_text import null_if_in, parse_as
+from carbonloom.functions.csv_text import null_if_in
 from carbonloom.model.codes import MISSING_VALUE_TOKENS
 from carbonloom.model.layouts import LINE_NUMBER, Layout
 from carbonloom.operators.joins import join_lookup
@@ -15,6 +15,13 @@ from carbonloom.sources.scratch import materialised
 
 CSV_FILES = "*.csv*"
 
+_RAW_PARSING = {
+    # A parser that skips the unused columns doesn't notice a line with too many fields.
+    "spark.sql.csv.parser.columnPruning.enabled": "false",
+    # The JVM doesn't compile longer methods, and one for all columns of a wide file is longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def file_position() -> list[Column]:
     """Columns to select straight from a file scan, which `number_in_file_order` then uses."""
@@ -66,12 +73,16 @@ def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
 
 
 def _typed(name: str, sql_type: str) -> Column:
-    text = null_if_in(F.col(name), MISSING_VALUE_TOKENS)
-    if sql_type in ("int", "bigint"):
+    text = number = F.col(name)
+    if sql_type == "string":
+        return null_if_in(text, MISSING_VALUE_TOKENS).alias(name)
+    if sql_type != "double":
         # Data-frame tools write 2020.0 for 2020 as soon as a column has one missing value.
-        text = F.regexp_replace(text, r"(?<=[0-9])\.0* *\z", "")
+        number = F.regexp_replace(text, r"\.0*\z", "")
+    # By itself the cast would also take text that ends in a letter, such as 5d or Infinity.
+    value = F.when(F.substring(text, -1, 1) < "A", number.try_cast(sql_type))
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} holds no {sql_type}: "), text))
-    return F.coalesce(parse_as(text, sql_type), F.when(text.isNotNull(), complaint)).alias(name)
+    return F.when(~text.isin(*MISSING_VALUE_TOKENS), F.coalesce(value, complaint)).alias(name)
 
 
 def read_raw_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -92,8 +103,7 @@ def read_raw_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         for name, sql_type in {**LINE_NUMBER, **layout}.items()
         if name in text.columns
     ]
-    # A parser that skips the unused columns doesn't notice a line with too many fields.
-    with temporary_settings(spark, {"spark.sql.csv.parser.columnPruning.enabled": "false"}):
+    with temporary_settings(spark, _RAW_PARSING):
         if "line_no" in text.columns:
             return materialised(text.select(*columns))
         lines = text.select(*columns, F.lit(path).alias("input"), *file_position())

@@ -159,6 +159,7 @@ def test_a_raw_input_may_be_a_folder_of_compressed_files(spark, tmp_path):
     ("line", "complaint"),
     [
         ("2020,lots", "gdp holds no double: lots"),
+        ("2020,5d", "gdp holds no double: 5d"),
         ("2020.5,1", "year holds no int: 2020.5"),
         ("2020,1,5", "MALFORMED"),
     ],
