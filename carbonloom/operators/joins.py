@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonloom.operators.frames import quoted
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has one row per key and no null in its keys.
+    """Join `rows` to a `lookup` that has one row per key, and keys of the same types.
 
     Spark broadcasts the lookup if it is small, and otherwise splits the hot partitions of `rows`
     over many tasks. But it silently leaves them whole if the step before or after the join shares
-    its partitioning, as an aggregate by the same key does. Joining on a struct of the keys gives
-    the join a partitioning of its own, so the split is always possible.
+    its partitioning, as an aggregate by the same key does. Joining on a hash of the keys as well
+    gives the join a partitioning of its own, so the split is always possible.
     """
     keys = [on] if isinstance(on, str) else on
-    left, right = (side.withColumn("_key", F.struct(*keys)) for side in (rows, lookup))
-    return left.join(right.drop(*keys), "_key", how).drop("_key")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The keys {keys} would hash differently, as their types differ")
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    joined = left.join(right, ["_hash", *keys], how).drop("_hash")
+    return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))

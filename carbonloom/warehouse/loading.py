@@ -75,12 +75,13 @@ def _mark_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 def _mark_repeats(facts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all fact tables, with `reason` set to repeat in all but the earliest of a key."""
+    # Only one column of a key is text, so joining them with a separator is unambiguous.
     rows = materialised(
         stack(
             facts[table.name].selectExpr(
                 "*",
                 f"'{table.name}' AS table_name",
-                f"array({', '.join(f'string({column})' for column in table.key)}) AS key",
+                f"concat_ws('|', {', '.join(table.key)}) AS key",
             )
             for table in FACTS
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carbonloom.operators.components import connected_components
 from carbonloom.operators.frames import literal_table
+from carbonloom.operators.joins import join_lookup
 from carbonloom.operators.neighbours import nearest_neighbours
 from carbonloom.operators.numbering import count_preceding, split_crowded
 from carbonloom.operators.selection import first_per_key, last_per_key
@@ -27,6 +28,15 @@ def test_extreme_rows_break_ties_by_their_other_columns(spark):
     assert_rows(last_per_key(table, ["key"], ["position"]), [("c", "k", 2), ("e", None, 0)])
 
 
+def test_a_lookup_join_matches_like_a_plain_one(spark):
+    table = literal_table(spark, [("a", 1), ("b", 2), ("c", None)], "payload string, key int")
+    lookup = literal_table(spark, [(1, "one"), (None, "none")], "key int, name string")
+    joined = join_lookup(table, lookup, "key", "left")
+    assert_rows(joined, [("a", 1, "one"), ("b", 2, None), ("c", None, None)])
+    with pytest.raises(TypeError, match="types differ"):
+        join_lookup(table, lookup.selectExpr("bigint(key) AS key"), "key")
+
+
 def test_crowded_groups_are_told_apart(spark):
     table = literal_table(spark, zip("aaab"), "key string")
     ordinary, crowded = split_crowded(table, ["key"], 2)
