@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.operators.joins import join_lookup
-from carbonloom.sources.scratch import materialised
+from carbonloom.sources.scratch import Scratch
 
 
 def _simple_edges(pairs: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ends = pairs.toDF("a", "b").where("a != b")
-    return materialised(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _ranked(node: str, step: int) -> Column:
@@ -34,7 +34,7 @@ def _ranked(node: str, step: int) -> Column:
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each `node` with the `leader` that it moves to."""
     lower_end = F.least(_ranked("a", step), _ranked("b", step)).alias("lower_end")
-    return materialised(
+    return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
         .groupBy("node")
         .agg(F.min("lower_end")["id"].alias("leader"))
@@ -52,19 +52,22 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     `pairs` has two columns, the ends of an edge. A node linked only to itself is left out.
     """
-    edges = _simple_edges(pairs)
-    moves = []
-    while True:
-        moves.append(_leaders(edges, len(moves)))
-        edges = _contracted(edges, moves[-1])
-        if edges.isEmpty():
-            break
-
-    # Follow the moves backwards, so that each join is with a smaller table.
-    roots = moves.pop().toDF("node", "root")
-    for leaders in reversed(moves):
-        followed = join_lookup(leaders, roots.toDF("leader", "root"), "leader", "left")
-        roots = materialised(followed.selectExpr("node", "coalesce(root, leader) AS root"))
+    with Scratch(pairs.sparkSession) as scratch:
+        edges = scratch.table(_simple_edges(pairs))
+        moves = []
+        while True:
+            moves.append(scratch.table(_leaders(edges, len(moves))))
+            before, edges = edges, scratch.table(_contracted(edges, moves[-1]))
+            scratch.release(before)
+            if edges.isEmpty():
+                break
+
+        # Follow the moves backwards, so that each join is with a smaller table.
+        roots = moves.pop()
+        for leaders in reversed(moves):
+            followed = join_lookup(leaders, roots.toDF("leader", "root"), "leader", "left")
+            roots = scratch.table(followed.selectExpr("node", "coalesce(root, leader) AS root"))
+        roots = scratch.keep(roots).toDF("node", "root")
 
     summary = roots.groupBy("root").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     return join_lookup(roots, summary, "root").select("node", "smallest", "size")

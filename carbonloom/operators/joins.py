@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from carbonloom.operators.frames import quoted
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
@@ -24,3 +26,11 @@ def join_lookup(
     left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     joined = left.join(right, ["_hash", *keys], how).drop("_hash")
     return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
+
+
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcast, if a count shows it is short.
+
+    That spares the other side of the join a shuffle. A longer table is joined in the ordinary way.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys

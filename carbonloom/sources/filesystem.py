@@ -39,14 +39,25 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         pending = self._path(f"{path}.{uuid4().hex}.pending")
         with closing(self._fs.create(pending, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists(path) or not self._fs.rename(pending, self._path(path)):
             self._fs.delete(pending, False)
             raise FileExistsError(path)
 
+    def create_folder(self, path: str) -> str:
+        """Make sure of a folder with nothing in it, and return its fully qualified path."""
+        folder = self._fs.makeQualified(self._path(path))
+        if self._fs.exists(folder) and len(self._fs.listStatus(folder)):
+            raise FileExistsError(f"{path} is not empty")
+        self._fs.mkdirs(folder)
+        return folder.toString()
+
     def new_folder(self, prefix: str) -> OwnedFolder:
         """Choose an unused folder name that starts with `prefix`."""
         return OwnedFolder(self, f"{prefix}-{uuid4().hex[:16]}")

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.session import is_single_process
+from carbonloom.sources.filesystem import FileSystem, OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,9 +42,51 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialised(rows: DataFrame) -> DataFrame:
-    """Compute the rows now into Parquet, whose size is known and whose columns can be pruned."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute the rows now into Parquet, whose size is known and whose columns can be pruned.
+
+    The files stay, for results that the caller reads later. Steps on the way belong in `Scratch`.
+    """
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """The intermediate tables of one `with` block, which are removed when it ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._root = _shared_folder(spark)
+        self._filesystem = FileSystem(spark, self._root)
+        self._folders: list[OwnedFolder] = []
+        self._folder_of: dict[DataFrame, OwnedFolder] = {}
+
+    def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute the rows now into Parquet, and read them from there."""
+        folder = self._filesystem.new_folder(f"{self._root}/rows")
+        self._folders.append(folder)
+        table = _written(rows, folder.path, partition_by)
+        self._folder_of[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block, because the block's result reads it."""
+        self._folders.remove(self._folder_of.pop(table))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables now that nothing will read again."""
+        for table in tables:
+            folder = self._folder_of.pop(table)
+            self._folders.remove(folder)
+            folder.discard()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for folder in self._folders:
+            folder.discard()
