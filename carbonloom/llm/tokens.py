@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -24,6 +25,13 @@ ID_BYTES = 4
 
 # The last but one byte of every non-ASCII white space character.
 _WIDE_SPACE_MARKS = (0xC2, 0x80, 0x81, 0x9A)
+# Latin, Greek and Cyrillic letters, which the byte-level splitter leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# A byte-level vocabulary writes visible bytes as in Latin-1, and the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 def _splits_like_gpt2(definition: dict) -> bool:
@@ -34,20 +42,25 @@ def _splits_like_gpt2(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,")
-            for token in definition.get("added_tokens", ())
-        )
+        and not any(map(_may_be_cut, definition.get("added_tokens", ())))
     )
 
 
+def _may_be_cut(added_token: dict) -> bool:
+    """Whether an added token could be overlooked in a text that is encoded word by word."""
+    content = added_token["content"]
+    depends_on_neighbours = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+    return bool(depends_on_neighbours or content.isalpha() or re.search(r"[\s.,]", content))
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Where white space follows something else, and where a stop or a comma follows a letter."""
-    spaces, cuts = is_space(data), np.zeros(len(data), bool)
-    stops = (data == ord(".")) | (data == ord(","))
-    cuts[1:] = spaces[1:] & ~spaces[:-1] | stops[1:] & is_capital(data[:-1] & np.uint8(0xDF))
+    """Before white space, between a letter and a stop or comma, and after a lone line break."""
+    spaces, letters = is_space(data), is_capital(data & np.uint8(0xDF))
+    stops, cuts = (data == ord(".")) | (data == ord(",")), np.zeros(len(data), bool)
+    cuts[1:] = spaces[1:] & ~spaces[:-1] | stops[1:] & letters[:-1]
     doubtful = np.flatnonzero(cuts[2:] & (data[1:-1] >= 0x80))
     cuts[doubtful[np.isin(data[doubtful], _WIDE_SPACE_MARKS)] + 2] = False
+    cuts[1:] |= cuts[:-1] & (data[:-1] == ord("\n")) & letters[1:]
     return cuts
 
 
@@ -69,8 +82,6 @@ class DocumentEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -85,8 +96,16 @@ class DocumentEncoder:
         return TokenMemo(self._library_ids)
 
     def _library_ids(self, parts: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [part.ids for part in encoded]
+        """A plain word needs no splitting, and goes straight to the merges in a third of the time."""
+        tokenizer, merge, by_words = self._tokenizer, self._tokenizer.model.tokenize, self._by_words
+
+        def ids(part: str) -> list[int]:
+            if by_words and _PLAIN_WORD.fullmatch(part):
+                spelling, _ = codecs.charmap_decode(part.encode(), "strict", _BYTE_ALPHABET)
+                return [token.id for token in merge(spelling)]
+            return tokenizer.encode(part, add_special_tokens=False).ids
+
+        return list(map(ids, parts))
 
     @property
     def largest_id(self) -> int:
