@@ -7,7 +7,7 @@ from itertools import count
 
 import numpy as np
 
-from carbonloom.llm.arrays import offsets_of, ranges, row_numbers
+from carbonloom.llm.arrays import offsets_of, ranges, row_numbers, row_sums
 from carbonloom.llm.texts import SPACE, Spans, Texts, begins_character
 
 SPACE_MARK = "▁".encode()
@@ -82,9 +82,12 @@ class CharacterMap:
             starts, nodes = starts[inside], nodes[inside]
         return lengths, values
 
-    def apply(self, aligned: AlignedTexts) -> AlignedTexts:
-        """Rewrite from left to right, always by the longest rule that the rest begins with."""
-        lengths, values = self._longest_rules(aligned.texts)
+    def matches(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, Texts]:
+        """The starts, lengths and replacements of the rules that apply.
+
+        From left to right, that is always the longest rule that the rest of a text begins with.
+        """
+        lengths, values = self._longest_rules(texts)
         starts = np.flatnonzero(lengths)
         # Only a rule of several characters can cover the start of another, and those are rare.
         for start in starts[:-1][(starts + lengths[starts])[:-1] > starts[1:]].tolist():
@@ -92,7 +95,11 @@ class CharacterMap:
         starts = np.flatnonzero(lengths)
         ends = self._terminators[np.searchsorted(self._terminators, values[starts])]
         rules = Spans(self._replacements, values[starts], ends, np.array([0, len(starts)]))
-        return aligned.replaced(starts, lengths[starts], rules.contents(np.arange(len(starts))))
+        return starts, lengths[starts], rules.contents(np.arange(len(starts)))
+
+
+def _is_one_space(texts: Texts) -> np.ndarray:
+    return (np.diff(texts.offsets) == 1) & (row_sums(texts.data, texts.offsets) == SPACE)
 
 
 def _without_repeated_spaces(aligned: AlignedTexts) -> AlignedTexts:
@@ -136,14 +143,16 @@ class Normaliser:
     remove_extra_whitespaces: bool
 
     def normalise(self, texts: Texts) -> AlignedTexts:
-        aligned = AlignedTexts.unchanged(texts)
+        aligned, blank = AlignedTexts.unchanged(texts), texts.data == SPACE
         filled, origins = np.diff(texts.offsets) > 0, texts.first_bytes()
         if self.character_map:
-            aligned = self.character_map.apply(aligned)
+            starts, lengths, replacements = self.character_map.matches(texts)
+            aligned = aligned.replaced(starts, lengths, replacements)
+            blank[ranges(starts, lengths)] = np.repeat(_is_one_space(replacements), lengths)
         if self.remove_extra_whitespaces:
             aligned = _without_final_spaces(_marks_as_spaces(_without_repeated_spaces(aligned)))
-            filled = np.diff(aligned.texts.offsets) > 0
-            origins = aligned.sources[aligned.texts.first_bytes()]
+            filled, solid = np.diff(aligned.texts.offsets) > 0, np.flatnonzero(~blank)
+            origins = solid[np.searchsorted(solid, texts.offsets[:-1][filled])]
         else:
             aligned = _marks_as_spaces(aligned)
         return _with_first_space(aligned, filled, origins) if self.add_dummy_prefix else aligned
