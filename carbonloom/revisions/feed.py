@@ -37,4 +37,5 @@ REVISED_FACTS = IncrementalTable(
     "revised_facts",
     f"{SOURCE_EMISSIONS.ddl}, revision_id bigint, published_at timestamp_ntz, withdrawn boolean",
     winning_revisions,
+    sorted_by="ano",
 )

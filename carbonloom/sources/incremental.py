@@ -27,17 +27,27 @@ def folders_to_compact(newest_first: Iterable[int]) -> int:
     return count if count >= FOLDERS_PER_COMPACTION else 0
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
     """A dataset whose folders hold partial results.
 
     `combine` reduces any union of partial results to one with the same columns, and gives the same
     answer however they were grouped: summing counts, say, or keeping the latest row of each key.
+    Files are sorted by `sorted_by`, so that a filter on that column skips the rest of them.
     """
 
     name: str
     ddl: str
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] = _unchanged
+    sorted_by: str | None = None
+
+    def _write(self, draft: Draft, rows: DataFrame, keep: int) -> None:
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        draft.write(self.name, rows, keep=keep)
 
     def add(self, draft: Draft, partial: DataFrame) -> DataFrame:
         """Add a partial result, already combined within itself, and return it as written."""
@@ -45,9 +55,9 @@ class IncrementalTable:
         sizes = map(draft.store.filesystem.size, reversed(folders))
         keep = len(folders) - folders_to_compact(sizes)
         if folders[keep:]:
-            draft.write(self.name, self.combine(draft.read(self.name, folders[keep:])), keep=keep)
+            self._write(draft, self.combine(draft.read(self.name, folders[keep:])), keep)
             keep += 1
-        draft.write(self.name, partial, keep=keep)
+        self._write(draft, partial, keep)
         return draft.read(self.name, draft.locations(self.name)[keep:])
 
     def read(self, snapshot: Snapshot) -> DataFrame:

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carbonloom.model.layouts import Layout, ddl
-from carbonloom.session import temporary_settings
 from carbonloom.sources.filesystem import FileSystem
 from carbonloom.sources.store import Draft, Store
 
-log = logging.getLogger(__name__)
-
 
 def read_arrivals(
     spark: SparkSession, path: str, layout: Layout, max_files_per_batch: int | None = None
@@ -31,12 +28,15 @@ def read_arrivals(
     return reader.parquet(path)
 
 
-def checkpointed_writer(stream: DataFrame, store: Store) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{store.root}/_checkpoint")
+def within_periods(stored: DataFrame, batch: DataFrame, period: str) -> DataFrame:
+    """The stored rows of the days or years that a batch has, by a filter that reaches the scan."""
+    periods = [value for [value] in batch.select(period).distinct().collect()]
+    chosen = F.col(period).isin([value for value in periods if value is not None])
+    return stored.where(chosen | F.isnull(period) if None in periods else chosen)
 
 
 def into_store(
-    stream: DataFrame, store: Store, apply: Callable[[Draft, DataFrame], None]
+    stream: DataFrame, store: Store, apply: Callable[[Draft, DataFrame], object]
 ) -> DataStreamWriter:
     """Let `apply` write each micro-batch into a draft, which is published with the batch's number.
 
@@ -48,26 +48,19 @@ def into_store(
         if batch_id == applied + 1:
             with store.update(batch_id=batch_id) as draft:
                 apply(draft, batch)
-        elif batch_id == applied:
-            # Stateful operators commit their state only when their output is read to the end.
-            batch.write.format("noop").mode("append").save()
-        else:
+        elif batch_id != applied:
             raise RuntimeError(
                 f"The checkpoint of {store.root} is at batch {batch_id}, its tables at {applied}"
             )
 
-    return checkpointed_writer(stream, store).outputMode("update").foreachBatch(apply_once)
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_checkpoint")
+    return writer.foreachBatch(apply_once)
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
+def drain(writer: DataStreamWriter) -> None:
     """Work off the files that have arrived, then stop."""
-    # No job here waits for a watermark to emit its rows, so a closing empty batch has no use.
-    with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%d rows lay behind the watermark and were taken for redeliveries", dropped)

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carbonloom.model.keys import COUNTRY_YEAR, FACT_KEY, REGION_YEAR
-from carbonloom.operators.frames import stack
-from carbonloom.revisions.feed import REVISED_FACTS, live_facts, winning_revisions
+from carbonloom.functions.measures import only_if
+from carbonloom.model.keys import COUNTRY_YEAR, REGION_YEAR
+from carbonloom.operators.joins import join_lookup
+from carbonloom.operators.selection import last_per_key
+from carbonloom.revisions.feed import REVISED_FACTS, winning_revisions
 from carbonloom.sources.incremental import IncrementalTable
-from carbonloom.sources.store import Draft, Store
-from carbonloom.streaming.batches import into_store
+from carbonloom.sources.store import Draft, Snapshot, Store
+from carbonloom.streaming.batches import into_store, within_periods
 from carbonloom.warehouse.views import country_regions
 
-# Totals are decimals, so that a figure which is taken back leaves no trace, however large it was.
-_EXACT = "DECIMAL(38, 12)"
-_TOTALS = ("facts", "figures", "emitted")
+COUNTRY_TOTALS = IncrementalTable(
+    "country_totals",
+    "iso_code string, ano int, facts bigint, total_emissao double, regiao string, version int",
+    lambda rows: last_per_key(rows, COUNTRY_YEAR, ["version"]),
+)
 
 
 def maintain_current_facts(revisions: DataFrame, store: Store) -> DataStreamWriter:
@@ -31,61 +35,40 @@ def maintain_current_facts(revisions: DataFrame, store: Store) -> DataStreamWrit
     return into_store(revisions, store, apply)
 
 
-def _contributions(winners: DataFrame, sign: int) -> DataFrame:
-    """What the live facts among `winners` add to the totals, or with sign -1 take from them."""
-    return live_facts(winners).selectExpr(
-        *COUNTRY_YEAR,
-        f"{sign} AS facts",
-        f"if(emissao IS NULL, 0, {sign}) AS figures",
-        f"CAST({sign} * emissao AS {_EXACT}) AS emitted",
-    )
-
-
-def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(total).alias(total) for total in _TOTALS))
-
-
-_REGIONAL_SUMS = IncrementalTable(
-    "regional_sums",
-    f"regiao string, ano int, facts bigint, figures bigint, emitted {_EXACT}",
-    lambda rows: _summed(rows, REGION_YEAR),
-)
-
-
-def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Take back the stored winners of the facts that arrived, and add their winners from now on."""
-    before = winning_revisions(stored.join(arrived, FACT_KEY, "left_semi"))
-    after = winning_revisions(before.unionByName(arrived))
-    return stack([_contributions(before, -1), _contributions(after, 1)])
+def _winners_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The winners of all facts of the countries and years that a batch has touched."""
+    touched = arrived.select(*COUNTRY_YEAR).distinct()
+    nearby = join_lookup(within_periods(stored, arrived, "ano"), touched, COUNTRY_YEAR, "left_semi")
+    return winning_revisions(nearby)
 
 
 def maintain_regional_totals(
     revisions: DataFrame, countries: DataFrame, regions: DataFrame, store: Store
 ) -> DataStreamWriter:
-    """Move the totals by region and year by the difference that each batch makes.
+    """Sum each country and year that a batch touches anew from its winners.
 
-    The winners and the totals are published together. The two dimensions must not change, and
+    Nothing is ever subtracted, so a figure that is taken back leaves no trace, however large it
+    was. The winners and the totals are published together. The two dimensions must not change, and
     facts of a country without a known region count nowhere.
     """
     placed = country_regions(countries, regions).select("iso_code", "regiao")
+    live = ~F.col("withdrawn")
+    totals = F.count_if(live).alias("facts"), F.sum(only_if(live, "emissao")).alias("total_emissao")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        if REVISED_FACTS.name not in draft:
-            changes = _contributions(REVISED_FACTS.add(draft, winning_revisions(batch)), 1)
-        elif _REGIONAL_SUMS.name in draft:
-            stored = draft[REVISED_FACTS.name]
-            changes = _changes(stored, REVISED_FACTS.add(draft, winning_revisions(batch)))
-        else:
+        continues = REVISED_FACTS.name in draft
+        if continues and COUNTRY_TOTALS.name not in draft:
             raise ValueError(f"{store.root} holds facts that no regional total has counted")
-        by_region = _summed(changes, COUNTRY_YEAR).join(placed, "iso_code")
-        _REGIONAL_SUMS.add(draft, _summed(by_region, REGION_YEAR))
+        winners = REVISED_FACTS.add(draft, winning_revisions(batch))
+        if continues:
+            winners = _winners_around(draft[REVISED_FACTS.name], winners)
+        summed = winners.groupBy(*COUNTRY_YEAR).agg(*totals).join(placed, "iso_code")
+        COUNTRY_TOTALS.add(draft, summed.withColumn("version", F.lit(draft.version)))
 
     return into_store(revisions, store, apply)
 
 
-def read_regional_totals(store: Store) -> DataFrame:
+def read_regional_totals(snapshot: Snapshot) -> DataFrame:
     """The live facts of each region and year, and their total; null if none has a figure."""
-    totals = _REGIONAL_SUMS.read(store.latest()).where("facts > 0")
-    return totals.selectExpr(
-        *REGION_YEAR, "facts", "if(figures > 0, double(emitted), NULL) AS total_emissao"
-    )
+    by_region = COUNTRY_TOTALS.read(snapshot).where("facts > 0").groupBy(*REGION_YEAR)
+    return by_region.agg(*(F.sum(total).alias(total) for total in ("facts", "total_emissao")))

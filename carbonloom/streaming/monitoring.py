@@ -1,12 +1,14 @@
 """Watch the stream of corrections itself: its daily volume and its bursts.
 
-These jobs count each revision once. They expect files in order of `received_at`, give or take
-`disorder`, and remember revision ids for that long. A redelivery carries the time of its first
-arrival, so one that comes after its id was forgotten lies behind the watermark and is dropped too.
+These jobs count each revision once, in whatever order the files arrive. The ids seen so far are a
+stored table, which is published together with each batch's results. A redelivery carries the time
+of its first arrival, so a batch needs only the ids of its own days. Spark holds no state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,29 +21,28 @@ from carbonloom.model.layouts import REVISIONS, ddl
 from carbonloom.operators.frames import cached
 from carbonloom.sources.incremental import IncrementalTable
 from carbonloom.sources.store import Draft, Store
-from carbonloom.streaming.batches import into_store
+from carbonloom.streaming.batches import into_store, within_periods
 
-DISORDER = timedelta(days=1)
 LATE_AFTER = timedelta(days=7)
 SUBMISSION_GAP = timedelta(minutes=30)
 
+SEEN_REVISIONS = IncrementalTable(
+    "seen_revisions", "received_day date, revision_id bigint", sorted_by="received_day"
+)
 
-def _first_deliveries(revisions: DataFrame, disorder: timedelta) -> DataFrame:
-    """Each revision once, in the batch in which it first appears.
 
-    `dropDuplicates` would send every copy of a revision to one task. An aggregate merges the copies
-    before the shuffle, and a revision is new as long as all of them carry the same batch's time.
-    """
-    # A watermark needs an instant, so the zone-less arrival time is taken as UTC.
-    arrival = F.timestamp_micros(epoch_micros("received_at"))
-    return (
-        revisions.withColumns({"arrival": arrival, "batch_time": F.current_timestamp()})
-        .withWatermark("arrival", f"{int(disorder.total_seconds())} seconds")
-        .groupBy("arrival", *revisions.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*revisions.columns)
-    )
+@contextmanager
+def _first_deliveries(draft: Draft, batch: DataFrame) -> Iterator[DataFrame]:
+    """Each revision of a batch that no earlier one had, once. The draft records them as seen."""
+    dated = batch.withColumn("received_day", F.col("received_at").cast("date"))
+    # Copies are equal in every column, so each task merges its own before the shuffle.
+    new = dated.distinct()
+    if SEEN_REVISIONS.name in draft:
+        seen = within_periods(draft[SEEN_REVISIONS.name], dated, "received_day")
+        new = new.join(seen, "revision_id", "left_anti")
+    with cached(new):
+        SEEN_REVISIONS.add(draft, new.select("received_day", "revision_id"))
+        yield new.select(*batch.columns)
 
 
 def _is_late() -> Column:
@@ -61,12 +62,10 @@ DAILY_REVISIONS = IncrementalTable(
     "withdrawals bigint, total_emissao double",
     _sum_by_day,
 )
-LATE_REVISIONS = IncrementalTable("late_revisions", ddl(REVISIONS), lambda rows: rows)
+LATE_REVISIONS = IncrementalTable("late_revisions", ddl(REVISIONS))
 
 
-def count_daily_revisions(
-    revisions: DataFrame, store: Store, disorder: timedelta = DISORDER
-) -> DataStreamWriter:
+def count_daily_revisions(revisions: DataFrame, store: Store) -> DataStreamWriter:
     """Keep DAILY_REVISIONS, by day of publication and source, and LATE_REVISIONS.
 
     A revision that took longer than LATE_AFTER to arrive is counted apart and set aside.
@@ -82,11 +81,11 @@ def count_daily_revisions(
     ]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            DAILY_REVISIONS.add(draft, _sum_by_day(batch.select(*counted)))
-            LATE_REVISIONS.add(draft, batch.where(late))
+        with _first_deliveries(draft, batch) as new:
+            DAILY_REVISIONS.add(draft, _sum_by_day(new.select(*counted)))
+            LATE_REVISIONS.add(draft, new.where(late))
 
-    return into_store(_first_deliveries(revisions, disorder), store, apply)
+    return into_store(revisions, store, apply)
 
 
 def _merge_spans(spans: DataFrame, group: Column) -> DataFrame:
@@ -128,9 +127,7 @@ SUBMISSIONS = IncrementalTable(
 )
 
 
-def group_submissions(
-    revisions: DataFrame, store: Store, disorder: timedelta = DISORDER
-) -> DataStreamWriter:
+def group_submissions(revisions: DataFrame, store: Store) -> DataStreamWriter:
     """Keep SUBMISSIONS: each country's timely revisions, in bursts by time of publication.
 
     Submissions that are still open are in the table too, and a revision that arrives out of order
@@ -140,7 +137,7 @@ def group_submissions(
     timely = revisions.where(filled("iso_code") & ~_is_late()).select(
         "revision_id", "iso_code", "ano", "withdrawn", "published_at", "received_at"
     )
-    spans = _first_deliveries(timely, disorder).selectExpr(
+    span = (
         "iso_code",
         "published_at AS started_at",
         "published_at AS ended_at",
@@ -151,6 +148,7 @@ def group_submissions(
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        SUBMISSIONS.add(draft, _unite_submissions(batch))
+        with _first_deliveries(draft, batch) as new:
+            SUBMISSIONS.add(draft, _unite_submissions(new.selectExpr(*span)))
 
-    return into_store(spans, store, apply)
+    return into_store(timely, store, apply)

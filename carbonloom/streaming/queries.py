@@ -31,8 +31,8 @@ def stream_source_emissions(
     """Normalise wide emission lines into facts as they arrive, each line exactly once."""
     store = open_store(spark, output)
     co2 = _raw_lines(spark, data_dir, "raw_co2", **options)
-    drain(spark, raw_files.append_source_emissions(co2, store))
-    return raw_files.read_source_emissions(store)
+    drain(raw_files.append_source_emissions(co2, store))
+    return raw_files.APPENDED_EMISSIONS.read(store.latest())
 
 
 def stream_demography(
@@ -42,8 +42,8 @@ def stream_demography(
     store = open_store(spark, output)
     co2 = _raw_lines(spark, data_dir, "raw_co2", **options)
     energy = _raw_lines(spark, data_dir, "raw_energy", **options)
-    drain(spark, raw_files.maintain_demography(co2, energy, store))
-    return raw_files.read_demography(store)
+    drain(raw_files.maintain_demography(co2, energy, store))
+    return raw_files.read_demography(store.latest())
 
 
 def stream_current_emissions(
@@ -51,7 +51,7 @@ def stream_current_emissions(
 ) -> DataFrame:
     """Keep the latest figure of every fact from the stream of corrections."""
     store = open_store(spark, output)
-    drain(spark, corrections.maintain_current_facts(_revisions(spark, data_dir, **options), store))
+    drain(corrections.maintain_current_facts(_revisions(spark, data_dir, **options), store))
     return current_facts(store.latest())
 
 
@@ -62,8 +62,8 @@ def stream_regional_emissions(
     store = open_store(spark, output)
     revisions = _revisions(spark, data_dir, **options)
     countries, regions = read_tables(spark, data_dir, "stg_paises", "stg_regiao")
-    drain(spark, corrections.maintain_regional_totals(revisions, countries, regions, store))
-    return corrections.read_regional_totals(store)
+    drain(corrections.maintain_regional_totals(revisions, countries, regions, store))
+    return corrections.read_regional_totals(store.latest())
 
 
 def stream_daily_revisions(
@@ -71,7 +71,7 @@ def stream_daily_revisions(
 ) -> DataFrame:
     """Count revisions by day and source, without redeliveries and with late ones apart."""
     store = open_store(spark, output)
-    drain(spark, monitoring.count_daily_revisions(_revisions(spark, data_dir, **options), store))
+    drain(monitoring.count_daily_revisions(_revisions(spark, data_dir, **options), store))
     return monitoring.DAILY_REVISIONS.read(store.latest())
 
 
@@ -80,5 +80,5 @@ def stream_submission_sessions(
 ) -> DataFrame:
     """Group each country's corrections into submissions, so that a burst can be handled as one."""
     store = open_store(spark, output)
-    drain(spark, monitoring.group_submissions(_revisions(spark, data_dir, **options), store))
+    drain(monitoring.group_submissions(_revisions(spark, data_dir, **options), store))
     return monitoring.SUBMISSIONS.read(store.latest())

@@ -9,27 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from carbonloom.functions.measures import whole_half_even
 from carbonloom.model.tables import DEMOGRAPHY, SOURCE_EMISSIONS
 from carbonloom.sources.incremental import IncrementalTable
-from carbonloom.sources.store import Draft, Store
-from carbonloom.streaming.batches import checkpointed_writer, into_store
+from carbonloom.sources.store import Draft, Snapshot, Store
+from carbonloom.streaming.batches import into_store
 from carbonloom.warehouse import facts
 from carbonloom.warehouse.lines import ORIGIN, origin_line
 
-
-def _facts_folder(store: Store) -> str:
-    return f"{store.root}/{SOURCE_EMISSIONS.name}"
+APPENDED_EMISSIONS = IncrementalTable(
+    SOURCE_EMISSIONS.name, f"line_no bigint, {SOURCE_EMISSIONS.ddl}", sorted_by="ano"
+)
 
 
 def append_source_emissions(co2: DataFrame, store: Store) -> DataStreamWriter:
-    """Append the facts of every arriving line. The file sink's own log makes that exactly once."""
+    """Append the facts of every arriving line to APPENDED_EMISSIONS."""
     line_no = origin_line().alias("line_no")
     rows = facts.source_emissions(co2).select(line_no, *SOURCE_EMISSIONS.columns)
-    return checkpointed_writer(rows, store).format("parquet").option("path", _facts_folder(store))
-
-
-def read_source_emissions(store: Store) -> DataFrame:
-    """The facts of all finished batches."""
-    schema = f"line_no bigint, {SOURCE_EMISSIONS.ddl}"
-    return store.spark.read.schema(schema).parquet(_facts_folder(store))
+    return into_store(rows, store, APPENDED_EMISSIONS.add)
 
 
 def _sum_readings(rows: DataFrame) -> DataFrame:
@@ -39,7 +33,7 @@ def _sum_readings(rows: DataFrame) -> DataFrame:
 
 
 # Sums and counts are stored, not means, so that only the final mean is made a whole number.
-_POPULATION_SUMS = IncrementalTable(
+POPULATION_SUMS = IncrementalTable(
     "population_sums", "iso_code string, ano int, population double, readings bigint", _sum_readings
 )
 
@@ -52,13 +46,13 @@ def maintain_demography(co2: DataFrame, energy: DataFrame, store: Store) -> Data
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        _POPULATION_SUMS.add(draft, _sum_readings(batch))
+        POPULATION_SUMS.add(draft, _sum_readings(batch))
 
     readings = facts.readings(co2, energy, "population").withColumn("readings", F.lit(1))
     return into_store(readings.drop(ORIGIN), store, apply)
 
 
-def read_demography(store: Store) -> DataFrame:
+def read_demography(snapshot: Snapshot) -> DataFrame:
     """The mean population of each country and year, and the number of lines behind it."""
     mean = whole_half_even(F.col("population") / F.col("readings")).alias("populacao")
-    return _POPULATION_SUMS.read(store.latest()).select(*DEMOGRAPHY.key, mean, "readings")
+    return POPULATION_SUMS.read(snapshot).select(*DEMOGRAPHY.key, mean, "readings")

@@ -12,13 +12,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from carbonloom.catalog import crosscheck_statements, named_queries
+from carbonloom.outputs import read_output
 from carbonloom.revisions import merge
 from carbonloom.streaming import monitoring, queries
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, rows, write_inputs
 
 STREAMED = ("raw_co2", "raw_energy", "emission_revisions")
-NEED_ARRIVAL_ORDER = ("stream_daily_revisions", "stream_submission_sessions")
+FINAL_TABLES = {
+    "stream_source_emissions": "emissao_poluentes",
+    "stream_demography": "demografia",
+    "stream_current_emissions": "current_facts",
+    "stream_regional_emissions": "regional_totals",
+    "stream_daily_revisions": "daily_revisions",
+    "stream_submission_sessions": "submissions",
+}
 STREAMS = {name: query for name, query in named_queries().items() if name.startswith("stream_")}
 NOON = datetime(2024, 5, 1, 12)
 
@@ -48,10 +56,7 @@ def revision(revision_id, figure=1.0, minutes=0, withdrawn=False, delay=timedelt
 @pytest.mark.parametrize("name", STREAMS)
 def test_result_does_not_depend_on_batches_or_restarts(spark, tmp_path, name):
     tables = awkward_tables(seed=5)
-    if name in NEED_ARRIVAL_ORDER:
-        tables["emission_revisions"].sort(key=lambda record: record[-1])
-    else:
-        random.Random(1).shuffle(tables["emission_revisions"])
+    random.Random(1).shuffle(tables["emission_revisions"])
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     for table in ("stg_paises", "stg_regiao"):
         deliver(inbox, table, tables[table])
@@ -74,6 +79,7 @@ def test_result_does_not_depend_on_batches_or_restarts(spark, tmp_path, name):
     assert result.dtypes == before_any_file.dtypes
     everything = write_inputs(tmp_path / "everything", **tables)
     assert_matches_sql(result, crosscheck_statements()[name], everything)
+    assert_rows(read_output(spark, str(output))[FINAL_TABLES[name]], result)
 
 
 def test_a_huge_figure_is_taken_back_without_a_trace(spark, tmp_path):
@@ -84,7 +90,18 @@ def test_a_huge_figure_is_taken_back_without_a_trace(spark, tmp_path):
     deliver(tmp_path, "emission_revisions", [revision(2, 0.2, minutes=1)])
 
     totals = queries.stream_regional_emissions(spark, str(tmp_path), max_files_per_batch=1)
-    assert rows(totals) == [("North", 2020, 2, 0.3)]
+    assert rows(totals) == [("North", 2020, 2, 0.1 + 0.2)]
+
+
+def test_tiny_and_huge_figures_reach_the_regional_totals_intact(spark, tmp_path):
+    deliver(tmp_path, "stg_regiao", [("R1", "North")])
+    deliver(tmp_path, "stg_paises", [("BRA", "R1", "Bra")])
+    figures = {2018: 1.23456789e-10, 2019: 4e-13, 2020: 1e27}
+    feed = [(year, "BRA", 1, 2, year, x, None, False, NOON, NOON) for year, x in figures.items()]
+    deliver(tmp_path, "emission_revisions", feed)
+
+    totals = queries.stream_regional_emissions(spark, str(tmp_path))
+    assert dict(rows(totals.select("ano", "total_emissao"))) == figures
 
 
 def test_a_revision_that_arrives_later_unites_two_submissions(spark, store, tmp_path):
@@ -99,7 +116,7 @@ def test_a_revision_that_arrives_later_unites_two_submissions(spark, store, tmp_
     assert_rows(submissions(), [(NOON, one, 3)])
 
 
-def test_late_revisions_are_set_aside_and_old_copies_dropped(spark, store, tmp_path, caplog):
+def test_late_revisions_are_set_aside_and_old_copies_dropped(spark, store, tmp_path):
     late = revision(2, delay=timedelta(days=20))
     for records in ([revision(1)], [late], [late], [revision(1)]):
         deliver(tmp_path, "emission_revisions", records)
@@ -107,7 +124,7 @@ def test_late_revisions_are_set_aside_and_old_copies_dropped(spark, store, tmp_p
     counts = queries.stream_daily_revisions(spark, str(tmp_path), store.root, max_files_per_batch=1)
     assert rows(counts) == [(NOON.date(), 2, 1, 1, 0, 1.0)]
     assert rows(monitoring.LATE_REVISIONS.read(store.latest())) == [late]
-    assert "1 rows lay behind the watermark" in caplog.text
+    assert not Path(store.root, "_checkpoint", "state").exists()
 
 
 def test_the_stream_continues_a_table_that_a_batch_job_made(spark, store, tmp_path):
