@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonloom.functions.measures import median_of_sorted, only_if
@@ -17,6 +17,7 @@ from carbonloom.warehouse.views import yearly_totals, yearly_values
 # No series is taken to be smoother than this, in natural logarithms, so F stays finite.
 _NOISE_FLOOR = 0.005
 _SPIKE_FACTOR = 1.5
+_MAX_DECIMALS = 9
 _MOMENTS = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
 
 
@@ -73,12 +74,28 @@ def _percent(log_ratio: Column) -> Column:
     return 100 * F.expm1(log_ratio)
 
 
-def _log_series_without_spikes(emissions: DataFrame, min_figure: float) -> DataFrame:
-    """Year `x` and logarithm `y` of the usable figures. A running median keeps steps intact."""
+def _last_digit(figure: Column) -> Column:
+    """The value of a figure's last decimal place: 1 for a whole number, 0 if it isn't rounded."""
+    places = range(_MAX_DECIMALS + 1)
+    digits = (F.when(F.rint(figure * 10.0**n) / 10.0**n == figure, 10.0**-n) for n in places)
+    return F.coalesce(*digits, F.lit(0.0))
+
+
+def _series_without_spikes(emissions: DataFrame) -> DataFrame:
+    """Year `x` and signed logarithm `y` of the figures. A running median keeps steps intact.
+
+    `y` is asinh(figure / scale), which is a logarithm well above the scale and a straight line
+    through zero. A series' scale lies below its own smaller figures, but is at least ten of its
+    last digit, so that rounding alone never looks like a jump.
+    """
+    figure, series = F.col("emissao"), Window.partitionBy(*SERIES_KEY)
+    smaller_figures = F.percentile(only_if(figure != 0, F.abs(figure)), 0.1).over(series)
+    scale = F.greatest(smaller_figures / 8, 10 * F.min(_last_digit(figure)).over(series))
     nearby = F.collect_list("y").over(by_year(SERIES_KEY).rowsBetween(-2, 2))
     points = (
-        yearly_values(emissions.where(F.col("emissao") > max(min_figure, 0)))
-        .selectExpr(*FACT_KEY, "ano - 2000D AS x", "ln(emissao) AS y")
+        yearly_values(emissions)
+        .withColumn("scale", scale)
+        .selectExpr("*", "ano - 2000D AS x", "sign(emissao) * asinh(abs(emissao) / scale) AS y")
         .withColumn("nearby", nearby)
     )
     return (
@@ -95,7 +112,6 @@ def trend_breaks(
     min_f: float = 20.0,
     min_level_pct: float = 20.0,
     min_growth_points: float = 3.0,
-    min_figure: float = 1.0,
 ) -> DataFrame:
     """The years from which a series of a country, gas and source follows another trend for good.
 
@@ -105,10 +121,11 @@ def trend_breaks(
     after a new counting method; `growth` if yearly growth moves by `min_growth_points` percentage
     points, as after a new policy; or `both`.
 
-    Spikes of a year or two are ignored, as are figures up to `min_figure`, whose last digit alone
-    would look like a jump. Each side needs `min_years` figures, so a change is reported only once
-    it has lasted. Yearly noise is seldom independent: use `f_statistic` to rank the breaks, not as
-    a level of significance.
+    Zero and negative figures count, so a phase-out, a start and a change of sign are jumps too.
+    `level_before` and `level_after` are the two trends in that year, and `level_change_pct` is null
+    for a start from nothing. Spikes of a year or two are ignored. Each side needs `min_years`
+    figures, so a change is reported only once it has lasted. Yearly noise is seldom independent:
+    use `f_statistic` to rank the breaks, not as a level of significance.
     """
     series = by_year(SERIES_KEY)
 
@@ -121,13 +138,16 @@ def trend_breaks(
     split_error = before.squared_error + after.squared_error
     noise = F.greatest(split_error / (F.col("whole.n") - 4), F.lit(_NOISE_FLOOR**2))
     tested = (
-        _log_series_without_spikes(emissions, min_figure)
+        _series_without_spikes(emissions)
         .withColumns({"before": sums(-span, -1), "after": sums(0, span - 1)})
         .where(F.least("before.n", "after.n") >= max(min_years, 3))
         .withColumn("whole", F.expr(f"struct({pooled})"))
         .select(
             *FACT_KEY,
-            _percent(after.value_at_x - before.value_at_x).alias("level_change_pct"),
+            "scale",
+            _percent(after.value_at_x - before.value_at_x).alias("jump_pct"),
+            (F.col("scale") * F.sinh(before.value_at_x)).alias("level_before"),
+            (F.col("scale") * F.sinh(after.value_at_x)).alias("level_after"),
             _percent(before.slope).alias("growth_before_pct"),
             _percent(after.slope).alias("growth_after_pct"),
             (whole.squared_error - split_error).alias("gain"),
@@ -136,7 +156,8 @@ def trend_breaks(
         .withColumn("f_statistic", F.expr("gain / 2 / noise"))
     )
 
-    jumps = F.abs("level_change_pct") >= min_level_pct
+    change = "100 * (level_after - level_before) / abs(level_before)"
+    jumps = F.abs("jump_pct") >= min_level_pct
     turns = F.abs(F.expr("growth_after_pct - growth_before_pct")) >= min_growth_points
     kind = F.when(jumps & turns, "both").when(jumps, "level").otherwise("growth")
     return (
@@ -145,7 +166,9 @@ def trend_breaks(
         .select(
             *FACT_KEY,
             kind.alias("kind"),
-            "level_change_pct",
+            "level_before",
+            "level_after",
+            F.expr(f"if(abs(level_before) > scale / 10, {change}, NULL) AS level_change_pct"),
             "growth_before_pct",
             "growth_after_pct",
             "f_statistic",

@@ -80,12 +80,12 @@ def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
             block = seeking.iloc[start : start + block_size]
             offsets = np.stack(block["vector"].to_numpy())[:, None, :] - vectors
             squares = np.einsum("ijk,ijk->ij", offsets, offsets)
-            nearest = np.argpartition(squares, min(k, len(ids) - 1), axis=1)[:, : k + 1]
-            for own_id, picks, row in zip(block["id"], nearest, squares):
-                picks = picks[ids[picks] != own_id]
-                picks = picks[np.argsort(row[picks])[:k]]
-                found.append(ids[picks])
-                distances.append(np.sqrt(row[picks]))
+            squares[block["id"].to_numpy()[:, None] == ids] = np.inf
+            nearest = np.argpartition(squares, min(k, len(ids)) - 1, axis=1)[:, :k]
+            in_order = np.argsort(np.take_along_axis(squares, nearest, axis=1), axis=1)
+            nearest = np.take_along_axis(nearest, in_order, axis=1)
+            found.extend(ids[nearest])
+            distances.extend(np.sqrt(np.take_along_axis(squares, nearest, axis=1)))
         return seeking.assign(
             found=pd.Series(found, seeking.index, object),
             distances=pd.Series(distances, seeking.index, object),
@@ -94,7 +94,10 @@ def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
     id_type = dict(seekers.dtypes)["id"]
     schema = f"{seekers.schema.toDDL()}, found array<{id_type}>, distances array<double>"
     cells = members.toDF("member", "member_vector", "member_cell").groupBy("member_cell")
-    return seekers.groupBy("cell").cogroup(cells).applyInPandas(search_cell, schema)
+    nearest = seekers.groupBy("cell").cogroup(cells).applyInPandas(search_cell, schema)
+    # In a cell of k points or fewer, the seeker itself comes last, at an infinite distance.
+    others = F.size(F.array_remove("distances", math.inf))
+    return nearest.withColumns({name: F.slice(name, 1, others) for name in ("found", "distances")})
 
 
 def _tree_search(

@@ -227,3 +227,30 @@ def test_planted_breaks_are_found_and_passing_disturbances_are_not(spark):
     assert len(right) >= 90
     assert sum(not b.iso_code.startswith(("level", "growth")) for b in breaks) <= 2
     assert len(breaks) <= 102 and "last digit" not in {b.iso_code for b in breaks}
+
+
+@pytest.mark.parametrize("noise", [0, 0.03])
+def test_breaks_to_and_from_zero_and_among_small_figures_are_found(spark, noise):
+    levels = {
+        "phase-out": (1000, 0),
+        "start": (0, 1000),
+        "sign": (500, -500),
+        "deeper sink": (-100, -300),
+        "small": (0.625, 0.125),
+        "nothing": (0, 0),
+    }
+    rng = np.random.default_rng(2)
+    facts = [
+        (name, 1, 2, year, float(pair[year >= 1995] * rng.normal(1, noise)), None)
+        for name, pair in levels.items()
+        for year in range(1970, 2021)
+    ]
+    breaks = trends.trend_breaks(frame(spark, "stg_emissao_poluentes", facts)).collect()
+
+    assert sorted((b.iso_code, b.ano) for b in breaks) == [
+        (name, 1995) for name in sorted(levels) if name != "nothing"
+    ]
+    changes = {b.iso_code: b.level_change_pct for b in breaks}
+    assert changes.pop("start") is None
+    expected = {"phase-out": -100, "sign": -200, "deeper sink": -200, "small": -80}
+    assert changes == pytest.approx(expected, rel=0.15)
