@@ -1,10 +1,4 @@
-"""The three yearly lists of a country document, and ways to flatten them.
-
-A row has to fit in one task's memory, so a country with very long lists continues in further rows
-with the same `_id`, name and region. A collection that has such rows has one more column,
-`list_offset`: the number of elements that precede a row's own in each list. Everything in this
-package gives the same answers with or without them.
-"""
+"""The three yearly lists of a country document, and ways to flatten them."""
 
 from __future__ import annotations
 
@@ -13,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbonloom.operators.frames import computed_once
+from carbonloom.sources.store import Snapshot
+
 COLLECTION = "country_docs"
-LIST_OFFSET = "list_offset"
 
 
 @dataclass(frozen=True)
@@ -25,6 +21,11 @@ class YearlyList:
     source_field: str | None
     value_field: str
 
+    @property
+    def fields(self) -> list[str]:
+        """The fields of an element after `ano`."""
+        return [name for name in (self.source_field, self.value_field) if name]
+
 
 EMISSIONS = YearlyList("emissoes", "fonte_poluente", "emissao")
 ENERGY = YearlyList("energia", "fonte_energia", "consumo")
@@ -32,16 +33,6 @@ GDP = YearlyList("pib", None, "pib")
 LISTS = (EMISSIONS, ENERGY, GDP)
 
 
-def list_offset(documents: DataFrame) -> Column:
-    """A row's `list_offset`, which is 0 in the first or only row of a country."""
-    return F.col(LIST_OFFSET) if LIST_OFFSET in documents.columns else F.lit(0)
-
-
-def is_first_row(documents: DataFrame) -> Column:
-    """Whether a row starts a document rather than continuing one."""
-    return F.col(LIST_OFFSET) == 0 if LIST_OFFSET in documents.columns else F.lit(True)
-
-
 def list_length(name: str) -> Column:
     """The number of elements in a list, which is 0 for a null list."""
     return F.coalesce(F.array_size(name), F.lit(0))
@@ -65,10 +56,13 @@ def unwind_figures(documents: DataFrame, series: YearlyList, *keep: str) -> Data
     return columns.select(*columns.columns[: len(keep)], F.inline(F.arrays_zip(*fields)))
 
 
-def list_elements(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+def list_elements(
+    documents: DataFrame, keep_empty: bool = False, with_keys: bool = False
+) -> DataFrame:
     """One row per element of all three lists, numbered from 1 in `element_no`.
 
-    With `keep_empty`, a list without elements gives one row that is numbered 0.
+    With `keep_empty`, a list without elements gives one row that is numbered 0. `with_keys` adds
+    each element's `saved_keys`, for documents that `with_saved_keys` has read.
     """
 
     def in_common_form(series: YearlyList) -> str:
@@ -76,32 +70,43 @@ def list_elements(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
         if not series.source_field:
             elements = f"arrays_zip({elements}.ano, array(), {elements}.{series.value_field})"
         common_type = "array<struct<ano: int, fonte: string, valor: double>>"
-        return f"'{series.name}', CAST({elements} AS {common_type})"
+        keys = f"saved.{series.name}" if with_keys else "NULL"
+        return f"'{series.name}', CAST({elements} AS {common_type}), {keys}"
 
-    heads = ["_id", "nome", "regiao_code", "regiao_nome"]
-    lists = documents.withColumn(LIST_OFFSET, list_offset(documents)).selectExpr(
+    forms = ", ".join(map(in_common_form, LISTS))
+    lists = documents.selectExpr(
         "_id",
         "nome",
         "regiao.regiao_code",
         "regiao.nome AS regiao_nome",
-        LIST_OFFSET,
-        f"stack({len(LISTS)}, {', '.join(map(in_common_form, LISTS))}) AS (list_name, elements)",
+        f"stack({len(LISTS)}, {forms}) AS (list_name, elements, saved)",
     )
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    number = f"int(coalesce({LIST_OFFSET} + pos + 1, 0)) AS element_no"
-    return (
-        lists.select(*heads, "list_name", LIST_OFFSET, explode("elements"))
-        .where(f"pos IS NOT NULL OR {LIST_OFFSET} = 0")
-        .selectExpr(*heads, "list_name", number, "col.*")
+    return lists.select("*", explode("elements")).selectExpr(
+        *lists.columns[:-2],
+        "coalesce(pos + 1, 0) AS element_no",
+        "col.*",
+        *(["map_keys(saved[pos]) AS saved_keys"] if with_keys else []),
     )
 
 
+def with_saved_keys(snapshot: Snapshot) -> DataFrame:
+    """A collection in JSON Lines, and in `saved` its lists again as maps of what was written."""
+    lines = snapshot.store.spark.read.text(snapshot.locations(COLLECTION))
+    as_maps = ", ".join(f"{series.name} array<map<string, string>>" for series in LISTS)
+    layouts = {"document": snapshot[COLLECTION].schema, "saved": as_maps}
+    parsed = {name: F.from_json("value", to, {"mode": "FAILFAST"}) for name, to in layouts.items()}
+    return computed_once(lines, parsed).select("document.*", "saved")
+
+
 def summarise_documents(documents: DataFrame) -> DataFrame:
     """Each country's name and region, the lengths of its lists, and its all-time totals."""
-    return documents.groupBy(
-        "_id", "nome", "regiao.regiao_code", F.col("regiao.nome").alias("regiao_nome")
-    ).agg(
-        *(F.sum(list_length(each.name)).cast("int").alias(f"n_{each.name}") for each in LISTS),
-        F.sum(list_total(EMISSIONS)).alias("total_emissao"),
-        F.sum(list_total(ENERGY)).alias("total_consumo"),
+    return documents.select(
+        "_id",
+        "nome",
+        "regiao.regiao_code",
+        F.col("regiao.nome").alias("regiao_nome"),
+        *(list_length(series.name).alias(f"n_{series.name}") for series in LISTS),
+        list_total(EMISSIONS).alias("total_emissao"),
+        list_total(ENERGY).alias("total_consumo"),
     )

@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonloom.documents.lists import (
-    EMISSIONS,
-    ENERGY,
-    GDP,
-    LIST_OFFSET,
-    LISTS,
-    YearlyList,
-    is_first_row,
-)
+from carbonloom.documents.lists import EMISSIONS, ENERGY, GDP, LISTS, YearlyList
 from carbonloom.functions.measures import filled
 from carbonloom.model.codes import FALLBACK_REGION_NAME
+from carbonloom.model.keys import COUNTRY_YEAR
 from carbonloom.model.tables import (
     COUNTRIES,
     ECONOMY,
@@ -27,15 +20,12 @@ from carbonloom.model.tables import (
     REGIONS,
     SOURCE_EMISSIONS,
 )
-from carbonloom.operators.frames import stack
-from carbonloom.operators.numbering import count_preceding, split_crowded
+from carbonloom.operators.frames import quoted, stack
+from carbonloom.operators.joins import join_lookup
 from carbonloom.warehouse.views import labelled_emissions, labelled_energy
 
-# Clean data, with one fact per year, gas and source, stays well below this. It is kept low because
-# Spark's aggregates and Parquet reader hold hundreds of rows in memory at a time.
-MAX_LIST_LENGTH = 5_000
-
-_LIST_KEY = ["_id", "list_no"]
+# A row of Spark holds under 2 GiB, and an element takes up to 64 bytes of it.
+MAX_ELEMENTS = 2**31 // 64
 
 
 def _heads(countries: DataFrame, regions: DataFrame) -> DataFrame:
@@ -43,88 +33,72 @@ def _heads(countries: DataFrame, regions: DataFrame) -> DataFrame:
     region_name = F.coalesce("region_name", F.lit(FALLBACK_REGION_NAME)).alias("nome")
     names = regions.selectExpr("regiao_code", "nome AS region_name")
     return countries.join(names, "regiao_code", "left").select(
-        F.col("iso_code").alias("_id"), "nome", F.struct("regiao_code", region_name).alias("regiao")
+        "iso_code", "nome", F.struct("regiao_code", region_name).alias("regiao")
     )
 
 
-def _elements(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The elements of all three lists in one layout, so that one shuffle gathers them all."""
-    facts = {
-        EMISSIONS: labelled_emissions(tables[SOURCE_EMISSIONS.name]),
-        ENERGY: labelled_energy(tables[ENERGY_ACTIVITY.name]),
-        GDP: tables[ECONOMY.name],
-    }
-    return stack(
-        rows.where(filled("iso_code", "ano")).selectExpr(
-            "iso_code AS _id",
-            f"{LISTS.index(series)} AS list_no",
-            "ano",
-            f"string({series.source_field or 'NULL'}) AS fonte",
-            f"{series.value_field} AS valor",
-        )
-        for series, rows in facts.items()
+def _members(facts: DataFrame, series: YearlyList, fields: list[str]) -> DataFrame:
+    """A list's facts, their fields in a struct that sorts by each in turn with nulls last."""
+    parts = (
+        f"{name} IS NULL AS absent_{at}, {name} AS value_{at}"
+        for at, name in enumerate(map(quoted, fields))
     )
+    member = f"struct({', '.join(parts)}) AS {series.name}"
+    return facts.where(filled(*COUNTRY_YEAR)).selectExpr(*COUNTRY_YEAR, member)
 
 
-def _sorted_list(series: YearlyList) -> Column:
-    """Aggregate: one list, sorted by year, source name and figure, a null figure last."""
-    members = f"""
-        collect_list(struct(ano, fonte, valor IS NULL AS is_null, valor))
-        FILTER (WHERE list_no = {LISTS.index(series)})
-    """
-    source = f"e.fonte AS {series.source_field}, " if series.source_field else ""
-    element = f"struct(e.ano AS ano, {source}e.valor AS {series.value_field})"
-    return F.expr(f"transform(sort_array({members}), e -> {element})").alias(series.name)
-
+def _piece(series: YearlyList, fields: list[str]) -> Column:
+    """Aggregate: the sorted elements that one year adds to a list."""
+    values = (f"e.value_{at} AS {quoted(name)}" for at, name in enumerate(fields))
+    element = f"struct({', '.join(['ano', *values])})"
+    members = f"sort_array(collect_list({series.name}))"
+    return F.expr(f"transform({members}, e -> {element})").alias(series.name)
 
-def _with_list_offsets(elements: DataFrame, max_length: int) -> DataFrame:
-    """Give each element of an overlong list the `list_offset` of the row that will hold it.
 
-    Copies of one element travel as a count until they have been dealt out to their rows.
-    """
-    distinct = elements.groupBy(*elements.columns).agg(F.count("*").alias("copies"))
-    order = ["ano", "fonte", F.asc_nulls_last("valor")]
-    placed = count_preceding(distinct, _LIST_KEY, order, F.col("copies"))
-
-    start, offset = F.col("preceding"), F.col(LIST_OFFSET)
-    end = start + F.col("copies")
-    offsets = F.sequence(start - start % max_length, end - 1, F.lit(max_length))
-    copies_here = F.least(end, offset + max_length) - F.greatest(start, offset)
-    return (
-        placed.withColumn(LIST_OFFSET, F.explode(offsets))
-        .repartition(elements.sparkSession.sparkContext.defaultParallelism, "_id", LIST_OFFSET)
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies_here)))
-        .select(*elements.columns, LIST_OFFSET)
+def _within_row_limit(pieces: DataFrame, max_elements: int) -> DataFrame:
+    """Stop with a clear error before a document is put together that no row could hold."""
+    size = F.expr(" + ".join(f"size({series.name})" for series in LISTS))
+    complaint = F.format_string(
+        "The document of %s would have %d elements, more than fit in a row", "iso_code", "elements"
     )
+    sized = pieces.withColumn("elements", F.sum(size).over(Window.partitionBy("iso_code")))
+    return sized.where(F.assert_true(F.col("elements") <= max_elements, complaint).isNull())
 
 
 def nest_documents(
-    tables: Mapping[str, DataFrame], max_list_length: int = MAX_LIST_LENGTH
+    tables: Mapping[str, DataFrame], all_indicators: bool = False, max_elements: int = MAX_ELEMENTS
 ) -> DataFrame:
-    """One document per country, with its region and its emission, energy and GDP lists.
+    """Exactly one row per country, with its region and its emission, energy and GDP lists.
 
     Facts without a year, of an unlisted source or of an unknown country are left out; repeated
-    facts and null figures stay. Lists are sorted, and empty rather than null. Elements beyond
-    `max_list_length` go into continuation rows (see `documents.lists`), so no task ever holds more
-    of a country than that.
+    facts and null figures stay. Lists are sorted by their fields in turn, nulls last, and are empty
+    rather than null. With `all_indicators`, a GDP element has every column of its row.
+
+    Each year of a country is gathered and sorted by itself, so a large country is spread over many
+    tasks until its finished pieces are put end to end. More than `max_elements` are an error.
     """
-    heads = _heads(tables[COUNTRIES.name], tables[REGIONS.name])
-    lists = [_sorted_list(series) for series in LISTS]
-
-    def first_rows(elements: DataFrame) -> DataFrame:
-        return heads.join(elements.groupBy("_id").agg(*lists), "_id", "left").withColumns(
-            {series.name: F.coalesce(series.name, F.array()) for series in LISTS}
-        )
-
-    ordinary, overlong = split_crowded(_elements(tables), _LIST_KEY, max_list_length)
-    if overlong is None:
-        return first_rows(ordinary)
-
-    placed = _with_list_offsets(overlong, max_list_length)
-    is_first = is_first_row(placed)
-    continuations = placed.where(~is_first).groupBy("_id", LIST_OFFSET).agg(*lists)
-    documents = first_rows(stack([ordinary, placed.where(is_first)]))
-    return stack([documents.withColumn(LIST_OFFSET, F.lit(0)), continuations.join(heads, "_id")])
+    indicators = [name for name in tables[ECONOMY.name].columns if name not in COUNTRY_YEAR]
+    facts = {
+        EMISSIONS: labelled_emissions(tables[SOURCE_EMISSIONS.name]),
+        ENERGY: labelled_energy(tables[ENERGY_ACTIVITY.name]),
+        GDP: tables[ECONOMY.name],
+    }
+    fields = {series: series.fields for series in LISTS}
+    if all_indicators:
+        fields[GDP] = indicators
+
+    countries = tables[COUNTRIES.name]
+    members = stack(_members(facts[series], series, fields[series]) for series in LISTS)
+    pieces = (
+        join_lookup(members, countries.select("iso_code"), "iso_code", "left_semi")
+        .groupBy(*COUNTRY_YEAR)
+        .agg(*(_piece(series, fields[series]) for series in LISTS))
+    )
+    years = F.sort_array(F.collect_list(F.struct("ano", *(series.name for series in LISTS))))
+    gathered = _within_row_limit(pieces, max_elements).groupBy("iso_code").agg(years.alias("years"))
+    lists = (f"coalesce(flatten(years.{each.name}), array()) AS {each.name}" for each in LISTS)
+    documents = _heads(countries, tables[REGIONS.name]).join(gathered, "iso_code", "left")
+    return documents.selectExpr("iso_code AS _id", "nome", "regiao", *lists)
 
 
 def source_collections(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

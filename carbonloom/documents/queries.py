@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonloom.documents import reports, upkeep
-from carbonloom.documents.lists import COLLECTION, GDP, list_elements, list_offset
+from carbonloom.documents import reports, restoring, upkeep
+from carbonloom.documents.lists import COLLECTION, GDP, list_elements, list_length, with_saved_keys
 from carbonloom.documents.nesting import nest_documents
 from carbonloom.sources.formats import JSON_LINES
-from carbonloom.sources.inputs import read_table, read_tables, staged_as_warehouse
+from carbonloom.sources.inputs import (
+    read_table,
+    read_tables,
+    read_whole_documents,
+    staged_as_warehouse,
+)
 from carbonloom.sources.store import open_store
+from carbonloom.warehouse.views import in_one_layout
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,29 +35,49 @@ def build_documents(
 def doc_json_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the collection as JSON Lines without null fields, and flatten what was stored."""
     store = open_store(spark, output)
-    stored = store.publish({COLLECTION: _documents(spark, data_dir)}, JSON_LINES)
-    saved_keys = F.expr("int(ano IS NOT NULL) + int(fonte IS NOT NULL) + int(valor IS NOT NULL)")
-    elements = list_elements(stored[COLLECTION]).drop("regiao_code")
-    return elements.withColumn("field_count", saved_keys)
+    stored = store.publish({COLLECTION: read_whole_documents(spark, data_dir)}, JSON_LINES)
+    elements = list_elements(with_saved_keys(stored), with_keys=True)
+    counted = elements.withColumn("field_count", list_length("saved_keys"))
+    return counted.drop("regiao_code", "saved_keys")
+
+
+def doc_embed_indicators(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store documents with every indicator column as JSON Lines, and list what was saved."""
+    documents = nest_documents(staged_as_warehouse(spark, data_dir), all_indicators=True)
+    stored = with_saved_keys(open_store(spark, output).publish({COLLECTION: documents}, JSON_LINES))
+    return stored.select("_id", "saved", F.posexplode_outer(GDP.name)).selectExpr(
+        "_id",
+        "coalesce(pos + 1, 0) AS element_no",
+        "col.*",
+        f"array_join(sort_array(map_keys(saved.{GDP.name}[pos])), ',') AS saved_fields",
+    )
 
 
 def doc_add_population(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the collection with a population in each GDP element, and list those elements."""
-    documents, indicators = read_tables(spark, data_dir, COLLECTION, "stg_indicadores")
-    new = upkeep.add_indicator(documents, indicators, "populacao")
+    indicators = read_table(spark, data_dir, "stg_indicadores")
+    new = upkeep.add_indicator(read_whole_documents(spark, data_dir), indicators, "populacao")
     published = open_store(spark, output).publish({COLLECTION: new})
     stored = upkeep.read_with_population(spark, *published.locations(COLLECTION))
-    return stored.select(
-        "_id", list_offset(stored).alias("preceding"), F.posexplode(GDP.name)
-    ).selectExpr("_id", "int(preceding + pos + 1) AS element_no", "col.*")
+    elements = stored.select("_id", F.posexplode(GDP.name))
+    return elements.selectExpr("_id", "pos + 1 AS element_no", "col.*")
 
 
 def doc_apply_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Work the feed of corrections into the documents, and count the changes to each."""
-    documents, revisions = read_tables(spark, data_dir, COLLECTION, "emission_revisions")
+    documents = read_whole_documents(spark, data_dir)
+    revisions = read_table(spark, data_dir, "emission_revisions")
     return upkeep.apply_revisions(documents, revisions, open_store(spark, output))
 
 
+def documents_to_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Restore keyed tables from the documents, quarantine what doesn't fit, and list the rows."""
+    stored = restoring.restore_tables(_documents(spark, data_dir), open_store(spark, output))
+    return in_one_layout({name: stored[name] for name in restoring.TABLES}, "table_name")
+
+
 def document_drift(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How far each country's document and its rows in the staged tables have drifted apart."""
     inputs = read_tables(spark, data_dir, COLLECTION, "stg_paises", "stg_emissao_poluentes")

@@ -15,15 +15,13 @@ from carbonloom.documents.lists import (
     EMISSIONS,
     ENERGY,
     LISTS,
-    is_first_row,
-    list_offset,
     summarise_documents,
     unwind,
     unwind_figures,
 )
-from carbonloom.functions.measures import filled, only_if, ratio, sum_or_zero
+from carbonloom.functions.measures import only_if, ratio, sum_or_zero
 from carbonloom.model.codes import FOSSIL_NAMES, RENEWABLE_NAMES
-from carbonloom.operators.frames import literal_table
+from carbonloom.operators.frames import computed_once, literal_table
 
 _COUNTRY_NAME = "nome AS pais"
 _REGION_NAME = "regiao.nome AS regiao"
@@ -128,10 +126,18 @@ def emission_reduction(
     )
 
 
+STANDARD_REPORTS = (
+    emission_trend,
+    top_emitters,
+    energy_mix,
+    regional_emissions,
+    emission_reduction,
+)
+
+
 def document_reports(documents: DataFrame) -> dict[str, DataFrame]:
     """The five reports that mirror the relational ones, by name and with their defaults."""
-    reports = (emission_trend, top_emitters, energy_mix, regional_emissions, emission_reduction)
-    return {f"doc_{report.__name__}": report(documents) for report in reports}
+    return {f"doc_{report.__name__}": report(documents) for report in STANDARD_REPORTS}
 
 
 def source_share(documents: DataFrame, country: str = "BRA", year: int = 2020) -> DataFrame:
@@ -207,18 +213,12 @@ def emissions_vs_gdp(documents: DataFrame, year: int = 2020, limit: int = 5) ->
     figures = F.zip_with(
         "emissoes.ano", "emissoes.emissao", lambda ano, x: only_if(ano == year, F.zeroifnull(x))
     )
-    rows = documents.select(
-        "_id",
-        F.expr(_COUNTRY_NAME),
-        first_gdp["pib"].alias("pib"),
-        only_if(first_gdp.isNotNull(), list_offset(documents)).alias("gdp_offset"),
-        F.array_compact(figures).alias("figures"),
-    )
+    total = F.aggregate("figures", F.lit(0.0), lambda so_far, figure: so_far + figure)
     return (
-        rows.withColumn("emissao", F.explode_outer("figures"))
-        .groupBy("_id", "pais")
-        .agg(F.sum("emissao").alias("total_emissao"), F.min_by("pib", "gdp_offset").alias("pib"))
-        .where(filled("total_emissao"))
+        computed_once(documents, {"figures": F.array_compact(figures)})
+        .where(F.array_size("figures") > 0)
+        .withColumns({"total_emissao": total, "pib": first_gdp["pib"]})
+        .selectExpr("_id", _COUNTRY_NAME, "total_emissao", "pib")
         .withColumn("emissao_per_million_pib", ratio(F.col("total_emissao") * 1_000_000, "pib"))
         .orderBy(F.desc("total_emissao"), "_id")
         .limit(limit)
@@ -230,7 +230,7 @@ def profile(documents: DataFrame, ids: Sequence[str] = ("BRA", "USA", "ZZZ")) ->
     ids = list(dict.fromkeys(ids))
     requested = literal_table(documents.sparkSession, [(each,) for each in ids], "_id string")
     present = summarise_documents(documents.where(F.col("_id").isin(ids)))
-    size = documents.where(is_first_row(documents)).agg(F.count("*")).scalar()
+    size = documents.agg(F.count("*")).scalar()
     return requested.join(present.withColumn("found", F.lit(True)), "_id", "left").select(
         "_id",
         F.col("found").isNotNull().alias("found"),

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carbonloom.documents.lists import (
     COLLECTION,
     EMISSIONS,
     GDP,
-    is_first_row,
     list_length,
     summarise_documents,
     unwind,
@@ -64,6 +64,12 @@ def _slot(year: Column, source_id: Column) -> Column:
     return year.cast("bigint") * (max(POLLUTANT_NAMES) + 1) + source_id
 
 
+def _as_stored(element: Column, stored: StructType) -> Column:
+    """A new emission element in the stored layout, with null in any further field."""
+    known = {name: element[name] for name in ("ano", *EMISSIONS.fields)}
+    return F.struct(*(known.get(name, F.lit(None)) for name in stored.names)).cast(stored)
+
+
 def _patches(revisions: DataFrame) -> DataFrame:
     """Per document: the `revised_slots` to clear and the `new_elements` to add."""
     source_id = F.col("fonte_poluente_id")
@@ -91,7 +97,8 @@ def apply_revisions(documents: DataFrame, revisions: DataFrame, store: Store) ->
         return ~F.array_contains("revised_slots", slot).eqNullSafe(True)
 
     kept = F.coalesce(F.filter(EMISSIONS.name, is_unrevised), F.array())
-    added = F.coalesce(only_if(is_first_row(documents), "new_elements"), F.array())
+    layout = documents.schema[EMISSIONS.name].dataType.elementType.toNullable()
+    added = F.coalesce(F.transform("new_elements", lambda new: _as_stored(new, layout)), F.array())
     patched = (
         documents.join(_patches(revisions), "_id", "left")
         .withColumns({"n_before": list_length(EMISSIONS.name), "n_added": F.size(added)})
@@ -99,9 +106,7 @@ def apply_revisions(documents: DataFrame, revisions: DataFrame, store: Store) ->
         .select(*documents.columns, "n_before", "n_added")
     )
     with cached(patched):
-        changes = patched.groupBy("_id").agg(
-            *(F.sum(count).cast("int").alias(count) for count in ("n_before", "n_added"))
-        )
+        changes = patched.select("_id", "n_before", "n_added")
         stored = store.publish({COLLECTION: patched.select(*documents.columns), CHANGES: changes})
     return (
         summarise_documents(stored[COLLECTION])

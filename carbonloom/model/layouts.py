@@ -52,6 +52,14 @@ REVISIONS = {
     "received_at": "timestamp_ntz",
 }
 
+# Yearly figures of single plants, fields and estates, so a country has many for a source and year.
+SITE_EMISSIONS = {
+    "reading_id": "bigint",
+    "site_id": "bigint",
+    **{field.name: field.type for field in SOURCE_EMISSIONS.key_fields},
+    "emissao": "double",
+}
+
 DOCUMENTS = {
     "_id": "string",
     "nome": "string",

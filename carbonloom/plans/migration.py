@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from carbonloom.documents.lists import COLLECTION, is_first_row
+from carbonloom.concurrency import run_concurrently
+from carbonloom.documents.lists import COLLECTION
 from carbonloom.documents.nesting import nest_documents, source_collections
 from carbonloom.model.tables import COUNTRIES, ECONOMY, ENERGY_ACTIVITY, REGIONS, SOURCE_EMISSIONS
 from carbonloom.sources.formats import CSV, PARQUET
@@ -31,23 +33,30 @@ def relational_extracts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]
 
 
 def write_collections(
-    draft: Draft, tables: Mapping[str, DataFrame], file_format: str = PARQUET
+    draft: Draft, tables: Mapping[str, DataFrame], file_format: str = PARQUET, **options
 ) -> None:
-    """Write the country documents and the two source lists, and count the former as written."""
-    draft.write_all({COLLECTION: nest_documents(tables), **source_collections(tables)}, file_format)
-    written = draft[COLLECTION]
-    documents = written.where(is_first_row(written)).count()
-    countries = tables[COUNTRIES.name].count()
+    """Write the country documents and the two source lists, and count the former as written.
+
+    The options are those of `nest_documents`.
+    """
+    collections = {COLLECTION: nest_documents(tables, **options), **source_collections(tables)}
+    draft.write_all(collections, file_format)
+    documents, countries = draft[COLLECTION].count(), tables[COUNTRIES.name].count()
     if documents != countries:
         raise IncompleteCollectionError(f"Wrote {documents} documents for {countries} countries")
 
 
-def migrate(tables: Mapping[str, DataFrame], store: Store, file_format: str = PARQUET) -> Snapshot:
+def migrate(
+    tables: Mapping[str, DataFrame], store: Store, file_format: str = PARQUET, **options
+) -> Snapshot:
     """Replace the collections, as Parquet or JSON Lines, and the CSV extracts that they stem from.
 
     If the check of the collection fails, the earlier one stays in force.
     """
     with store.update() as draft:
-        draft.write_all(relational_extracts(tables), CSV)
-        write_collections(draft, tables, file_format)
+        steps = [
+            partial(write_collections, draft, tables, file_format, **options),
+            partial(draft.write_all, relational_extracts(tables), CSV),
+        ]
+        run_concurrently(store.spark, lambda step: step(), steps)
     return store.latest()

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import csv
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonloom.functions.csv_text import null_if_in
 from carbonloom.model.codes import MISSING_VALUE_TOKENS
 from carbonloom.model.layouts import LINE_NUMBER, Layout
+from carbonloom.operators.frames import computed_once
 from carbonloom.operators.joins import join_lookup
 from carbonloom.session import temporary_settings
+from carbonloom.sources.csv_records import toggles_quotes, whole_records
+from carbonloom.sources.filesystem import FileSystem
 from carbonloom.sources.formats import CSV_DIALECT
-from carbonloom.sources.scratch import materialised
+from carbonloom.sources.scratch import Scratch, materialised
+
+log = logging.getLogger(__name__)
 
-CSV_FILES = "*.csv*"
+CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2,.deflate,.lz4,.snappy,.zst}"
 
 _RAW_PARSING = {
     # A parser that skips the unused columns doesn't notice a line with too many fields.
@@ -32,13 +40,15 @@ def file_position() -> list[Column]:
     ]
 
 
-def number_in_file_order(rows: DataFrame, name: str, per: str) -> DataFrame:
+def number_in_file_order(
+    rows: DataFrame, name: str, per: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Turn the `file_position` columns into a row number from 1, which restarts for each `per`.
 
     A task counts the rows of the file blocks that it reads, and only one count per block is sorted.
     The rows are saved first, because a second scan might cut the files into other blocks.
     """
-    rows = materialised(rows)
+    rows = scratch.table(rows) if scratch else materialised(rows)
     block = [per, "_file", "_block"]
     # Shorter paths come first, so that part-99999 stays ahead of part-100000.
     so_far = Window.partitionBy(per).orderBy(F.length("_file"), "_file", "_block")
@@ -55,21 +65,57 @@ def number_in_file_order(rows: DataFrame, name: str, per: str) -> DataFrame:
     )
 
 
+def csv_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The files of a folder that end in .csv, in any case and perhaps compressed.
+
+    A warning names all others, but for the hidden markers that Spark and Hadoop leave behind.
+    """
+    filesystem = FileSystem(spark, folder)
+    matching = set(filesystem.names(f"{folder}/{CSV_FILES}"))
+    visible = set(filesystem.names(f"{folder}/[!_.]*"))
+    if skipped := sorted(matching ^ visible):
+        log.warning("Skipped in %s, as not CSV or hidden: %s", folder, ", ".join(skipped))
+    return sorted(matching & visible)
+
+
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files of a folder as rows of `file_name`, `file_line` and `line_text`."""
-    lines = spark.read.text(folder, pathGlobFilter=CSV_FILES).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
-        *file_position(),
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    lines = spark.read.text(folder, pathGlobFilter=CSV_FILES)
+    lines = lines.select(name, F.col("value").alias("line_text"), *file_position())
+    with Scratch(spark) as scratch:
+        numbered = number_in_file_order(lines, "file_line", "file_name", scratch)
+        return materialised(numbered.selectExpr("file_name", "int(file_line)", "line_text"))
+
+
+def _fields_by_line(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of files with one record per line, under the names of their header."""
+    return spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST").csv(path)
+
+
+def _fields_by_record(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
+    """The same for files with quoted line breaks, and each record's `line_no` unless it has one."""
+    lines = spark.read.text(path, lineSep="\n").select("value", *file_position())
+    records = scratch.table(whole_records(lines, scratch))
+    first_records = records.where("record_no = 1").select("record").distinct().collect()
+    headers = {tuple(next(csv.reader([text]))) for [text] in first_records}
+    if len(headers) != 1:
+        raise ValueError(f"The files of {path} don't all have the same header")
+    [names] = headers
+
+    files = records.groupBy("_file").agg((F.max("record_no") - 1).alias("_rows"))
+    so_far = Window.partitionBy(F.lit(path)).orderBy(F.length("_file"), "_file")
+    shifts = files.select("_file", (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_shift"))
+    layout = ", ".join(f"_{place} string" for place in range(len(names)))
+    options = {key: str(value) for key, value in {**CSV_DIALECT, "mode": "FAILFAST"}.items()}
+    parsed = computed_once(
+        join_lookup(records.where("record_no > 1"), shifts, "_file"),
+        {"fields": F.from_csv("record", layout, options)},
     )
-    numbered = number_in_file_order(lines, "file_line", per="file_name")
-    return materialised(numbered.select("file_name", F.col("file_line").cast("int"), "line_text"))
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """A record continues on the next line exactly where a line has an odd number of quotes."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    if "line_no" in names:
+        return parsed.select("fields.*").toDF(*names)
+    return parsed.selectExpr("fields.*", "string(_shift + record_no - 1)").toDF(*names, "line_no")
 
 
 def _typed(name: str, sql_type: str) -> Column:
@@ -89,22 +135,19 @@ def read_raw_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """A raw CSV file, or a folder of files with one header, as a typed table with `line_no`.
 
     Columns are found by name. Those of `layout` that the file lacks are left out, and others are
-    ignored. Missing-value tokens become null; a malformed line or number is an error. A file is
-    split over many tasks unless quoted line breaks make that unsafe.
+    ignored. Missing-value tokens become null; a malformed line or number is an error. An
+    uncompressed file is split over many tasks, even if its quoted fields hold line breaks.
     """
-    text = spark.read.options(
-        **CSV_DIALECT,
-        multiLine=_has_quoted_line_breaks(spark, path),
-        enforceSchema=False,
-        mode="FAILFAST",
-    ).csv(path)
-    columns = [
-        _typed(name, sql_type)
-        for name, sql_type in {**LINE_NUMBER, **layout}.items()
-        if name in text.columns
-    ]
-    with temporary_settings(spark, _RAW_PARSING):
-        if "line_no" in text.columns:
-            return materialised(text.select(*columns))
-        lines = text.select(*columns, F.lit(path).alias("input"), *file_position())
-        return materialised(number_in_file_order(lines, "line_no", per="input").drop("input"))
+
+    def typed(fields: DataFrame, wanted: Layout) -> list[Column]:
+        return [_typed(name, kind) for name, kind in wanted.items() if name in fields.columns]
+
+    with temporary_settings(spark, _RAW_PARSING), Scratch(spark) as scratch:
+        if spark.read.text(path).where(toggles_quotes("value")).isEmpty():
+            fields = _fields_by_line(spark, path)
+        else:
+            fields = _fields_by_record(spark, path, scratch)
+        if "line_no" in fields.columns:
+            return materialised(fields.select(*typed(fields, {**layout, **LINE_NUMBER})))
+        lines = fields.select(*typed(fields, layout), F.lit(path).alias("input"), *file_position())
+        return materialised(number_in_file_order(lines, "line_no", "input", scratch).drop("input"))

@@ -25,7 +25,14 @@ _MICROSECONDS = {
 }
 _WRITE_OPTIONS = {
     PARQUET: {},
-    CSV: {**CSV_DIALECT, **_MICROSECONDS, "lineSep": "\n", "emptyValue": ""},
+    # A file that may hold quoted line breaks is read back by one task, so its length is bounded.
+    CSV: {
+        **CSV_DIALECT,
+        **_MICROSECONDS,
+        "lineSep": "\n",
+        "emptyValue": "",
+        "maxRecordsPerFile": 1_000_000,
+    },
     JSON_LINES: {**_MICROSECONDS, "encoding": "UTF-8", "ignoreNullFields": True},
 }
 _READ_OPTIONS = {

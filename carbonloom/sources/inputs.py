@@ -22,8 +22,8 @@ from carbonloom.model.tables import (
     STAGING,
     Table,
 )
-from carbonloom.operators.frames import literal_table
-from carbonloom.sources.csv_files import CSV_FILES, read_raw_csv, read_text_lines
+from carbonloom.operators.frames import literal_table, require_columns
+from carbonloom.sources.csv_files import csv_file_names, read_raw_csv, read_text_lines
 from carbonloom.sources.filesystem import FileSystem
 from carbonloom.sources.store import Snapshot, Store
 
@@ -38,6 +38,7 @@ DECLARED_SCHEMAS = {
     **{table.name: table.ddl for table in STAGING},
     "country_docs": layouts.ddl(layouts.DOCUMENTS),
     "emission_revisions": layouts.ddl(layouts.REVISIONS),
+    "site_emissions": layouts.ddl(layouts.SITE_EMISSIONS),
     "emission_csv_lines": layouts.ddl(layouts.TEXT_LINES),
     "energy_csv_lines": layouts.ddl(layouts.TEXT_LINES),
 }
@@ -80,6 +81,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(table_path(data_dir, name), "parquet", DECLARED_SCHEMAS.get(name))
 
 
+def read_whole_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection with every field that any of its files has, for jobs that write it again."""
+    name = "country_docs"
+    if _has_table(spark, data_dir, name):
+        documents = spark.read.parquet(table_path(data_dir, name), mergeSchema=True)
+    else:
+        documents = read_table(spark, data_dir, name)
+    require_columns(documents, layouts.DOCUMENTS, name)
+    return documents
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
@@ -88,7 +100,7 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Delivered CSV lines, from the table `name` if it exists and else from the folder's files."""
     filesystem = FileSystem(spark, str(data_dir))
     if not _has_table(spark, data_dir, name):
-        if not filesystem.last_name(f"{data_dir}/{CSV_FILES}"):
+        if not csv_file_names(spark, str(data_dir)):
             raise FileNotFoundError(f"There is neither a table {name} nor a CSV file in {data_dir}")
         return read_text_lines(spark, data_dir)
 

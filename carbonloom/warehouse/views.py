@@ -11,6 +11,22 @@ from carbonloom.functions.labels import name_of
 from carbonloom.functions.measures import filled
 from carbonloom.model.codes import CO2_ID, ENERGY_NAMES, POLLUTANT_NAMES
 from carbonloom.model.keys import COUNTRY_YEAR, FACT_KEY
+from carbonloom.operators.frames import stack
+
+_SHARED_NAMES = {
+    **dict.fromkeys(["fonte_poluente_id", "fonte_energia_id"], "fonte_id"),
+    **dict.fromkeys(["fonte_poluente", "fonte_energia"], "nome"),
+    **dict.fromkeys(["emissao", "consumo", "pib"], "valor"),
+}
+
+
+def in_one_layout(tables: Mapping[str, DataFrame], label: str, *more: str) -> DataFrame:
+    """The rows of dimensions and single-measure facts, with each table's name in `label`."""
+    rows = stack(
+        table.withColumnsRenamed(_SHARED_NAMES).withColumn(label, F.lit(name))
+        for name, table in tables.items()
+    )
+    return rows.select(label, "iso_code", "regiao_code", "nome", "fonte_id", "ano", "valor", *more)
 
 
 def country_regions(countries: DataFrame, regions: DataFrame) -> DataFrame:

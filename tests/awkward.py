@@ -153,4 +153,5 @@ def awkward_tables(seed: int) -> dict[str, list]:
                 ["country", "year", "coal_consumption"],
             ],
         ),
+        "site_emissions": [(n, n % 9, *_emission_fact(rng)[:-1]) for n in range(500)],
     }

@@ -23,7 +23,9 @@ from carbonloom.model.layouts import SHARED_COLUMNS
 from carbonloom.model.tables import SOURCE_EMISSIONS
 from carbonloom.operators.frames import literal_table
 from carbonloom.session import temporary_settings
+from carbonloom.sources import csv_files
 from carbonloom.sources.csv_files import read_raw_csv
+from carbonloom.sources.csv_records import whole_records
 from carbonloom.sources.formats import CSV
 from carbonloom.sources.store import open_store
 from tests.awkward import awkward_tables, csv_line
@@ -108,6 +110,16 @@ def test_any_table_loads_from_a_folder_by_position(spark, tmp_path):
     assert rows(loaded.select("status", "iso_code", "ano", "pib")) == [("ok", "BRA", 2020, 5.0)]
 
 
+def test_files_keep_their_names_and_those_skipped_are_reported(spark, tmp_path, caplog):
+    content = b"iso_code,year,gdp\nBRA,2020,5\n"
+    loadable = ["my file.csv", "B.CSV", "a+b 100%.csv", "packed.csv.gz"]
+    for name in [*loadable, "c.csv.bak"]:
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    loaded = queries.csv_typed_load(spark, str(tmp_path), table="indicadores_economicos")
+    assert_rows(loaded.select("file_name"), zip(loadable))
+    assert "Skipped" in caplog.text and "c.csv.bak" in caplog.text
+
+
 def test_a_refused_delivery_does_not_stop_the_others(spark, store, caplog):
     lines = lines_of(
         spark,
@@ -143,6 +155,33 @@ def test_raw_files_are_numbered_in_line_order(spark, tmp_path, name):
     assert_rows(raw, [(None, name, year, None, year + 1) for year in range(300)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_are_read_on_many_tasks(spark, tmp_path, line_end, monkeypatch):
+    names = ["plain", "\n", 'a "b"\n\n"c",\r\nd', "longer than a block" + "\n,x" * 600, "\n" * 900]
+    records = [(year, names[year % 5] if year < 10 else names[year % 3]) for year in range(200)]
+    for part, share in enumerate([records[:120], records[120:]]):
+        with open(tmp_path / f"part-{part}.csv", "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("year", "country"), (), *share])
+
+    tasks = []
+
+    def counting(lines, scratch):
+        tasks.append(lines.rdd.getNumPartitions())
+        return whole_records(lines, scratch)
+
+    monkeypatch.setattr(csv_files, "whole_records", counting)
+    with temporary_settings(spark, SMALL_BLOCKS):
+        raw = read_raw_csv(spark, str(tmp_path), SHARED_COLUMNS)
+    assert_rows(raw, [(name, year, year + 1) for year, name in records])
+    assert tasks[0] > 10
+
+
+def test_stray_quotes_cannot_swallow_the_lines_between_them(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text('year,country\n1,5" disk\n2,lost\n3,3" disk\n')
+    with pytest.raises(PySparkException, match="stray quote"):
+        read_raw_csv(spark, str(tmp_path / "raw.csv"), SHARED_COLUMNS)
+
+
 def test_a_raw_year_may_end_in_point_zero(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("year,gdp\n2020.0,1.0\n,2\n")
     raw = read_raw_csv(spark, str(tmp_path / "raw.csv"), SHARED_COLUMNS)

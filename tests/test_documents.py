@@ -5,17 +5,20 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from carbonloom.documents import reports, upkeep
-from carbonloom.documents.lists import COLLECTION, list_elements, summarise_documents
+from carbonloom.documents import queries, restoring, upkeep
+from carbonloom.documents.lists import COLLECTION
 from carbonloom.documents.nesting import nest_documents
+from carbonloom.model.codes import POLLUTANT_NAMES
 from carbonloom.model.layouts import DOCUMENTS, ddl
+from carbonloom.operators.frames import literal_table
 from carbonloom.plans import migration
+from carbonloom.sources import formats
 from carbonloom.sources.formats import JSON_LINES
-from carbonloom.sources.inputs import read_table, staged_as_warehouse
+from carbonloom.sources.inputs import staged_as_warehouse
 from carbonloom.sources.scratch import materialised
-from carbonloom.sources.store import open_store
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, frame, rows, write_inputs
 
@@ -37,11 +40,6 @@ def whole(tables):
     return materialised(nest_documents(tables))
 
 
-@pytest.fixture(scope="module")
-def continued(tables):
-    return materialised(nest_documents(tables, max_list_length=16))
-
-
 def test_documents_have_the_declared_layout_and_no_null_lists(whole):
     assert whole.schema.simpleString() == StructType.fromDDL(ddl(DOCUMENTS)).simpleString()
     idle = whole.where("_id = 'IDLE'").first()
@@ -49,38 +47,81 @@ def test_documents_have_the_declared_layout_and_no_null_lists(whole):
     assert tuple(whole.where("_id = 'ÇÃO'").first().regiao) == ("UNSET", "World")
 
 
-def test_long_lists_continue_in_rows_of_bounded_size(continued):
-    longest = continued.selectExpr("max(greatest(size(emissoes), size(energia), size(pib)))")
-    assert rows(longest) == [(16,)]
-    assert continued.where("_id = 'BRA'").count() > 20
+def with_collection(folder, documents, **tables):
+    """A data folder whose collection is a plain folder of these documents."""
+    write_inputs(folder, **tables)
+    (folder / "country_docs.parquet").unlink()
+    documents.write.parquet(str(folder / "country_docs.parquet"))
+    return str(folder)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        list_elements,
-        summarise_documents,
-        reports.profile,
-        reports.emission_trend,
-        reports.source_share,
-        reports.emission_growth,
-        reports.renewable_share,
-        reports.emissions_vs_gdp,
-    ],
-)
-def test_continuation_rows_change_no_answer(whole, continued, job):
-    assert_rows(job(continued), job(whole))
+def test_a_country_with_long_lists_is_one_row_for_every_job(spark, store, tmp_path):
+    facts = [("BRA", 1, 1 + n % 7, 2020 - n % 50, float(n), None) for n in range(12_000)]
+    countries = [("BRA", "R1", "Bra"), ("USA", "R1", "Usa")]
+    staged = write_inputs(tmp_path / "staged", stg_paises=countries, stg_emissao_poluentes=facts)
+    documents = migration.migrate(staged_as_warehouse(spark, staged), store)[COLLECTION]
+    assert documents.schema == StructType.fromDDL(ddl(DOCUMENTS))
+    [[elements]] = rows(documents.where("_id = 'BRA'").select("emissoes"))
+    assert elements == sorted((year, POLLUTANT_NAMES[s], x) for _, _, s, year, x, _ in facts)
 
+    day = datetime(2024, 5, 1)
+    revision = (1, "BRA", 1, 2, 1900, 9.0, None, False, day, day)
+    nested = with_collection(tmp_path / "nested", documents, emission_revisions=[revision])
+    profile = queries.profile_documents(spark, nested, ids=["BRA"])
+    assert rows(profile.select("n_emissoes", "total_documents")) == [(12_000, 2)]
+    revised = queries.doc_apply_revisions(spark, nested).where("_id = 'BRA'")
+    assert rows(revised.select("n_added", "n_after")) == [(1, 12_001)]
+    places = queries.doc_json_store(spark, nested).select("element_no")
+    assert sorted(rows(places)) == [(place,) for place in range(1, 12_001)]
 
-def test_an_empty_list_is_listed_once_despite_continuation_rows(whole, continued):
-    assert_rows(list_elements(continued, keep_empty=True), list_elements(whole, keep_empty=True))
+
+def test_a_document_beyond_the_row_limit_fails_clearly_and_leaves_the_earlier_one(tables, store):
+    first = migration.migrate(tables, store)
+    with pytest.raises(PySparkException, match=r"document of BRA would have \d+ elements"):
+        migration.migrate(tables, store, max_elements=400)
+    assert store.latest().datasets == first.datasets
 
 
-def test_revisions_reach_continuation_rows(spark, data_dir, whole, continued):
-    revisions = read_table(spark, data_dir, "emission_revisions")
+def test_any_further_indicator_column_is_embedded(spark, tables):
+    indicators = literal_table(
+        spark,
+        [("BRA", 2020, 1.0, None), ("BRA", 2020, 1.0, "low"), ("BRA", 2019, None, None)],
+        "iso_code string, ano int, pib double, `income group` string",
+    )
+    widened = {**tables, "indicadores_economicos": indicators}
+    documents = nest_documents(widened, all_indicators=True)
+    embedded = documents.where("_id = 'BRA'").first().pib
+    assert embedded == [(2019, None, None), (2020, 1.0, "low"), (2020, 1.0, None)]
+    assert embedded[1]["income group"] == "low"
+
+
+def test_an_added_field_survives_the_jobs_that_write_the_collection_again(spark, store, tmp_path):
+    documents = frame(spark, "country_docs", [("BRA", "Bra", None, [], [], [(2020, 5.0)])])
+    indicators = [("BRA", 2020, None, 7)]
+    for job in (queries.doc_add_population, queries.doc_apply_revisions, queries.doc_json_store):
+        folder = with_collection(tmp_path / job.__name__, documents, stg_indicadores=indicators)
+        job(spark, folder, store.root)
+        documents = store.latest()[COLLECTION]
+        assert documents.first().pib[0].asDict() == {"ano": 2020, "pib": 5.0, "populacao": 7}
+
+
+def test_keys_are_counted_in_the_saved_text(spark, tmp_path, monkeypatch):
+    folder = write_inputs(tmp_path, country_docs=[("BRA", None, None, [], None, [(2020, None)])])
+    assert queries.doc_json_store(spark, folder).first().field_count == 1
+    monkeypatch.setitem(formats._WRITE_OPTIONS[JSON_LINES], "ignoreNullFields", False)
+    assert queries.doc_json_store(spark, folder).first().field_count == 2
+
+
+def test_restoring_tables_quarantines_each_rejected_element_with_its_place(spark, store):
+    elements = [(2020, "Oil", 1.0), None, (2020, "oil", 2.0), (2020, "Oil", 3.0)]
+    documents = frame(spark, "country_docs", [("BRA", None, None, elements, None, [])])
+    restored = restoring.restore_tables(documents, store)
+    assert rows(restored["emissao_poluentes"]) == [("BRA", 3, 2020, 1.0)]
+    assert rows(restored["regiao"]) == [("WLD", "World")]
+    reasons = enumerate(["no_year", "unknown_source", "repeat"], start=2)
     assert_rows(
-        upkeep.apply_revisions(continued, revisions, open_store(spark)),
-        upkeep.apply_revisions(whole, revisions, open_store(spark)),
+        restored[restoring.QUARANTINE].select("_id", "list_name", "element_no", "reason"),
+        [("BRA", "emissoes", place, reason) for place, reason in reasons],
     )
 
 
