@@ -29,7 +29,7 @@ def join_lookup(
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of a few fixed-width columns for broadcast, if a count shows it is short.
+    """Mark a stored table of a few short columns for broadcast, if a count shows few rows.
 
     That spares the other side of the join a shuffle. A longer table is joined in the ordinary way.
     """

@@ -60,3 +60,11 @@ def count_preceding(
     return join_lookup(ranges, shifts, range_keys).select(
         *rows.columns, preceding.alias("preceding"), "group_weight"
     )
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The `median` of each group's non-null values, which no task has to hold all of."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
+    ranked = count_preceding(counts, keys, [column], F.col("count"))
+    middle = ranked.where("group_weight BETWEEN 2 * preceding AND 2 * (preceding + count)")
+    return middle.groupBy(*keys).agg(((F.min(column) + F.max(column)) / 2).alias("median"))

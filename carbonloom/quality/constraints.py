@@ -7,13 +7,18 @@ counted by value before any join, so the work of a hot value is done where it is
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.functions.measures import filled
+from carbonloom.concurrency import run_concurrently
+from carbonloom.functions.measures import all_equal, filled
 from carbonloom.model.tables import Field, Table
 from carbonloom.operators.frames import stack
+from carbonloom.operators.joins import broadcast_if_few
+from carbonloom.sources.scratch import materialised
 
 
 def _of_table(table: Table, findings: DataFrame) -> DataFrame:
@@ -21,21 +26,36 @@ def _of_table(table: Table, findings: DataFrame) -> DataFrame:
 
 
 def repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
-    """The complete keys that several rows hold. `distinct_rows` is 1 if they are mere copies."""
-    variants = rows.where(filled(*table.key)).groupBy(*table.columns).count()
-    findings = variants.groupBy(*table.key).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
+    """The complete keys that several rows hold. `distinct_rows` is 1 if they are mere copies.
+
+    One aggregate settles every key with two rows or with equal ones. Only the rows of the few other
+    keys are grouped again.
+    """
+    rows = rows.where(filled(*table.key))
+    are_copies = reduce(and_, (all_equal(field.name) for field in table.value_fields))
+    evident = F.when(are_copies, 1).when(F.count("*") == 2, 2).cast("bigint")
+    repeated = materialised(
+        rows.groupBy(*table.key)
+        .agg(F.count("*").alias("row_count"), evident.alias("distinct_rows"))
+        .where("row_count > 1")
     )
-    return _of_table(table, findings.where("row_count > 1"))
+    open_keys = broadcast_if_few(repeated.where("distinct_rows IS NULL").select(*table.key))
+    recounted = (
+        rows.join(open_keys, table.key, "left_semi")
+        .groupBy(*table.columns)
+        .count()
+        .groupBy(*table.key)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    )
+    return _of_table(table, repeated.where("distinct_rows IS NOT NULL").union(recounted))
 
 
 def check_primary_keys(schema: Sequence[Table], frames: Mapping[str, DataFrame]) -> DataFrame:
     """The repeated keys of all tables. Either kind of source id appears as `fonte_id`."""
     shared_names = {"fonte_poluente_id": "fonte_id", "fonte_energia_id": "fonte_id"}
-    return stack(
-        repeated_keys(table, frames[table.name]).withColumnsRenamed(shared_names)
-        for table in schema
-    )
+    spark = frames[schema[0].name].sparkSession
+    findings = run_concurrently(spark, lambda t: repeated_keys(t, frames[t.name]), schema)
+    return stack(rows.withColumnsRenamed(shared_names) for rows in findings)
 
 
 def _offending_values(rows: DataFrame, offences: Mapping[tuple[str, str], Column]) -> DataFrame:

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.model.tables import STAGED_FACTS, STAGING
-from carbonloom.quality import constraints, raw_files, series
-from carbonloom.sources.inputs import read_release, read_staged, read_table, read_wide_files
+from carbonloom.quality import constraints, fuels, raw_files, series
+from carbonloom.sources.inputs import (
+    read_release,
+    read_staged,
+    read_table,
+    read_tables,
+    read_wide_files,
+)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +69,9 @@ def cumulative_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def emission_outliers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The yearly figures that lie far above their neighbouring years."""
     return series.outliers(read_table(spark, data_dir, "stg_emissao_poluentes"), **options)
+
+
+def fuel_emission_factors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """CO2 per unit of coal, oil and gas, and where it is implausible or one side is missing."""
+    facts = read_tables(spark, data_dir, "stg_emissao_poluentes", "stg_atividades_energia")
+    return fuels.emission_factors(*facts, **options)
