@@ -18,17 +18,21 @@ from carbonloom.documents.reports import document_reports, profile
 from carbonloom.ingest.staging_files import RejectedLineError
 from carbonloom.model.tables import COUNTRIES, STAGING, WAREHOUSE
 from carbonloom.operators.frames import MissingColumnsError, preview
+from carbonloom.outputs import read_output
 from carbonloom.plans import refresh
+from carbonloom.plans.exchange import STANDARD_EXTRACTS, extract
 from carbonloom.plans.migration import migrate
 from carbonloom.plans.rebuild import STAGES, rebuild
-from carbonloom.reports.export import export_sql_reports
+from carbonloom.plans.report_folder import numbered_reports
+from carbonloom.reports.export import export_files, export_sql_reports
 from carbonloom.reports.standard import standard_reports
 from carbonloom.session import build_session
 from carbonloom.sources.formats import CSV, JSON_LINES, PARQUET
 from carbonloom.sources.inputs import read_release, read_staged, read_table, staged_as_warehouse
 from carbonloom.sources.jdbc import Database
+from carbonloom.sources.scratch import Scratch
 from carbonloom.sources.store import Snapshot, Store
-from carbonloom.warehouse.validation import valid_tables
+from carbonloom.warehouse.validation import judge_tables
 
 SHOWN_ROWS = 20
 
@@ -55,7 +59,8 @@ def _warehouse_tables(spark: SparkSession, location: str) -> Mapping[str, DataFr
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build the warehouse from raw_co2, raw_energy and raw_regions, as .csv or .parquet."""
-    inputs = (read_release(spark, args.raw), Store(spark, args.warehouse), args.with_temperature)
+    release, store = read_release(spark, args.raw), Store(spark, args.warehouse)
+    inputs = (release, store, args.with_temperature, args.namespace)
     if args.quarantine:
         _show(refresh.summarise_warehouse(refresh.refresh_with_quarantine(*inputs)))
         return True
@@ -66,9 +71,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load the five staged tables under their constraints, all of them or none."""
-    staged = read_staged(spark, args.staged)
-    offered = valid_tables(STAGING, staged) if args.skip_invalid else staged
-    outcome = refresh.load_tables(STAGING, offered, Store(spark, args.output))
+    with Scratch(spark) as scratch:
+        judged = judge_tables(STAGING, read_staged(spark, args.staged), scratch)
+        offered = judged.without_invalid() if args.skip_invalid else judged
+        outcome = refresh.load_tables(offered, Store(spark, args.output))
     _show(outcome)
     return outcome.first().accepted
 
@@ -83,20 +89,39 @@ def _to_database(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Save the standard reports, or your own SQL files, on a warehouse as CSV."""
-    reports = {path.stem: path.read_text(encoding="utf-8") for path in args.sql}
-    warehouse, output = _warehouse_tables(spark, args.warehouse), Store(spark, args.output)
-    outcome = export_sql_reports(reports or standard_reports(), warehouse, output)
+def _sql_files(paths: Sequence[Path]) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+
+
+def _all_exported(outcome: DataFrame, output: Store) -> bool:
     _show(outcome)
     _print_locations(output.latest())
     return outcome.where("status = 'failed'").isEmpty()
 
 
+def _extract(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Save the standard extracts, or your own SQL files, from a database as CSV. It only reads."""
+    queries, output = _sql_files(args.sql) or STANDARD_EXTRACTS, Store(spark, args.output)
+    return _all_exported(extract(Database(spark, args.jdbc_url), output, queries), output)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Save the standard reports, or your own SQL files, on a warehouse as CSV."""
+    reports, output = _sql_files(args.sql) or standard_reports(), Store(spark, args.output)
+    warehouse = _warehouse_tables(spark, args.warehouse)
+    return _all_exported(export_sql_reports(reports, warehouse, output), output)
+
+
+def _report_files(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Keep the ten reports as plain files, query1.csv to query5.txt, in a folder."""
+    reports = numbered_reports(spark, args.warehouse, args.documents)
+    return not export_files(spark, reports, args.folder)
+
+
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Nest a warehouse into one document per country, and spot-check the result."""
     tables = _warehouse_tables(spark, args.warehouse)
-    stored = migrate(tables, Store(spark, args.output), args.format)
+    stored = migrate(tables, Store(spark, args.output), args.format, all_indicators=args.indicators)
     _show(profile(stored[COLLECTION], args.check))
     return True
 
@@ -109,7 +134,7 @@ def _report_documents(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Raw files to warehouse to documents to a report; repeat with the same run id to resume."""
+    """Raw files to warehouse to documents to a report; repeat it to resume after a stop."""
     for stage in rebuild(spark, args.raw, args.output, args.run_id, args.stop_after).values():
         print(f"{stage.store.root}: version {stage.version}")
     return True
@@ -122,12 +147,13 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> bool:
         for folder in store.superseded():
             print(folder)
         return True
-    snapshot = store.latest()
-    if not snapshot or not set(args.dataset) <= set(snapshot):
-        raise FileNotFoundError(f"Datasets in {store.root}: {', '.join(snapshot) or 'none'}")
-    for name in args.dataset or snapshot:
-        print(name, *snapshot.locations(name))
-        _show(preview(snapshot[name]))
+    tables = read_output(spark, args.store)
+    if not tables or not set(args.dataset) <= set(tables):
+        raise FileNotFoundError(f"Datasets in {store.root}: {', '.join(tables) or 'none'}")
+    for name in args.dataset or tables:
+        print(name)
+        _show(preview(tables[name]))
+    _print_locations(store.latest())
     return True
 
 
@@ -167,23 +193,30 @@ def _parser() -> argparse.ArgumentParser:
     options = command("refresh", _refresh, "raw", "warehouse")
     options.add_argument("--quarantine", action="store_true", help="set bad rows aside and go on")
     options.add_argument("--with-temperature", action="store_true", help="fill that table too")
+    options.add_argument("--namespace", help="register the tables there in Spark's catalog")
 
     options = command("load", _load, "staged", "output")
     options.add_argument("--skip-invalid", action="store_true", help="offer only the valid rows")
 
     command("to-database", _to_database, "warehouse", "jdbc_url")
 
-    options = command("report", _report, "warehouse", "output")
-    options.add_argument("--sql", nargs="+", type=Path, default=[], metavar="FILE")
+    for options in (
+        command("extract", _extract, "jdbc_url", "output"),
+        command("report", _report, "warehouse", "output"),
+    ):
+        options.add_argument("--sql", nargs="+", type=Path, default=[], metavar="FILE")
+
+    command("report-files", _report_files, "warehouse", "documents", "folder")
 
     options = command("migrate", _migrate, "warehouse", "output")
+    options.add_argument("--indicators", action="store_true", help="embed all their columns")
     options.add_argument("--format", choices=[PARQUET, JSON_LINES], default=PARQUET)
     options.add_argument("--check", nargs="+", default=["BRA", "USA"], metavar="CODE")
 
     command("report-documents", _report_documents, "documents", "output")
 
     options = command("rebuild", _rebuild, "raw", "output")
-    options.add_argument("--run-id", required=True)
+    options.add_argument("--run-id", help="by default that of an unfinished run, or a new one")
     options.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
     options = command("inspect", _inspect, "store")

@@ -5,26 +5,32 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from collections import ChainMap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonloom.documents.lists import COLLECTION, summarise_documents
+from carbonloom.documents.lists import (
+    COLLECTION,
+    EMISSIONS,
+    LISTS,
+    list_length,
+    summarise_documents,
+)
 from carbonloom.documents.reports import document_reports
 from carbonloom.model.tables import COUNTRIES, REGIONS, SOURCE_EMISSIONS, STAGING
-from carbonloom.operators.frames import stack
-from carbonloom.plans import exchange, migration, rebuild, refresh
+from carbonloom.operators.frames import computed_once, stack
+from carbonloom.plans import exchange, migration, rebuild, refresh, report_folder
 from carbonloom.reports import standard
-from carbonloom.reports.export import saved_report_lines
+from carbonloom.reports.export import export_files, saved_file_lines, saved_report_lines
 from carbonloom.sources.formats import CSV
 from carbonloom.sources.inputs import read_release, read_staged, read_table, staged_as_warehouse
 from carbonloom.sources.jdbc import open_database
-from carbonloom.sources.scratch import scratch_path
+from carbonloom.sources.scratch import Scratch, scratch_path
 from carbonloom.sources.sql import run_sql
 from carbonloom.sources.store import Store, open_store
 from carbonloom.warehouse import dimensions, facts
-from carbonloom.warehouse.validation import valid_tables
+from carbonloom.warehouse.validation import judge_tables
 
 
 def warehouse_refresh(
@@ -49,10 +55,12 @@ def warehouse_load_atomic(
 ) -> DataFrame:
     """Load the valid staged rows, then try for all of them; a refusal leaves the first load."""
     store, staged = open_store(spark, output), read_staged(spark, data_dir)
-    return stack(
-        refresh.load_tables(STAGING, offered, store).select(F.lit(attempt).alias("attempt"), "*")
-        for attempt, offered in enumerate([valid_tables(STAGING, staged), staged], start=1)
-    )
+    with Scratch(spark) as scratch:
+        judged = judge_tables(STAGING, staged, scratch)
+        return stack(
+            refresh.load_tables(offered, store).select(F.lit(attempt).alias("attempt"), "*")
+            for attempt, offered in enumerate([judged.without_invalid(), judged], start=1)
+        )
 
 
 def raw_to_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,6 +95,31 @@ def document_migration(
     return summarise_documents(stored[COLLECTION])
 
 
+def oversized_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one whole document per country from the emissions of single sites, and list those."""
+    sites = {SOURCE_EMISSIONS.name: read_table(spark, data_dir, "site_emissions")}
+    store = open_store(spark, output)
+    with store.update() as draft:
+        migration.write_collections(draft, ChainMap(sites, staged_as_warehouse(spark, data_dir)))
+    lengths = {f"n_{series.name}": list_length(series.name) for series in LISTS}
+    return (
+        computed_once(store.latest()[COLLECTION], lengths)
+        .select("_id", F.posexplode_outer(EMISSIONS.name), *lengths)
+        .selectExpr("_id", "coalesce(pos + 1, 0) AS element_no", "col.*", *lengths)
+    )
+
+
+def report_folder_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the ten reports as plain files at fixed paths in one folder, and read them back."""
+    folder = output or scratch_path(spark, "reports")
+    reports = report_folder.numbered_reports(spark, data_dir, data_dir)
+    if errors := export_files(spark, reports, folder):
+        raise RuntimeError(f"The other reports were saved, but these failed: {errors}")
+    return saved_file_lines(spark, folder, {name: run().schema for name, run in reports.items()})
+
+
 def document_report_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -95,9 +128,14 @@ def document_report_export(
     return saved_report_lines(open_store(spark, output).publish(reports, CSV), reports)
 
 
-def full_rebuild_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild up to the warehouse, resume from there, and return both models' regional totals."""
-    output, run_id = output or scratch_path(spark, "rebuild"), uuid4().hex
+def full_rebuild_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Rebuild up to the warehouse, resume from there, and return both models' regional totals.
+
+    Without a `run_id`, a run that an earlier call left unfinished in `output` is continued.
+    """
+    output = output or scratch_path(spark, "rebuild")
     rebuild.rebuild(spark, data_dir, output, run_id, stop_after=rebuild.WAREHOUSE_STAGE)
     stages = rebuild.rebuild(spark, data_dir, output, run_id)
     return stages[rebuild.REPORT_STAGE][rebuild.REGIONAL_TOTALS]

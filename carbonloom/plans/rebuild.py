@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,13 +59,26 @@ def _require_agreement(totals: DataFrame) -> None:
         raise ModelMismatchError(f"The tables and the documents disagree: {mismatch}")
 
 
+def unfinished_run(spark: SparkSession, output: str) -> str | None:
+    """The id of the run that has loaded the warehouse in `output` but not yet made its report."""
+    first, last = (Store(spark, f"{output}/{stage}").latest() for stage in (STAGES[0], STAGES[-1]))
+    run_id = first.notes.get("run_id")
+    return run_id if run_id != last.notes.get("run_id") else None
+
+
 def rebuild(
-    spark: SparkSession, raw_dir: str, output: str, run_id: str, stop_after: str = REPORT_STAGE
+    spark: SparkSession,
+    raw_dir: str,
+    output: str,
+    run_id: str | None = None,
+    stop_after: str = REPORT_STAGE,
 ) -> dict[str, Snapshot]:
     """Run the stages up to `stop_after` that this `run_id` hasn't finished.
 
     Returns every stage's output. Use the same id to resume, and a new one for a new release.
+    Without an id, an unfinished run in `output` is continued, and otherwise a new one begins.
     """
+    run_id = run_id or unfinished_run(spark, output) or uuid4().hex
     done: dict[str, Snapshot] = {}
 
     def load_warehouse(store: Store, notes: dict) -> None:

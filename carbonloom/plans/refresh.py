@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.concurrency import count_rows
 from carbonloom.model import tables
-from carbonloom.model.tables import WAREHOUSE, Table
+from carbonloom.model.tables import WAREHOUSE
 from carbonloom.operators.frames import literal_table, stack
 from carbonloom.sources.inputs import RawRelease
+from carbonloom.sources.scratch import Scratch
+from carbonloom.sources.sql_catalog import register_tables
 from carbonloom.sources.store import Snapshot, Store
 from carbonloom.warehouse import loading
 from carbonloom.warehouse.loading import ORPHAN, QUARANTINE, REPEAT
 from carbonloom.warehouse.screening import screen_release
+from carbonloom.warehouse.validation import JudgedTables
 
 # The measure whose sum serves as a table's control total.
 CONTROL_MEASURES = {
@@ -28,11 +29,23 @@ CONTROL_MEASURES = {
 }
 
 
+def register_warehouse(store: Store, namespace: str | None) -> None:
+    """Let SQL jobs find the thirteen tables in force as `namespace.table`, if one is given."""
+    if namespace:
+        register_tables(store.latest(), namespace, (table.name for table in WAREHOUSE))
+
+
 def refresh_strictly(
-    release: RawRelease, store: Store, with_temperature: bool = False
+    release: RawRelease, store: Store, with_temperature: bool = False, namespace: str | None = None
 ) -> DataFrame:
-    """Replace all thirteen tables, or none if any row is bad. Returns the counts by table."""
-    outcome = loading.load_strictly(store, screen_release(release, with_temperature))
+    """Replace all thirteen tables, or none if any row is bad. Returns the counts by table.
+
+    The names in the catalog `namespace` follow an accepted release and outlast a refused one.
+    """
+    with Scratch(store.spark) as scratch:
+        outcome = loading.load_strictly(store, screen_release(release, scratch, with_temperature))
+    if outcome.accepted:
+        register_warehouse(store, namespace)
     return literal_table(
         store.spark,
         [(*check, outcome.accepted) for check in outcome.checks],
@@ -41,10 +54,18 @@ def refresh_strictly(
 
 
 def refresh_with_quarantine(
-    release: RawRelease, store: Store, with_temperature: bool = False, **notes: object
+    release: RawRelease,
+    store: Store,
+    with_temperature: bool = False,
+    namespace: str | None = None,
+    **notes: object,
 ) -> Snapshot:
     """Replace all thirteen tables by the loadable rows of a release, and quarantine the others."""
-    return loading.load_with_quarantine(store, screen_release(release, with_temperature), **notes)
+    with Scratch(store.spark) as scratch:
+        built = screen_release(release, scratch, with_temperature)
+        published = loading.load_with_quarantine(store, built, scratch, **notes)
+    register_warehouse(store, namespace)
+    return published
 
 
 def summarise_warehouse(warehouse: Snapshot) -> DataFrame:
@@ -70,16 +91,14 @@ def summarise_warehouse(warehouse: Snapshot) -> DataFrame:
     )
 
 
-def load_tables(
-    schema: Sequence[Table], offered: Mapping[str, DataFrame], store: Store
-) -> DataFrame:
+def load_tables(offered: JudgedTables, store: Store) -> DataFrame:
     """Load ready-made tables as one unit, or refuse them all. Returns the counts by table.
 
     `stored_rows` is read back afterwards, so after a refusal it describes the earlier tables.
     """
-    outcome = loading.load_tables(store, schema, offered)
+    outcome = loading.load_tables(store, offered)
     stored = store.latest()
-    sizes = count_rows(store.spark, {name: stored[name] for name in offered if name in stored})
+    sizes = count_rows(store.spark, {name: stored[name] for name in offered.valid.keys() & stored})
     return literal_table(
         store.spark,
         [(*check, outcome.accepted, sizes.get(check.table_name, 0)) for check in outcome.checks],

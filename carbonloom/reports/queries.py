@@ -14,6 +14,7 @@ from carbonloom.reports.export import export_sql_reports
 from carbonloom.reports.wide import wide_emissions
 from carbonloom.sources.formats import CSV
 from carbonloom.sources.inputs import read_table, read_tables, staged_as_warehouse
+from carbonloom.sources.scratch import materialised
 from carbonloom.sources.sql import run_sql
 from carbonloom.sources.store import open_store
 from carbonloom.warehouse.views import labelled_emissions, labelled_energy
@@ -79,7 +80,9 @@ def export_wide_emissions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The CO2 facts with a column per source, which are also saved as CSV."""
-    wide = wide_emissions(*read_tables(spark, data_dir, "stg_emissao_poluentes", "stg_paises"))
+    facts, countries = read_tables(spark, data_dir, "stg_emissao_poluentes", "stg_paises")
+    # CSV cannot tell an empty name from none, so the result is not read back from there.
+    wide = materialised(wide_emissions(facts, countries))
     open_store(spark, output).publish({"wide_emissions": wide}, CSV)
     return wide
 

@@ -12,6 +12,7 @@ class FileSystem:
     """The file system that holds `location`: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -50,13 +51,16 @@ class FileSystem:
             self._fs.delete(pending, False)
             raise FileExistsError(path)
 
+    def qualified(self, path: str) -> str:
+        """A path in a form that means the same in every process."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def create_folder(self, path: str) -> str:
-        """Make sure of a folder with nothing in it, and return its fully qualified path."""
-        folder = self._fs.makeQualified(self._path(path))
-        if self._fs.exists(folder) and len(self._fs.listStatus(folder)):
+        """Make sure of a folder with nothing in it, and return its `qualified` path."""
+        if self.exists(path) and len(self._fs.listStatus(self._path(path))):
             raise FileExistsError(f"{path} is not empty")
-        self._fs.mkdirs(folder)
-        return folder.toString()
+        self._fs.mkdirs(self._path(path))
+        return self.qualified(path)
 
     def new_folder(self, prefix: str) -> OwnedFolder:
         """Choose an unused folder name that starts with `prefix`."""
@@ -70,5 +74,21 @@ class OwnedFolder:
         self._filesystem = filesystem
         self.path = path
 
+    def publish_file(self, name: str, target: str) -> None:
+        """Make a finished file of this folder the content of `target`, in one step."""
+        system, hadoop = self._filesystem, self._filesystem._gateway.jvm.org.apache.hadoop.fs
+        if system.exists(target) and not system.is_file(target):
+            raise IsADirectoryError(target)
+        source, target = system._path(f"{self.path}/{name}"), system._path(target)
+        if system._fs.getUri().getScheme() == "file":
+            # The raw file system leaves the checksum file behind, which other tools don't need.
+            if not system._fs.getRawFileSystem().rename(source, target):
+                raise OSError(f"Could not write {target}")
+        else:
+            options = system._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(system._fs.getUri(), system._fs.getConf())
+            context.rename(source, target, options)
+
     def discard(self) -> None:
         self._filesystem._fs.delete(self._filesystem._path(self.path), True)

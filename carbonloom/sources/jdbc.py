@@ -16,17 +16,19 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import IntegralType
 
 from carbonloom.concurrency import run_concurrently
 from carbonloom.model.tables import Field, Table
 from carbonloom.session import is_single_process
 from carbonloom.sources.inputs import LazyTables
-from carbonloom.sources.scratch import materialised
+from carbonloom.sources.scratch import Scratch, materialised
 
 URL_SETTING = "spark.carbonloom.jdbc.url"
 
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
 _UNLIMITED_TEXT_LENGTH = 500
+_LOAD_ATTEMPTS = 3
 _THROWAWAY_DERBY = {
     "derby.stream.error.file": os.devnull,
     "derby.system.durability": "test",
@@ -76,49 +78,68 @@ class Database:
     def replace_tables(self, schema: Sequence[Table], frames: Mapping[str, DataFrame]) -> dict:
         """Replace the rows of these tables, creating those that are new. Returns their row counts.
 
-        Executors fill landing tables in parallel. One transaction then moves the rows over, parents
-        first, so a broken constraint leaves the old rows in place. A task that is run again after
-        it has committed lands its rows twice, which is why the move takes distinct rows.
+        Executors fill new tables in parallel. One transaction then swaps them in and adds the keys,
+        parents first, so no row is copied again and a broken constraint leaves the old tables in
+        place. That needs a database whose schema changes are transactional, and grants on the old
+        tables are not carried over. Rows that are equal in every column are loaded once.
         """
         landings: dict[str, str] = {}
 
-        def land(table: Table) -> None:
-            self._append(frames[table.name].select(*table.columns), landings[table.name])
+        def land(table: Table) -> int:
+            with Scratch(self.spark) as scratch:
+                rows = scratch.table(frames[table.name].select(*table.columns).distinct())
+                return self._fill(landings[table.name], rows)
 
         try:
             for table in schema:
                 landing = f"landing_{uuid4().hex[:16]}"
                 self._execute([create_statement(table, landing)])
                 landings[table.name] = landing
-            run_concurrently(self.spark, land, schema)
-            return self._move_rows(schema, landings)
-        finally:
+            counts = run_concurrently(self.spark, land, schema)
+            self._swap_in(schema, landings)
+        except BaseException:
             self._execute([f"DROP TABLE {landing}" for landing in landings.values()])
+            raise
+        return dict(zip(landings, counts))
 
-    def read_query(self, query: str, split_column: str | None) -> DataFrame:
-        """The result of a query in the database's own SQL, with lower-case column names.
+    def read_query(self, query: str, split_column: str | None = None) -> DataFrame:
+        """The result of a query in the database's own SQL, which only reads.
 
-        It is fetched in parallel by ranges of the integer column `split_column`, if it has one.
+        It is fetched in parallel by ranges of an integer column: `split_column`, or else `ano`, or
+        else the first. So the query must give the same rows each time it runs. A result without
+        such a column comes through one connection. Names in upper case are put in lower case.
         """
-        rows = self._reader(query).load(**self._ranges(query, split_column) if split_column else {})
-        return rows.toDF(*map(str.lower, rows.columns))
+        query = query.strip().removesuffix(";") + "\n"
+        rows = self._reader(query).load()
+        integral = (each.name for each in rows.schema if isinstance(each.dataType, IntegralType))
+        integers = {name.lower(): name for name in integral}
+        if split_column and split_column.lower() not in integers:
+            raise ValueError(f"The query has no integer column {split_column}")
+        if integers and self.connections > 1:
+            column = integers.get((split_column or "ano").lower(), next(iter(integers.values())))
+            rows = self._reader(query).load(**self._ranges(query, column))
+        return rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
 
     def tables(self, schema: Sequence[Table]) -> LazyTables:
         """The database's tables by name. Each is fetched at most once, however often it is used."""
 
         def fetch(table: Table) -> DataFrame:
             query = f"SELECT {', '.join(table.columns)} FROM {table.name}"
-            return materialised(self.read_query(query, "ano" if "ano" in table.key else None))
+            return materialised(self.read_query(query))
 
         return LazyTables({table.name: partial(fetch, table) for table in schema})
 
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _ranges(self, query: str, column: str) -> dict:
-        extremes = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM ({query}) q"
+        name = self._dialect().quoteIdentifier(column)
+        extremes = f"SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM ({query}) q"
         [(lowest, highest)] = self._reader(extremes).load().collect()
         return {
             "partitionColumn": column,
             "lowerBound": lowest or 0,
-            "upperBound": (highest or 0) + 1,
+            "upperBound": min((highest or 0) + 1, 2**63 - 1),
             "numPartitions": self.connections,
         }
 
@@ -132,25 +153,33 @@ class Database:
             url=self.url, dbtable=table_name, batchsize=10_000, **self.properties
         )
 
-    def _move_rows(self, schema: Sequence[Table], landings: Mapping[str, str]) -> dict[str, int]:
+    def _fill(self, table_name: str, rows: DataFrame) -> int:
+        """Load an empty table of this run's own, and return the number of its rows.
+
+        Each task commits all its rows or none. But one that is lost just after its commit runs
+        again, which the count reveals, and then the table is loaded afresh.
+        """
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._append(rows, table_name)
+            [[found]] = self._reader(f"SELECT COUNT(*) AS n FROM {table_name}").load().collect()
+            if found == expected:
+                return expected
+            self._execute([f"TRUNCATE TABLE {table_name}"])
+        raise RuntimeError(f"Loaded {found} rows and not {expected}, in {_LOAD_ATTEMPTS} attempts")
+
+    def _swap_in(self, schema: Sequence[Table], landings: Mapping[str, str]) -> None:
+        is_derby = self.url.startswith("jdbc:derby:")
+        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
         with self._transaction() as statement:
             present = _table_names(statement.getConnection())
             for table in reversed(schema):
                 if table.name in present:
-                    statement.executeLargeUpdate(f"DELETE FROM {table.name}")
-                else:
-                    statement.execute(create_statement(table, table.name))
-            counts = {}
+                    statement.execute(f"DROP TABLE {table.name}")
             for table in schema:
-                columns = ", ".join(table.columns)
-                counts[table.name] = statement.executeLargeUpdate(
-                    f"INSERT INTO {table.name} ({columns}) "
-                    f"SELECT DISTINCT {columns} FROM {landings[table.name]}"
-                )
-                if table.name not in present:
-                    for text in key_statements(table):
-                        statement.execute(text)
-        return counts
+                statement.execute(rename.format(landings[table.name], table.name))
+                for text in key_statements(table):
+                    statement.execute(text)
 
     def _execute(self, statements: Sequence[str]) -> None:
         with self._transaction() as statement:

@@ -12,11 +12,11 @@ from carbonloom.concurrency import count_rows
 from carbonloom.model.tables import COUNTRIES, FACTS, REGIONS, WAREHOUSE, Table
 from carbonloom.operators.frames import stack
 from carbonloom.operators.joins import join_lookup
-from carbonloom.sources.scratch import materialised
+from carbonloom.sources.scratch import Scratch
 from carbonloom.sources.store import Snapshot, Store
 from carbonloom.warehouse.lines import ORIGIN, origin_file, origin_line
 from carbonloom.warehouse.screening import ScreenedTables
-from carbonloom.warehouse.validation import TableCheck, check_tables
+from carbonloom.warehouse.validation import JudgedTables, TableCheck, check_tables
 
 QUARANTINE = "quarantine"
 ORPHAN, REPEAT = "orphan", "repeat"
@@ -40,25 +40,27 @@ def _parents_first(schema: Sequence[Table]) -> Iterator[list[Table]]:
         yield ready
 
 
-def load_tables(
-    store: Store, schema: Sequence[Table], frames: Mapping[str, DataFrame]
-) -> LoadOutcome:
-    """Check ready-made tables, and replace the stored ones as one unit if no row is invalid."""
-    outcome = LoadOutcome(check_tables(schema, frames))
+def load_tables(store: Store, offered: JudgedTables) -> LoadOutcome:
+    """Replace the stored tables by ready-made ones, as one unit and only if no row is invalid."""
+    outcome = LoadOutcome(offered.checks)
     if outcome.accepted:
         with store.update() as draft:
-            for tables in _parents_first(schema):
-                draft.write_all({t.name: frames[t.name].select(*t.columns) for t in tables})
+            for tables in _parents_first(offered.schema):
+                draft.write_all({t.name: _by_year(offered.valid[t.name]) for t in tables})
     return outcome
 
 
+def _by_year(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("ano") if "ano" in rows.columns else rows
+
+
 def load_strictly(store: Store, built: ScreenedTables) -> LoadOutcome:
     """The same for the tables of a release. A fault counts only in the table where it lies."""
     certain = count_rows(store.spark, built.certain)
     outcome = LoadOutcome(
         [
             TableCheck(name, rows + certain.get(name, 0), invalid_rows)
-            for name, rows, invalid_rows in check_tables(WAREHOUSE, built.doubtful, cascade=False)
+            for name, rows, invalid_rows in check_tables(WAREHOUSE, built.doubtful)
         ]
     )
     if outcome.accepted:
@@ -73,10 +75,10 @@ def _mark_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return linked.withColumn("reason", reason).drop("has_parent")
 
 
-def _mark_repeats(facts: Mapping[str, DataFrame]) -> DataFrame:
+def _mark_repeats(facts: Mapping[str, DataFrame], scratch: Scratch) -> DataFrame:
     """The rows of all fact tables, with `reason` set to repeat in all but the earliest of a key."""
     # Only one column of a key is text, so joining them with a separator is unambiguous.
-    rows = materialised(
+    rows = scratch.table(
         stack(
             facts[table.name].selectExpr(
                 "*",
@@ -108,7 +110,9 @@ def _quarantine_records(table: Table, judged: DataFrame) -> DataFrame:
     )
 
 
-def load_with_quarantine(store: Store, built: ScreenedTables, **notes: object) -> Snapshot:
+def load_with_quarantine(
+    store: Store, built: ScreenedTables, scratch: Scratch, **notes: object
+) -> Snapshot:
     """Publish the loadable rows of a release's tables, and the others as `quarantine`.
 
     Parents are judged first: a row is an orphan if its parent is not loaded. Of the remaining rows
@@ -117,9 +121,8 @@ def load_with_quarantine(store: Store, built: ScreenedTables, **notes: object) -
     """
     unjudged = built.doubtful[COUNTRIES.name].selectExpr("*", "NULL AS reason", f"NULL AS {ORIGIN}")
     countries = _mark_orphans(unjudged, built.doubtful[REGIONS.name], "regiao_code")
-    facts = materialised(
-        _mark_orphans(_mark_repeats(built.doubtful), countries.where("reason IS NULL"), "iso_code")
-    )
+    facts = _mark_repeats(built.doubtful, scratch)
+    facts = scratch.table(_mark_orphans(facts, countries.where("reason IS NULL"), "iso_code"))
     judged = {
         COUNTRIES: countries,
         **{table: facts.where(F.col("table_name") == table.name) for table in FACTS},

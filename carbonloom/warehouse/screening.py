@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonloom.concurrency import run_concurrently
 from carbonloom.functions.measures import filled
 from carbonloom.model.tables import CODE_LISTS, COUNTRIES, REGIONS, Table
 from carbonloom.operators.frames import nan_to_null
 from carbonloom.operators.joins import join_lookup
 from carbonloom.sources.inputs import RawRelease, code_list
-from carbonloom.sources.scratch import materialised
+from carbonloom.sources.scratch import Scratch
 from carbonloom.warehouse import dimensions
 from carbonloom.warehouse.facts import fact_tables
 from carbonloom.warehouse.lines import both_files, is_from_energy_file
@@ -35,10 +36,14 @@ class ScreenedTables:
     doubtful: dict[str, DataFrame]
 
     def with_certain(self, table: Table, checked: DataFrame) -> DataFrame:
-        """A table as it is stored: its certain rows and the `checked` doubtful ones."""
+        """A table as it is stored: its certain rows and the `checked` doubtful ones.
+
+        The files of a fact table are sorted by year, so that a report on one year skips the others.
+        """
         rows = checked.select(*table.columns)
         if table.name in self.certain:
             rows = self.certain[table.name].select(*table.columns).union(rows)
+            rows = rows.sortWithinPartitions("ano")
         return rows
 
 
@@ -63,18 +68,26 @@ def _with_certainty(raw: DataFrame, register: DataFrame) -> DataFrame:
     return lines.withColumn("is_certain", F.expr(is_certain)).drop("has_region", "contested")
 
 
-def screen_release(release: RawRelease, with_temperature: bool = False) -> ScreenedTables:
-    """The tables of a release, not yet checked or stored. The option is that of `fact_tables`."""
+def screen_release(
+    release: RawRelease, scratch: Scratch, with_temperature: bool = False
+) -> ScreenedTables:
+    """The tables of a release, not yet checked or stored. The option is that of `fact_tables`.
+
+    Each wide file is joined to the countries once, and all its fact tables read that result.
+    """
     co2, energy, lookup = release
     spark = co2.sparkSession
-    regions = dimensions.regions(lookup)
-    register = materialised(
+    regions = scratch.table(dimensions.regions(lookup))
+    register = scratch.table(
         dimensions.countries(co2, energy, lookup)
         .join(_contested_years(co2, energy), "iso_code", "left")
         .join(regions.selectExpr("regiao_code", "true AS has_region"), "regiao_code", "left")
     )
 
-    files = [_with_certainty(raw, register) for raw in (co2, energy)]
+    def screened(raw: DataFrame) -> DataFrame:
+        return scratch.table(_with_certainty(raw, register), "is_certain")
+
+    files = run_concurrently(spark, screened, (co2, energy))
     certain = [lines.where("is_certain") for lines in files]
     doubtful = [lines.where("NOT is_certain") for lines in files]
     return ScreenedTables(

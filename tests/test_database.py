@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from carbonloom.model.tables import STAGED_COUNTRIES, STAGED_REGIONS
-from carbonloom.plans.exchange import EXTRACT, LOAD_REPORT, exchange
+from carbonloom.plans.exchange import EXTRACT, LOAD_REPORT, exchange, extract
 from carbonloom.session import temporary_settings
 from carbonloom.sources import jdbc
 from carbonloom.sources.inputs import read_staged
@@ -52,6 +52,30 @@ def test_an_own_query_is_extracted_and_held_back_rows_are_counted(spark, databas
     assert_rows(saved[LOAD_REPORT].where("held_back_rows > 0"), [("stg_indicadores", 2, 1)])
 
 
+def test_a_task_that_commits_twice_doubles_no_row(spark, database, monkeypatch):
+    append, repeats = jdbc.Database._append, [2, 1]
+
+    def append_repeatedly(*arguments):
+        for _ in range(repeats.pop(0)):
+            append(*arguments)
+
+    monkeypatch.setattr(jdbc.Database, "_append", append_repeatedly)
+    regions = {"stg_regiao": frame(spark, "stg_regiao", [("R1", "North")])}
+    database.replace_tables([STAGED_REGIONS], regions)
+    assert_rows(database.read_query("SELECT * FROM stg_regiao"), [("R1", "North")])
+
+
+def test_an_extract_needs_no_number_column_and_changes_nothing(spark, database, store):
+    regions = {"stg_regiao": frame(spark, "stg_regiao", [("R1", " North ")])}
+    database.replace_tables([STAGED_REGIONS], regions)
+    texts = {"wrong": "DELETE FROM stg_regiao", "names": 'SELECT nome AS "Name" FROM stg_regiao;'}
+
+    outcome = extract(database, store, texts)
+    assert_rows(outcome.select("report", "status"), [("wrong", "failed"), ("names", "ok")])
+    assert store.latest()["names"].first().asDict() == {"Name": " North "}
+    assert database.read_query("SELECT * FROM stg_regiao").count() == 1
+
+
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(jdbc, "is_single_process", lambda _: False)
     with pytest.raises(RuntimeError, match=jdbc.URL_SETTING), jdbc.open_database(spark):

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from carbonloom.catalog import named_queries
+from carbonloom.model.tables import FACTS
 from carbonloom.operators.joins import join_lookup
 from carbonloom.session import temporary_settings
+from carbonloom.sources.inputs import read_table
+from carbonloom.streaming.batches import within_periods
 
 QUERIES = named_queries()
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -112,3 +118,62 @@ def test_a_hot_key_is_split_next_to_an_aggregate_by_the_same_key(spark, aggregat
     with temporary_settings(spark, {**NOTHING_IS_SMALL, **tiny_partitions}):
         assert "skew=true" in final_plan(join_lookup)
         assert "skew=true" not in final_plan(type(rows).join)
+
+
+@contextmanager
+def recorded_plans(spark):
+    """The physical plans of all the actions of a block, which are filled in when it ends."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList()
+
+    spark.range(1).count()
+    last, plans = executions().last().executionId(), []
+    with temporary_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": "false"}):
+        yield plans
+    newest_first = executions().reverseIterator()
+    while (execution := newest_first.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription())
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("warehouse_refresh", {"raw_co2": 3, "raw_energy": 3, "raw_regions": 2}),
+        ("raw_to_reports", {"raw_co2": 3, "raw_energy": 3, "raw_regions": 2}),
+        ("warehouse_load_atomic", {"stg_emissao_poluentes": 1}),
+        ("build_documents", {"stg_emissao_poluentes": 1}),
+        ("export_wide_emissions", {"stg_emissao_poluentes": 1}),
+    ],
+)
+def test_jobs_of_many_steps_read_their_inputs_sparingly(spark, tiny_dir, name, scans):
+    with recorded_plans(spark) as plans:
+        QUERIES[name](spark, tiny_dir).collect()
+    # A scan without columns only counts rows, from the files' footers.
+    scan_with_columns = r"(\w+)\.parquet\]\n(?:PushedFilters.*\n)?ReadSchema: struct<\w"
+    scanned = re.findall(scan_with_columns, "".join(plans))
+    assert {table: scanned.count(table) for table in scans} == scans
+
+
+def test_only_the_rows_of_undecided_keys_are_shuffled_a_second_time(spark, plan):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        text = plan("check_primary_keys")
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", text)) == 3 and "SortMerge" not in text
+
+
+def test_fact_files_are_sorted_by_year_so_that_a_report_skips_the_others(spark, tiny_dir, store):
+    QUERIES["warehouse_refresh_quarantine"](spark, tiny_dir, store.root)
+    warehouse = store.latest()
+    for table in FACTS:
+        for file in Path(*warehouse.locations(table.name)).glob("*.parquet"):
+            years = pq.read_table(file, columns=["ano"])["ano"].to_pylist()
+            assert years == sorted(years)
+    assert "EqualTo(ano,2020)" in plan_of(QUERIES["country_ranking"](spark, store.root))
+
+
+def test_a_batch_reads_only_the_stored_facts_of_its_own_years(spark, tiny_dir):
+    stored = read_table(spark, tiny_dir, "stg_emissao_poluentes")
+    batch = spark.range(3).selectExpr("2020 AS ano")
+    assert "EqualTo(ano,2020)" in plan_of(within_periods(stored, batch, "ano"))

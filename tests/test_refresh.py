@@ -6,10 +6,12 @@ import pytest
 
 from carbonloom.documents.lists import COLLECTION
 from carbonloom.model.tables import STAGING, WAREHOUSE
-from carbonloom.plans import migration, rebuild, refresh
+from carbonloom.plans import migration, queries, rebuild, refresh
 from carbonloom.sources.inputs import read_release, read_staged
+from carbonloom.sources.scratch import Scratch
+from carbonloom.sources.store import Store
 from carbonloom.warehouse.loading import QUARANTINE
-from carbonloom.warehouse.validation import check_tables
+from carbonloom.warehouse.validation import check_tables, judge_tables
 from tests.support import assert_rows, rows, write_inputs
 
 
@@ -95,10 +97,15 @@ def test_one_bad_staged_row_refuses_the_whole_load(spark, store, tmp_path):
     good = write_inputs(tmp_path / "good", **parents, stg_indicadores=[("BRA", 2020, None, 2**40)])
     bad = write_inputs(tmp_path / "bad", **parents, stg_indicadores=[("USA", 2020, 1.0, 1)])
 
-    refused = refresh.load_tables(STAGING, read_staged(spark, bad), store)
+    def load(folder):
+        with Scratch(spark) as scratch:
+            judged = judge_tables(STAGING, read_staged(spark, folder), scratch)
+            return refresh.load_tables(judged, store)
+
+    refused = load(bad)
     assert {(row.accepted, row.stored_rows) for row in refused.collect()} == {(False, 0)}
-    refresh.load_tables(STAGING, read_staged(spark, good), store)
-    refresh.load_tables(STAGING, read_staged(spark, bad), store)
+    load(good)
+    load(bad)
     assert_rows(store.latest()["stg_indicadores"], [("BRA", 2020, None, 2**40)])
 
 
@@ -136,3 +143,35 @@ def test_a_rebuild_publishes_no_report_if_the_models_disagree(
     with pytest.raises(rebuild.ModelMismatchError, match="ano=2010"):
         rebuild.rebuild(spark, clean_dir, str(tmp_path), "monday")
     assert not (tmp_path / "report" / "_versions").exists()
+
+
+def test_the_rebuild_query_continues_a_failed_run(spark, clean_dir, tmp_path, monkeypatch):
+    def fail(draft, tables):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(rebuild, "write_collections", fail)
+        queries.full_rebuild_resume(spark, clean_dir, str(tmp_path))
+
+    assert queries.full_rebuild_resume(spark, clean_dir, str(tmp_path)).count() == 2
+    assert Store(spark, tmp_path / "warehouse").latest().version == 1
+    assert rebuild.unfinished_run(spark, str(tmp_path)) is None
+
+
+def test_catalog_names_follow_accepted_releases_only(spark, store, clean_dir, dirty_dir):
+    def emitted_in_2020():
+        return rows(reader.sql("SELECT emissao FROM climate.emissao_poluentes WHERE ano = 2020"))
+
+    reader = spark.newSession()
+    spark.sql("CREATE NAMESPACE climate")
+    spark.sql("CREATE VIEW climate.unrelated AS SELECT 1 AS n")
+    for folder in (clean_dir, dirty_dir):
+        refresh.refresh_strictly(read_release(spark, folder), store, namespace="climate")
+        assert emitted_in_2020() == [(4.0,)]
+    for table in WAREHOUSE:
+        columns = [(field.name, field.type) for field in table.fields]
+        assert reader.table(f"climate.{table.name}").dtypes == columns
+
+    refresh.refresh_with_quarantine(read_release(spark, dirty_dir), store, namespace="climate")
+    assert emitted_in_2020() == [(3.0,)]
+    assert rows(reader.table("climate.unrelated")) == [(1,)]

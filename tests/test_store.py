@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from carbonloom.reports.export import export_files, sql_reports
 from carbonloom.sources import scratch
 from carbonloom.sources.incremental import IncrementalTable, folders_to_compact
 from carbonloom.sources.store import Store
@@ -101,3 +102,24 @@ def test_a_store_can_be_named_by_uri(spark, tmp_path):
     with store.update() as draft:
         draft.write_partitions("a", spark.range(3).selectExpr("id", "id % 2 AS part"), "part")
     assert_rows(store.latest()["a"], [(0, 0), (1, 1), (2, 0)])
+
+
+def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
+    with scratch.Scratch(spark) as space:
+        passing, kept = space.table(spark.range(1)), space.keep(space.table(spark.range(2)))
+        folder = Path(passing.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists()
+    assert not folder.exists() and kept.count() == 2
+
+
+def test_report_files_keep_their_paths_and_a_failure_keeps_the_earlier_file(spark, tmp_path):
+    def reports(**texts):
+        return sql_reports(spark, {f"{name}.csv": text for name, text in texts.items()}, {})
+
+    (tmp_path / "notes.txt").write_text("mine")
+    assert not export_files(spark, reports(a="SELECT 1 AS n", b="SELECT 2 AS n"), str(tmp_path))
+    again = reports(a="SELECT 3 AS n WHERE false", b="SELECT 1 / (id - id) AS n FROM range(2)")
+    assert list(export_files(spark, again, str(tmp_path))) == ["b.csv"]
+
+    files = {file.name: file.read_text() for file in tmp_path.iterdir()}
+    assert files == {"a.csv": '"n"\n', "b.csv": '"n"\n"2"\n', "notes.txt": "mine"}
