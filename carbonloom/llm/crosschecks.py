@@ -1,4 +1,4 @@
-"""The DuckDB statements that restate the queries, or the part of them that SQL can, for the tests."""
+"""DuckDB statements that restate the queries, or as much of them as SQL can, for the tests."""
 
 from __future__ import annotations
 

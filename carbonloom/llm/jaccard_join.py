@@ -42,7 +42,7 @@ def _key() -> Column:
 
 
 def _with_nodes(sketches: DataFrame) -> DataFrame:
-    """Each `row` with the `node` of its set, which is the set's first row, and the set's `copies`."""
+    """Each `row` with the `node` of its set, which is the set's first row, and its `copies`."""
     rows = sketches.drop("sketch")
     sets = (
         rows.where("n_shingles > 0")

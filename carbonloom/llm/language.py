@@ -1,8 +1,8 @@
 """Identify languages with unigram models of word pieces, summed over all segmentations.
 
 Every language has a probability for each piece of one fixed, public vocabulary. A text's likelihood
-is the sum over all ways to spell it from those pieces, which the forward algorithm gives, so it does
-not hang on one tokenizer's choice of pieces. The probabilities are learned by expectation
+is the sum over all ways to spell it from those pieces, which the forward algorithm gives, so it
+does not hang on one tokenizer's choice of pieces. The probabilities are learned by expectation
 maximisation, as in Kudo, "Subword regularization" (2018), but the vocabulary is never changed.
 
 Pieces do not reach across white space, so a text's likelihood is the product of that of its units:

@@ -75,7 +75,7 @@ class Lattice:
         self._last_nodes = words.offsets[1:] + np.arange(len(words))
 
     def _sums(self, weights: np.ndarray, rows: np.ndarray, backward: bool = False) -> np.ndarray:
-        """The summed weight of all paths from a word's start to each node, or from there to its end.
+        """The weight of all paths from a word's start to each node, or from there to its end.
 
         Edge `e` has the weight `weights[rows[e]]`, which is a number or a vector.
         """
@@ -88,7 +88,7 @@ class Lattice:
         return sums
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """Each word's log probability over all its spellings, under each column of piece weights."""
+        """Each word's log probability over all its spellings, under each column of weights."""
         return np.log(self._sums(probabilities, self.pieces)[self._last_nodes])
 
     def edge_posteriors(self, probabilities: np.ndarray, rows: np.ndarray) -> np.ndarray:

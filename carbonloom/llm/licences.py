@@ -46,8 +46,9 @@ def _constant(value: object, sql_type: str) -> Column:
 def word_rarities(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> dict[str, float]:
     """The smoothed IDF, over all documents, of every word of the notices."""
     vocabulary = sorted({word for notice in notices for word in notice.words})
+    known = _constant(vocabulary, "array<string>")
     # The empty word stands in every document, and so counts them.
-    present = F.array_append(F.array_intersect(_words(), _constant(vocabulary, "array<string>")), "")
+    present = F.array_append(F.array_intersect(_words(), known), "")
     counts = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
     total = counts.get("", 0)
     return {word: math.log(1 + (total + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
@@ -90,13 +91,13 @@ def _anchor_places(layers: Sequence[Postings]) -> Column:
 
 
 def _alignments(postings: Postings) -> Column:
-    """Each `notice` that a word of the document is posted for, and the `start` that this implies."""
+    """Each `notice` that a word of the document is posted for, and the implied `start`."""
     index = _constant(postings, _POSTINGS)
 
     def implied_by(place: Column) -> Column:
         return F.transform(
             F.try_element_at(index, F.get("words", place)),
-            lambda at: F.struct(at["notice"].alias("notice"), (place - at["offset"]).alias("start")),
+            lambda at: at.withField("start", place - at["offset"]).dropFields("offset"),
         )
 
     return F.flatten(F.array_compact(F.transform("anchors", implied_by)))

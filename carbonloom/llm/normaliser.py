@@ -127,7 +127,9 @@ def _without_final_spaces(aligned: AlignedTexts) -> AlignedTexts:
     return replace(aligned, source_ends=source_ends).without(ranges(ends, offsets[1:] - ends))
 
 
-def _with_first_space(aligned: AlignedTexts, chosen: np.ndarray, origins: np.ndarray) -> AlignedTexts:
+def _with_first_space(
+    aligned: AlignedTexts, chosen: np.ndarray, origins: np.ndarray
+) -> AlignedTexts:
     texts = aligned.texts
     places = texts.offsets[:-1][chosen]
     texts = Texts(np.insert(texts.data, places, SPACE), texts.offsets + offsets_of(chosen))

@@ -1,7 +1,7 @@
 """Pack documents into training sequences by best fit, in bulk-synchronous rounds.
 
-Only documents longer than a sequence are cut, as in Ding et al., "Fewer truncations improve language
-modeling" (2024). Pieces of over half a sequence each open one. Then every round does this:
+Only documents longer than a sequence are cut, as in Ding et al., "Fewer truncations improve
+language modeling" (2024). Pieces of over half a sequence each open one. Then every round does this:
 
 1. Open as many empty sequences as the waiting pieces are certain to need.
 2. Range-sort the waiting pieces and the gaps of the open sequences together, from large to small.
@@ -36,7 +36,8 @@ _SLOTS_PER_PIECE = 4
 def cut_pieces(tokenised: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """A row for each `piece` of each document's `ids`, with its `start`, `length` and own `ids`.
 
-    All pieces of a document but the first have exactly `capacity` ids. Null or no ids give no piece.
+    All pieces of a document but the first have exactly `capacity` ids. Null or no ids give no
+    piece.
     """
     kept = map(quoted, other_columns(tokenised, None, ["piece", "start", "length", "ids"]))
     documents = tokenised.select(
@@ -94,7 +95,7 @@ class _Census:
 
 
 def _entries(state: DataFrame, census: _Census, n_opened: int) -> DataFrame:
-    """The rows to sweep. A gap that would hold several of the longest pieces takes part as often."""
+    """The rows to sweep. A gap that holds several of the longest pieces takes part as often."""
     shortest, longest = census.lengths[0], census.lengths[-1]
     n_roomy = int(census.gaps[longest:].sum()) + n_opened
     most = _SLOTS_PER_PIECE * -(-int(census.pieces.sum()) // n_roomy)
@@ -104,7 +105,7 @@ def _entries(state: DataFrame, census: _Census, n_opened: int) -> DataFrame:
 
 
 def _ranked(entries: DataFrame) -> DataFrame:
-    """The entries in ranges, with a `rank` that rises throughout and has no holes within a range."""
+    """The entries in ranges, with a `rank` that rises throughout and is consecutive in each range."""
     order = (F.desc("size"), "is_piece", "id")
     return (
         entries.repartitionByRange(*order)
@@ -132,7 +133,7 @@ def _with_heights(ranked: DataFrame) -> DataFrame:
 
 
 def _swept(ranked: DataFrame) -> DataFrame:
-    """The pieces that still wait, and the gaps with what is left of them and the ids they `took`."""
+    """The pieces that still wait, and what is left of each gap with the ids that it `took`."""
     level = Window.partitionBy("height").orderBy("rank")
     taken = F.lead(F.when(F.col("is_piece"), F.struct("id", "size"))).over(level)
     return (
@@ -180,8 +181,8 @@ def pack_best_fit(
     soon as that can add no more than the share `tolerance` to the number of sequences.
     """
     kept = map(quoted, other_columns(pieces, None, ["sequence_id", "offset"]))
-    numbered = pieces.select(F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("id"))
-    numbered = materialised(numbered)
+    wrapped = pieces.select(F.struct(*kept).alias("row"))
+    numbered = materialised(wrapped.withColumn("id", F.monotonically_increasing_id()))
     items = numbered.select("id", "row.length").where(F.col("length").between(1, capacity))
     with Scratch(pieces.sparkSession) as scratch:
         so_far = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "id")

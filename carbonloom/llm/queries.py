@@ -71,7 +71,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of each document's SentencePiece ids, of their source spans and of the decoded text."""
+    """Digests of each document's SentencePiece ids, their source spans and the decoded text."""
     docs = read_table(spark, data_dir, "documents")
     return encode_pieces(docs, keep=["doc_id"], round_trip=True).selectExpr(
         "doc_id",

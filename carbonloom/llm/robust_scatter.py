@@ -2,9 +2,9 @@
 
 The MCD of a group is the mean and covariance of the share of its vectors whose covariance has the
 smallest determinant, so the other vectors cannot move it however far out they lie. It is found by
-the concentration steps of Rousseeuw and Van Driessen (1999): take the vectors nearest to the present
-estimate, and estimate again from them. The steps start from the coordinate-wise median, and the
-covariance is regularised, after Boudt et al. (2020), so that constant coordinates do no harm.
+the concentration steps of Rousseeuw and Van Driessen (1999): take the vectors nearest to the
+present estimate, and estimate again from them. The steps start from the coordinate-wise median, and
+the covariance is regularised, after Boudt et al. (2020), so that constant coordinates do no harm.
 
 A step is one aggregate. Vectors are summed in thin shells of equal distance, and only the few
 hundred shells of a group meet in one task, so a group may hold any share of the rows.

@@ -1,8 +1,9 @@
-"""SentencePiece encoding that tells, for every piece, which bytes of the original text it stands for.
+"""SentencePiece encoding that tells which bytes of the original text each piece stands for.
 
 Texts are normalised here, so that the source of every normalised byte is known. The library then
-only segments the normalised text, and the pieces' boundaries are projected back through that record.
-Labels, masks and findings on the raw text can thus be carried over to tokens, and the other way.
+only segments the normalised text, and the pieces' boundaries are projected back through that
+record. Labels, masks and findings on the raw text can thus be carried over to tokens, and the other
+way.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ class _Segmenter:
         # Other models see whole texts, since they weigh whole paths or join unknown characters.
         by_merges = model.trainer_spec.model_type == TrainerSpec.BPE
         self._separable = np.full(1 << 16, by_merges and model.trainer_spec.byte_fallback)
-        self._separable[[a << 8 | b for piece in spellings for a, b in zip(piece, piece[1:])]] = False
+        neighbours = [a << 8 | b for piece in spellings for a, b in zip(piece, piece[1:])]
+        self._separable[neighbours] = False
 
     def segment(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts in a row, their lengths in bytes, and the texts' offsets."""
@@ -148,10 +150,10 @@ def encode_pieces(
     """Add the `ids` of each whole text, and the byte `starts` and `ends` of its pieces.
 
     The ids are those of the library, with the model's begin and end ids, as little-endian unsigned
-    32-bit integers. The spans follow each other without gaps in the text's UTF-8 form. Where several
-    pieces stand for one source character, the last gets its span and the others an empty one, as do
-    the begin and end ids. A null text counts as empty, and invalid UTF-8 is repaired first.
-    `round_trip` also adds what `decode_pieces` would, without a second trip to Python.
+    32-bit integers. The spans follow each other without gaps in the text's UTF-8 form. Where
+    several pieces stand for one source character, the last gets its span and the others an empty
+    one, as do the begin and end ids. A null text counts as empty, and invalid UTF-8 is repaired
+    first. `round_trip` also adds what `decode_pieces` would, without a second trip to Python.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or PieceModel())
 

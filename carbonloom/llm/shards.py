@@ -166,7 +166,8 @@ def write_shards(
 
     The index, which is saved there too, has a row for each `slot`: the number of its `sequence` in
     the stream, its `shard` and `byte_offset`, its `n_tokens` and the `crc32` of its bytes. Ids take
-    two bytes if they fit, and else four. The manifest is written last and marks the folder complete.
+    two bytes if they fit, and else four. The manifest is written last and marks the folder
+    complete.
 
     The stream follows the input's partitions, and `doc_id` within each, so the same input and `key`
     give the same bytes. Every row is written, even a repeated one; a null text is only the end id.

@@ -17,7 +17,8 @@ WITH pages AS (
 )
 SELECT doc_id, source,
        if(count(line) > 0,
-          coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), ''), NULL) AS text,
+          coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), ''),
+          NULL) AS text,
        count(line) AS n_lines, count(*) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id, source

@@ -4,7 +4,8 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT doc_id, concat_ws(' ', unnest(words[:-3]), unnest(words[2:-2]), unnest(words[3:])) shingle
+    SELECT doc_id,
+           concat_ws(' ', unnest(words[:-3]), unnest(words[2:-2]), unnest(words[3:])) AS shingle
     FROM split WHERE len(words) > 2
     UNION
     SELECT doc_id, array_to_string(words, ' ') FROM split WHERE len(words) IN (1, 2)

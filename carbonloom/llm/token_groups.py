@@ -17,7 +17,7 @@ _SHINGLES_AT_ONCE = 1 << 14
 
 @dataclass(frozen=True)
 class TokenGroup:
-    """Each member is a distinct set, with its node number, its copies in the corpus and its size."""
+    """Each member is a distinct set, with its node number, its number of copies and its size."""
 
     nodes: np.ndarray
     copies: np.ndarray

@@ -96,7 +96,7 @@ class DocumentEncoder:
         return TokenMemo(self._library_ids)
 
     def _library_ids(self, parts: list[str]) -> list[list[int]]:
-        """A plain word needs no splitting, and goes straight to the merges in a third of the time."""
+        """A plain word needs no splitting, so it goes straight to the merges, which is faster."""
         tokenizer, merge, by_words = self._tokenizer, self._tokenizer.model.tokenize, self._by_words
 
         def ids(part: str) -> list[int]:
@@ -121,7 +121,7 @@ class DocumentEncoder:
 def tokenise(
     docs: DataFrame, encoder: DocumentEncoder | None = None, keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add the `ids` of each text, as little-endian unsigned 32-bit integers. Null counts as empty."""
+    """Add the `ids` of each text, as little-endian unsigned 32-bit integers. Null is empty."""
     shared = (encoder or DocumentEncoder.from_file()).broadcast(docs.sparkSession)
 
     def describe(texts: Texts) -> Columns:

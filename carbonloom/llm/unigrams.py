@@ -1,7 +1,8 @@
 """A smoothed unigram model of words: the yardstick that a stronger model has to beat.
 
-The vocabulary grows with the corpus, so it is never collected. Only the frequent words, whose number
-has a fixed bound, are sent to the tasks. The rare words of each text are looked up by a join.
+The vocabulary grows with the corpus, so it is never collected. Only the frequent words, whose
+number has a fixed bound, are sent to the tasks. The rare words of each text are looked up by a
+join.
 """
 
 from __future__ import annotations

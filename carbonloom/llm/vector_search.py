@@ -1,10 +1,10 @@
 """Nearest neighbours by inner product, as a block matrix join on 8-bit codes.
 
 Queries and candidates are dealt into blocks, and every query block meets every candidate block in
-a tile. The product of their int8 codes gives each inner product within a bound that follows from the
-quantisation errors. Only pairs whose upper bound reaches a query's k-th best lower bound survive and
-are recomputed from the original vectors, so the bounds lose no neighbour. Each tile leaves a sorted
-list per query, and the lists are merged by heaps, a bounded number at a time.
+a tile. The product of their int8 codes gives each inner product within a bound that follows from
+the quantisation errors. Only pairs whose upper bound reaches a query's k-th best lower bound
+survive and are recomputed from the original vectors, so the bounds lose no neighbour. Each tile
+leaves a sorted list per query, and the lists are merged by heaps, a bounded number at a time.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ _VALUES_AT_ONCE = 1 << 20
 # Sums of so many products of two codes are still exact in single precision.
 _EXACT_DIMENSIONS = 1024
 _ROUNDING_MARGIN = 1e-9
-_BLOCK = "block long, content struct<keys: binary, vectors: binary, codes: binary, measures: binary>"
+_BLOCK = "block long, content struct<keys binary, vectors binary, codes binary, measures binary>"
 _LISTS = "query long, query_id long, own double, part long, scores array<double>, ids array<long>"
 
 
@@ -43,7 +43,7 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class VectorBlock:
-    """Each vector is `scale * (code + residue)`; `norms` and `errors` are the lengths of the two."""
+    """Each vector is `scale * (code + residue)`; `norms` and `errors` are their lengths."""
 
     rows: np.ndarray
     ids: np.ndarray
@@ -92,7 +92,7 @@ class VectorBlock:
         return (products - slack) * candidates.scales, (products + slack) * candidates.scales
 
     def nearest(self, candidates: VectorBlock, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The exact scores and the ids of each vector's `k` best candidates, of which it needs k."""
+        """The exact scores and the ids of each vector's best `k` out of at least k candidates."""
         lower, upper = self.bounds(candidates)
         ours, theirs = np.nonzero(upper >= np.partition(lower, -k, axis=1)[:, -k, None])
         n_steps = 1 + len(ours) * self.vectors.shape[1] // _VALUES_AT_ONCE
@@ -208,8 +208,8 @@ def nearest_neighbours(
 
     own_place = "array_position(zip_with(scores, ids, (s, i) -> s = own AND i = query_id), true)"
     return (
-        lists.selectExpr("query_id", "arrays_zip(scores, ids) AS found", f"{own_place} AS own_place")
-        .selectExpr("query_id", "posexplode(filter(found, (x, at) -> at + 1 != own_place))")
+        lists.selectExpr("query_id", "arrays_zip(scores, ids) AS found", f"{own_place} AS own")
+        .selectExpr("query_id", "posexplode(filter(found, (x, at) -> at + 1 != own))")
         .where(F.col("pos") < k)
         .selectExpr("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")
     )

@@ -52,7 +52,8 @@ def test_the_index_finds_what_trying_every_place_finds(spark):
 
     texts = [" ".join(fragment() for _ in range(4)).title() for _ in range(150)]
     texts += [notice.wording for notice in NOTICES]
-    for text, matches in rows(scan_licences(corpus(spark, enumerate(texts))).select("text", "matches")):
+    scanned = scan_licences(corpus(spark, enumerate(texts)))
+    for text, matches in rows(scanned.select("text", "matches")):
         assert sorted((match.label, match.place) for match in matches) == brute_force(text)
 
 

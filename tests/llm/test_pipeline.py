@@ -21,7 +21,8 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_clean_documents(spark,
     records += [(n, text, "north", "site") for n, text in enumerate(junk, start=100)]
     other_script = prose(3).translate({letter: letter + 0x106F for letter in range(97, 123)})
     records += [(200, other_script, None, "site")]
-    records += [(300, clean[3], "north", None), (301, clean[6] + " Ed.", "north", "mirror"), records[4]]
+    records += [(300, clean[3], "north", None), (301, clean[6] + " Ed.", "north", "mirror")]
+    records += [records[4]]
 
     docs, removed = with_clashing_columns(corpus(spark, records)), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -28,7 +28,8 @@ def test_base_statistics_match_sql_and_verdicts_match_the_labels(spark, sample_d
     assert_matches_statement(verdicts, "base_statistics", documents=sample_table(folder))
     assert verdicts.where("base_failed AND kept").isEmpty()
 
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(rows(labelled.groupBy("quality").agg(F.expr("avg(int(kept))"))))
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
@@ -41,13 +42,11 @@ def test_chi_square_quantiles_are_those_of_the_tables():
 def test_a_third_of_outliers_moves_neither_centre_nor_scatter(spark):
     rng, covariance = np.random.default_rng(0), np.array([[4, 1.8], [1.8, 1]])
     centres = {"a": np.array([0, 0]), "b": np.array([100, -50])}
-    vectors = [
-        (name, *point.tolist())
-        for name, centre in centres.items()
-        for point in np.vstack(
-            [rng.multivariate_normal(centre, covariance, 4000), rng.normal(centre + (8, -6), 1, (2000, 2))]
-        )
-    ]
+    vectors = []
+    for name, centre in centres.items():
+        normal = rng.multivariate_normal(centre, covariance, 4000)
+        outliers = rng.normal(centre + (8, -6), 1, (2000, 2))
+        vectors += [(name, *point) for point in np.vstack([normal, outliers]).tolist()]
     estimator = MinimumCovarianceDeterminant({"x": 0.01, "y": 0.01})
     for name, centre, whitening in rows(
         estimator.fit(literal_table(spark, vectors, "group string, x double, y double"))

@@ -46,7 +46,8 @@ def test_recall_is_complete_over_many_tiles_with_a_crowd_of_near_copies(spark, m
 
     monkeypatch.setattr(vector_search, "_LISTS_PER_HEAP", 8)
     table = embeddings(spark, enumerate(vectors.tolist()))
-    assert_rows(nearest_neighbours(table.where("vec_id % 20 = 0"), table, block_values=500), expected)
+    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, block_values=500)
+    assert_rows(found, expected)
 
 
 def test_unusable_vectors_take_no_part_and_a_repeated_row_finds_its_twin(spark):
