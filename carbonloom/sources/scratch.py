@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from carbonloom.sources.filesystem import FileSystem, OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_result_owner: ContextVar[Scratch | None] = ContextVar("result_owner", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or in a single process without one a temporary folder."""
@@ -52,13 +56,15 @@ def materialised(rows: DataFrame) -> DataFrame:
 
     The files stay, for results that the caller reads later. Steps on the way belong in `Scratch`.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+    owner = _result_owner.get()
+    return owner.table(rows) if owner else _written(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 class Scratch:
     """The intermediate tables of one `with` block, which are removed when it ends."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._root = _shared_folder(spark)
         self._filesystem = FileSystem(spark, self._root)
         self._folders: list[OwnedFolder] = []
@@ -72,9 +78,22 @@ class Scratch:
         self._folder_of[table] = folder
         return table
 
+    def result_of(self, job: Callable[[], DataFrame]) -> DataFrame:
+        """A table of what `job` returns. The tables that the job left for its result then go."""
+        with Scratch(self._spark) as left_behind:
+            before = _result_owner.set(left_behind)
+            try:
+                return self.table(job())
+            finally:
+                _result_owner.reset(before)
+
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a table outlive the block, because the block's result reads it."""
-        self._folders.remove(self._folder_of.pop(table))
+        folder = self._folder_of.pop(table)
+        self._folders.remove(folder)
+        if owner := _result_owner.get():
+            owner._folders.append(folder)
+            owner._folder_of[table] = folder
         return table
 
     def release(self, *tables: DataFrame) -> None:

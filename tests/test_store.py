@@ -123,3 +123,17 @@ def test_report_files_keep_their_paths_and_a_failure_keeps_the_earlier_file(spar
 
     files = {file.name: file.read_text() for file in tmp_path.iterdir()}
     assert files == {"a.csv": '"n"\n', "b.csv": '"n"\n"2"\n', "notes.txt": "mine"}
+
+
+def test_saving_a_result_removes_the_tables_that_it_was_read_from(spark):
+    def job():
+        with scratch.Scratch(spark) as inner:
+            tables.append(inner.keep(inner.table(spark.range(1))))
+        tables.append(scratch.materialised(spark.range(2)))
+        return tables[0].union(tables[1])
+
+    tables = []
+    with scratch.Scratch(spark) as space:
+        assert space.result_of(job).count() == 3
+        files = [file.removeprefix("file://") for table in tables for file in table.inputFiles()]
+        assert files and not any(Path(file).exists() for file in files)
