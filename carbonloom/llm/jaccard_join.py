@@ -13,12 +13,15 @@ After Li, Yu and Koudas, "LES3: learning-based exact set similarity search" (VLD
    is the group opened and compared exactly.
 5. The links are reduced to stars inside each task, and then to connected components.
 
-Pairs of documents never become rows. A family of n different near copies costs (n / group size)²
-matrix products, which are spread over the cluster.
+Pairs of documents never become rows. Counting every link of a family of n different near copies
+takes (n / group size)² matrix products, spread over the cluster. Where only the classes are wanted,
+the groups of a crowded probe are compared with one of them, and then only the nodes that are still
+outside the probe's main class with all the others. That is as exact, and linear for a close family.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +31,14 @@ from carbonloom.llm.shingles import SHINGLES, SKETCH, Similarity
 from carbonloom.llm.tasks import annotate, map_batches
 from carbonloom.llm.token_groups import LINKS, STORED_GROUP, build_groups, open_groups
 from carbonloom.operators.components import connected_components
+from carbonloom.operators.frames import stack
 from carbonloom.operators.joins import broadcast_if_few, join_lookup
 from carbonloom.sources.scratch import Scratch, materialised
 
 NEAR_DUPLICATE = Similarity(width=5, min_percent=80)
 GROUP_MEMBERS = 256
 _GROUP_SHINGLES = 1 << 20
+_GROUPS_IN_A_CROWD = 8
 
 
 def _key() -> Column:
@@ -80,70 +85,122 @@ def _probing_nodes(entries: DataFrame, shared: DataFrame, nodes: DataFrame) -> D
     )
 
 
-def _with_groups(nodes: DataFrame, group_members: int) -> DataFrame:
-    """Deal the nodes of each theme into as many groups as their number and their sizes need."""
-    load = F.greatest(F.count("*") / group_members, F.sum("n_shingles") / _GROUP_SHINGLES)
-    themes = nodes.groupBy("theme").agg(F.ceil(load).alias("n_groups"))
-    group = F.xxhash64("theme", F.pmod(F.xxhash64("node"), "n_groups"))
-    return join_lookup(nodes, themes, "theme").withColumn("group", group).drop("theme", "n_groups")
-
-
-def _stored_groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    wanted = broadcast_if_few(nodes.select("key", "group", "node", "copies"))
-    texts = docs.select(_key(), "text").join(wanted, "key")
-    sets = annotate(texts, similarity.describe_shingles, SHINGLES, ["group", "node", "copies"])
-    members = F.collect_set(F.struct("node", "copies", "shingles")).alias("members")
-    return map_batches(sets.groupBy("group").agg(members), build_groups, STORED_GROUP)
-
-
-def _group_pairs(nodes: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
-    """Each group by itself, and the pairs of groups that share a probe and have sizes that fit."""
-    matrix = (
+def _matrix(nodes: DataFrame) -> DataFrame:
+    """The sparse matrix of probes by groups. A cell has the sizes of the sets with that probe."""
+    return (
         nodes.select(F.explode("probes").alias("probe"), "group", "n_shingles")
         .groupBy("probe", "group")
         .agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
     )
-    may_link = F.expr(
-        "a.probe = b.probe AND a.group < b.group AND"
-        f" 100 * least(a.largest, b.largest) >= {min_percent} * greatest(a.smallest, b.smallest)"
-    )
-    pairs = matrix.alias("a").join(matrix.alias("b"), may_link)
-    pairs = pairs.selectExpr("a.group AS left_group", "b.group AS right_group").distinct()
-    for side in ("left", "right"):
-        pairs = join_lookup(pairs, groups.toDF(f"{side}_group", side), f"{side}_group")
-    alone = groups.select(F.col("content").alias("left"))
-    return pairs.select("left", "right").unionByName(alone, allowMissingColumns=True)
 
 
-def _classified_rows(
-    docs: DataFrame, similarity: Similarity, group_members: int, scratch: Scratch
-) -> DataFrame:
-    """The `key` of every row, with `n_shingles`, `n_links` and a number for its `component`."""
-    sketches = annotate(docs.select(_key(), "text"), similarity.describe_sketches, SKETCH, ["key"])
-    sketches = scratch.table(sketches.withColumn("row", F.monotonically_increasing_id()))
-    rows = scratch.table(_with_nodes(sketches))
-
-    copies = broadcast_if_few(rows.where("row != node").select("row"))
-    entries = sketches.join(copies, "row", "left_anti")
-    entries = entries.selectExpr("row AS node", "explode(sketch) AS shingle")
-    shared = scratch.table(entries.groupBy("shingle").count().where("count > 1"))
-    probing = scratch.table(_probing_nodes(entries, shared, rows.where("row = node")))
-    nodes = scratch.table(_with_groups(probing, group_members))
-    scratch.release(sketches, shared, probing)
-
-    groups = scratch.table(_stored_groups(docs, nodes, similarity))
-    pairs = _group_pairs(nodes, groups, similarity.min_percent)
-    opened = map_batches(pairs, partial(open_groups, min_percent=similarity.min_percent), LINKS)
-    links = scratch.table(opened.groupBy("node", "leader").agg(F.sum("n_links").alias("n_links")))
-
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = connected_components(links.select("node", "leader")).join(degrees, "node")
-    return join_lookup(rows, linked, "node", "left").selectExpr(
-        "key",
-        "n_shingles",
-        "copies - 1 + coalesce(n_links, 0) AS n_links",
-        "coalesce(smallest, node) AS component",
+def _strays(nodes: DataFrame, components: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The nodes that have a crowded probe and are not yet in the component of most that have it."""
+    holders = nodes.select("node", F.explode("probes").alias("probe"))
+    holders = (
+        join_lookup(holders, crowded, "probe", "left_semi")
+        .join(components, "node", "left")
+        .selectExpr("node", "probe", "coalesce(smallest, node) AS component")
     )
+    main = holders.groupBy("probe", "component").count().groupBy("probe")
+    main = main.agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    outside = join_lookup(holders, main, "probe").where("component != main")
+    return nodes.join(outside, "node", "left_semi")
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """Some nodes in groups: the `matrix` of their probes, and each group's stored `contents`."""
+
+    matrix: DataFrame
+    contents: DataFrame
+
+
+@dataclass(frozen=True)
+class _Join:
+    """One run of the join. Its intermediate tables live as long as `scratch`."""
+
+    docs: DataFrame
+    similarity: Similarity
+    group_members: int
+    scratch: Scratch
+
+    def rows_and_nodes(self) -> tuple[DataFrame, DataFrame]:
+        """Every row with its `key` and `node`, and the nodes that may have links."""
+        texts, table = self.docs.select(_key(), "text"), self.scratch.table
+        sketches = annotate(texts, self.similarity.describe_sketches, SKETCH, ["key"])
+        sketches = table(sketches.withColumn("row", F.monotonically_increasing_id()))
+        rows = table(_with_nodes(sketches))
+
+        copies = broadcast_if_few(rows.where("row != node").select("row"))
+        entries = sketches.join(copies, "row", "left_anti")
+        entries = entries.selectExpr("row AS node", "explode(sketch) AS shingle")
+        shared = table(entries.groupBy("shingle").count().where("count > 1"))
+        nodes = table(_probing_nodes(entries, shared, rows.where("row = node")))
+        self.scratch.release(sketches, shared)
+        return rows, nodes
+
+    def all_links(self, nodes: DataFrame) -> DataFrame:
+        """`LINKS` that count every similar pair of nodes once."""
+        groups = self._grouped(nodes)
+        pairs = self._pairs(groups.matrix, groups.matrix, "a.group < b.group")
+        return self._opened(pairs, groups, groups)
+
+    def connected(self, nodes: DataFrame) -> DataFrame:
+        """Each linked `node` with the `smallest` of its component, from fewer comparisons."""
+        groups = self._grouped(nodes)
+        is_crowded = (F.count("*") > _GROUPS_IN_A_CROWD).alias("is_crowded")
+        probes = groups.matrix.groupBy("probe").agg(F.min("group").alias("hub"), is_crowded)
+        crowded = self.scratch.table(probes.where("is_crowded").select("probe", "hub"))
+
+        cells = join_lookup(groups.matrix, crowded, "probe", "left")
+        cells = cells.where("group = coalesce(hub, group)")
+        links = self._opened(self._pairs(cells, groups.matrix, "a.group < b.group"), groups, groups)
+        components = connected_components(links.select("node", "leader")).drop("size")
+        if crowded.isEmpty():
+            return components
+        strays = self.scratch.table(_strays(nodes, components, crowded))
+        if strays.isEmpty():
+            return components
+        visitors = self._grouped(strays)
+        links = self._opened(self._pairs(visitors.matrix, groups.matrix), visitors, groups)
+        return connected_components(components.union(links.select("node", "leader"))).drop("size")
+
+    def _grouped(self, nodes: DataFrame) -> _Grouping:
+        """Deal the nodes of each theme into as many groups as their number and their sizes need."""
+        load = F.greatest(F.count("*") / self.group_members, F.sum("n_shingles") / _GROUP_SHINGLES)
+        themes = nodes.groupBy("theme").agg(F.ceil(load).alias("n_groups"))
+        group = F.xxhash64("theme", F.pmod(F.xxhash64("node"), "n_groups"))
+        nodes = self.scratch.table(join_lookup(nodes, themes, "theme").withColumn("group", group))
+
+        carried = ["group", "node", "copies"]
+        wanted = broadcast_if_few(nodes.select("key", *carried))
+        texts = self.docs.select(_key(), "text").join(wanted, "key")
+        sets = annotate(texts, self.similarity.describe_shingles, SHINGLES, carried)
+        members = F.collect_set(F.struct("node", "copies", "shingles")).alias("members")
+        contents = map_batches(sets.groupBy("group").agg(members), build_groups, STORED_GROUP)
+        return _Grouping(_matrix(nodes), self.scratch.table(contents))
+
+    def _pairs(self, left: DataFrame, right: DataFrame, order: str = "true") -> DataFrame:
+        """The groups of two matrices that share a probe, in sets whose sizes allow a link."""
+        may_link = F.expr(
+            f"a.probe = b.probe AND {order} AND 100 * least(a.largest, b.largest)"
+            f" >= {self.similarity.min_percent} * greatest(a.smallest, b.smallest)"
+        )
+        pairs = left.alias("a").join(right.alias("b"), may_link)
+        return pairs.selectExpr("a.group AS left_group", "b.group AS right_group").distinct()
+
+    def _opened(self, pairs: DataFrame, left: _Grouping, right: _Grouping) -> DataFrame:
+        """The `LINKS` between paired groups, and within each group if both sides are the same."""
+        for side, grouping in (("left", left), ("right", right)):
+            contents = grouping.contents.toDF(f"{side}_group", side)
+            pairs = join_lookup(pairs, contents, f"{side}_group")
+        tiles = pairs.select("left", "right")
+        if left is right:
+            tiles = stack([tiles, left.contents.selectExpr("content AS left")])
+        compare = partial(open_groups, min_percent=self.similarity.min_percent)
+        links = map_batches(tiles, compare, LINKS).groupBy("node", "leader")
+        return self.scratch.table(links.agg(F.sum("n_links").alias("n_links")))
 
 
 def similarity_classes(
@@ -157,20 +214,40 @@ def similarity_classes(
     ignored. `group_members` affects only the cost, never the result.
     """
     with Scratch(docs.sparkSession) as scratch:
-        rows = materialised(_classified_rows(docs, similarity, group_members, scratch))
-    names = rows.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
+        join = _Join(docs, similarity, group_members, scratch)
+        rows, nodes = join.rows_and_nodes()
+        links = join.all_links(nodes)
+        degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        linked = connected_components(links.select("node", "leader")).join(degrees, "node")
+        rows = materialised(
+            join_lookup(rows, linked, "node", "left").selectExpr(
+                "key.doc_id",
+                "n_shingles",
+                "copies - 1 + coalesce(n_links, 0) AS n_links",
+                "coalesce(smallest, node) AS component",
+            )
+        )
+    names = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = join_lookup(rows, names, "component")
-    return named.select("key.doc_id", "n_shingles", "component_id", "n_links")
+    return named.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE, group_members: int = GROUP_MEMBERS
+) -> DataFrame:
     """One row of each of the `similarity_classes`, with all its columns unchanged.
 
     It is a row with the smallest `doc_id`, null last. Documents without words all stay.
     """
     with Scratch(docs.sparkSession) as scratch:
-        rows = _classified_rows(docs, similarity, GROUP_MEMBERS, scratch)
-        rows = scratch.table(rows.where("n_links > 0").groupBy("component", "key").count())
+        join = _Join(docs, similarity, group_members, scratch)
+        rows, nodes = join.rows_and_nodes()
+        rows = scratch.table(
+            join_lookup(rows, join.connected(nodes), "node", "left")
+            .where("copies > 1 OR smallest IS NOT NULL")
+            .groupBy(F.coalesce("smallest", "node").alias("component"), "key")
+            .count()
+        )
         first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("first")
         rows = join_lookup(rows, rows.groupBy("component").agg(first), "component")
         surplus = rows.where("key != first OR count > 1").selectExpr("key", "key = first AS stays")

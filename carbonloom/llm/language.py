@@ -115,8 +115,11 @@ class LanguageModel:
         """The documents that are clearly in one learned language, with their columns unchanged.
 
         A posterior only compares the learned languages. The limit on bits per byte rejects texts
-        that fit none of them, such as those in another script.
+        that fit none of them, such as those in another script. If no language was learned, only
+        texts without a letter go.
         """
+        if not self.languages:
+            return docs.where(F.col("text").rlike(_LETTER.pattern))
         predicted = self.predict(docs.select("text", F.struct("*").alias("row")), ["row"])
         clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
         return predicted.where(clear).select("row.*")

@@ -105,7 +105,7 @@ def _entries(state: DataFrame, census: _Census, n_opened: int) -> DataFrame:
 
 
 def _ranked(entries: DataFrame) -> DataFrame:
-    """The entries in ranges, with a `rank` that rises throughout and is consecutive in each range."""
+    """The entries in ranges, with a `rank` that rises throughout, by one within a range."""
     order = (F.desc("size"), "is_piece", "id")
     return (
         entries.repartitionByRange(*order)

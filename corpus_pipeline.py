@@ -3,10 +3,16 @@
 Every stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns of `documents`. `run` saves each stage's result as Parquet in the shared
 folder, so that a lost executor never costs more than a part of the stage under way.
+
+Null and empty texts go in the first stage, and repeated rows in the fourth. A null `lang` or
+`source` is a group of its own, and a null `doc_id` loses every tie. Long texts are processed whole.
+Further columns pass through the first four stages unchanged, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, saved = read_table(spark, sf_dir, "documents"), []
     with Scratch(spark) as scratch:
         for _, stage in STAGES:
-            docs = scratch.table(stage(spark, docs, sf_dir))
+            docs = scratch.result_of(partial(stage, spark, docs, sf_dir))
             scratch.release(*saved)
             saved = [docs]
         return scratch.keep(docs)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from carbonloom.llm import queries
+from carbonloom.llm import jaccard_join, queries
 from carbonloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from carbonloom.llm.shingles import Similarity
 from tests.llm.support import (
@@ -78,6 +78,26 @@ def test_classes_and_links_are_those_of_all_pairs(spark, similarity, group_membe
     assert_rows(found, brute_force(records, similarity))
 
 
+@pytest.mark.parametrize("similarity", [Similarity(5, 80), Similarity(3, 93)])
+def test_comparing_crowds_through_one_group_loses_no_class_member(spark, similarity):
+    records = [record for record in tangled_records() if record[0] in range(1000)]
+    kept = drop_near_duplicates(corpus(spark, records), similarity, group_members=1)
+    firsts = {(component,) for _, _, component, _ in brute_force(records, similarity)}
+    assert_rows(kept.select("doc_id"), firsts)
+
+
+def test_a_close_family_takes_about_as_many_comparisons_as_it_has_groups(spark, monkeypatch):
+    def counting(join, pairs, *sides):
+        compared.append(pairs.count())
+        return opened(join, pairs, *sides)
+
+    compared, opened = [], jaccard_join._Join._opened
+    monkeypatch.setattr(jaccard_join._Join, "_opened", counting)
+    family = corpus(spark, [(n, f"{prose('template')} visit {n}") for n in range(2000)])
+    assert_rows(drop_near_duplicates(family, group_members=10).select("doc_id"), [(0,)])
+    assert sum(compared) < 2 * 200
+
+
 def test_the_query_matches_sql(spark, corpus_dir):
     found = queries.similar_documents(spark, corpus_dir)
     assert_matches_statement(found, "similar_documents", documents=sample_table(corpus_dir))

@@ -93,5 +93,7 @@ def test_the_filter_rejects_other_scripts_and_texts_without_letters(spark, model
 
 
 def test_nothing_is_learned_from_an_empty_corpus(spark):
-    predicted = learn_languages(corpus(spark, [])).predict(corpus(spark, [(1, "words")]))
-    assert rows(predicted.select("lang_pred", "score", "bits_per_byte")) == [("und", 0.0, None)]
+    model, docs = learn_languages(corpus(spark, [])), corpus(spark, [(1, "words"), (2, "1 2")])
+    predicted = model.predict(docs).select("lang_pred", "score", "bits_per_byte")
+    assert rows(predicted) == [("und", 0.0, None)] * 2
+    assert rows(model.filter(docs).select("doc_id")) == [(1,)]
