@@ -11,10 +11,6 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast sides it has measured.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A stream that works off a backlog remembers more revisions than fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A refresh or a micro-batch runs many short stages, so planning and compiling them matters.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
