@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carbonloom.model.layouts import LINE_NUMBER, ddl
+from carbonloom.session import temporary_settings
 from carbonloom.sources.inputs import DECLARED_SCHEMAS, RAW_LAYOUTS
 
 SCHEMAS = {
@@ -21,6 +23,8 @@ SCHEMAS = {
     **{name: ddl({**LINE_NUMBER, **layout}) for name, layout in RAW_LAYOUTS.items()},
 }
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -101,3 +105,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
     actual_columns = [(name, _DUCKDB_TYPES[sql_type]) for name, sql_type in result.dtypes]
     assert actual_columns == columns, f"{actual_columns} is not {columns}"
     assert_rows(result, expected, ordered)
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of a block's actions without broadcasts, filled in when it ends."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList()
+
+    spark.range(1).count()
+    last, plans = executions().last().executionId(), []
+    with temporary_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": "false"}):
+        yield plans
+    newest_first = executions().reverseIterator()
+    while (execution := newest_first.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,9 +15,9 @@ from carbonloom.operators.joins import join_lookup
 from carbonloom.session import temporary_settings
 from carbonloom.sources.inputs import read_table
 from carbonloom.streaming.batches import within_periods
+from tests.support import NOTHING_IS_SMALL, recorded_plans
 
 QUERIES = named_queries()
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def plan_of(result) -> str:
@@ -120,24 +119,6 @@ def test_a_hot_key_is_split_next_to_an_aggregate_by_the_same_key(spark, aggregat
         assert "skew=true" not in final_plan(type(rows).join)
 
 
-@contextmanager
-def recorded_plans(spark):
-    """The physical plans of all the actions of a block, which are filled in when it ends."""
-    history = spark._jsparkSession.sharedState().statusStore()
-
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return history.executionsList()
-
-    spark.range(1).count()
-    last, plans = executions().last().executionId(), []
-    with temporary_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": "false"}):
-        yield plans
-    newest_first = executions().reverseIterator()
-    while (execution := newest_first.next()).executionId() > last:
-        plans.append(execution.physicalPlanDescription())
-
-
 @pytest.mark.parametrize(
     ("name", "scans"),
     [
