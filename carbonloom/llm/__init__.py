@@ -3,4 +3,19 @@
 A corpus is a DataFrame with the columns `doc_id` and `text`. An operator that describes documents
 adds its columns to those of the input, and replaces input columns of the same names. Nothing else
 in the library depends on this package.
+
+    operator           its own helpers
+    quality            text_statistics, robust_scatter
+    jaccard_join       shingles, token_groups
+    boilerplate
+    licences           licence_notices
+    language           lattice
+    packing            tokens
+    sentence_pieces    normaliser
+    shards             tokens, feistel
+    vector_search
+    context_mixing     bit_predictors, mixer, tallies, unigrams
+
+They share `tasks` (running array code in Spark), `texts` and `arrays` (blocks of text as arrays)
+and `memo` (remembering words). `queries` binds each operator to a data folder.
 """

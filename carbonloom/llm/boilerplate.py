@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.llm.tasks import other_columns
-from carbonloom.operators.frames import computed_once, quoted
+from carbonloom.operators.frames import computed_once, other_columns, quoted
 from carbonloom.operators.joins import join_lookup
 from carbonloom.sources.scratch import materialised
 

@@ -26,13 +26,12 @@ from carbonloom.llm.tasks import (
     Columns,
     annotate,
     map_batches,
-    other_columns,
     stripes,
     summed_stripes,
 )
 from carbonloom.llm.texts import Texts
 from carbonloom.llm.unigrams import MAX_FREQUENT_WORDS, PARTIAL_SCORE, Unigrams, count_words
-from carbonloom.operators.frames import quoted
+from carbonloom.operators.frames import other_columns, quoted
 from carbonloom.sources.scratch import Scratch, materialised
 
 ORDERS = (1, 2, 3, 5)
@@ -88,7 +87,7 @@ def _learn_mixer(windows: DataFrame, contexts: Contexts, tables: np.ndarray) ->
 def learn_mixing_model(
     training: DataFrame, orders: Sequence[int] = ORDERS, table_bits: int = TABLE_BITS
 ) -> MixingModel:
-    """A model of all the `text` in `training`, with a predictor for each context length in `orders`.
+    """A model of all the `text` in `training`, with a predictor per context length in `orders`.
 
     Its size is at most about `5 * 2 ** table_bits` bytes per predictor, whatever the corpus.
     """

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.llm.licence_notices import NOTICES, WORD, Notice
-from carbonloom.llm.tasks import other_columns
-from carbonloom.operators.frames import computed_once, quoted
+from carbonloom.operators.frames import computed_once, other_columns, quoted
 
 _ANCHORS_PER_NOTICE = 2
 _POSTINGS = "map<string, array<struct<notice: int, offset: int>>>"

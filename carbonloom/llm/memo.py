@@ -14,6 +14,8 @@ import numpy as np
 from carbonloom.llm.arrays import offsets_of, ranges
 from carbonloom.llm.texts import Spans, Texts
 
+_WORDS_AT_ONCE = 1 << 12
+
 
 class Memo:
     """A row of `width` numbers for each recent word. A new word takes the slot of an older one."""
@@ -38,7 +40,9 @@ class Memo:
         if len(missed):
             _, firsts, copies = np.unique(hashes[missed], return_index=True, return_inverse=True)
             new = missed[firsts]
-            values[missed] = self._compute(words.contents(new))[copies]
+            parts = np.array_split(new, 1 + len(new) // _WORDS_AT_ONCE)
+            computed = [self._compute(words.contents(part)) for part in parts]
+            values[missed] = np.concatenate(computed)[copies]
             self._hashes[slots[new]] = hashes[new]
             stored = new[self._hashes[slots[new]] == hashes[new]]
             self._values[slots[stored]] = values[stored]

@@ -22,9 +22,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonloom.llm.tasks import other_columns
 from carbonloom.llm.tokens import ID_BYTES
-from carbonloom.operators.frames import literal_table, quoted, stack
+from carbonloom.operators.frames import literal_table, other_columns, quoted, stack
 from carbonloom.sources.scratch import Scratch, materialised
 
 CAPACITY = 2048

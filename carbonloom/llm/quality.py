@@ -18,9 +18,8 @@ from carbonloom.llm.robust_scatter import (
     chi_square_quantile,
     squared_distance,
 )
-from carbonloom.llm.tasks import other_columns
 from carbonloom.llm.text_statistics import STATISTICS, text_statistics
-from carbonloom.operators.frames import quoted
+from carbonloom.operators.frames import other_columns, quoted
 from carbonloom.operators.joins import join_lookup
 from carbonloom.sources.scratch import Scratch, materialised
 

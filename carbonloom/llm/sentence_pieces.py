@@ -22,16 +22,9 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, Tr
 from carbonloom.llm.arrays import offsets_of, row_numbers, to_binary_column, to_list_column
 from carbonloom.llm.memo import TokenMemo
 from carbonloom.llm.normaliser import SPACE_MARK, AlignedTexts, CharacterMap, Normaliser
-from carbonloom.llm.tasks import (
-    Batches,
-    Columns,
-    annotate,
-    map_batches,
-    other_columns,
-    tokenizer_file,
-)
+from carbonloom.llm.tasks import Batches, Columns, annotate, map_batches, tokenizer_file
 from carbonloom.llm.texts import Texts, begins_character
-from carbonloom.operators.frames import quoted
+from carbonloom.operators.frames import other_columns, quoted
 
 MODEL = "piece_bpe_32k.model"
 

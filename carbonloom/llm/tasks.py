@@ -23,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 import carbonloom
 from carbonloom.llm.arrays import run_starts
 from carbonloom.llm.texts import Texts
-from carbonloom.operators.frames import quoted
+from carbonloom.operators.frames import other_columns, quoted
 from carbonloom.sources.filesystem import FileSystem
 from carbonloom.sources.scratch import scratch_path
 
@@ -93,13 +93,6 @@ def text_blocks(
             yield Texts.from_arrow(block["text"]), block
 
 
-def other_columns(rows: DataFrame, keep: Sequence[str] | None, added: Iterable[str]) -> list[str]:
-    """The columns in `keep`, by default all, that are not replaced by the `added` ones."""
-    replaced = {name.lower() for name in added}
-    wanted = rows.columns if keep is None else keep
-    return [name for name in dict.fromkeys(wanted) if name.lower() not in replaced]
-
-
 def annotate(
     docs: DataFrame,
     describe: Callable[[Texts], Columns],

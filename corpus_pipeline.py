@@ -11,6 +11,7 @@ Further columns pass through the first four stages unchanged, and an empty corpu
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from carbonloom.llm.packing import cut_pieces, pack_best_fit
 from carbonloom.llm.quality import QualityRules
 from carbonloom.llm.shingles import Similarity
 from carbonloom.llm.tokens import tokenise
+from carbonloom.session import build_session
 from carbonloom.sources.inputs import read_table
 from carbonloom.sources.scratch import Scratch
 
@@ -73,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.release(*saved)
             saved = [docs]
         return scratch.keep(docs)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cache
 from pathlib import Path
@@ -13,11 +14,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from carbonloom.llm.crosschecks import crosscheck_statement
+from carbonloom.llm.tasks import tokenizer_file
 from carbonloom.llm.texts import Texts
+from carbonloom.llm.tokens import TOKENIZER
 from carbonloom.operators.frames import literal_table
-from tests.support import assert_rows
+from tests.support import assert_rows, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {
@@ -113,3 +117,18 @@ def assert_matches_statement(result: DataFrame, name: str, **tables: pa.Table) -
         columns, expected = [column[0] for column in cursor.description], cursor.fetchall()
     assert result.columns[: len(columns)] == columns
     assert_rows(result.select(*columns), expected)
+
+
+def library_ids(texts: Iterable[str | None]) -> list[list[int]]:
+    library = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    return [[*library.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+
+
+def count_sequences(packed: DataFrame, capacity: int) -> int:
+    """The number of sequences, each of which must be gapless and within the capacity."""
+    filled = defaultdict(int)
+    for sequence, offset, length in sorted(rows(packed.select("sequence_id", "offset", "length"))):
+        assert offset == filled[sequence]
+        filled[sequence] += length
+    assert max(filled.values()) <= capacity
+    return len(filled)

@@ -13,8 +13,7 @@ from tests.llm.support import (
     with_clashing_columns,
     with_odd_texts,
 )
-from tests.support import assert_rows, rows
-from tests.test_plans import recorded_plans
+from tests.support import assert_rows, recorded_plans, rows
 
 
 def test_the_query_matches_sql_and_runs_no_python(spark, sample_dir, tmp_path):

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from carbonloom.llm import queries
+from carbonloom.llm.__main__ import main
 from carbonloom.llm.licence_notices import NOTICES, WORD, Notice
 from carbonloom.llm.licences import scan_licences, word_rarities
 from tests.llm.support import (
@@ -19,8 +20,7 @@ from tests.llm.support import (
     sample_table,
     with_clashing_columns,
 )
-from tests.support import rows
-from tests.test_plans import recorded_plans
+from tests.support import recorded_plans, rows
 
 
 def brute_force(text):
@@ -83,6 +83,11 @@ def test_odd_rows_are_scanned_whole_and_each_by_itself(spark):
     assert scan_licences(corpus(spark, [])).isEmpty()
 
 
+def test_the_command_line_saves_the_findings(spark, corpus_dir, tmp_path):
+    main(["licence_findings", corpus_dir, str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).count() == len(sample_table(corpus_dir))
+
+
 def test_a_notice_needs_a_key_phrase():
     with pytest.raises(ValueError, match="key phrases"):
         Notice("vague", "some rights reserved")

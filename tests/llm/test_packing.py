@@ -19,7 +19,9 @@ from tests.llm.support import (
     ODD_TEXTS,
     as_texts,
     corpus,
+    count_sequences,
     has_clashing_columns,
+    library_ids,
     odd_records,
     sample_table,
     with_clashing_columns,
@@ -36,21 +38,6 @@ def both_encoders(request):
     return DocumentEncoder.from_file(path), Tokenizer.from_file(path)
 
 
-def library_ids(texts):
-    library = Tokenizer.from_file(tokenizer_file(TOKENIZER))
-    return [[*library.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
-
-
-def count_sequences(packed, capacity):
-    """The number of sequences, each of which must be gapless and within the capacity."""
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows(packed.select("sequence_id", "offset", "length"))):
-        assert offset == filled[sequence]
-        filled[sequence] += length
-    assert max(filled.values()) <= capacity
-    return len(filled)
-
-
 def best_fit_decreasing(lengths, capacity):
     gaps = []
     for length in sorted(lengths, reverse=True):

@@ -2,8 +2,15 @@ from __future__ import annotations
 
 import corpus_pipeline
 from carbonloom.sources.scratch import materialised
-from tests.llm.support import ODD_TEXTS, SYLLABLES, corpus, prose, with_clashing_columns
-from tests.llm.test_packing import count_sequences, library_ids
+from tests.llm.support import (
+    ODD_TEXTS,
+    SYLLABLES,
+    corpus,
+    count_sequences,
+    library_ids,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import rows
 
 FOOTER = "Sign up for the newsletter."

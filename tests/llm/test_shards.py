@@ -12,8 +12,7 @@ from pyspark.errors import PythonException
 from carbonloom.llm import queries
 from carbonloom.llm.feistel import FeistelPermutation
 from carbonloom.llm.shards import MANIFEST, ShardLayout, read_sequences, write_shards
-from tests.llm.support import corpus, odd_records, sample_table, with_clashing_columns
-from tests.llm.test_packing import library_ids
+from tests.llm.support import corpus, library_ids, odd_records, sample_table, with_clashing_columns
 
 
 def token_stream(folder) -> list[int]:
