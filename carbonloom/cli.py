@@ -49,10 +49,12 @@ def _print_locations(snapshot: Snapshot) -> None:
         print(f"{name}: {' '.join(snapshot.locations(name))}")
 
 
-def _warehouse_tables(spark: SparkSession, location: str) -> Mapping[str, DataFrame]:
+def _warehouse_tables(
+    spark: SparkSession, location: str, copy: bool = False
+) -> Mapping[str, DataFrame]:
     """The warehouse at a JDBC URL or in a store, or else the staged tables found there."""
     if location.startswith("jdbc:"):
-        return Database(spark, location).tables(WAREHOUSE)
+        return Database(spark, location).tables(WAREHOUSE, copy)
     published = Store(spark, location).latest()
     return published if COUNTRIES.name in published else staged_as_warehouse(spark, location)
 
@@ -120,7 +122,7 @@ def _report_files(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Nest a warehouse into one document per country, and spot-check the result."""
-    tables = _warehouse_tables(spark, args.warehouse)
+    tables = _warehouse_tables(spark, args.warehouse, copy=True)
     stored = migrate(tables, Store(spark, args.output), args.format, all_indicators=args.indicators)
     _show(profile(stored[COLLECTION], args.check))
     return True

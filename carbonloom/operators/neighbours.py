@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carbonloom.operators.joins import join_lookup
 from carbonloom.operators.selection import top_per_group
-from carbonloom.sources.scratch import checkpointed, materialised
+from carbonloom.sources.scratch import Scratch, checkpointed, materialised
 
 MAX_FAN_OUT = 4
 _SEEKERS_PER_BLOCK = 512
@@ -34,7 +34,7 @@ def _split_cells(points: DataFrame, dimensions: int, fan_out: int) -> DataFrame:
     quantiles = [part / fan_out for part in range(1, fan_out)]
     cuts = placed.groupBy("cell").agg(F.percentile_approx("position", quantiles, 200).alias("cuts"))
     child = f"cell * {fan_out} + size(filter(cuts, cut -> position > cut)) AS cell"
-    return materialised(join_lookup(placed, cuts, "cell").selectExpr("id", "vector", child))
+    return join_lookup(placed, cuts, "cell").selectExpr("id", "vector", child)
 
 
 def _boxes(corners: DataFrame, dimensions: int) -> DataFrame:
@@ -107,8 +107,11 @@ def _tree_search(
     leaves = max(points.count() / cell_size, 1)
     levels = math.ceil(math.log(leaves, MAX_FAN_OUT))
     fan_out = math.ceil(leaves ** (1 / max(levels, 1)))
-    for _ in range(levels):
-        points = _split_cells(points, dimensions, fan_out)
+    if levels:
+        with Scratch(points.sparkSession) as scratch:
+            for _ in range(levels):
+                points = scratch.table(_split_cells(points, dimensions, fan_out))
+            scratch.keep(points)
 
     results = _search(points, points, k)
     if levels:

@@ -120,12 +120,15 @@ class Database:
             rows = self._reader(query).load(**self._ranges(query, column))
         return rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
 
-    def tables(self, schema: Sequence[Table]) -> LazyTables:
-        """The database's tables by name. Each is fetched at most once, however often it is used."""
+    def tables(self, schema: Sequence[Table], copy: bool = False) -> LazyTables:
+        """The database's tables by name. A query's filters and columns are applied in the database.
+
+        With `copy`, each table is instead fetched whole and only once, however often it is used.
+        """
 
         def fetch(table: Table) -> DataFrame:
-            query = f"SELECT {', '.join(table.columns)} FROM {table.name}"
-            return materialised(self.read_query(query))
+            rows = self.read_query(f"SELECT {', '.join(table.columns)} FROM {table.name}")
+            return materialised(rows) if copy else rows
 
         return LazyTables({table.name: partial(fetch, table) for table in schema})
 

@@ -69,6 +69,17 @@ def test_a_warehouse_goes_through_a_database_unchanged(spark, tiny_dir, tmp_path
             assert_rows(fetched, stored[name])
         assert run("migrate", database.url, tmp_path / "nested") == 0
 
+        (tmp_path / "names.sql").write_text("SELECT nome FROM paises")
+        assert run("extract", database.url, tmp_path / "out", "--sql", tmp_path / "names.sql") == 0
+        assert run("report", database.url, tmp_path / "out") == 0
+    saved = Store(spark, tmp_path / "out").latest()
+    assert saved["names"].count() == stored["paises"].count()
+
+    assert run("report-files", warehouse, tmp_path / "nested", tmp_path / "shared") == 0
+    regional = pyarrow.csv.read_csv(tmp_path / "shared" / "query4.csv").to_pydict().values()
+    assert_rows(saved["regional_emissions"], zip(*regional))
+    assert len(list((tmp_path / "shared").iterdir())) == 10
+
 
 def test_the_exit_status_tells_a_refused_load_from_missing_input(spark, tiny_dir, tmp_path):
     assert run("refresh", tiny_dir, tmp_path) == REFUSED

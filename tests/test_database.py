@@ -10,7 +10,7 @@ from carbonloom.plans.exchange import EXTRACT, LOAD_REPORT, exchange, extract
 from carbonloom.session import temporary_settings
 from carbonloom.sources import jdbc
 from carbonloom.sources.inputs import read_staged
-from tests.support import assert_rows, frame, write_inputs
+from tests.support import assert_rows, frame, recorded_plans, write_inputs
 
 
 @pytest.fixture
@@ -76,6 +76,15 @@ def test_an_extract_needs_no_number_column_and_changes_nothing(spark, database,
     assert database.read_query("SELECT * FROM stg_regiao").count() == 1
 
 
+def test_a_filter_on_a_table_runs_inside_the_database(spark, database):
+    regions = {"stg_regiao": frame(spark, "stg_regiao", [("R1", "North"), ("R2", "South")])}
+    database.replace_tables([STAGED_REGIONS], regions)
+    south = database.tables([STAGED_REGIONS])["stg_regiao"].where("regiao_code = 'R2'")
+    with recorded_plans(spark) as plans:
+        assert_rows(south, [("R2", "South")])
+    assert "JDBCRelation" in plans[0] and "*EqualTo(REGIAO_CODE,R2)" in plans[0]
+
+
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(jdbc, "is_single_process", lambda _: False)
     with pytest.raises(RuntimeError, match=jdbc.URL_SETTING), jdbc.open_database(spark):
