@@ -24,6 +24,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to be in range, which is faster than checking them."""
+    return values.take(places, mode="clip")
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from carbonloom.llm.arrays import GOLDEN, offsets_of, ranges
+from carbonloom.llm.arrays import GOLDEN, gather, offsets_of, ranges
 from carbonloom.llm.texts import SPACE, Spans, byte_windows
 
 END_OF_TEXT = ord("\n")
@@ -58,12 +58,28 @@ def confidence(seen: np.ndarray) -> np.ndarray:
 
 
 class Decisions(NamedTuple):
-    """The decisions that spell some bytes: whose they are, where in the tree, and their outcome."""
+    """The decisions that spell some bytes, level by level of the tree, and their `slots` by order.
 
-    owners: np.ndarray
+    The bytes are taken in the order `longest_first` of their paths. Those that reach a level are
+    then the first so many, and values pass between bytes and decisions by plain slices.
+    """
+
+    longest_first: np.ndarray
+    levels: list[tuple[slice, slice]]
     nodes: np.ndarray
     bits: np.ndarray
-    slots: list[np.ndarray]
+    slots: np.ndarray
+
+    def spread(self, by_byte: np.ndarray) -> np.ndarray:
+        """For each decision, the value of its byte."""
+        return np.concatenate([by_byte[..., reaching] for reaching, _ in self.levels], axis=-1)
+
+    def fold(self, by_decision: np.ndarray) -> np.ndarray:
+        """For each byte, the sum over its decisions."""
+        sums = by_decision[..., : len(self.longest_first)].copy()
+        for reaching, level in self.levels[1:]:
+            sums[..., reaching] += by_decision[..., level]
+        return sums
 
 
 class Contexts:
@@ -87,26 +103,35 @@ class Contexts:
                     paths[byte].insert(0, (node, bit))
             (low_count, low), (high_count, high) = children
             heapq.heappush(subtrees, (low_count + high_count, low + high))
-        self._path_lengths = np.array([len(path) for path in paths])
-        self._path_starts = offsets_of(self._path_lengths)
-        nodes, bits = np.concatenate(paths).T
-        self._path_nodes, self._path_bits = nodes.copy(), bits.astype(np.float32)
+        self._depth = max(map(len, paths))
+        self._unused_depths = np.array([self._depth - len(path) for path in paths], np.uint8)
+        nodes, bits = np.array([path + [(0, 0)] * (self._depth - len(path)) for path in paths]).T
+        self._nodes, self._outcomes = nodes.copy(), bits.astype(np.float32, order="C")
 
     def decisions(self, windows: np.ndarray) -> Decisions:
+        unused = gather(self._unused_depths, (windows >> np.uint64(56)).view(np.int64))
+        longest_first = np.argsort(unused, kind="stable")
+        windows = gather(windows, longest_first)
         symbols = (windows >> np.uint64(56)).view(np.int64)
-        lengths = self._path_lengths.take(symbols)
-        owners = np.repeat(np.arange(len(windows)), lengths)
-        steps = (self._path_starts.take(symbols) - offsets_of(lengths)[:-1]).take(owners)
-        steps += np.arange(len(steps))
-        nodes, slots = self._path_nodes.take(steps), []
-        for order, bits, start in zip(self.orders, self._bits, self._table_starts):
+        root_slots = np.empty((len(self.orders), len(windows)), np.int64)
+        for row, order, bits in zip(root_slots, self.orders, self._bits):
             context = windows >> np.uint64(56 - 8 * order) & np.uint64((1 << 8 * order) - 1)
-            first_slots = (context * GOLDEN >> np.uint64(64 - bits)).view(np.int64) + start
-            slots.append(first_slots.take(owners) + nodes)
-        return Decisions(owners, nodes, self._path_bits.take(steps), slots)
+            row[:] = context * GOLDEN >> np.uint64(64 - bits)
+        root_slots += self._table_starts[:-1, None]
+
+        widths = np.cumsum(np.bincount(unused, minlength=self._depth))[::-1]
+        cuts = offsets_of(widths[widths > 0]).tolist()
+        levels = [(slice(end - start), slice(start, end)) for start, end in zip(cuts, cuts[1:])]
+        nodes, outcomes = np.empty(cuts[-1], np.int64), np.empty(cuts[-1], np.float32)
+        slots = np.empty((len(self.orders), cuts[-1]), np.int64)
+        for depth, (reaching, level) in enumerate(levels):
+            nodes[level] = gather(self._nodes[depth], symbols[reaching])
+            outcomes[level] = gather(self._outcomes[depth], symbols[reaching])
+            np.add(root_slots[:, reaching], nodes[level], out=slots[:, level])
+        return Decisions(longest_first, levels, nodes, outcomes, slots)
 
     @staticmethod
     def first_gates(windows: np.ndarray) -> np.ndarray:
-        """The gate of each byte's decisions, before their `confidence` is added."""
+        """The gate of each byte, before the `confidence` of its longest context is added."""
         begins_word = windows >> np.uint64(48) & np.uint64(0xFF) <= SPACE
         return begins_word * (N_GATES // 2)

@@ -39,7 +39,6 @@ TABLE_BITS = 21
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
 
 _WINDOWS_PER_STEP = 1024
-_SCORING_BLOCK_BYTES = 1 << 17
 
 
 def _windows_and_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -57,9 +56,10 @@ def _count_decisions(windows: DataFrame, contexts: Contexts) -> np.ndarray:
     def count(batches: Batches) -> Iterator[Columns]:
         tables = np.zeros(2 * contexts.n_slots)
         for values, counts in map(_windows_and_counts, batches):
-            owners, _, bits, slots = contexts.decisions(values)
-            for own in slots:
-                np.add.at(tables, 2 * own + bits.astype(np.int64), counts[owners])
+            decisions = contexts.decisions(values)
+            repeats = decisions.spread(counts[decisions.longest_first])
+            for own in decisions.slots:
+                np.add.at(tables, 2 * own + decisions.bits.astype(np.int64), repeats)
         yield from stripes(tables)
 
     shares = map_batches(windows, count, STRIPES)
@@ -132,7 +132,7 @@ def score_documents(
             return {**base.value.describe(words), "bits": bits, "n_bytes": np.diff(offsets)}
 
         layout = f"{PARTIAL_SCORE}, bits double, n_bytes long"
-        partial = annotate(source, describe, layout, ["row"], _SCORING_BLOCK_BYTES)
+        partial = annotate(source, describe, layout, ["row"])
         partial = scratch.table(partial.withColumn("id", F.monotonically_increasing_id()))
         scores = unigrams.complete(partial, word_counts).withColumns(
             {"score": F.col("bits") * -math.log10(2), "bits_per_byte": F.expr("bits / n_bytes")}

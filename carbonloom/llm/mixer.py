@@ -1,8 +1,8 @@
-"""Combine the opinions of several bit predictors in the logistic domain, and learn how while reading.
+"""Combine several bit predictors in the logistic domain, and learn how to while reading.
 
 After Mahoney, "Adaptive weighing of context models for lossless data compression" (2005). A gate
-selects one of several weight vectors for each decision, and an adaptive probability map then corrects
-what the mixture still gets wrong at that node of the tree and that degree of certainty.
+selects one of several weight vectors for each byte, and an adaptive probability map then
+corrects what the mixture still gets wrong at that node of the tree and that degree of certainty.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from carbonloom.llm.arrays import offsets_of, ranges
+from carbonloom.llm.arrays import gather, ranges
 from carbonloom.llm.bit_predictors import N_GATES, N_NODES, Contexts, confidence, log_odds
 
 _MAP_STEPS = 16
 _N_CELLS = N_NODES * _MAP_STEPS
 _MAX_LOG_ODDS = 15.0
-# How firmly the starting values are held: in units of curvature, and of decisions of one gate.
+_OPINION_UNIT, _CONFIDENCE_BITS = 2.0**-9, 0b111
+# How firmly the starting values are held: in units of curvature, and of bytes of one gate.
 _PRIOR_CURVATURE = 30.0
-_PRIOR_DECISIONS = 400.0
+_PRIOR_BYTES = 100.0
 _FIRST_STEP_BYTES, _LONGEST_STEP_BYTES = 128, 2048
+_LONGEST_MOVE = 0.25
+_BYTES_AT_ONCE = 1 << 15
 
 
 def _squash(odds: np.ndarray) -> np.ndarray:
@@ -28,7 +31,7 @@ def _squash(odds: np.ndarray) -> np.ndarray:
 
 
 def _map_cells(nodes: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    return nodes * _MAP_STEPS + np.clip(odds + _MAP_STEPS / 2, 0, _MAP_STEPS - 1).astype(np.int64)
+    return nodes * _MAP_STEPS + np.clip(odds + _MAP_STEPS / 2, 0, _MAP_STEPS - 1).astype(np.int32)
 
 
 class Mixer:
@@ -56,9 +59,9 @@ class Mixer:
         return self._map_pull / (self._map_curvature + _PRIOR_CURVATURE)
 
     def step_directions(self) -> np.ndarray:
-        """For each gate, the damped inverse of the curvature that one decision has on average."""
+        """For each gate, the damped inverse of the curvature that one byte has on average."""
         mean = self._curvature / np.maximum(self._seen, 1)[:, None, None]
-        return np.linalg.inv(mean + self._prior / _PRIOR_DECISIONS)
+        return np.linalg.inv(mean + self._prior / _PRIOR_BYTES)
 
     def learn(
         self, contexts: Contexts, tables: np.ndarray, windows: np.ndarray, repeats: np.ndarray
@@ -68,11 +71,12 @@ class Mixer:
         `tables` has counted these very decisions. Each is therefore taken out of its own counts,
         or the longest context would seem to be right every time.
         """
-        owners, nodes, bits, slots = contexts.decisions(windows)
-        counts = [tables[own] - np.column_stack([1 - bits, bits]) for own in slots]
-        inputs = np.column_stack([log_odds(*pair.T) for pair in counts])
-        gates = contexts.first_gates(windows)[owners] + confidence(counts[-1].sum(axis=1))
-        repeats = repeats[owners]
+        longest_first, _, nodes, bits, slots = decisions = contexts.decisions(windows)
+        counts = tables[slots] - np.column_stack([1 - bits, bits])
+        inputs = log_odds(*counts.T)
+        seen = counts[-1, : len(windows)].sum(axis=1)
+        gates = decisions.spread(contexts.first_gates(windows)[longest_first] + confidence(seen))
+        repeats = decisions.spread(repeats[longest_first])
 
         odds = np.einsum("ij,ij->i", inputs, self.weights()[gates])
         mixed = _squash(odds)
@@ -80,7 +84,7 @@ class Mixer:
         pull = curvature * odds + repeats * (bits - mixed)
         for gate in range(N_GATES):
             own = np.flatnonzero(gates == gate)
-            self._seen[gate] += repeats[own].sum()
+            self._seen[gate] += repeats[own[own < len(windows)]].sum()
             self._pull[gate] += pull[own] @ inputs[own]
             self._curvature[gate] += inputs[own].T * curvature[own] @ inputs[own]
 
@@ -95,21 +99,24 @@ class Mixer:
 
 @dataclass(frozen=True)
 class MixingModel:
-    """What every text starts from: the predictors' opinions and the mixer's learned state."""
+    """What every text starts from: the predictors' opinions and the mixer's learned state.
+
+    Memory access decides the speed. So an opinion is a 16-bit fixed-point number, whose last bits
+    hold the confidence of its slot.
+    """
 
     contexts: Contexts
     opinions: np.ndarray
-    confidences: np.ndarray
     weights: np.ndarray
     step_directions: np.ndarray
     corrections: np.ndarray
 
     @classmethod
     def of(cls, contexts: Contexts, tables: np.ndarray, mixer: Mixer) -> MixingModel:
+        opinions = np.rint(log_odds(*tables.T) / _OPINION_UNIT).astype(np.int16) & ~_CONFIDENCE_BITS
         return cls(
             contexts,
-            opinions=log_odds(*tables.T),
-            confidences=confidence(tables[:, 0] + tables[:, 1]),
+            opinions=opinions | confidence(tables[:, 0] + tables[:, 1]),
             weights=mixer.weights().astype(np.float32),
             step_directions=mixer.step_directions(),
             corrections=mixer.corrections().astype(np.float32),
@@ -127,33 +134,39 @@ class MixingModel:
         done = 0
         while len(active := np.flatnonzero(lengths > done)):
             step = min(done + _FIRST_STEP_BYTES, _LONGEST_STEP_BYTES)
-            taken = np.minimum(lengths[active] - done, step)
-            stretch = windows.take(ranges(offsets[active] + done, taken))
-            cost, gradients, uses = self._read(stretch, taken, weights[:, active])
-            costs[active] += cost
-            seen[active] += uses
-            moves = np.einsum("gij,jtg->itg", self.step_directions, gradients)
-            weights[:, active] += np.clip(moves / (_PRIOR_DECISIONS + seen[active]), -0.25, 0.25)
+            n_bytes = np.minimum(lengths[active] - done, step).sum()
+            for texts in np.array_split(active, -(-n_bytes // _BYTES_AT_ONCE)):
+                taken = np.minimum(lengths[texts] - done, step)
+                stretch = gather(windows, ranges(offsets[texts] + done, taken))
+                cost, gradients, uses = self._read(stretch, taken, weights[:, texts])
+                costs[texts] += cost
+                seen[texts] += uses
+                moves = np.einsum("gij,jtg->itg", self.step_directions, gradients)
+                moves /= _PRIOR_BYTES + seen[texts]
+                weights[:, texts] += np.clip(moves, -_LONGEST_MOVE, _LONGEST_MOVE)
             done += step
         return costs
 
     def _read(
         self, windows: np.ndarray, lengths: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For one stretch of several texts: its cost, and each gate's gradient and decisions."""
-        owners, nodes, bits, slots = self.contexts.decisions(windows)
-        n_gates = len(lengths) * N_GATES
+        """For one stretch of several texts: its cost, and each gate's gradient and bytes."""
+        n_gates, decisions = len(lengths) * N_GATES, self.contexts.decisions(windows)
+        opinions = gather(self.opinions, decisions.slots)
         gates = np.repeat(np.arange(0, n_gates, N_GATES), lengths)
-        gates = (gates + self.contexts.first_gates(windows)).take(owners)
-        gates += self.confidences.take(slots[-1])
-        inputs = [self.opinions.take(own) for own in slots]
-
-        odds = sum(opinion * own.take(gates) for opinion, own in zip(inputs, weights))
-        refined = odds + self.corrections.take(_map_cells(nodes, odds))
-        surprises = -np.log2(_squash(refined * (2 * bits - 1)))
-        errors = bits - _squash(odds)
-
-        uses = np.bincount(gates, minlength=n_gates).reshape(-1, N_GATES)
-        costs = np.add.reduceat(surprises, offsets_of(uses.sum(axis=1))[:-1], dtype=np.float64)
-        gradients = [np.bincount(gates, errors * opinion, n_gates) for opinion in inputs]
-        return costs, np.reshape(gradients, weights.shape), uses
+        gates = gather(gates + self.contexts.first_gates(windows), decisions.longest_first)
+        gates += opinions[-1, : len(windows)] & _CONFIDENCE_BITS
+
+        inputs = np.multiply(opinions, _OPINION_UNIT, dtype=np.float32)
+        chosen = decisions.spread(np.array([gather(own, gates) for own in weights]))
+        odds = np.einsum("ij,ij->j", inputs, chosen)
+        odds += gather(self.corrections, _map_cells(decisions.nodes, odds))
+        signs = 2 * decisions.bits - 1
+        chances = _squash(signs * odds)
+        inputs *= signs * (1 - chances)
+
+        def by_gate(by_byte: np.ndarray | None) -> np.ndarray:
+            return np.bincount(gates, by_byte, n_gates).reshape(-1, N_GATES)
+
+        costs = -by_gate(decisions.fold(np.log(chances))).sum(axis=1) / np.log(2)
+        return costs, np.array(list(map(by_gate, decisions.fold(inputs)))), by_gate(None)
