@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from carbonloom.operators.frames import nan_to_null
 
 PARQUET, CSV, JSON_LINES = "parquet", "csv", "json"
+MAX_CSV_RECORDS = 1_000_000
 
 # RFC 4180 as other tools read it. By default Spark escapes with a backslash and trims spaces.
 CSV_DIALECT = {
@@ -25,14 +26,7 @@ _MICROSECONDS = {
 }
 _WRITE_OPTIONS = {
     PARQUET: {},
-    # A file that may hold quoted line breaks is read back by one task, so its length is bounded.
-    CSV: {
-        **CSV_DIALECT,
-        **_MICROSECONDS,
-        "lineSep": "\n",
-        "emptyValue": "",
-        "maxRecordsPerFile": 1_000_000,
-    },
+    CSV: {**CSV_DIALECT, **_MICROSECONDS, "lineSep": "\n", "emptyValue": ""},
     JSON_LINES: {**_MICROSECONDS, "encoding": "UTF-8", "ignoreNullFields": True},
 }
 _READ_OPTIONS = {
@@ -53,6 +47,9 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
         rows = nan_to_null(rows)
         # Without quotes, a null in the only column would be a blank line, which readers skip.
         options = {**options, "quoteAll": len(rows.columns) == 1}
+        # A file that may hold quoted line breaks is read back by one task, so it needs a bound.
+        if int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) <= 0:
+            options["maxRecordsPerFile"] = MAX_CSV_RECORDS
     return rows.write.format(file_format).options(**options)
 
 
