@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carbonloom.catalog import named_queries
 from carbonloom.model.tables import FACTS
-from carbonloom.operators.joins import join_lookup
+from carbonloom.operators.joins import broadcast_if_few, join_lookup
 from carbonloom.session import temporary_settings
 from carbonloom.sources.inputs import read_table
 from carbonloom.streaming.batches import within_periods
@@ -77,6 +77,13 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, plan, name):
         assert "Broadcast" not in plan(name)
 
 
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(9, False), (10, True)])
+def test_keys_are_broadcast_only_up_to_a_counted_size(spark, max_rows, is_broadcast):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        joined = spark.range(100).join(broadcast_if_few(spark.range(10), max_rows), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 def test_top_emitters_are_cut_down_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan("yearly_top_emitters"))
 
