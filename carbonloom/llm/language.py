@@ -79,7 +79,7 @@ class LanguageModel:
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self.unit_log_likelihoods, len(self.languages), np.float32, max_bytes=1 << 26)
+        return Memo(len(self.languages), np.float32, max_bytes=1 << 26)
 
     def describe(self, texts: Texts) -> Columns:
         names = np.array([*self.languages, UNDETERMINED])
@@ -87,7 +87,8 @@ class LanguageModel:
         if self.languages:
             lettered = np.array([bool(_LETTER.search(t.decode(errors="ignore"))) for t in texts])
             spans = units(texts)
-            evidence = row_sums(self._memo.lookup(spans), spans.offsets, np.float64)[lettered]
+            by_unit = self._memo.lookup(spans, self.unit_log_likelihoods)
+            evidence = row_sums(by_unit, spans.offsets, np.float64)[lettered]
             joint = evidence + self.log_priors
             best[lettered] = joint.argmax(axis=1)
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)

@@ -1,12 +1,14 @@
 """Remember what was worked out for a word, in a fixed amount of memory.
 
 Most words of a block have been seen before, so only a small share of the text reaches the costly
-step. Words are told apart by their 64-bit hashes.
+step. Words are told apart by their 64-bit hashes. The costly step is passed with each call and not
+kept, as a reference back to the memo's owner would keep both in a worker after their job has ended.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -16,15 +18,14 @@ from carbonloom.llm.texts import Spans, Texts
 
 _WORDS_AT_ONCE = 1 << 12
 
+Encode = Callable[[list[str]], Sequence[Sequence[int]]]
+
 
 class Memo:
     """A row of `width` numbers for each recent word. A new word takes the slot of an older one."""
 
-    def __init__(
-        self, compute: Callable[[Texts], np.ndarray], width: int, dtype: type, max_bytes: int
-    ) -> None:
+    def __init__(self, width: int, dtype: type, max_bytes: int) -> None:
         slots = 1 << (max_bytes // (8 + width * np.dtype(dtype).itemsize)).bit_length() - 1
-        self._compute = compute
         self._values = np.zeros((slots, width), dtype)
         self.clear()
 
@@ -32,7 +33,7 @@ class Memo:
         # No hash that belongs in a slot equals the complement of the slot's number.
         self._hashes = ~np.arange(len(self._values), dtype=np.uint64)
 
-    def lookup(self, words: Spans) -> np.ndarray:
+    def lookup(self, words: Spans, compute: Callable[[Texts], np.ndarray]) -> np.ndarray:
         hashes = words.hashes()
         slots = hashes.view(np.int64) & (len(self._hashes) - 1)
         values = self._values.take(slots, axis=0)
@@ -41,7 +42,7 @@ class Memo:
             _, firsts, copies = np.unique(hashes[missed], return_index=True, return_inverse=True)
             new = missed[firsts]
             parts = np.array_split(new, 1 + len(new) // _WORDS_AT_ONCE)
-            computed = [self._compute(words.contents(part)) for part in parts]
+            computed = [compute(words.contents(part)) for part in parts]
             values[missed] = np.concatenate(computed)[copies]
             self._hashes[slots[new]] = hashes[new]
             stored = new[self._hashes[slots[new]] == hashes[new]]
@@ -52,17 +53,14 @@ class Memo:
 class TokenMemo:
     """The token ids of recent words. When its pool of ids is full, it starts afresh."""
 
-    def __init__(
-        self, encode: Callable[[list[str]], Sequence[Sequence[int]]], pool_size: int = 1 << 23
-    ) -> None:
-        self._encode = encode
+    def __init__(self, pool_size: int = 1 << 23) -> None:
         self._pool_size = pool_size
         self._pool = np.empty(pool_size, np.uint32)
         self._used = 0
-        self._places = Memo(self._add, 2, np.int32, max_bytes=4 * pool_size)
+        self._places = Memo(2, np.int32, max_bytes=4 * pool_size)
 
-    def _add(self, words: Texts) -> np.ndarray:
-        encoded = self._encode([word.decode(errors="replace") for word in words])
+    def _add(self, encode: Encode, words: Texts) -> np.ndarray:
+        encoded = encode([word.decode(errors="replace") for word in words])
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         offsets = self._used + offsets_of(lengths)
         if offsets[-1] > len(self._pool):
@@ -71,10 +69,10 @@ class TokenMemo:
         self._used = offsets[-1]
         return np.column_stack([offsets[:-1], lengths])
 
-    def encode(self, words: Spans) -> tuple[np.ndarray, np.ndarray]:
+    def lookup(self, words: Spans, encode: Encode) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the offsets of the texts among them."""
         if self._used >= self._pool_size:
             self._places.clear()
             self._used = 0
-        starts, lengths = self._places.lookup(words).T
+        starts, lengths = self._places.lookup(words, partial(self._add, encode)).T
         return self._pool.take(ranges(starts, lengths)), offsets_of(lengths)[words.offsets]

@@ -9,7 +9,7 @@ way.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -46,7 +46,8 @@ class _Segmenter:
             pieces=given.pieces, trainer_spec=given.trainer_spec, normalizer_spec=no_rules
         )
         self._library = SentencePieceProcessor(model_proto=model.SerializeToString())
-        self._memo = TokenMemo(lambda parts: self._library.encode(parts, num_threads=1))
+        self._memo = TokenMemo()
+        self._encode = partial(self._library.encode, num_threads=1)
 
         spellings = [b"?" if p.type == _Piece.BYTE else _spelling(p.piece) for p in model.pieces]
         self._lengths = np.array([len(spelling) for spelling in spellings])
@@ -61,7 +62,7 @@ class _Segmenter:
         """The ids of all texts in a row, their lengths in bytes, and the texts' offsets."""
         cuts = begins_character(texts.data)
         cuts[1:] &= self._separable.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
-        ids, offsets = self._memo.encode(texts.cut(cuts))
+        ids, offsets = self._memo.lookup(texts.cut(cuts), self._encode)
         lengths = self._lengths.take(ids)
         unknown = np.flatnonzero(ids == self._library.unk_id())
         for text in set(np.searchsorted(offsets, unknown, "right") - 1):

@@ -30,6 +30,7 @@ from carbonloom.sources.scratch import scratch_path
 BLOCK_BYTES = 1 << 20
 STRIPES = "start long, numbers binary"
 _STRIPE_LENGTH = 1 << 13
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
@@ -51,6 +52,15 @@ def _send_library(spark: SparkSession) -> None:
     _equipped.add(spark.sparkContext)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    A batch on its way to Python is held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * BLOCK_BYTES))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -70,6 +80,7 @@ def map_batches(
 ) -> DataFrame:
     """Like `mapInArrow`, but `work` yields its columns by name, as Arrow arrays or sequences."""
     _send_library(rows.sparkSession)
+    _keep_batches_small(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
 
@@ -77,6 +88,7 @@ def map_batches(
         for columns in work(batch for batch in batches if batch.num_rows):
             arrays = [_as_column(columns[field.name], field.type) for field in layout]
             yield pa.RecordBatch.from_arrays(arrays, schema=layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -93,7 +93,7 @@ class DocumentEncoder:
 
     @cached_property
     def _memo(self) -> TokenMemo:
-        return TokenMemo(self._library_ids)
+        return TokenMemo()
 
     def _library_ids(self, parts: list[str]) -> list[list[int]]:
         """A plain word needs no splitting, so it goes straight to the merges, which is faster."""
@@ -114,7 +114,7 @@ class DocumentEncoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         cuts = _safe_cuts(texts.data) if self._by_words else np.zeros(len(texts.data), bool)
-        ids, offsets = self._memo.encode(texts.cut(cuts))
+        ids, offsets = self._memo.lookup(texts.cut(cuts), self._library_ids)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 

@@ -42,9 +42,10 @@ def test_blocks_hold_every_text_whole_and_in_order():
 
 
 def test_memos_stay_right_when_words_push_each_other_out():
-    lengths = Memo(lambda words: np.diff(words.offsets)[:, None], 1, np.int64, max_bytes=256)
-    spelt = TokenMemo(lambda words: [list(word.encode()) for word in words], pool_size=64)
+    numbers, tokens = Memo(1, np.int64, max_bytes=256), TokenMemo(pool_size=64)
     for seed in [1, 2, 1, 1, 3]:
         words = as_texts([prose(seed), "", prose(seed, 7)]).words()
-        assert lengths.lookup(words)[:, 0].tolist() == list(map(len, contents(words)))
-        assert bytes(spelt.encode(words)[0].tolist()) == b"".join(contents(words))
+        lengths = numbers.lookup(words, lambda new: np.diff(new.offsets)[:, None])
+        spelt, _ = tokens.lookup(words, lambda new: [list(word.encode()) for word in new])
+        assert lengths[:, 0].tolist() == list(map(len, contents(words)))
+        assert bytes(spelt.tolist()) == b"".join(contents(words))
