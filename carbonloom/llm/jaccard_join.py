@@ -38,7 +38,8 @@ from carbonloom.sources.scratch import Scratch, materialised
 NEAR_DUPLICATE = Similarity(width=5, min_percent=80)
 GROUP_MEMBERS = 256
 _GROUP_SHINGLES = 1 << 20
-_GROUPS_IN_A_CROWD = 8
+# Up to so many groups, comparing them all costs less than reading the texts again for the strays.
+_GROUPS_IN_A_CROWD = 32
 
 
 def _key() -> Column:

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 
 from carbonloom.llm import jaccard_join, queries
 from carbonloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from carbonloom.llm.shingles import Similarity
+from carbonloom.operators.joins import broadcast_if_few
+from carbonloom.session import temporary_settings
 from tests.llm.support import (
     assert_matches_statement,
     corpus,
@@ -17,7 +20,7 @@ from tests.llm.support import (
     sample_table,
     with_clashing_columns,
 )
-from tests.support import assert_rows
+from tests.support import NOTHING_IS_SMALL, assert_rows
 
 
 def brute_force(records, similarity):
@@ -79,7 +82,8 @@ def test_classes_and_links_are_those_of_all_pairs(spark, similarity, group_membe
 
 
 @pytest.mark.parametrize("similarity", [Similarity(5, 80), Similarity(3, 93)])
-def test_comparing_crowds_through_one_group_loses_no_class_member(spark, similarity):
+def test_comparing_crowds_through_one_group_loses_no_class_member(spark, similarity, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_GROUPS_IN_A_CROWD", 3)
     records = [record for record in tangled_records() if record[0] in range(1000)]
     kept = drop_near_duplicates(corpus(spark, records), similarity, group_members=1)
     firsts = {(component,) for _, _, component, _ in brute_force(records, similarity)}
@@ -103,15 +107,19 @@ def test_the_query_matches_sql(spark, corpus_dir):
     assert_matches_statement(found, "similar_documents", documents=sample_table(corpus_dir))
 
 
-def test_one_row_of_each_class_stays_with_its_columns(spark):
+@pytest.mark.parametrize("max_rows", [0, 100], ids=["shuffled", "broadcast"])
+def test_one_row_of_each_class_stays_with_its_columns(spark, max_rows, monkeypatch):
+    bounded = partial(broadcast_if_few, max_rows=max_rows)
+    monkeypatch.setattr(jaccard_join, "broadcast_if_few", bounded)
     original = prose("original", 300)
     staying = [(1, original), (5, prose(5)), (6, None), (6, None), (7, ""), (None, prose(8))]
     going = [(1, original), (2, original + " more"), (None, original), (5, original.upper())]
     docs = with_clashing_columns(corpus(spark, going + staying))
 
-    kept = drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes and has_clashing_columns(kept)
-    assert_rows(kept.select("doc_id", "text"), staying)
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        kept = drop_near_duplicates(docs)
+        assert kept.dtypes == docs.dtypes and has_clashing_columns(kept)
+        assert_rows(kept.select("doc_id", "text"), staying)
 
 
 def test_an_empty_corpus_has_no_classes(spark):
