@@ -25,6 +25,7 @@ from carbonloom.llm.tasks import Batches, Columns, map_batches
 from carbonloom.operators.joins import join_lookup
 from carbonloom.sources.scratch import Scratch
 
+_BINS_PER_RESOLUTION = 4
 _SHELLS_PER_LOG_UNIT = 64
 _ESTIMATE = (
     "group string, centre array<double>, whitening array<double>, log_det double, gain double"
@@ -87,12 +88,19 @@ class MinimumCovarianceDeterminant:
             return scratch.keep(estimates).select("group", "centre", "whitening")
 
     def _start(self, vectors: DataFrame) -> DataFrame:
-        medians = F.array(*(F.percentile_approx(name, 0.5, 1000) for name in self.resolutions))
+        """Each group's medians, to a fraction of the resolutions, from counts of rounded values."""
+        steps = {name: step / _BINS_PER_RESOLUTION for name, step in self.resolutions.items()}
+        rounded = F.array(*(F.rint(F.col(name) / step) * step for name, step in steps.items()))
         whitening = np.diag([1 / step for step in self.resolutions.values()]).ravel().tolist()
-        return vectors.groupBy("group").agg(
-            medians.alias("centre"),
-            F.lit(whitening).alias("whitening"),
-            F.lit(math.inf).alias("log_det"),
+        return (
+            vectors.select("group", F.posexplode(rounded).alias("axis", "value"))
+            .groupBy("group", "axis", "value")
+            .count()
+            .groupBy("group", "axis")
+            .agg(F.percentile("value", 0.5, F.col("count")).alias("median"))
+            .groupBy("group")
+            .agg(F.expr("sort_array(collect_list(struct(axis, median))).median AS centre"))
+            .withColumns({"whitening": F.lit(whitening), "log_det": F.lit(math.inf)})
         )
 
     def _step(self, vectors: DataFrame, estimates: DataFrame) -> DataFrame:
