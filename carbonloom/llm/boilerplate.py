@@ -63,6 +63,25 @@ def boilerplate_lines(
     )
 
 
+def _search_steps(ordered: Column) -> Column:
+    """The powers of two that a binary search of a non-empty array takes, from the largest down."""
+    exponents = F.sequence(F.ceil(F.log2(F.size(ordered))), F.lit(0))
+    return F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))
+
+
+def _in_template(line: Column) -> Column:
+    """Search the sorted `template` by halves, since a scan per line is quadratic on long pages."""
+
+    def is_listed(wanted: Column) -> Column:
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get("template", at + step) <= wanted, at + step).otherwise(at)
+
+        return F.get("template", F.aggregate("steps", F.lit(0), advance)).eqNullSafe(wanted)
+
+    # As the variable of a lambda, the hash is computed once and not in every step.
+    return F.exists(F.array(_line_hash(line)), is_listed)
+
+
 def _stripped(docs: DataFrame, site: str, max_ratio: float, min_pages: int) -> DataFrame:
     """Each document as `row`, with its new `text`, `n_lines` and `n_removed`."""
     if not 0 < max_ratio <= 1:
@@ -71,16 +90,14 @@ def _stripped(docs: DataFrame, site: str, max_ratio: float, min_pages: int) -> D
     templates = materialised(
         boilerplate_lines(docs, site, max_ratio, min_pages)
         .groupBy("host")
-        .agg(F.collect_list("line_hash").alias("template"))
+        .agg(F.sort_array(F.collect_list("line_hash")).alias("template"))
+        .withColumn("steps", _search_steps(F.col("template")))
     )
     pages = docs.select(F.struct("*").alias("row"), host_of(F.col(quoted(site))).alias("host"))
     pages = join_lookup(pages, templates, "host", "left")
     pages = computed_once(pages, {"lines": F.split("row.text", "\n")})
-
-    def is_content(line: Column) -> Column:
-        return F.col("template").isNull() | ~F.array_contains("template", _line_hash(line))
-
-    return computed_once(pages, {"content": F.filter("lines", is_content)}).select(
+    content = F.filter("lines", lambda line: ~_in_template(line))
+    return computed_once(pages, {"content": content}).select(
         "row",
         F.array_join("content", "\n").alias("text"),
         F.expr("bigint(nvl(array_size(lines), 0)) AS n_lines"),

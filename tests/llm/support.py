@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
+from threading import Timer
 
 import duckdb
 import pyarrow as pa
@@ -95,6 +97,18 @@ def has_clashing_columns(result: DataFrame) -> bool:
     return found == [tuple(CLASHING_NAMES)]
 
 
+@contextmanager
+def finishing_within(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Fail a block that takes too long, and cancel its jobs so that it does not hang."""
+    alarm = Timer(seconds, spark.sparkContext.cancelAllJobs)
+    alarm.start()
+    try:
+        yield
+        assert alarm.is_alive(), f"took over {seconds} s"
+    finally:
+        alarm.cancel()
+
+
 def sample_table(data_dir: str, name: str = "documents") -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{name}.parquet")
 

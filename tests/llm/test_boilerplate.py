@@ -7,6 +7,7 @@ from carbonloom.llm.boilerplate import boilerplate_lines, strip_boilerplate
 from tests.llm.support import (
     assert_matches_statement,
     corpus,
+    finishing_within,
     has_clashing_columns,
     odd_records,
     sample_table,
@@ -42,6 +43,24 @@ def test_neither_copies_of_a_page_nor_repeats_within_it_count(spark):
     assert strip_boilerplate(docs).where("doc_id = 10").first().text == ""
 
 
+def test_templates_of_every_length_are_searched_to_both_ends(spark):
+    def page(n_shared, own):
+        return "\n".join(f"shared {line}\nown {own} {line}" for line in range(n_shared))
+
+    cases = [(n_shared, own) for n_shared in range(1, 19) for own in range(3)]
+    docs = corpus(spark, [(n, page(n, own), None, f"site {n}") for n, own in cases])
+    expected = [(n, "\n".join(page(n, own).split("\n")[1::2]), n) for n, own in cases]
+    assert_rows(strip_boilerplate(docs).select("doc_id", "text", "n_removed"), expected)
+
+
+def test_long_pages_with_a_long_template_take_no_quadratic_time(spark):
+    shared = "\n".join(f"line {line}" for line in range(200_000))
+    docs = corpus(spark, [(n, f"own {n}\n{shared}") for n in range(3)])
+    with finishing_within(spark, seconds=40):
+        stripped = strip_boilerplate(docs).select("text", "n_removed")
+        assert_rows(stripped, [(f"own {n}", 200_000) for n in range(3)])
+
+
 def test_odd_rows_come_through_unchanged(spark):
     stripped = strip_boilerplate(with_clashing_columns(corpus(spark, odd_records()), "n_removed"))
     assert has_clashing_columns(stripped)
