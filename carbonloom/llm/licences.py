@@ -89,22 +89,27 @@ def _anchor_places(layers: Sequence[Postings]) -> Column:
     return F.when(any_anchor, F.array_compact(places)).otherwise(F.array().cast("array<int>"))
 
 
-def _alignments(postings: Postings) -> Column:
-    """Each `notice` that a word of the document is posted for, and the implied `start`."""
+def _alignments(postings: Postings, n_notices: int) -> Column:
+    """Each notice that a word of the document is posted for, with the start that this implies.
+
+    The two are one number, `start * n_notices + notice`. Spark intersects arrays of numbers through
+    a hash set, but arrays of structs by comparing all pairs.
+    """
     index = _constant(postings, _POSTINGS)
 
     def implied_by(place: Column) -> Column:
         return F.transform(
             F.try_element_at(index, F.get("words", place)),
-            lambda at: at.withField("start", place - at["offset"]).dropFields("offset"),
+            lambda at: (place - at["offset"]).cast("long") * n_notices + at["notice"],
         )
 
     return F.flatten(F.array_compact(F.transform("anchors", implied_by)))
 
 
-def _verified(alignment: Column, catalogue: Column) -> Column:
+def _verified(alignment: Column, catalogue: Column, n_notices: int) -> Column:
     """The match at an alignment, or null if a key phrase is not in its place."""
-    notice, start = F.get(catalogue, alignment["notice"]), alignment["start"]
+    notice = F.get(catalogue, F.pmod(alignment, n_notices).cast("int"))
+    start = F.floor(alignment / n_notices).cast("int")
 
     def stands(word: Column, offset: Column) -> Column:
         return F.get("words", start + offset).eqNullSafe(word)
@@ -159,8 +164,9 @@ def scan_licences(
     """
     idf = word_rarities(docs, notices)
     layers, catalogue, summary = _index(notices, idf), _catalogue(notices, idf), _summary()
-    agreed = F.array_intersect(*map(_alignments, layers))
-    matches = F.array_compact(F.transform(agreed, lambda at: _verified(at, catalogue)))
+    agreed = F.array_intersect(*(_alignments(postings, len(notices)) for postings in layers))
+    verdicts = F.transform(agreed, lambda at: _verified(at, catalogue, len(notices)))
+    matches = F.array_compact(verdicts)
 
     kept = other_columns(docs, keep, summary)
     carried = [f"_{place}" for place in range(len(kept))]

@@ -14,6 +14,7 @@ from carbonloom.llm.licences import scan_licences, word_rarities
 from tests.llm.support import (
     assert_matches_statement,
     corpus,
+    finishing_within,
     has_clashing_columns,
     odd_records,
     prose,
@@ -83,6 +84,13 @@ def test_odd_rows_are_scanned_whole_and_each_by_itself(spark):
     assert scan_licences(corpus(spark, [])).isEmpty()
 
 
+def test_a_text_of_many_notices_takes_no_quadratic_time(spark):
+    docs = corpus(spark, [(1, "under the MIT license. " * 100_000)])
+    with finishing_within(spark, seconds=40):
+        found = scan_licences(docs).select("n_base", "first_word", "last_word")
+        assert rows(found) == [(100_000, 0, 399_996)]
+
+
 def test_the_command_line_saves_the_findings(spark, corpus_dir, tmp_path):
     main(["licence_findings", corpus_dir, str(tmp_path / "found")])
     assert spark.read.parquet(str(tmp_path / "found")).count() == len(sample_table(corpus_dir))
