@@ -5,6 +5,9 @@ a tile. The product of their int8 codes gives each inner product within a bound
 the quantisation errors. Only pairs whose upper bound reaches a query's k-th best lower bound
 survive and are recomputed from the original vectors, so the bounds lose no neighbour. Each tile
 leaves a sorted list per query, and the lists are merged by heaps, a bounded number at a time.
+
+No bound tells equal vectors apart. But ties go to the smaller id, so only the first k copies of a
+vector in a block can be among anyone's k nearest, and the block is stored without the later ones.
 """
 
 from __future__ import annotations
@@ -38,7 +41,22 @@ _LISTS = "query long, query_id long, own double, part long, scores array<double>
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row and summed in order, so that equal vectors get equal scores in every tile."""
     width = min(left.shape[1], right.shape[1])
-    return np.cumsum(left[:, :width] * right[:, :width], axis=1)[:, -1]
+    products = np.multiply(left[:, :width], right[:, :width], dtype=np.float64)
+    return np.cumsum(products, axis=1)[:, -1]
+
+
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """In single precision if that changes no number, since a block is sent to many tiles."""
+    with np.errstate(over="ignore"):
+        singles = vectors.astype(np.float32)
+    return singles if np.array_equal(singles, vectors) else vectors
+
+
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Where the rows with the `k` smallest ids of each distinct vector are."""
+    whole_rows = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    _, distinct, counts = np.unique(whole_rows, return_inverse=True, return_counts=True)
+    return np.lexsort((ids, distinct))[ranges(0, counts) < k]
 
 
 @dataclass(frozen=True)
@@ -65,19 +83,20 @@ class VectorBlock:
     @classmethod
     def load(cls, content: Mapping[str, bytes]) -> VectorBlock:
         rows, ids = np.frombuffer(content["keys"], np.int64).reshape(2, -1)
-        vectors = np.frombuffer(content["vectors"]).reshape(len(ids), -1)
         codes = np.frombuffer(content["codes"], np.int8).reshape(len(ids), -1)
+        precision = f"f{len(content['vectors']) // codes.size}"
+        vectors = np.frombuffer(content["vectors"], precision).reshape(codes.shape)
         return cls(rows, ids, vectors, codes, *np.frombuffer(content["measures"]).reshape(3, -1))
 
     def stored(self) -> dict[str, bytes]:
         return {
             "keys": np.stack([self.rows, self.ids]).tobytes(),
-            "vectors": self.vectors.tobytes(),
+            "vectors": _narrowed(self.vectors).tobytes(),
             "codes": self.codes.tobytes(),
             "measures": np.stack([self.scales, self.norms, self.errors]).tobytes(),
         }
 
-    def __getitem__(self, chosen: slice) -> VectorBlock:
+    def __getitem__(self, chosen: slice | np.ndarray) -> VectorBlock:
         return VectorBlock(*(values[chosen] for values in vars(self).values()))
 
     def bounds(self, candidates: VectorBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +135,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _quantise_blocks(batches: Batches) -> Iterator[Columns]:
+def _quantise_blocks(batches: Batches, k: int | None) -> Iterator[Columns]:
     for batch in batches:
         for block, members in zip(batch["block"].to_pylist(), batch["members"]):
             rows, ids, lists = members.values.flatten()
@@ -124,18 +143,26 @@ def _quantise_blocks(batches: Batches) -> Iterator[Columns]:
             vectors = np.zeros((len(lists), lengths.max()))
             cells = row_numbers(offsets_of(lengths)), ranges(0, lengths)
             vectors[cells] = lists.flatten().to_numpy()
-            content = VectorBlock.quantise(rows.to_numpy(), ids.to_numpy(), vectors).stored()
-            yield {"block": [block], "content": [content]}
+            content = VectorBlock.quantise(rows.to_numpy(), ids.to_numpy(), vectors)
+            if k is not None:
+                content = content[_first_copies(content.ids, vectors, k)]
+            yield {"block": [block], "content": [content.stored()]}
+
 
+def _blocks(
+    vectors: DataFrame, block_values: int, scratch: Scratch, k: int | None = None
+) -> tuple[DataFrame, int]:
+    """The usable vectors in quantised blocks, and how many block numbers there are.
 
-def _blocks(vectors: DataFrame, block_values: int, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The usable vectors in quantised blocks, and how many block numbers there are."""
+    With `k`, they are candidates, and a block holds those that can be among the `k` nearest.
+    """
     usable = scratch.table(_usable(vectors))
     n_values = usable.selectExpr("count(*) * nvl(max(size(vector)), 0)").first()[0]
     n_blocks = max(1, -(-n_values // block_values))
     block = F.pmod(F.xxhash64("row"), F.lit(n_blocks)).alias("block")
     members = F.collect_list(F.struct("row", "id", "vector")).alias("members")
-    return map_batches(usable.groupBy(block).agg(members), _quantise_blocks, _BLOCK), n_blocks
+    quantise = partial(_quantise_blocks, k=k)
+    return map_batches(usable.groupBy(block).agg(members), quantise, _BLOCK), n_blocks
 
 
 def _search_tiles(batches: Batches, k: int) -> Iterator[Columns]:
@@ -192,19 +219,20 @@ def nearest_neighbours(
     non-finite number. A vector shorter than others is taken to go on with zeros. A block holds
     about `block_values` numbers, which affects only the cost.
     """
+    # One more than k is looked for, as the query's own row may be among them.
+    wanted = k + 1
     with Scratch(queries.sparkSession) as scratch:
         left, n_left = _blocks(queries, block_values, scratch)
-        right, n_right = _blocks(candidates, block_values, scratch)
+        right, n_right = _blocks(candidates, block_values, scratch, wanted)
         left = left.selectExpr(
             "block", f"explode(sequence(0L, {n_right - 1})) AS part", "content AS left"
         )
         right = right.selectExpr(
             f"explode(sequence(0L, {n_left - 1})) AS block", "block AS part", "content AS right"
         )
-        # One more than k is looked for, as the query's own row may be among them.
         tiles = left.hint("merge").join(right, ["block", "part"])
-        lists = map_batches(tiles, partial(_search_tiles, k=k + 1), _LISTS)
-        lists = materialised(_merged(lists, n_right, k + 1))
+        lists = map_batches(tiles, partial(_search_tiles, k=wanted), _LISTS)
+        lists = materialised(_merged(lists, n_right, wanted))
 
     own_place = "array_position(zip_with(scores, ids, (s, i) -> s = own AND i = query_id), true)"
     return (

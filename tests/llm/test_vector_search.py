@@ -50,6 +50,31 @@ def test_recall_is_complete_over_many_tiles_with_a_crowd_of_near_copies(spark, m
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("block_values", [300, 1 << 18])
+def test_every_copy_of_a_frequent_vector_finds_the_first_other_copies(spark, block_values):
+    copies = [(n, [2.0, 1.0]) for n in range(600, 0, -3)]
+    others = [(n, [n / 1000, -1.0]) for n in range(600) if n % 3]
+    found = nearest_neighbours(
+        embeddings(spark, copies), embeddings(spark, copies + others), 4, block_values
+    )
+    expected = [
+        (query, rank, n, 5.0)
+        for query, _ in copies
+        for rank, n in enumerate([n for n in (3, 6, 9, 12, 15) if n != query][:4], 1)
+    ]
+    assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("odd_one, width", [(0.5, 4), (0.1, 8), (1e150, 8), (1e-150, 8)])
+def test_a_block_is_stored_in_single_precision_only_if_no_score_changes(odd_one, width):
+    vectors = np.random.default_rng(0).normal(size=(50, 8)).astype(np.float32).astype(np.float64)
+    vectors[7, 3] = odd_one
+    block = VectorBlock.quantise(np.arange(50), np.arange(50), vectors)
+    loaded = VectorBlock.load(block.stored())
+    assert loaded.vectors.itemsize == width
+    assert np.array_equal(loaded.nearest(loaded, 5), block.nearest(block, 5))
+
+
 def test_unusable_vectors_take_no_part_and_a_repeated_row_finds_its_twin(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     records = [*enumerate(unusable, 10), (None, [9.0, 9.0]), (2, [3.0]), *[(1, [1.0, 1.0])] * 2]
