@@ -98,7 +98,9 @@ class QualityRules:
                 .agg(F.min_by("group", "level").alias("group"))
             )
             members = vectors.select(F.explode("groups").alias("group"), *FEATURES)
-            members = members.join(chosen, "group", "left_semi")
+            fitted = chosen.select("group").distinct()
+            members = scratch.table(join_lookup(members, fitted, "group", "left_semi"))
+            scratch.release(vectors)
             estimates = MinimumCovarianceDeterminant(_RESOLUTIONS).fit(members)
             norms = join_lookup(chosen, estimates, "group")
             return materialised(norms.selectExpr("narrowest AS group", "centre", "whitening"))
