@@ -57,6 +57,11 @@ def cut_pieces(tokenised: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def _sums_from(counts: np.ndarray) -> np.ndarray:
+    """For each size, the sum over that size and all larger ones."""
+    return np.cumsum(counts[::-1])[::-1]
+
+
 @dataclass(frozen=True)
 class _Census:
     """How many waiting pieces and how many gaps there are of each size."""
@@ -81,11 +86,12 @@ class _Census:
         What they exceed those gaps by, in tokens or in number, has to go into new sequences.
         """
         sizes, capacity = np.arange(len(self.gaps)), len(self.gaps) - 1
-        needed = 0
+        pieces, gaps = _sums_from(self.pieces), _sums_from(self.gaps)
+        tokens, needed = _sums_from((self.pieces - self.gaps) * sizes), 0
         for least in self.lengths:
-            pieces, gaps, longer = self.pieces[least:], self.gaps[least:], sizes[least:]
-            tokens, number = (pieces - gaps) @ longer, pieces.sum() - gaps @ (longer // least)
-            needed = max(needed, -(-tokens // capacity), -(-number // (capacity // least)))
+            # A gap has room for one such piece for each multiple of `least` that it reaches.
+            number = pieces[least] - gaps[least::least].sum()
+            needed = max(needed, -(-tokens[least] // capacity), -(-number // (capacity // least)))
         return int(needed)
 
     def sequences_sufficient(self) -> int:

@@ -20,6 +20,7 @@ from tests.llm.support import (
     as_texts,
     corpus,
     count_sequences,
+    finishing_within,
     has_clashing_columns,
     library_ids,
     odd_records,
@@ -83,6 +84,15 @@ def test_rounds_pack_about_as_well_as_one_piece_at_a_time(spark, lengths):
     assert count_sequences(packed, 100) <= 1.01 * best_fit_decreasing(lengths, 100)
 
 
+def test_sequences_of_a_long_context_are_packed_as_tightly(spark):
+    capacity = 1 << 20
+    lengths = np.random.default_rng(0).integers(1, capacity, 5000).tolist()
+    with finishing_within(spark, seconds=90):
+        packed = pack_best_fit(literal_table(spark, zip(lengths), "length int"), capacity)
+        assert_rows(packed.select("length"), zip(lengths))
+    assert count_sequences(packed, capacity) <= 1.01 * best_fit_decreasing(lengths, capacity)
+
+
 def test_a_piece_takes_the_tightest_gap_and_one_that_fits_nowhere_gets_nulls(spark):
     lengths = literal_table(spark, zip([55, 70, 80, 29, 19, 101, 0, None]), "length int")
     sequence_of = dict(rows(pack_best_fit(lengths, capacity=100).select("length", "sequence_id")))
