@@ -83,6 +83,10 @@ class ShardLayout:
         """From a sequence's number in the stream to its slot."""
         return FeistelPermutation(self.n_sequences, self.key)
 
+    def shard_bytes(self, shard: int) -> int:
+        remaining = self.n_sequences - shard * self.sequences_per_shard
+        return min(remaining, self.sequences_per_shard) * self.stride
+
     @staticmethod
     def shard_name(shard: int) -> str:
         return f"shard-{shard:08d}.bin"
@@ -201,14 +205,21 @@ def write_shards(
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences in training order from `first_slot` on, one at a time and without Spark."""
+def read_sequences(folder: str, first_slot: int = 0, step: int = 1) -> Iterator[np.ndarray]:
+    """Every `step`-th sequence in training order from `first_slot` on, without Spark.
+
+    Trainer r of n reads its share from slot r with step n. A shard of another size than the
+    manifest implies is an error, since reading on would shift every later slot.
+    """
+    if first_slot < 0 or step < 1:
+        raise ValueError("first_slot must not be negative, and step must be positive")
     layout, (filesystem, root) = ShardLayout.read(folder), _open_filesystem(folder)
-    if first_slot >= layout.n_sequences:
-        return
-    first_shard, skipped = divmod(first_slot, layout.sequences_per_shard)
-    for shard in range(first_shard, layout.n_shards):
-        with filesystem.open_input_file(f"{root}/{layout.shard_name(shard)}") as stream:
-            stream.seek(skipped * layout.stride if shard == first_shard else 0)
-            while record := stream.read(layout.stride):
-                yield np.frombuffer(record, layout.dtype)
+    wanted = range(first_slot, layout.n_sequences, step)
+    for shard, slots in groupby(wanted, lambda slot: slot // layout.sequences_per_shard):
+        name, size = layout.shard_name(shard), layout.shard_bytes(shard)
+        with filesystem.open_input_file(f"{root}/{name}") as stream:
+            if stream.size() != size:
+                raise OSError(f"{name} has {stream.size()} bytes and not {size}")
+            for slot in slots:
+                offset = slot % layout.sequences_per_shard * layout.stride
+                yield np.frombuffer(stream.read_at(layout.stride, offset), layout.dtype)

@@ -85,3 +85,21 @@ def test_documents_that_change_between_the_passes_give_no_manifest(spark, tmp_pa
 def test_an_empty_corpus_gives_a_manifest_and_no_shard(spark, tmp_path):
     assert write_shards(corpus(spark, []), str(tmp_path)).isEmpty()
     assert list(read_sequences(str(tmp_path))) == []
+
+
+def test_trainers_share_the_slots_and_notice_a_truncated_shard(spark, tmp_path):
+    folder = tmp_path / "shards"
+    docs = corpus(spark, [(n, f"text number {n} " * 9) for n in range(20)])
+    write_shards(docs, str(folder), sequence_length=8, sequences_per_shard=5)
+    everything = np.stack(list(read_sequences(str(folder))))
+    for first_slot, step in [(0, 3), (2, 3), (11, 7)]:
+        share = list(read_sequences(str(folder), first_slot, step))
+        assert np.array_equal(share, everything[first_slot::step])
+    with pytest.raises(ValueError, match="first_slot"):
+        next(read_sequences(str(folder), -1))
+
+    # The damage is made up for the test: one whole sequence is missing.
+    shard = folder / "shard-00000001.bin"
+    shard.write_bytes(shard.read_bytes()[:-16])
+    with pytest.raises(OSError, match="64 bytes and not 80"):
+        list(read_sequences(str(folder)))
