@@ -14,7 +14,7 @@ in the library depends on this package.
     sentence_pieces    normaliser
     shards             tokens, feistel
     vector_search
-    context_mixing     bit_predictors, mixer, tallies, unigrams
+    context_mixing     bit_predictors, context_tables, mixer, tallies, unigrams
 
 They share `tasks` (running array code in Spark), `texts` and `arrays` (blocks of text as arrays)
 and `memo` (remembering words). `queries` binds each operator to a data folder.

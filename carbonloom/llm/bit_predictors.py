@@ -2,7 +2,7 @@
 
 A byte and the seven before it are one 64-bit window, with the byte itself on top. The byte is
 spelt as a path in a Huffman tree, which takes about half as many decisions as its eight bits.
-A predictor is a table of how often a decision went either way, under a hash of its context.
+A predictor is a table of how often a decision went either way, in each context that occurred.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from carbonloom.llm.arrays import GOLDEN, gather, offsets_of, ranges
+from carbonloom.llm.arrays import gather, offsets_of, ranges
 from carbonloom.llm.texts import SPACE, Spans, byte_windows
 
 END_OF_TEXT = ord("\n")
@@ -58,9 +58,9 @@ def confidence(seen: np.ndarray) -> np.ndarray:
 
 
 class Decisions(NamedTuple):
-    """The decisions that spell some bytes, level by level of the tree, and their `slots` by order.
+    """The decisions that spell some bytes, level by level of the tree.
 
-    The bytes are taken in the order `longest_first` of their paths. Those that reach a level are
+    The `windows` are in the order `longest_first` of their paths. Those that reach a level are
     then the first so many, and values pass between bytes and decisions by plain slices.
     """
 
@@ -68,7 +68,7 @@ class Decisions(NamedTuple):
     levels: list[tuple[slice, slice]]
     nodes: np.ndarray
     bits: np.ndarray
-    slots: np.ndarray
+    windows: np.ndarray
 
     def spread(self, by_byte: np.ndarray) -> np.ndarray:
         """For each decision, the value of its byte."""
@@ -83,15 +83,12 @@ class Decisions(NamedTuple):
 
 
 class Contexts:
-    """Spells bytes as decisions, and finds each decision's slot in the table of each predictor."""
+    """Spells bytes as decisions, and names the context that each predictor sees."""
 
-    def __init__(self, byte_counts: Sequence[int], orders: Sequence[int], table_bits: int) -> None:
+    def __init__(self, byte_counts: Sequence[int], orders: Sequence[int]) -> None:
         if not orders or min(orders) < 0 or max(orders) > MAX_ORDER:
             raise ValueError(f"Context lengths must be from 0 to {MAX_ORDER} bytes")
         self.orders = sorted(orders)
-        self._bits = [min(table_bits, 10 + 4 * order) for order in self.orders]
-        self._table_starts = offsets_of([(1 << bits) + N_NODES for bits in self._bits])
-        self.n_slots = int(self._table_starts[-1])
 
         paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
         subtrees = [(int(count) + 1, [byte]) for byte, count in enumerate(byte_counts)]
@@ -113,22 +110,21 @@ class Contexts:
         longest_first = np.argsort(unused, kind="stable")
         windows = gather(windows, longest_first)
         symbols = (windows >> np.uint64(56)).view(np.int64)
-        root_slots = np.empty((len(self.orders), len(windows)), np.int64)
-        for row, order, bits in zip(root_slots, self.orders, self._bits):
-            context = windows >> np.uint64(56 - 8 * order) & np.uint64((1 << 8 * order) - 1)
-            row[:] = context * GOLDEN >> np.uint64(64 - bits)
-        root_slots += self._table_starts[:-1, None]
 
         widths = np.cumsum(np.bincount(unused, minlength=self._depth))[::-1]
         cuts = offsets_of(widths[widths > 0]).tolist()
         levels = [(slice(end - start), slice(start, end)) for start, end in zip(cuts, cuts[1:])]
         nodes, outcomes = np.empty(cuts[-1], np.int64), np.empty(cuts[-1], np.float32)
-        slots = np.empty((len(self.orders), cuts[-1]), np.int64)
         for depth, (reaching, level) in enumerate(levels):
             nodes[level] = gather(self._nodes[depth], symbols[reaching])
             outcomes[level] = gather(self._outcomes[depth], symbols[reaching])
-            np.add(root_slots[:, reaching], nodes[level], out=slots[:, level])
-        return Decisions(longest_first, levels, nodes, outcomes, slots)
+        return Decisions(longest_first, levels, nodes, outcomes, windows)
+
+    @staticmethod
+    def keys(windows: np.ndarray, order: int) -> np.ndarray:
+        """The `order` bytes before each byte, under a leading 1 that tells the lengths apart."""
+        marked = windows & np.uint64((1 << 56) - 1) | np.uint64(1 << 56)
+        return marked >> np.uint64(56 - 8 * order)
 
     @staticmethod
     def first_gates(windows: np.ndarray) -> np.ndarray:

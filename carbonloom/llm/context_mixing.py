@@ -2,7 +2,8 @@
 
 1. Every byte of the training texts is counted with the bytes before it, in a table that grows with
    the corpus and stays distributed.
-2. That table is folded into the predictors' hash tables, whose size is fixed.
+2. Every context keeps its own counts. The frequent contexts, whose number has a fixed bound, are
+   sent to the tasks as a hash table. The rare ones of each text are looked up by a join.
 3. Each task learns the mixer online from its part of the table, and the mixers are merged.
 4. Every document is read from that state, and goes on adapting the weights to itself as it is read.
 """
@@ -11,13 +12,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonloom.llm.arrays import offsets_of, to_binary_column
 from carbonloom.llm.bit_predictors import Contexts, text_windows
+from carbonloom.llm.context_tables import ContextTable
 from carbonloom.llm.mixer import Mixer, MixingModel
 from carbonloom.llm.tallies import tally
 from carbonloom.llm.tasks import (
@@ -28,6 +32,7 @@ from carbonloom.llm.tasks import (
     map_batches,
     stripes,
     summed_stripes,
+    text_blocks,
 )
 from carbonloom.llm.texts import Texts
 from carbonloom.llm.unigrams import MAX_FREQUENT_WORDS, PARTIAL_SCORE, Unigrams, count_words
@@ -39,6 +44,8 @@ TABLE_BITS = 21
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
 
 _WINDOWS_PER_STEP = 1024
+_WINDOWS_PER_BLOCK = 8 * _WINDOWS_PER_STEP
+_BANDS_PER_DOUBLING = 8
 
 
 def _windows_and_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -50,35 +57,89 @@ def _byte_counts(windows: DataFrame) -> list[int]:
     return [counts.get(byte, 0) for byte in range(256)]
 
 
-def _count_decisions(windows: DataFrame, contexts: Contexts) -> np.ndarray:
-    """How often the decisions of each slot were 0, and how often 1."""
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        tables = np.zeros(2 * contexts.n_slots)
-        for values, counts in map(_windows_and_counts, batches):
-            decisions = contexts.decisions(values)
-            repeats = decisions.spread(counts[decisions.longest_first])
-            for own in decisions.slots:
-                np.add.at(tables, 2 * own + decisions.bits.astype(np.int64), repeats)
-        yield from stripes(tables)
-
-    shares = map_batches(windows, count, STRIPES)
-    return summed_stripes(shares, (contexts.n_slots, 2), np.float32)
-
-
-def _learn_mixer(windows: DataFrame, contexts: Contexts, tables: np.ndarray) -> Mixer:
-    shared = windows.sparkSession.sparkContext.broadcast(tables)
+def _count_pairs(windows: DataFrame, orders: Sequence[int]) -> DataFrame:
+    """The `count` of each `symbol` after each `context`, which is named as in `Contexts.keys`."""
+    marked = F.col("value").bitwiseAND((1 << 56) - 1).bitwiseOR(1 << 56)
+    keys = F.array(*(F.shiftright(marked, 56 - 8 * order) for order in orders))
+    symbol = F.shiftrightunsigned("value", 56).cast("short").alias("symbol")
+    return (
+        windows.select(F.explode(keys).alias("context"), symbol, "count")
+        .groupBy("context", "symbol")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _by_context(pairs: DataFrame) -> DataFrame:
+    """Each `context` with its up to 256 `pairs`, and a `band` that rises with its frequency."""
+    return pairs.groupBy("context").agg(
+        F.collect_list(F.struct("context", "symbol", "count")).alias("pairs"),
+        F.floor(F.log2(F.sum("count")) * _BANDS_PER_DOUBLING).alias("band"),
+    )
+
+
+def _highest_rare_band(counted: DataFrame, max_pairs: int) -> int:
+    """The bands above this one have at most `max_pairs` together. It is -1 if all of them do."""
+    sizes = counted.groupBy("band").agg(F.sum(F.size("pairs"))).collect()
+    for band, n_pairs in sorted(sizes, reverse=True):
+        max_pairs -= n_pairs
+        if max_pairs < 0:
+            return band
+    return -1
+
+
+def _with_rare_pairs(rows: DataFrame, rare: DataFrame, key: str) -> DataFrame:
+    """Replace the `missing` contexts of rows with a unique `key` by the `pairs` of those."""
+    found = (
+        rows.select(key, F.explode("missing").alias("context"))
+        .join(rare.hint("shuffle_hash"), "context")
+        .groupBy(key)
+        .agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
+    )
+    # These rows are wide, and only a merge join can spill them.
+    return rows.drop("missing").join(found.hint("merge"), key, "left")
+
+
+def _rare_table(contexts: Contexts, batch: pa.RecordBatch) -> ContextTable:
+    return ContextTable(contexts, pa.RecordBatch.from_struct_array(batch["pairs"].flatten()))
+
+
+def _in_blocks(batches: Batches, n_rows: int) -> Batches:
+    """The rows in blocks of `n_rows`, wherever their batches happened to end."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        while len(rows) > n_rows:
+            yield rows.slice(0, n_rows)
+            rows = rows.slice(n_rows)
+        held = [rows]
+    yield from held
+
+
+def _learn_mixer(windows: DataFrame, table: ContextTable, rare: DataFrame | None) -> Mixer:
+    shared, contexts = windows.sparkSession.sparkContext.broadcast(table), table.contexts
+
+    def find_missing(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            values, _ = _windows_and_counts(batch)
+            missing = shared.value.missing(values, np.arange(len(batch) + 1))
+            yield {"value": batch["value"], "count": batch["count"], "missing": missing}
 
     def learn(batches: Batches) -> Iterator[Columns]:
         mixer = Mixer(len(contexts.orders))
-        for batch in batches:
+        for batch in _in_blocks(batches, _WINDOWS_PER_BLOCK):
+            rest = _rare_table(contexts, batch) if "pairs" in batch.column_names else None
             for start in range(0, len(batch), _WINDOWS_PER_STEP):
                 step = _windows_and_counts(batch.slice(start, _WINDOWS_PER_STEP))
-                mixer.learn(contexts, shared.value, *step)
+                mixer.learn(shared.value, *step, rest)
         yield from stripes(mixer.state)
 
+    n_tasks = max(windows.rdd.getNumPartitions(), 1)
+    if rare is not None:
+        windows = map_batches(windows, find_missing, "value long, count long, missing array<long>")
+        windows = _with_rare_pairs(windows, rare, "value")
     merged = Mixer(len(contexts.orders))
-    shuffled = windows.sortWithinPartitions(F.xxhash64("value"))
+    # Online learning depends on the order, which must be the same with and without the join.
+    shuffled = windows.repartition(n_tasks, "value").sortWithinPartitions(F.xxhash64("value"))
     merged.state += summed_stripes(map_batches(shuffled, learn, STRIPES), merged.state.shape)
     shared.unpersist()
     return merged
@@ -89,15 +150,28 @@ def learn_mixing_model(
 ) -> MixingModel:
     """A model of all the `text` in `training`, with a predictor per context length in `orders`.
 
-    Its size is at most about `5 * 2 ** table_bits` bytes per predictor, whatever the corpus.
+    It grows with the corpus and counts every context apart. At most `2 ** table_bits` pairs of a
+    context and a next byte are held in memory, and the others in the shared folder.
     """
     longest = max(orders)
     with Scratch(training.sparkSession) as scratch:
         windows = tally(training, lambda texts: text_windows(texts.lowered().words(), longest)[0])
         windows = scratch.table(windows)
-        contexts = Contexts(_byte_counts(windows), orders, table_bits)
-        tables = _count_decisions(windows, contexts)
-        return MixingModel.of(contexts, tables, _learn_mixer(windows, contexts, tables))
+        contexts = Contexts(_byte_counts(windows), orders)
+        counted = scratch.table(_by_context(_count_pairs(windows, sorted(set(orders)))))
+        band = _highest_rare_band(counted, 1 << table_bits)
+        frequent = counted.where(F.col("band") > band).select(F.inline("pairs"))
+        table = ContextTable(contexts, frequent.toArrow())
+        rare = scratch.keep(counted).where(F.col("band") <= band) if band >= 0 else None
+        return MixingModel.of(table, _learn_mixer(windows, table, rare), rare)
+
+
+def _only_rows(
+    values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same rows, of which all but the `chosen` are empty."""
+    lengths = np.diff(offsets)
+    return values[np.repeat(chosen, lengths)], offsets_of(lengths * chosen)
 
 
 def score_documents(
@@ -117,7 +191,9 @@ def score_documents(
     rows get equal ones. Without training rows the models know nothing, and scores are still finite.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(model or learn_mixing_model(training))
+    model = model or learn_mixing_model(training)
+    shared, contexts = spark.sparkContext.broadcast(replace(model, rare=None)), model.contexts
+    has_rare = model.rare is not None
     carried = [quoted(name) for name in other_columns(docs, keep, SCORES)]
     source = docs.select("text", F.struct(F.lit(0).alias("_filler"), *carried).alias("row"))
     with Scratch(spark) as scratch:
@@ -126,15 +202,38 @@ def score_documents(
         base = spark.sparkContext.broadcast(unigrams)
 
         def describe(texts: Texts) -> Columns:
+            """A text with `missing` contexts is kept as `waiting`, and is read after the join."""
             words = texts.lowered().words()
-            windows, offsets = text_windows(words, model.value.contexts.orders[-1])
-            bits = model.value.code_lengths(windows, offsets)
-            return {**base.value.describe(words), "bits": bits, "n_bytes": np.diff(offsets)}
-
-        layout = f"{PARTIAL_SCORE}, bits double, n_bytes long"
+            windows, offsets = text_windows(words, contexts.orders[-1])
+            sought = _only_rows(windows, offsets, np.full(len(texts), has_rare))
+            missing = shared.value.opinions.missing(*sought)
+            waits = missing.value_lengths().to_numpy() > 0
+            return {
+                **base.value.describe(words),
+                "bits": shared.value.code_lengths(*_only_rows(windows, offsets, ~waits)),
+                "n_bytes": np.diff(offsets),
+                "missing": missing,
+                "waiting": to_binary_column(*_only_rows(texts.data, texts.offsets, waits)),
+            }
+
+        def read_waiting(batches: Batches) -> Iterator[Columns]:
+            for texts, block in text_blocks(batches):
+                windows, offsets = text_windows(texts.lowered().words(), contexts.orders[-1])
+                bits = shared.value.code_lengths(windows, offsets, _rare_table(contexts, block))
+                yield {"id": block["id"], "late_bits": bits}
+
+        layout = f"{PARTIAL_SCORE}, bits double, n_bytes long, missing array<long>, waiting binary"
         partial = annotate(source, describe, layout, ["row"])
         partial = scratch.table(partial.withColumn("id", F.monotonically_increasing_id()))
-        scores = unigrams.complete(partial, word_counts).withColumns(
+        scores = unigrams.complete(partial, word_counts)
+        if has_rare:
+            waiting = partial.where("size(missing) > 0")
+            waiting = waiting.selectExpr("id", "missing", "string(waiting) AS text")
+            waiting = _with_rare_pairs(waiting, model.rare, "id")
+            late = map_batches(waiting, read_waiting, "id long, late_bits double")
+            scores = scores.join(late, "id", "left")
+            scores = scores.withColumn("bits", F.coalesce("late_bits", "bits"))
+        scores = scores.withColumns(
             {"score": F.col("bits") * -math.log10(2), "bits_per_byte": F.expr("bits / n_bytes")}
         )
         scores = materialised(scores.select("row", *SCORES))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from carbonloom.llm.arrays import gather, ranges
 from carbonloom.llm.bit_predictors import N_GATES, N_NODES, Contexts, confidence, log_odds
+from carbonloom.llm.context_tables import ContextTable
 
 _MAP_STEPS = 16
 _N_CELLS = N_NODES * _MAP_STEPS
@@ -34,6 +36,11 @@ def _map_cells(nodes: np.ndarray, odds: np.ndarray) -> np.ndarray:
     return nodes * _MAP_STEPS + np.clip(odds + _MAP_STEPS / 2, 0, _MAP_STEPS - 1).astype(np.int32)
 
 
+def _opinions(counts: np.ndarray) -> np.ndarray:
+    opinions = np.rint(log_odds(*counts.T) / _OPINION_UNIT).astype(np.int16) & ~_CONFIDENCE_BITS
+    return opinions | confidence(counts[:, 0] + counts[:, 1])
+
+
 class Mixer:
     """The gated weights and the probability map, learned by online Newton steps.
 
@@ -64,15 +71,20 @@ class Mixer:
         return np.linalg.inv(mean + self._prior / _PRIOR_BYTES)
 
     def learn(
-        self, contexts: Contexts, tables: np.ndarray, windows: np.ndarray, repeats: np.ndarray
+        self,
+        table: ContextTable,
+        windows: np.ndarray,
+        repeats: np.ndarray,
+        rest: ContextTable | None = None,
     ) -> None:
         """Take one step on some windows of the training text, which occur `repeats` times each.
 
-        `tables` has counted these very decisions. Each is therefore taken out of its own counts,
-        or the longest context would seem to be right every time.
+        `table` and `rest` have counted these very decisions. Each is therefore taken out of its own
+        counts, or the longest context would seem to be right every time.
         """
-        longest_first, _, nodes, bits, slots = decisions = contexts.decisions(windows)
-        counts = tables[slots] - np.column_stack([1 - bits, bits])
+        contexts = table.contexts
+        longest_first, _, nodes, bits, _ = decisions = contexts.decisions(windows)
+        counts = table.look_up(decisions, rest) - np.column_stack([1 - bits, bits])
         inputs = log_odds(*counts.T)
         seen = counts[-1, : len(windows)].sum(axis=1)
         gates = decisions.spread(contexts.first_gates(windows)[longest_first] + confidence(seen))
@@ -102,32 +114,41 @@ class MixingModel:
     """What every text starts from: the predictors' opinions and the mixer's learned state.
 
     Memory access decides the speed. So an opinion is a 16-bit fixed-point number, whose last bits
-    hold the confidence of its slot.
+    hold the confidence of its slot. `opinions` has the frequent contexts. If there are others,
+    their counts stay distributed, in `rare`.
     """
 
-    contexts: Contexts
-    opinions: np.ndarray
+    opinions: ContextTable
     weights: np.ndarray
     step_directions: np.ndarray
     corrections: np.ndarray
+    rare: DataFrame | None = None
 
     @classmethod
-    def of(cls, contexts: Contexts, tables: np.ndarray, mixer: Mixer) -> MixingModel:
-        opinions = np.rint(log_odds(*tables.T) / _OPINION_UNIT).astype(np.int16) & ~_CONFIDENCE_BITS
+    def of(cls, table: ContextTable, mixer: Mixer, rare: DataFrame | None = None) -> MixingModel:
         return cls(
-            contexts,
-            opinions=opinions | confidence(tables[:, 0] + tables[:, 1]),
+            opinions=table.converted(_opinions),
             weights=mixer.weights().astype(np.float32),
             step_directions=mixer.step_directions(),
             corrections=mixer.corrections().astype(np.float32),
+            rare=rare,
         )
 
-    def code_lengths(self, windows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The bits that each text costs.
+    @property
+    def contexts(self) -> Contexts:
+        return self.opinions.contexts
+
+    def code_lengths(
+        self, windows: np.ndarray, offsets: np.ndarray, rest: ContextTable | None = None
+    ) -> np.ndarray:
+        """The bits that each text costs. `rest` has the counts of the texts' `rare` contexts.
 
         Each text has its own copy of the weights. They are updated after every stretch, from that
         stretch alone, so no byte is predicted with knowledge of itself or of any other text.
         """
+        if self.rare is not None and rest is None:
+            raise ValueError("This model has rare contexts, which score_documents looks up")
+        rest = rest and rest.converted(_opinions)
         lengths = np.diff(offsets)
         weights = np.repeat(self.weights.T[:, None], len(lengths), axis=1)
         seen, costs = np.zeros((len(lengths), N_GATES)), np.zeros(len(lengths))
@@ -138,7 +159,7 @@ class MixingModel:
             for texts in np.array_split(active, -(-n_bytes // _BYTES_AT_ONCE)):
                 taken = np.minimum(lengths[texts] - done, step)
                 stretch = gather(windows, ranges(offsets[texts] + done, taken))
-                cost, gradients, uses = self._read(stretch, taken, weights[:, texts])
+                cost, gradients, uses = self._read(stretch, taken, weights[:, texts], rest)
                 costs[texts] += cost
                 seen[texts] += uses
                 moves = np.einsum("gij,jtg->itg", self.step_directions, gradients)
@@ -148,11 +169,15 @@ class MixingModel:
         return costs
 
     def _read(
-        self, windows: np.ndarray, lengths: np.ndarray, weights: np.ndarray
+        self,
+        windows: np.ndarray,
+        lengths: np.ndarray,
+        weights: np.ndarray,
+        rest: ContextTable | None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For one stretch of several texts: its cost, and each gate's gradient and bytes."""
         n_gates, decisions = len(lengths) * N_GATES, self.contexts.decisions(windows)
-        opinions = gather(self.opinions, decisions.slots)
+        opinions = self.opinions.look_up(decisions, rest)
         gates = np.repeat(np.arange(0, n_gates, N_GATES), lengths)
         gates = gather(gates + self.contexts.first_gates(windows), decisions.longest_first)
         gates += opinions[-1, : len(windows)] & _CONFIDENCE_BITS

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from carbonloom.llm import queries
-from carbonloom.llm.bit_predictors import text_windows
+from carbonloom.llm.bit_predictors import log_odds, text_windows
 from carbonloom.llm.context_mixing import SCORES, learn_mixing_model, score_documents
 from tests.llm.support import (
     as_texts,
@@ -93,6 +94,39 @@ def test_odd_rows_score_alike_whichever_words_are_looked_up_by_join(spark, train
     assert_rows(joined, scores.select("doc_id", *SCORES))
 
 
+def test_scores_do_not_depend_on_how_many_contexts_fit_in_memory(spark, training, model):
+    records = [*odd_records(3000), (1, prose(1, 300)), (2, prose(2, 300, "south"))]
+    docs = corpus(spark, records)
+
+    def scores(chosen):
+        found = score_documents(docs, training, model=chosen).orderBy("doc_id", "n_bytes")
+        return [row.score for row in found.collect()]
+
+    expected = scores(model)
+    for table_bits in (1, 12):
+        small = learn_mixing_model(training, table_bits=table_bits)
+        assert scores(small) == pytest.approx(expected, rel=1e-5)
+
+
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(model):
+    def cells(texts):
+        windows, _ = text_windows(as_texts(texts).lowered().words(), 5)
+        decisions = model.contexts.decisions(windows)
+        owners = decisions.spread(windows[decisions.longest_first]).tolist()
+        before = [window.to_bytes(8, "big")[1:] for window in owners]
+        return decisions, list(zip(before, decisions.nodes.tolist(), decisions.bits.tolist()))
+
+    _, seen = cells([prose(n, 300) for n in range(100)])
+    decisions, asked = cells([prose("unseen"), prose(1, 120, "south")])
+    for order, opinions in zip(model.contexts.orders, model.opinions.look_up(decisions)):
+        counts = Counter((before[:order], node, bit) for before, node, bit in seen)
+        zeros, ones = np.array(
+            [[counts[before[:order], node, bit] for before, node, _ in asked] for bit in (0, 1)]
+        )
+        assert ((opinions == 0) == (zeros + ones == 0)).all()
+        assert opinions / 512 == pytest.approx(log_odds(zeros, ones), abs=0.02)
+
+
 def test_without_training_text_scores_are_finite(spark):
     nothing = corpus(spark, [])
     [row] = score_documents(corpus(spark, [(1, "Two words")]), nothing).collect()
