@@ -18,7 +18,7 @@ from carbonloom.llm.robust_scatter import (
     chi_square_quantile,
     squared_distance,
 )
-from carbonloom.llm.text_statistics import STATISTICS, text_statistics
+from carbonloom.llm.text_statistics import REPEAT_WINDOW, STATISTICS, text_statistics
 from carbonloom.operators.frames import other_columns, quoted
 from carbonloom.operators.joins import join_lookup
 from carbonloom.sources.scratch import Scratch, materialised
@@ -29,15 +29,18 @@ def _share(part: str, whole: str) -> str:
     return f"asin(sqrt({part} / greatest({whole}, 1)))"
 
 
-# The coordinates of a document, each with a difference that chance alone causes in a short text.
+# The coordinates of a document, each with a difference that is too small to matter.
 FEATURES = {
     "word_length": ("ln(greatest(word_chars, 1) / greatest(n_words, 1))", 0.07),
     "symbol_share": (_share("n_symbols", "word_chars"), 0.04),
     "letter_share": (_share("n_letters", "word_chars"), 0.06),
     "capital_share": (_share("n_capitals", "n_letters"), 0.07),
-    "repeat_share": (_share("n_repeat_words", "n_words"), 0.25),
-    "repeated_line_share": (_share("n_dup_lines", "n_lines"), 0.25),
+    "repeat_share": (_share("n_repeat_words", "n_words"), 0.07),
+    "repeated_line_share": (_share("n_dup_lines", "n_lines"), 0.07),
 }
+# Repeats are shares of few trials, so chance moves them the more, the shorter a text is. One repeat
+# of a window marks the words of both its occurrences.
+_TRIALS = {"repeat_share": f"n_words / {2 * REPEAT_WINDOW}", "repeated_line_share": "n_lines"}
 _RESOLUTIONS = {name: resolution for name, (_, resolution) in FEATURES.items()}
 _VERDICT = ("base_failed", "kept", "distance")
 
@@ -46,6 +49,18 @@ def _coordinates() -> dict[str, Column]:
     return {name: F.expr(formula) for name, (formula, _) in FEATURES.items()}
 
 
+def _allowing_for_chance(name: str) -> Column:
+    """A coordinate, drawn towards its peers' centre as far as the text's own sampling error asks.
+
+    On the arcsine scale, a share of n trials has the variance 1 / 4n. Where that is more than the
+    resolution allows for, it takes the resolution's place in the peers' variance.
+    """
+    axis = list(FEATURES).index(name)
+    excess = f"greatest(0.25D / greatest({_TRIALS[name]}, 1) - pow({_RESOLUTIONS[name]}, 2), 0)"
+    widening = f"sqrt(1 + {excess} * pow(whitening[{axis * (len(FEATURES) + 1)}], 2))"
+    return F.expr(f"centre[{axis}] + ({name} - centre[{axis}]) / {widening}")
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """The base rules, and how outliers among peers are found.
@@ -111,6 +126,7 @@ class QualityRules:
         distance = F.when(~self._base_failed(), F.sqrt(squared_distance(list(FEATURES))))
         return (
             join_lookup(placed, norms, "group", "left")
+            .withColumns({name: _allowing_for_chance(name) for name in _TRIALS})
             .withColumns({"base_failed": self._base_failed(), "distance": distance})
             .withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
         )

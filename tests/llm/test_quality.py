@@ -73,6 +73,14 @@ def test_a_text_is_judged_by_its_own_source_and_copies_set_no_norm(spark):
     assert_rows(verdicts.where("NOT kept").select("doc_id"), [row[:1] for row in out_of_place])
 
 
+def test_mostly_duplicate_lines_are_rejected_but_one_in_a_short_text_is_not(spark):
+    # Made-up texts. Their repeated lines have one word, so that they pass the base rules.
+    records = [(n, prose(n, 200)) for n in range(80)]
+    records += [(100, prose(100, 200) + "\nthering" * 29), (101, prose(101, 60) + "\nthering" * 2)]
+    verdicts = QualityRules().assess(corpus(spark, records))
+    assert rows(verdicts.where("NOT kept").select("doc_id", "base_failed")) == [(100, False)]
+
+
 def test_filtering_odd_rows_keeps_their_columns_and_repeats(spark):
     docs = with_clashing_columns(corpus(spark, odd_records()), "kept", "n_words")
     kept = QualityRules().filter(docs)
