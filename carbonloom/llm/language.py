@@ -167,11 +167,13 @@ def learn_languages(
     """A model of the values of `lang`, from the rows that have both it and a `text`.
 
     It learns from about `documents_per_language` whole texts of each, drawn by a hash of the text,
-    and copies count once. `vocabulary` is a tiktoken rank file, by default in TOKENIZER_DIR.
+    and copies count once, in the priors too. `vocabulary` is a tiktoken rank file, by default in
+    TOKENIZER_DIR.
     """
     spark = labelled.sparkSession
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    n_texts = F.count_distinct(F.xxhash64("text"))
+    sizes = sorted(labelled.groupBy("lang").agg(n_texts).take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} different values")
     trie = PieceTrie(read_pieces(vocabulary or tokenizer_file(VOCABULARY)))

@@ -70,6 +70,16 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     assert "secret" not in {row.lang_pred for row in predicted}
 
 
+def test_a_flood_of_copies_changes_neither_the_sample_nor_the_priors(spark):
+    records = [(n, prose(n, 60, name), name) for name in SYLLABLES for n in range(40)]
+    plain, flooded = (
+        learn_languages(corpus(spark, own), documents_per_language=20, rounds=1)
+        for own in (records, records + records[:1] * 1000)
+    )
+    assert np.allclose(flooded.probabilities, plain.probabilities, rtol=1e-9, atol=0)
+    assert flooded.log_priors == pytest.approx(plain.log_priors)
+
+
 def test_the_whole_text_decides(spark, model):
     text = f"{prose(1, 3000, 'south')} {prose(2, 9000, 'east')}"
     assert model.languages == tuple(sorted(SYLLABLES))
