@@ -27,7 +27,6 @@ from carbonloom.operators.frames import literal_table, other_columns, quoted, st
 from carbonloom.sources.scratch import Scratch, materialised
 
 CAPACITY = 2048
-TOLERANCE = 0.001
 
 _SLOTS_PER_PIECE = 4
 
@@ -94,10 +93,6 @@ class _Census:
             needed = max(needed, -(-tokens[least] // capacity), -(-number // (capacity // least)))
         return int(needed)
 
-    def sequences_sufficient(self) -> int:
-        """So many new sequences could take all waiting pieces in this round."""
-        return -(-int(self.pieces.sum()) // ((len(self.gaps) - 1) // self.lengths[-1]))
-
 
 def _entries(state: DataFrame, census: _Census, n_opened: int) -> DataFrame:
     """The rows to sweep. A gap that holds several of the longest pieces takes part as often."""
@@ -152,19 +147,17 @@ def _swept(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _assignments(items: DataFrame, capacity: int, tolerance: float, scratch: Scratch) -> DataFrame:
+def _assignments(items: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
     """The `sequence_id` for the `id` of every item with a `length`."""
     spark = items.sparkSession
-    n_tokens, next_id = items.selectExpr("nvl(sum(length), 0)", "nvl(max(id), 0) + 1").first()
+    [next_id] = items.selectExpr("nvl(max(id), 0) + 1").first()
     is_long = 2 * F.col("length") > capacity
     size = F.when(is_long, capacity - F.col("length")).otherwise(F.col("length")).cast("int")
     state = items.select((~is_long).alias("is_piece"), "id", size.alias("size"))
     assigned = [items.where(is_long).selectExpr("id", "id AS sequence_id")]
 
     while (census := _Census.of(state, capacity)).lengths:
-        n_opened = census.sequences_sufficient()
-        if n_opened > tolerance * n_tokens / capacity:
-            n_opened = census.sequences_needed()
+        n_opened = census.sequences_needed()
         opened = spark.range(next_id, next_id + n_opened)
         opened = opened.selectExpr("false AS is_piece", "id", f"{capacity} AS size")
         next_id += n_opened
@@ -176,14 +169,12 @@ def _assignments(items: DataFrame, capacity: int, tolerance: float, scratch: Scr
     return stack(assigned)
 
 
-def pack_best_fit(
-    pieces: DataFrame, capacity: int = CAPACITY, tolerance: float = TOLERANCE
-) -> DataFrame:
+def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to every row, by its `length`, a `sequence_id` and its `offset` there, gapless from 0.
 
     Sequence ids are arbitrary numbers. Repeated rows are packed like any others. A row whose length
-    is null, or not from 1 to `capacity`, is returned with nulls. The last rounds are cut short as
-    soon as that can add no more than the share `tolerance` to the number of sequences.
+    is null, or not from 1 to `capacity`, is returned with nulls. The rounds run to the end, and a
+    sequence is opened only when the waiting pieces cannot all fit into the open ones.
     """
     kept = map(quoted, other_columns(pieces, None, ["sequence_id", "offset"]))
     wrapped = pieces.select(F.struct(*kept).alias("row"))
@@ -192,7 +183,7 @@ def pack_best_fit(
     with Scratch(pieces.sparkSession) as scratch:
         so_far = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "id")
         offset = (F.sum("length").over(so_far) - F.col("length")).alias("offset")
-        assigned = _assignments(items, capacity, tolerance, scratch).join(items, "id")
+        assigned = _assignments(items, capacity, scratch).join(items, "id")
         places = materialised(assigned.select("id", "sequence_id", offset))
     return numbered.join(places, "id", "left").select("row.*", "sequence_id", "offset")
 

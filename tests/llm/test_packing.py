@@ -100,6 +100,11 @@ def test_a_piece_takes_the_tightest_gap_and_one_that_fits_nowhere_gets_nulls(spa
     assert [sequence_of[length] for length in (101, 0, None)] == [None] * 3
 
 
+def test_the_last_pieces_of_a_large_input_still_fill_open_gaps(spark):
+    lengths = literal_table(spark, zip([100] * 2000 + [60, 25, 15]), "length int")
+    assert count_sequences(pack_best_fit(lengths, capacity=100), 100) == 2001
+
+
 def test_odd_documents_can_be_put_together_again_from_the_sequences(spark):
     records = odd_records()
     docs = with_clashing_columns(corpus(spark, records), "ids", "length", "offset")
