@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
@@ -74,6 +75,14 @@ class OwnedFolder:
         self._filesystem = filesystem
         self.path = path
 
+    def join_files(self, parts: Iterable[str], name: str) -> None:
+        """Make a new file in this folder from the bytes of some others, one after the other."""
+        system, hadoop = self._filesystem, self._filesystem._gateway.jvm.org.apache.hadoop
+        with closing(system._fs.create(system._path(f"{self.path}/{name}"), False)) as joined:
+            for part in parts:
+                with closing(system._fs.open(system._path(f"{self.path}/{part}"))) as stream:
+                    hadoop.io.IOUtils.copyBytes(stream, joined, system._fs.getConf(), False)
+
     def publish_file(self, name: str, target: str) -> None:
         """Make a finished file of this folder the content of `target`, in one step."""
         system, hadoop = self._filesystem, self._filesystem._gateway.jvm.org.apache.hadoop.fs

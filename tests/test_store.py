@@ -6,10 +6,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from carbonloom.reports.export import export_files, sql_reports
+from carbonloom.session import temporary_settings
 from carbonloom.sources import scratch
 from carbonloom.sources.incremental import IncrementalTable, folders_to_compact
 from carbonloom.sources.store import Store
@@ -125,6 +127,20 @@ def test_report_files_keep_their_paths_and_a_failure_keeps_the_earlier_file(spar
     assert files == {"a.csv": '"n"\n', "b.csv": '"n"\n"2"\n', "notes.txt": "mine"}
 
 
+def test_a_report_file_is_written_by_several_tasks_and_keeps_its_order(spark, tmp_path):
+    def report():
+        ordered = spark.range(1000).repartition(3).orderBy(F.desc("id"))
+        return ordered.withColumn("task", F.udf(lambda _: TaskContext.get().partitionId())("id"))
+
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert not export_files(spark, {"a.csv": report}, str(tmp_path))
+    [file] = tmp_path.iterdir()
+    header, *records = (line.split(",") for line in file.read_text().splitlines())
+    assert header == ["id", "task"]
+    assert [int(number) for number, _ in records] == list(reversed(range(1000)))
+    assert len({task for _, task in records}) > 1
+
+
 def test_saving_a_result_removes_the_tables_that_it_was_read_from(spark):
     def job():
         with scratch.Scratch(spark) as inner:
