@@ -43,7 +43,8 @@ def refresh_strictly(
     The names in the catalog `namespace` follow an accepted release and outlast a refused one.
     """
     with Scratch(store.spark) as scratch:
-        outcome = loading.load_strictly(store, screen_release(release, scratch, with_temperature))
+        built = screen_release(release, scratch, with_temperature, with_sizes=True)
+        outcome = loading.load_strictly(store, built)
     if outcome.accepted:
         register_warehouse(store, namespace)
     return literal_table(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.functions.measures import filled, whole_half_even
@@ -28,6 +28,9 @@ from carbonloom.operators.frames import MissingColumnsError, literal_table, nan_
 from carbonloom.operators.reshape import unpivot_measures
 from carbonloom.warehouse.lines import CO2_FILE, ENERGY_FILE, ORIGIN, both_files, dated_lines
 
+# The fact tables that every release has, and whose rows `with_fact_counts` counts.
+COUNTED_BY_LINE = tuple(t.name for t in tables.FACTS if t is not tables.TEMPERATURE_CHANGE)
+
 
 class AbsentColumnsWarning(UserWarning):
     """A release lacks optional measure columns, which are taken as null."""
@@ -130,6 +133,32 @@ def temperature_change(co2: DataFrame) -> DataFrame:
     )
 
 
+def with_fact_counts(raw: DataFrame, file: str) -> DataFrame:
+    """Add, under each name in `COUNTED_BY_LINE`, how many rows a dated line alone gives that table.
+
+    This restates which figures the builders above ask for. Absent columns are theirs to report.
+    """
+
+    def has(column: str) -> Column:
+        return filled(column) & ~F.isnan(column) if column in raw.columns else F.lit(False)
+
+    given = {tables.ECONOMY.name: [has("gdp")], tables.DEMOGRAPHY.name: [has("population")]}
+    if file == ENERGY_FILE:
+        given[tables.ENERGY_ACTIVITY.name] = [has(column) for column in CONSUMPTION_COLUMNS]
+    else:
+        given[tables.GHG_TOTALS.name] = [has("total_ghg") | has("total_ghg_excluding_lucf")]
+        given[tables.TRADE_EMISSIONS.name] = [has("trade_co2") | has("consumption_co2")]
+        given[tables.SOURCE_EMISSIONS.name] = [
+            has(each.annual_column) & has(each.cumulative_column) for each in POLLUTANT_SOURCES
+        ]
+    return raw.withColumns(
+        {
+            name: sum((fact.cast("int") for fact in given.get(name, [])), F.lit(0))
+            for name in COUNTED_BY_LINE
+        }
+    )
+
+
 def fact_tables(
     co2: DataFrame, energy: DataFrame, with_temperature: bool = False
 ) -> dict[str, DataFrame]:

@@ -56,7 +56,8 @@ def _by_year(rows: DataFrame) -> DataFrame:
 
 def load_strictly(store: Store, built: ScreenedTables) -> LoadOutcome:
     """The same for the tables of a release. A fault counts only in the table where it lies."""
-    certain = count_rows(store.spark, built.certain)
+    uncounted = {name: built.certain[name] for name in built.certain.keys() - built.certain_sizes}
+    certain = built.certain_sizes | count_rows(store.spark, uncounted)
     outcome = LoadOutcome(
         [
             TableCheck(name, rows + certain.get(name, 0), invalid_rows)

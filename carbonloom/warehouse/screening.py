@@ -8,21 +8,22 @@ facts then go from the scan to the warehouse without ever being grouped by key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.concurrency import run_concurrently
-from carbonloom.functions.measures import filled
+from carbonloom.functions.measures import filled, only_if, sum_or_zero
 from carbonloom.model.tables import CODE_LISTS, COUNTRIES, REGIONS, Table
 from carbonloom.operators.frames import nan_to_null
 from carbonloom.operators.joins import join_lookup
 from carbonloom.sources.inputs import RawRelease, code_list
 from carbonloom.sources.scratch import Scratch
 from carbonloom.warehouse import dimensions
-from carbonloom.warehouse.facts import fact_tables
-from carbonloom.warehouse.lines import both_files, is_from_energy_file
+from carbonloom.warehouse.facts import COUNTED_BY_LINE, fact_tables, with_fact_counts
+from carbonloom.warehouse.lines import CO2_FILE, ENERGY_FILE, both_files, is_from_energy_file
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,12 @@ class ScreenedTables:
     """`certain` holds fact rows that keep every constraint, and share no key with any other row.
 
     `doubtful` holds the remaining fact rows, and the dimensions and code lists whole.
+    `certain_sizes` has the number of certain rows of the tables that were counted on the way.
     """
 
     certain: dict[str, DataFrame]
     doubtful: dict[str, DataFrame]
+    certain_sizes: dict[str, int]
 
     def with_certain(self, table: Table, checked: DataFrame) -> DataFrame:
         """A table as it is stored: its certain rows and the `checked` doubtful ones.
@@ -47,20 +50,36 @@ class ScreenedTables:
         return rows
 
 
-def _contested_years(co2: DataFrame, energy: DataFrame) -> DataFrame:
-    """Each code's `contested` years: those that a file repeats or that have two GDP figures."""
-    in_energy = is_from_energy_file()
+def _contested_years(co2: DataFrame, energy: DataFrame, counted: Sequence[str]) -> DataFrame:
+    """Each code's `contested` years: those that a file repeats or that have two GDP figures.
+
+    Under the name of each `counted` table stands the number of rows that the other years give it.
+    Such a year has at most one line in each file, and a fact that both lines give is one row.
+    """
+    files = with_fact_counts(co2, CO2_FILE), with_fact_counts(energy, ENERGY_FILE)
+    in_energy, is_contested = is_from_energy_file(), F.col("is_contested")
     is_repeated = F.greatest(F.count_if(in_energy), F.count_if(~in_energy)) > 1
-    return (
-        nan_to_null(both_files(co2, energy, "gdp"))
+    has_two_figures = F.expr("(min(gdp) < max(gdp)) IS TRUE")
+    years = (
+        nan_to_null(both_files(*files, "gdp", *counted))
         .groupBy("iso_code", "ano")
-        .agg((is_repeated | (F.min("gdp") < F.max("gdp"))).alias("is_contested"))
-        .where("is_contested")
-        .groupBy("iso_code")
-        .agg(F.collect_list("ano").alias("contested"))
+        .agg(
+            (is_repeated | has_two_figures).alias("is_contested"),
+            *(F.max(name).alias(name) for name in counted),
+        )
+    )
+    needed = years if counted else years.where(is_contested)
+    return needed.groupBy("iso_code").agg(
+        F.collect_list(only_if(is_contested, "ano")).alias("contested"),
+        *(F.sum(only_if(~is_contested, name)).alias(name) for name in counted),
     )
 
 
+def _certain_sizes(register: DataFrame, counted: Sequence[str]) -> dict[str, int]:
+    [sizes] = register.where("has_region").agg(*map(sum_or_zero, counted)).collect()
+    return dict(zip(counted, sizes))
+
+
 def _with_certainty(raw: DataFrame, register: DataFrame) -> DataFrame:
     lookup = register.select("iso_code", "has_region", "contested")
     is_certain = "has_region IS TRUE AND array_contains(contested, year) IS NOT TRUE"
@@ -69,18 +88,20 @@ def _with_certainty(raw: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def screen_release(
-    release: RawRelease, scratch: Scratch, with_temperature: bool = False
+    release: RawRelease, scratch: Scratch, with_temperature: bool = False, with_sizes: bool = False
 ) -> ScreenedTables:
-    """The tables of a release, not yet checked or stored. The option is that of `fact_tables`.
+    """The tables of a release, not yet checked or stored. `with_temperature` is for `fact_tables`.
 
     Each wide file is joined to the countries once, and all its fact tables read that result.
+    `with_sizes` counts the certain facts in the pass that looks for contested years.
     """
     co2, energy, lookup = release
+    counted = COUNTED_BY_LINE if with_sizes else ()
     spark = co2.sparkSession
     regions = scratch.table(dimensions.regions(lookup))
     register = scratch.table(
         dimensions.countries(co2, energy, lookup)
-        .join(_contested_years(co2, energy), "iso_code", "left")
+        .join(_contested_years(co2, energy, counted), "iso_code", "left")
         .join(regions.selectExpr("regiao_code", "true AS has_region"), "regiao_code", "left")
     )
 
@@ -98,4 +119,5 @@ def screen_release(
             COUNTRIES.name: register.select(*COUNTRIES.columns),
             **fact_tables(*doubtful, with_temperature),
         },
+        certain_sizes=_certain_sizes(register, counted) if counted else {},
     )

@@ -1,18 +1,23 @@
 from __future__ import annotations
 
 import json
+import math
+import random
+import re
 
 import pytest
 
 from carbonloom.documents.lists import COLLECTION
+from carbonloom.model.layouts import WIDE_EMISSIONS, WIDE_ENERGY
 from carbonloom.model.tables import STAGING, WAREHOUSE
 from carbonloom.plans import migration, queries, rebuild, refresh
 from carbonloom.sources.inputs import read_release, read_staged
 from carbonloom.sources.scratch import Scratch
 from carbonloom.sources.store import Store
+from carbonloom.warehouse.facts import fact_tables
 from carbonloom.warehouse.loading import QUARANTINE
 from carbonloom.warehouse.validation import check_tables, judge_tables
-from tests.support import assert_rows, rows, write_inputs
+from tests.support import assert_rows, recorded_plans, rows, write_inputs
 
 
 def co2_line(iso_code, year, coal, **columns):
@@ -68,6 +73,39 @@ def test_a_clean_release_is_published_and_a_dirty_one_leaves_it(spark, store, cl
     assert store.latest().datasets == published.datasets
 
 
+def test_certain_lines_are_read_again_only_to_be_published(spark, store, clean_dir, dirty_dir):
+    def scans(folder):
+        with recorded_plans(spark) as plans:
+            refresh.refresh_strictly(read_release(spark, folder), store)
+        return len(re.findall(r"PartitionFilters: .*, is_certain#", "".join(plans)))
+
+    # Four fact tables stem from one file, and two from both.
+    assert scans(clean_dir) == 8
+    assert scans(dirty_dir) == 0
+
+
+def test_the_reported_sizes_are_those_of_the_built_tables(spark, store, tmp_path):
+    # Made-up lines with null keys, repeats, unloadable countries and every kind of missing figure.
+    rng = random.Random(1)
+
+    def lines(layout):
+        measures = [name for name, sql_type in layout.items() if sql_type == "double"]
+        return [
+            {"iso_code": code, "country": code and rng.choice([code, None]), "year": year}
+            | {name: rng.choice([None, math.nan, 0.0, -0.0, 2.0]) for name in measures}
+            for code in ("BRA", "USA", "", "LOST", "TOO_LONG", "TOO_", None)
+            for year in (*range(1990, 2020), None)
+            for _ in range(rng.choice([0, 1, 1, 1, 2]))
+        ]
+
+    files = {"raw_co2": lines(WIDE_EMISSIONS), "raw_energy": lines(WIDE_ENERGY)}
+    release = read_release(spark, write_inputs(tmp_path / "odd", **{**CLEAN, **files}))
+    outcome = refresh.refresh_strictly(release, store, with_temperature=True)
+    reported = dict(rows(outcome.select("table_name", "built_rows")))
+    for name, built in fact_tables(release.co2, release.energy, with_temperature=True).items():
+        assert reported[name] == built.count() > 0, name
+
+
 def test_quarantine_keeps_each_rejected_row_with_its_line(spark, store, dirty_dir):
     first = refresh.refresh_with_quarantine(read_release(spark, dirty_dir), store)
     assert_rows(
