licence_findings (op4): split texts into words with less CPU

Symptom: The licence scan took 445 CPU seconds a GB, although few texts hold a notice.
Evidence: On 0.51 GB the pass that only splits and counts words took 104 JVM seconds, and the one that also matches notices 119. Both lower-cased each text with translate and tried every character against three regex ranges.
Fix: Split more cheaply: the pattern lists the same separators singly, which Java looks up in a table, and lower replaces translate unless a notice has non-ASCII characters.
Effect: at 0.6 GB of input CPU 694 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5265 -> 1441 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 65 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 280 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import cached_property
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
+# Listed one by one, since Java looks single characters up in a table but tries ranges in turn.
+_SEPARATORS = "".join(
+    rf"\x{code:02X}" for code in range(128) if chr(code) not in digits + ascii_lowercase
+)
 # A word of a lower-cased text: a run of digits, a to z and non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = f"[^{_SEPARATORS}]+"
 
 _LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 

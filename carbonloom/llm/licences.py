@@ -32,9 +32,22 @@ _CATALOGUE = """array<struct<
 Postings = dict[str, list[dict[str, int]]]
 
 
-def _words() -> Column:
-    text = F.translate(F.col("text").cast("string"), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+def _lower_cased(text: Column, notices: Sequence[Notice]) -> Column:
+    """The text in which a word equals one of the notices' if only the case of A to Z differs.
+
+    `lower` is much cheaper than `translate`. It changes other letters too, which ASCII notices
+    can't tell as long as those stay outside ASCII, as all but the Kelvin sign do.
+    """
+    if not all(notice.wording.isascii() for notice in notices):
+        return F.translate(text, ascii_uppercase, ascii_lowercase)
+    text = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    # With this collation the rules of case don't depend on the machine's locale.
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def _words(notices: Sequence[Notice]) -> Column:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.regexp_extract_all(_lower_cased(text, notices), F.lit(WORD), 0)
 
 
 def _constant(value: object, sql_type: str) -> Column:
@@ -47,7 +60,7 @@ def word_rarities(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> dict[
     vocabulary = sorted({word for notice in notices for word in notice.words})
     known = _constant(vocabulary, "array<string>")
     # The empty word stands in every document, and so counts them.
-    present = F.array_append(F.array_intersect(_words(), known), "")
+    present = F.array_append(F.array_intersect(_words(notices), known), "")
     counts = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
     total = counts.get("", 0)
     return {word: math.log(1 + (total + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
@@ -171,6 +184,7 @@ def scan_licences(
     kept = other_columns(docs, keep, summary)
     carried = [f"_{place}" for place in range(len(kept))]
     scanned = docs.select(*map(quoted, kept), "text").toDF(*carried, "text")
-    for step in ({"words": _words()}, {"anchors": _anchor_places(layers)}, {"matches": matches}):
-        scanned = computed_once(scanned, step)
+    steps = {"words": _words(notices), "anchors": _anchor_places(layers), "matches": matches}
+    for name, value in steps.items():
+        scanned = computed_once(scanned, {name: value})
     return scanned.select(*carried, *summary.values()).toDF(*kept, *summary)

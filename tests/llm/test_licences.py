@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import sys
+from string import ascii_lowercase
 
 import pytest
 
@@ -11,6 +13,7 @@ from carbonloom.llm import queries
 from carbonloom.llm.__main__ import main
 from carbonloom.llm.licence_notices import NOTICES, WORD, Notice
 from carbonloom.llm.licences import scan_licences, word_rarities
+from carbonloom.operators.frames import literal_table
 from tests.llm.support import (
     assert_matches_statement,
     corpus,
@@ -84,6 +87,33 @@ def test_odd_rows_are_scanned_whole_and_each_by_itself(spark):
     assert scan_licences(corpus(spark, [])).isEmpty()
 
 
+def test_words_are_split_without_translate_or_character_ranges(spark):
+    with recorded_plans(spark) as plans:
+        scan_licences(spark.range(3).selectExpr("string(id) AS text")).collect()
+    assert "regexp_extract_all" in "".join(plans)
+    assert not re.search(r"translate\(|\\x\w\w-\\x", "".join(plans))
+
+
+def test_only_the_case_of_a_to_z_is_ignored(spark):
+    texts = ["KIT", "\N{KELVIN SIGN}IT", "KİT", "kıt", "É KIT", "ÉtÉ", "ÉTÉ", "été", "", None]
+    docs = corpus(spark, enumerate(texts))
+    for wording, expected in (("[kit]", [(0,), (4,)]), ("[ÉTÉ]", [(5,), (6,)])):
+        found = scan_licences(docs, [Notice("some", wording)]).where("labels != ''")
+        assert sorted(rows(found.select("doc_id"))) == expected
+
+
+def test_every_character_and_broken_encodings_are_split_by_the_ascii_rules(spark):
+    # Made up for the test: each code point as a word of its own, and deliberately invalid UTF-8.
+    rng = random.Random(1)
+    texts = [" ".join(map(chr, range(sys.maxunicode + 1))).encode(errors="surrogatepass")]
+    texts += [bytes(rng.choices(b"Kk1 -\xc3\xe2\x84\xaa\xf0\xff", k=30)) for _ in range(500)]
+    docs = literal_table(spark, enumerate(texts), "doc_id bigint, text binary")
+    letters = [Notice("letter", f"[{letter}]", base=True) for letter in ascii_lowercase]
+    for doc_id, *counts in rows(scan_licences(docs, letters).select("doc_id", "n_words", "n_base")):
+        words = re.findall(rb"[0-9A-Za-z\x80-\xff]+", texts[doc_id])
+        assert counts == [len(words), sum(len(word) == 1 and word.isalpha() for word in words)]
+
+
 def test_a_text_of_many_notices_takes_no_quadratic_time(spark):
     docs = corpus(spark, [(1, "under the MIT license. " * 100_000)])
     with finishing_within(spark, seconds=40):
