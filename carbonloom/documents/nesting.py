oversized_documents: shuffle facts in a narrower form

Symptom: Building the country documents shuffled 116 MB for 0.03 GB of input.
Evidence: The shuffles by year (61 MB) and by country (55 MB) carried each of 3.6 M facts as a struct with its source's name, about 16 bytes each time for an 8-byte figure.
Fix: Facts travel as a source number and a figure, in flat rows and then in plain arrays per year, and become named elements only in the finished document. Years are still sorted on many tasks, and nothing new is broadcast.
Effect: at 1 GB of input CPU 518 -> 493 s, shuffle 1.27 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 445 -> 244 MB; at 6 GB of input CPU 1780 -> 1448 s, shuffle 7.96 -> 4.81 GB, spill 1.39 -> 0.40 GB, read 1.87 -> 1.89 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 512 -> 387 MB; with hot keys, at 1 GB of input CPU 507 -> 505 s, shuffle 1.25 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 613 -> 244 MB.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonloom.documents.lists import EMISSIONS, ENERGY, GDP, LISTS, YearlyList
 from carbonloom.functions.measures import filled
-from carbonloom.model.codes import FALLBACK_REGION_NAME
+from carbonloom.model.codes import ENERGY_NAMES, FALLBACK_REGION_NAME, POLLUTANT_NAMES
 from carbonloom.model.keys import COUNTRY_YEAR
 from carbonloom.model.tables import (
     COUNTRIES,
@@ -27,6 +28,9 @@ from carbonloom.warehouse.views import labelled_emissions, labelled_energy
 # A row of Spark holds under 2 GiB, and an element takes up to 64 bytes of it.
 MAX_ELEMENTS = 2**31 // 64
 
+# A source is shuffled as its place here, one byte that sorts as its name does.
+_SOURCE_NAMES = {EMISSIONS: sorted(POLLUTANT_NAMES.values()), ENERGY: sorted(ENERGY_NAMES.values())}
+
 
 def _heads(countries: DataFrame, regions: DataFrame) -> DataFrame:
     """Each document without its lists. An unknown region keeps its code and is named World."""
@@ -37,27 +41,57 @@ def _heads(countries: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def _members(facts: DataFrame, series: YearlyList, fields: list[str]) -> DataFrame:
-    """A list's facts, their fields in a struct that sorts by each in turn with nulls last."""
-    parts = (
-        f"{name} IS NULL AS absent_{at}, {name} AS value_{at}"
-        for at, name in enumerate(map(quoted, fields))
+def _shuffled_names(series: YearlyList, fields: list[str]) -> dict[str, str]:
+    """Each field's column in a shuffle. The lists share columns, which keeps the rows narrow."""
+    shared = {series.source_field: "source", series.value_field: "figure"}
+    return {name: shared.get(name, f"other_{at}") for at, name in enumerate(fields)}
+
+
+def _members(facts: DataFrame, series: YearlyList, columns: Mapping[str, str]) -> DataFrame:
+    """A list's facts as flat rows, marked with the number of the list."""
+    values = {name: F.col(quoted(name)) for name in columns}
+    if source := series.source_field:
+        values[source] = F.array_position(F.lit(_SOURCE_NAMES[series]), values[source]).cast("byte")
+    return facts.where(filled(*COUNTRY_YEAR)).select(
+        *COUNTRY_YEAR,
+        F.lit(LISTS.index(series)).alias("list_no"),
+        *(value.alias(columns[name]) for name, value in values.items()),
     )
-    member = f"struct({', '.join(parts)}) AS {series.name}"
-    return facts.where(filled(*COUNTRY_YEAR)).selectExpr(*COUNTRY_YEAR, member)
 
 
-def _piece(series: YearlyList, fields: list[str]) -> Column:
-    """Aggregate: the sorted elements that one year adds to a list."""
-    values = (f"e.value_{at} AS {quoted(name)}" for at, name in enumerate(fields))
-    element = f"struct({', '.join(['ano', *values])})"
-    members = f"sort_array(collect_list({series.name}))"
-    return F.expr(f"transform({members}, e -> {element})").alias(series.name)
+def _piece(series: YearlyList, columns: Mapping[str, str]) -> Column:
+    """Aggregate: the facts that one year adds to a list, sorted by each field with nulls last."""
+    parts = (f"{column} IS NULL AS no_{column}, {column}" for column in columns.values())
+    member = f"if(list_no = {LISTS.index(series)}, struct({', '.join(parts)}), NULL)"
+    return F.expr(f"sort_array(collect_list({member}))").alias(series.name)
+
+
+def _by_field(series: YearlyList, columns: Mapping[str, str]) -> list[str]:
+    """A piece as its length and a plain array per field, far smaller than an array of structs."""
+    arrays = (f"{series.name}.{column} AS {series.name}_{column}" for column in columns.values())
+    return [f"size({series.name}) AS n_{series.name}", *arrays]
+
+
+def _whole_list(series: YearlyList, columns: Mapping[str, str]) -> Column:
+    """The elements of all `years` end to end, each with its year and the name of its source."""
+
+    def element(year: Column, at: Column) -> Column:
+        values = {name: year[f"{series.name}_{column}"][at] for name, column in columns.items()}
+        if source := series.source_field:
+            values[source] = F.element_at(F.lit(_SOURCE_NAMES[series]), values[source].cast("int"))
+        fields = (value.alias(name) for name, value in values.items())
+        return F.struct(year["ano"].alias("ano"), *fields)
+
+    def elements(year: Column) -> Column:
+        places = F.array_repeat(F.lit(0), year[f"n_{series.name}"])
+        return F.transform(places, lambda _, at: element(year, at))
+
+    return F.coalesce(F.flatten(F.transform("years", elements)), F.array()).alias(series.name)
 
 
 def _within_row_limit(pieces: DataFrame, max_elements: int) -> DataFrame:
     """Stop with a clear error before a document is put together that no row could hold."""
-    size = F.expr(" + ".join(f"size({series.name})" for series in LISTS))
+    size = F.expr(" + ".join(f"n_{series.name}" for series in LISTS))
     complaint = F.format_string(
         "The document of %s would have %d elements, more than fit in a row", "iso_code", "elements"
     )
@@ -86,19 +120,23 @@ def nest_documents(
     fields = {series: series.fields for series in LISTS}
     if all_indicators:
         fields[GDP] = indicators
+    columns = {series: _shuffled_names(series, fields[series]) for series in LISTS}
 
     countries = tables[COUNTRIES.name]
-    members = stack(_members(facts[series], series, fields[series]) for series in LISTS)
+    members = stack(_members(facts[series], series, columns[series]) for series in LISTS)
     pieces = (
         join_lookup(members, countries.select("iso_code"), "iso_code", "left_semi")
+        # Collecting before the shuffle would drop no fact, and only wrap each in more bytes.
+        .repartition(*COUNTRY_YEAR)
         .groupBy(*COUNTRY_YEAR)
-        .agg(*(_piece(series, fields[series]) for series in LISTS))
+        .agg(*(_piece(series, columns[series]) for series in LISTS))
+        .selectExpr(*COUNTRY_YEAR, *chain(*(_by_field(each, columns[each]) for each in LISTS)))
     )
-    years = F.sort_array(F.collect_list(F.struct("ano", *(series.name for series in LISTS))))
+    years = F.sort_array(F.collect_list(F.struct(*pieces.drop("iso_code").columns)))
     gathered = _within_row_limit(pieces, max_elements).groupBy("iso_code").agg(years.alias("years"))
-    lists = (f"coalesce(flatten(years.{each.name}), array()) AS {each.name}" for each in LISTS)
+    lists = (_whole_list(series, columns[series]) for series in LISTS)
     documents = _heads(countries, tables[REGIONS.name]).join(gathered, "iso_code", "left")
-    return documents.selectExpr("iso_code AS _id", "nome", "regiao", *lists)
+    return documents.select(F.col("iso_code").alias("_id"), "nome", "regiao", *lists)
 
 
 def source_collections(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import json
+import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 from carbonloom.documents import queries, restoring, upkeep
 from carbonloom.documents.lists import COLLECTION
 from carbonloom.documents.nesting import nest_documents
-from carbonloom.model.codes import POLLUTANT_NAMES
+from carbonloom.model.codes import ENERGY_NAMES, POLLUTANT_NAMES
 from carbonloom.model.layouts import DOCUMENTS, ddl
 from carbonloom.operators.frames import literal_table
 from carbonloom.plans import migration
@@ -20,7 +22,7 @@ from carbonloom.sources.formats import JSON_LINES
 from carbonloom.sources.inputs import staged_as_warehouse
 from carbonloom.sources.scratch import materialised
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, frame, rows, write_inputs
+from tests.support import assert_rows, frame, recorded_plans, rows, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +84,49 @@ def test_a_document_beyond_the_row_limit_fails_clearly_and_leaves_the_earlier_on
     assert store.latest().datasets == first.datasets
 
 
+def test_facts_are_shuffled_as_narrow_rows_and_gathered_year_by_year(spark, tables):
+    with recorded_plans(spark) as plans:
+        nest_documents(tables).collect()
+    text = re.sub(r"#\d+L?", "", "".join(plans))
+    exchange = r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)"
+    shuffled = {keys: row for row, keys in re.findall(exchange, text) if "ano" in row}
+    assert shuffled["iso_code, ano"] == "iso_code, ano, list_no, source, figure"
+    assert "emissoes_source, emissoes_figure" in shuffled["iso_code"]
+
+
+def test_odd_facts_keep_their_order_and_those_without_a_place_are_left_out(spark, tmp_path):
+    # Made-up facts with null keys, stray codes, repeats and every kind of figure.
+    figures = [-math.inf, 0.0, 1.5, 1.5, math.inf, math.nan, None]
+    facts = [
+        (code, source, year, figure)
+        for code in ("BRA", "bra", "bra", None)
+        for source in (*range(11), None)
+        for year in (2020, None, -1)
+        for figure in reversed(figures)
+    ]
+    staged = write_inputs(
+        tmp_path,
+        stg_paises=[("BRA", "R1", "Bra"), ("BRA", None, "Twin"), (None, "R1", "Nameless")],
+        stg_emissao_poluentes=[(code, None, s, year, x, None) for code, s, year, x in facts],
+        stg_atividades_energia=[(code, s, year, None, None, x) for code, s, year, x in facts],
+        stg_indicadores=[(code, year, x, None) for code, s, year, x in facts if s == 0],
+    )
+    lists = [
+        [(year, name, x) for year in (-1, 2020) for name in sorted(names.values()) for x in figures]
+        for names in (POLLUTANT_NAMES, ENERGY_NAMES)
+    ]
+    lists.append([(year, x) for year in (-1, 2020) for x in figures])
+
+    limit = sum(map(len, lists))
+    documents = nest_documents(staged_as_warehouse(spark, staged), max_elements=limit)
+    found = [
+        [list(map(tuple, elements)) for elements in row]
+        for row in rows(documents.orderBy("nome").select("emissoes", "energia", "pib"))
+    ]
+    # As text, because NaN doesn't equal itself.
+    assert repr(found) == repr([lists, [[], [], []], lists])
+
+
 def test_any_further_indicator_column_is_embedded(spark, tables):
     indicators = literal_table(
         spark,
