@@ -106,6 +106,28 @@ def test_the_reported_sizes_are_those_of_the_built_tables(spark, store, tmp_path
         assert reported[name] == built.count() > 0, name
 
 
+def test_a_parent_is_read_once_for_all_its_children_however_odd_they_are(spark, tmp_path):
+    # Made-up rows with null and repeated keys, orphans and a stray code; one table is empty.
+    folder = write_inputs(
+        tmp_path,
+        stg_regiao=[("R1", "North"), (None, "Nowhere")],
+        stg_paises=[("BRA", "R1", "Bra"), *[("USA", "R1", "Usa")] * 2, (None, None, "None")],
+        stg_emissao_poluentes=[("BRA", 1, source, 2020, None, None) for source in (1, 2, 2, 99)],
+        stg_indicadores=[(code, 2020, 1.0, 1) for code in ("BRA", "USA", "LOST", "", None)],
+    )
+    with recorded_plans(spark) as plans:
+        checks = check_tables(STAGING, read_staged(spark, folder))
+    assert checks == [
+        ("stg_regiao", 2, 1),
+        ("stg_paises", 4, 3),
+        ("stg_emissao_poluentes", 4, 3),
+        ("stg_atividades_energia", 0, 0),
+        ("stg_indicadores", 5, 3),
+    ]
+    # Once for its own check, and once for those of the facts.
+    assert "".join(plans).count("stg_paises.parquet]") == 2
+
+
 def test_quarantine_keeps_each_rejected_row_with_its_line(spark, store, dirty_dir):
     first = refresh.refresh_with_quarantine(read_release(spark, dirty_dir), store)
     assert_rows(
